@@ -44,8 +44,8 @@ def _shot_lesson(learners: list[Learner], batch: Arrays, chance: np.random.Gener
         seen, truth = discriminator.trace(np.vstack([real, fake])), np.repeat([[1.0], [-1.0]], size, axis=0)
         doubt = np.logaddexp(0, -truth * seen[-1])
         gradient, _ = discriminator.backward(seen, truth * np.expm1(-doubt) / (2 * size))
-        # Keeping the discriminator flat around real shots stops the two networks from circling each other.
-        discriminator.descend(gradient + 0.1 * discriminator.steepness_penalty(real, target=0)[1])
+        # A discriminator that is flat around real shots keeps the generator from dropping kinds of outliers.
+        discriminator.descend(gradient + discriminator.steepness_penalty(real, target=0)[1])
         tested = discriminator.trace(fake)
         exposure = np.logaddexp(0, -tested[-1])
         slope = discriminator.slopes(tested, np.expm1(-exposure) / size)[0]

@@ -127,7 +127,8 @@ def map_tiles(
 
     def dealt(rows: DataFrame, own: str, other: str):
         placed = shapes.onto(rows, keys).selectExpr(
-            *rows.columns,
+            # Fresh aliases let both sides come from the same frame.
+            *(f"{name} AS {name}" for name in rows.columns),
             f"pmod(xxhash64(id), {own}s) AS {own}",
             f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
