@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from pyspark.sql.types import DataType, StructType
 
 from shotwise.functions.times import instant
 
+_COLUMNS_PER_METHOD = 12
+
 
 def struct_type(schema: StructType | str) -> StructType:
     """A schema given either as an object or as text."""
@@ -43,13 +46,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def with_evaluated(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated exactly once per row.
+    """Like ``withColumns``, but each expression is evaluated once per row, in a small generated method.
 
-    Catalyst copies a projected expression into every filter that uses it, which would parse the
-    same text again and again. It does not copy the output of a generator.
+    Catalyst copies a projected expression into every filter that uses it, which would parse the same
+    text again and again, and it fuses wide projections into methods too long for the JVM to compile.
+    It does neither to the output of a generator.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    names = dict.fromkeys([*rows.columns, *columns])
-    return rows.select("*", F.explode(F.array(values)).alias("_values")).selectExpr(
-        *(f"_values.{name}" if name in columns else name for name in names)
-    )
+    sources = {name: name for name in rows.columns}
+    for number, names in enumerate(batched(columns, _COLUMNS_PER_METHOD)):
+        values = F.struct(*(columns[name].alias(name) for name in names))
+        rows = rows.select("*", F.explode(F.array(values)).alias(f"_values_{number}"))
+        sources.update({name: f"_values_{number}.{name}" for name in names})
+    return rows.selectExpr(*sources.values())

@@ -23,13 +23,15 @@ _BLUR = 0.25
 _DECIMALS = 6
 
 
-def _normal(seed: int, stream: int) -> str:
-    """A standard normal number per ``id``, by the Box-Muller transform of two hashes."""
-    first, second = (f"((shiftrightunsigned(xxhash64(id, {seed}L, {stream}, {part}), 12) + 0.5D) / {2**52})" for part in (0, 1))
-    return f"sqrt(-2 * ln({first})) * cos(2 * pi() * {second})"
+def _noise(width: int, seed: int) -> Column:
+    """An array of standard normal numbers per ``id``, each the Box-Muller transform of two hashes."""
+    first, second = (f"(shiftrightunsigned(xxhash64(id, {seed}L, i, {part}), 12) + 0.5D) / {2**52}" for part in (0, 1))
+    return F.expr(f"transform(sequence(1, {width}), i -> sqrt(-2 * ln({first})) * cos(2 * pi() * {second}))")
 
 
-def _in_units(scores: DataFrame, columns: Sequence[str], fit: DataFrame) -> DataFrame:
+def _in_units(rows: DataFrame, columns: Sequence[str], fit: DataFrame) -> DataFrame:
+    """Replace ``_made``, an array of standard scores, by the columns in their own units."""
+    scores = rows.withColumns({name: F.col("_made")[place] for place, name in enumerate(columns)}).drop("_made")
     restored = unstandardize(scores, [], columns, fit)
     return restored.withColumns({name: F.rint(F.col(name) * 10**_DECIMALS) / 10**_DECIMALS for name in columns})
 
@@ -47,24 +49,17 @@ def smoothed_bootstrap(examples: DataFrame, columns: Sequence[str], count: int,
         return examples.select(*columns)
     variances, axes = principal_axes(np.reshape(moments.products, (len(columns),) * 2) / moments.n_rows)
     blur = _BLUR * axes.T @ (np.sqrt(np.where(variances > 1e-12, variances, 0))[:, None] * axes)
-    slots = examples.sparkSession.range(count).selectExpr(
-        f"id % {moments.n_rows} AS position", *(f"{_normal(seed, axis)} AS noise_{axis}" for axis in range(len(columns)))
-    )
-
-    def blurred(name: str, weights: list[float]) -> str:
-        noise = " + ".join(f"noise_{axis} * {weight!r}D" for axis, weight in enumerate(weights))
-        return f"{name} * sqrt(1 - {_BLUR**2}D) + {noise} AS {name}"
-
+    slots = examples.sparkSession.range(count).withColumn("position", F.col("id") % moments.n_rows)
     children = attach(slots, parents.select("position", *columns), ["position"])
-    return _in_units(children.selectExpr(*map(blurred, columns, blur.tolist())), columns, fit)
+    mixing = np.vstack([np.sqrt(1 - _BLUR**2) * np.eye(len(columns)), blur])
+    made = map_vectors(F.concat(F.array(*columns), _noise(len(columns), seed)), lambda rows: rows @ mixing)
+    return _in_units(children.select(made.alias("_made")), columns, fit)
 
 
 def generate_shots(
     orders: DataFrame, generator: Network, columns: Sequence[str], fit: DataFrame, seed: int
 ) -> DataFrame:
     """Add generated ``columns``, in the units of ``fit``, to orders that have an ``id`` and a ``class_label``."""
-    noise = ", ".join(_normal(seed, stream) for stream in range(SHOT_NOISE))
-    inputs: Column = F.expr(f"array(double(class_label), {noise})")
-    made = orders.withColumn("_made", map_vectors(inputs, lambda rows: generator(with_class(rows[:, 1:], rows[:, 0]))))
-    scores = made.selectExpr(*orders.columns, *(f"_made[{place}] AS {name}" for place, name in enumerate(columns)))
-    return _in_units(scores, columns, fit)
+    inputs = F.array_prepend(_noise(SHOT_NOISE, seed), F.col("class_label").cast("double"))
+    made = map_vectors(inputs, lambda rows: generator(with_class(rows[:, 1:], rows[:, 0])))
+    return _in_units(orders.withColumn("_made", made), columns, fit)

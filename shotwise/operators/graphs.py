@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shotwise.operators.kernels import Arrays, map_groups
 from shotwise.operators.skew import attach, by_group_size
-from shotwise.session import GROUP_ROWS, materialize
+from shotwise.session import GROUP_ROWS, materialize, write_through
 
 
 def _smallest_reachable(edges: Arrays) -> Arrays:
@@ -31,7 +31,7 @@ def _by_contraction(edges: DataFrame, keys: Sequence[str], level: int) -> DataFr
     for end in "ab":
         merged = attach(merged, parents.selectExpr(*keys, f"node AS {end}", f"parent AS {end}_parent"), [*keys, end])
     smaller = merged.selectExpr(*keys, "least(a_parent, b_parent) AS a", "greatest(a_parent, b_parent) AS b")
-    above = connected_components(smaller.distinct(), keys, level + 1).withColumnRenamed("node", "parent")
+    above = connected_components(write_through(smaller.distinct()), keys, level + 1).withColumnRenamed("node", "parent")
     rooted = materialize(
         attach(parents, above, [*keys, "parent"], "left").selectExpr(*keys, "node", "nvl(component, parent) AS root")
     )

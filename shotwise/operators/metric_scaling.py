@@ -6,6 +6,7 @@ therefore taken tile by tile across the cluster, and a tile returns one row per
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from shotwise.functions.geometry import chunks, principal_plane, squared_distanc
 from shotwise.operators.kernels import Arrays, map_groups, map_tiles
 from shotwise.operators.pca import with_principal_plane
 from shotwise.operators.skew import attach, by_group_size
-from shotwise.session import MATRIX_ROWS, TILE_ROWS, materialize
+from shotwise.session import MATRIX_ROWS, TILE_ROWS, materialize, write_through
 
 # A layout is final once another step would lower its stress by less than this share.
 SMALLEST_GAIN = 0.005
@@ -26,75 +27,106 @@ _RESULT = "id bigint, dim1 double, dim2 double, stress double"
 
 def _pulls(points: Arrays, others: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """Per point, summed over ``others``: its part of the Guttman transform, and its squared misfit."""
-    pulls, misfits = np.empty_like(points["place"]), np.empty(len(points["place"]))
-    across, up = np.ascontiguousarray(others["place"].T)
-    for chunk in chunks(len(pulls), 32):
-        places = points["place"][chunk]
-        wanted = np.sqrt(squared_distances(points["scores"][chunk], others["scores"]))
-        shown = np.sqrt(np.square(places[:, :1] - across) + np.square(places[:, 1:] - up))
-        ratios = np.divide(wanted, shown, out=np.zeros_like(shown), where=shown > 1e-12)
-        pulls[chunk] = places * ratios.sum(axis=1, keepdims=True) - ratios @ others["place"]
+    pulls, misfits = np.zeros_like(points["place"]), np.zeros(len(points["place"]))
+    for own, their in product(chunks(len(pulls), 32), chunks(len(others["place"]), 500)):
+        places, anchors = points["place"][own], others["place"][their]
+        wanted = np.sqrt(squared_distances(points["scores"][own], others["scores"][their]))
+        shown = np.sqrt(np.square(places[:, :1] - anchors[:, 0]) + np.square(places[:, 1:] - anchors[:, 1]))
+        ratios = wanted / np.where(shown > 1e-12, shown, np.inf)
+        pulls[own] += places * ratios.sum(axis=1, keepdims=True) - ratios @ anchors
         wanted -= shown
-        misfits[chunk] = np.einsum("ij,ij->i", wanted, wanted)
+        misfits[own] += np.einsum("ij,ij->i", wanted, wanted)
     return pulls, misfits
 
 
-def _in_one_task(group: Arrays) -> Arrays:
-    order = np.argsort(group["id"])
-    scores = standard_scores(group["values"][order])
+def _converged(scores: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, float]:
+    """The final layout of one bounded block of points, and its stress."""
 
-    def step(places: np.ndarray) -> tuple[np.ndarray, float]:
-        layout = {"scores": scores, "place": places}
+    def step(start: np.ndarray) -> tuple[np.ndarray, float]:
+        layout = {"scores": scores, "place": start}
         pulls, misfits = _pulls(layout, layout)
-        return pulls / len(places), misfits.sum() / 2
+        return pulls / len(start), misfits.sum() / 2
 
-    places = principal_plane(scores)
     proposal, stress = step(places)
     while True:
         after, proposal_stress = step(proposal)
         if proposal_stress >= stress * (1 - SMALLEST_GAIN):
-            break
+            return places, stress
         places, proposal, stress = proposal, after, proposal_stress
+
+
+def _in_one_task(group: Arrays) -> Arrays:
+    order = np.argsort(group["id"])
+    scores = standard_scores(group["values"][order])
+    places, stress = _converged(scores, principal_plane(scores))
     return {"id": group["id"][order], "dim1": places[:, 0], "dim2": places[:, 1], "stress": np.full(len(order), stress)}
 
 
-def _by_tiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _head_start(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each row's ``scores``, its ``principal`` place, a much better ``place``, and the group's ``ceiling``.
+
+    Random shards, each laid out on its own from the common principal plane, come close to the
+    group's layout in linear time. By the Cauchy-Schwarz inequality the principal plane's stress is
+    at least the ceiling, so a layout below the ceiling is proven to be the better start.
+    """
+
+    def lay_out(shard: Arrays) -> Arrays:
+        places, _ = _converged(shard["scores"], shard["principal"])
+        return {**shard, "place": places - places.mean(axis=0) + shard["principal"].mean(axis=0)}
+
+    projected = with_principal_plane(rows, keys, columns)
+    counts = rows.groupBy(*keys).agg(F.ceil(2 * F.count("*") / MATRIX_ROWS.of(rows)).alias("shards"))
+    dealt = attach(projected, counts, keys).selectExpr(
+        *keys,
+        "pmod(xxhash64(id), shards) AS shard",
+        "id",
+        f"array({', '.join(columns)}) AS scores",
+        "array(pc1, pc2) AS principal",
+    )
+    schema = "id bigint, scores array<double>, principal array<double>, place array<double>"
+    shards = materialize(map_groups(dealt, [*keys, "shard"], lay_out, schema))
+    whole, kept = (f"sqrt(sum(aggregate({name}, 0D, (total, v) -> total + v * v)))" for name in ("scores", "principal"))
+    summary = shards.groupBy(*keys).agg(
+        F.expr("array(avg(place[0]), avg(place[1])) AS centre"), F.expr(f"count(*) * pow({whole} - {kept}, 2) AS ceiling")
+    )
+    return attach(shards, summary, keys).selectExpr(
+        *keys, "id", "scores", "principal", "array(place[0] - centre[0], place[1] - centre[1]) AS place", "ceiling"
+    )
+
+
+def _exact_step(layout: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's next place as ``proposal``, and the stress of the present places as ``new_stress``."""
+
     def tile_sums(points: Arrays, others: Arrays) -> Arrays:
         pulls, misfits = _pulls(points, others)
         return {"id": points["id"], "pull": pulls, "misfit": misfits, "met": np.full(len(pulls), len(others["id"]))}
 
-    layout = materialize(
-        with_principal_plane(materialize(rows), keys, columns).selectExpr(
-            *keys,
-            "id",
-            f"array({', '.join(columns)}) AS scores",
-            "array(pc1, pc2) AS place",
-            "array(pc1, pc2) AS accepted",
-            "double('inf') AS stress",
-        )
+    points, schema = layout.select(*keys, "id", "scores", "place"), "id bigint, pull array<double>, misfit double, met bigint"
+    moves = materialize(
+        map_tiles(points, points, keys, tile_sums, schema, TILE_ROWS.of(layout))
+        .groupBy(*keys, "id")
+        .agg(F.expr("array(sum(pull[0]) / sum(met), sum(pull[1]) / sum(met)) AS proposal"), F.sum("misfit").alias("misfit"))
     )
+    stresses = moves.groupBy(*keys).agg(F.expr("sum(misfit) / 2 AS new_stress"))
+    return write_through(attach(layout.join(moves.select("id", "proposal"), "id"), stresses, keys))
+
+
+def _by_tiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    never = F.lit(float("inf"))
+    layout = _head_start(materialize(rows), keys, columns).withColumns({"accepted": F.col("place"), "stress": never})
+    false_start, gains = F.col("new_stress") > F.col("ceiling"), F.col("new_stress") < F.col("stress") * (1 - SMALLEST_GAIN)
+    advanced = {
+        "accepted": F.col("place"),
+        "place": F.when(false_start, F.col("principal")).otherwise(F.col("proposal")),
+        "stress": F.when(false_start, never).otherwise(F.col("new_stress")),
+        "ceiling": never,
+    }
     finished = []
     while not layout.isEmpty():
-        points = layout.select(*keys, "id", "scores", "place")
-        parts = map_tiles(
-            points, points, keys, tile_sums, "id bigint, pull array<double>, misfit double, met bigint", TILE_ROWS.of(rows)
-        )
-        moves = materialize(
-            parts.groupBy(*keys, "id").agg(
-                F.expr("array(sum(pull[0]) / sum(met), sum(pull[1]) / sum(met)) AS proposal"),
-                F.expr("sum(misfit) AS misfit"),
-            )
-        )
-        stresses = moves.groupBy(*keys).agg(F.expr("sum(misfit) / 2 AS new_stress"))
-        stepped = materialize(attach(layout.join(moves.select("id", "proposal"), "id"), stresses, keys))
-        gains = F.col("new_stress") < F.col("stress") * (1 - SMALLEST_GAIN)
-        finished.append(
-            stepped.where(~gains).selectExpr(*keys, "id", "accepted[0] AS dim1", "accepted[1] AS dim2", "stress")
-        )
-        layout = stepped.where(gains).selectExpr(
-            *keys, "id", "scores", "place AS accepted", "proposal AS place", "new_stress AS stress"
-        )
-    return union_all(finished)
+        stepped = _exact_step(layout, keys)
+        finished.append(stepped.where(~gains))
+        layout = stepped.where(gains).withColumns(advanced).drop("proposal", "new_stress")
+    return union_all(finished).selectExpr(*keys, "id", "accepted[0] AS dim1", "accepted[1] AS dim2", "stress")
 
 
 def metric_layout(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -81,13 +81,10 @@ def sketched_quantiles(
 
     It takes one pass. Each estimate is one of the values, within a rank error of 0.001.
     """
-    sketches = rows.groupBy(*keys).agg(
-        *(
-            F.expr(
-                f"named_struct('n_values', count({name}), "
-                f"'estimates', approx_percentile({name}, {_array(shares)}, {_SKETCH_ACCURACY})) AS {name}"
-            )
-            for name in columns
-        )
+    sketches = (
+        f"struct('{name}' AS column_name, count({name}) AS n_values, "
+        f"approx_percentile({name}, {_array(shares)}, {_SKETCH_ACCURACY}) AS estimates)"
+        for name in columns
     )
-    return by_column(sketches, keys, columns, "sketch").select(*keys, "column_name", "sketch.*").where("n_values > 0")
+    found = rows.groupBy(*keys).agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
+    return found.select(*keys, F.inline_outer("sketches")).where("n_values > 0")

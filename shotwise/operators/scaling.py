@@ -13,6 +13,9 @@ from shotwise.operators.trimming import TOLERANCE
 # Readings outside these quantiles are treated as missing before a series is modelled.
 MASK_SHARES = (0.05, 0.95)
 
+# Floating-point error must not push a mean outside its values, or off a constant.
+_MEAN = "least(greatest(avg({c}), min({c})), max({c}))"
+
 
 def _each(columns: Sequence[str], formula: str) -> dict[str, Column]:
     """The formula for every column, with ``{c}`` standing for the column's name."""
@@ -31,12 +34,12 @@ def _fit(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **formula
 
 
 def _apply(rows: DataFrame, fit: DataFrame, keys: Sequence[str], columns: Sequence[str], formula: str) -> DataFrame:
-    return attach(rows, fit, keys).withColumns(_each(columns, formula)).select(*rows.columns)
+    return with_evaluated(attach(rows, fit, keys), _each(columns, formula)).select(*rows.columns)
 
 
 def fit_standard(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each group's ``<column>_mean`` and population deviation ``<column>_std``, exactly 0 for constants."""
-    return _fit(rows, keys, columns, mean="avg({c})", std="IF(min({c}) = max({c}), 0, stddev_pop({c}))")
+    return _fit(rows, keys, columns, mean=_MEAN, std="IF(min({c}) = max({c}), 0, stddev_pop({c}))")
 
 
 def standardize(
@@ -44,7 +47,9 @@ def standardize(
 ) -> DataFrame:
     """Replace the columns by their standard scores; constants become 0. The fit defaults to the rows' own."""
     fit = fit_standard(rows, keys, columns) if fit is None else fit
-    return _apply(rows, fit, keys, columns, "IF({c}_std = 0, nvl2({c}, 0, NULL), try_divide({c} - {c}_mean, {c}_std))")
+    factors = (f"nvl(try_divide(1, {name}_std), 0) AS {name}_factor" for name in columns)
+    linear = fit.selectExpr(*keys, *(f"{name}_mean" for name in columns), *factors)
+    return _apply(rows, linear, keys, columns, "({c} - {c}_mean) * {c}_factor")
 
 
 def unstandardize(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], fit: DataFrame) -> DataFrame:
@@ -64,12 +69,12 @@ def rescale(
 
     With ``impute``, a null first takes its group's mean of the column.
     """
-    formulas = {"min": "min({c})", "span": "max({c}) - min({c})"}
+    formulas = {"min": "min({c})", "span": "IF(min({c}) = max({c}), 1, max({c}) - min({c}))"}
     value = "{c}"
     if impute:
-        formulas["mean"] = "least(greatest(avg({c}), min({c})), max({c}))"
+        formulas["mean"] = _MEAN
         value = "coalesce({c}, {c}_mean)"
-    share = f"({value} - {{c}}_min) / IF({{c}}_span = 0, 1, {{c}}_span)"
+    share = f"({value} - {{c}}_min) / {{c}}_span"
     return _apply(rows, _fit(rows, keys, columns, **formulas), keys, columns, f"{share} * {high - low}D + {low}D")
 
 
@@ -78,10 +83,11 @@ def mask_extremes(
 ) -> DataFrame:
     """Turn values outside their group's two quantiles into null."""
     edges = exact_quantiles(rows, keys, columns, shares).selectExpr(
-        *keys, *(f"{name}[{place}] AS {name}_{edge}" for name in columns for place, edge in enumerate(("from", "to")))
+        *keys,
+        *(f"{name}[0] - {TOLERANCE} AS {name}_from" for name in columns),
+        *(f"{name}[1] + {TOLERANCE} AS {name}_to" for name in columns),
     )
-    inside = f"{{c}} BETWEEN {{c}}_from - {TOLERANCE} AND {{c}}_to + {TOLERANCE}"
-    return _apply(rows, edges, keys, columns, f"IF({inside}, {{c}}, NULL)")
+    return _apply(rows, edges, keys, columns, "IF({c} >= {c}_from AND {c} <= {c}_to, {c}, NULL)")
 
 
 def impute_across(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

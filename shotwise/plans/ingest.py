@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.cells import finite, valid_time
+from shotwise.functions.frames import with_evaluated
 from shotwise.functions.plant import is_header
 from shotwise.functions.times import earlier, instant, latest, stamp
 from shotwise.operators.merging import first_per_key
@@ -95,8 +96,8 @@ def ingest_shots(
     """Pull the last day's shots and land them as text in two tables; return them typed again."""
     shots = read_table(spark, data_dir, "shots")
     landed = land_shots(shots, Warehouse(spark, out_dir), now or latest(shots, "time_stamp"))
-    typed = landed.selectExpr(*(f"try_cast({name} AS {data_type}) AS {name}" for name, data_type in shots.dtypes))
-    return typed.withColumns({name: finite(name) for name in SENSORS + PLANT_TEMPERATURES})
+    typed = with_evaluated(landed, {name: F.col(name).try_cast(data_type) for name, data_type in shots.dtypes})
+    return typed.drop("pulled_at").withColumns({name: finite(name) for name in SENSORS + PLANT_TEMPERATURES})
 
 
 def clean_and_upsert_shots(

@@ -77,6 +77,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_through(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for the state of a loop that joins it with itself.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply estimates, so in such a loop their
+    number of digits grows exponentially and planning stalls. A table has its true size.
+    """
+    path = scratch_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage gets, however few bytes it reads."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -75,8 +75,7 @@ def shots_of(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One typed row per opened message that holds a shot, which a landed header line is not."""
     documents = opened.where(F.col("document").isNotNull() & ~is_header("document.idx"))
     cells = documents.selectExpr("msg_offset", "msg_time", *(f"document.{name}" for name in columns))
-    typed = typed_cells(columns)
-    return with_evaluated(cells, typed) if typed else cells
+    return with_evaluated(cells, typed_cells(columns))
 
 
 def rejects_of(opened: DataFrame) -> DataFrame:
