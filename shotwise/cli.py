@@ -70,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shotwise", description="Analytics for injection-moulding shots.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in all_jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"), description=job.__doc__)
+        command = commands.add_parser(
+            name, help=job.__doc__.splitlines()[0].replace("%", "%%"), description=job.__doc__
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--result-dir", help="new folder for the result; without it the first rows are shown")

@@ -9,8 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own casts also accept '1d', 'inf', '2024-1-5' and more, so the form is checked first.
-NUMBER_FORM = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+# Spark's own casts also accept '1d', 'inf', '2024-1-5' and more, so the form is checked first. Text
+# made of NUMBER_CHARACTERS alone can be cast only if it is a plain decimal.
+NUMBER_CHARACTERS = "0123456789.+-eE "
 DATE_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -25,9 +26,11 @@ def _is_finite(value: str) -> str:
     return f"abs(double({value})) < double('inf')"
 
 
-def _number(text: str) -> Column:
-    value = f"try_cast({text} AS double)"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{NUMBER_FORM}' AND {_is_finite(value)} THEN {value} END")
+def _number(text: str, factor: str = "1") -> Column:
+    may_be_number = f"{text} != '' AND trim(LEADING '{NUMBER_CHARACTERS}' FROM {text}) = ''"
+    # The remainder by infinity keeps a finite number and makes NaN of an overflow, with a single cast.
+    value = f"nanvl(try_cast({text} AS double) * {factor} % double('inf'), NULL)"
+    return F.expr(f"CASE WHEN {may_be_number} THEN {value} END")
 
 
 def finite(name: str) -> Column:
@@ -52,8 +55,8 @@ def grouped_number(name: str) -> Column:
 
 def kilo_number(name: str) -> Column:
     """Text read as a number in which 'K' or 'k' means thousands, such as '1.25K' or '3 k'."""
-    factor = F.expr(f"IF(contains({name}, 'K') OR contains({name}, 'k'), 1000, 1)")
-    return _number(f"replace(replace({name}, 'K', ''), 'k', '')") * factor
+    factor = f"IF(contains({name}, 'K') OR contains({name}, 'k'), 1000, 1)"
+    return _number(f"replace(replace({name}, 'K', ''), 'k', '')", factor)
 
 
 def valid_time(name: str) -> Column:

@@ -4,12 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# This many pairs are worked on at a time, so that they stay in the processor's cache.
+_PAIRS_AT_ONCE = 65_536
+
 
 def chunks(count: int, size: int) -> Iterator[slice]:
     """Slices that cover ``count`` rows, ``size`` at a time."""
     return (slice(start, start + size) for start in range(0, count, size))
 
 
+def row_blocks(rows: int, columns: int) -> Iterator[slice]:
+    """Slices that cover the rows of a matrix of pairs, each small enough for the cache."""
+    return chunks(rows, _PAIRS_AT_ONCE // columns + 1)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All squared Euclidean distances by one matrix product, good to about 1e-15 of the squared norms."""
     result = left @ (-2 * right.T)

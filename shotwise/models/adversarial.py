@@ -1,28 +1,28 @@
 """The two adversarial models: a generator of shots by class, and a sequence model of sensor windows."""
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shotwise.models.network import Learner, Network, in_shards, minibatches, train_by_averaging
-from shotwise.operators.kernels import Arrays
+from shotwise.models.network import Epochs, Learner, Network, minibatches, train_by_averaging
+from shotwise.operators.kernels import Arrays, in_shards
 
 # The shot generator: its noise, its batches, how many rows of a batch are outliers, its learning rate.
 SHOT_NOISE = 32
-_SHOT_BATCH, _SHOT_BATCH_OUTLIERS, _SHOT_RATE = 32, 8, 0.0002
+_SHOT_BATCH = 32
+_SHOT_BATCH_OUTLIERS = 8
+_SHOT_RATE = 0.0002
 _FEWEST_SHOT_STEPS = 200
 
 # The window model: its code, its batches, critic steps per generator step, its learning rate.
 WINDOW_CODE = 20
-_WINDOW_BATCH, _CRITIC_STEPS, _WINDOW_RATE = 64, 5, 0.0005
+_WINDOW_BATCH = 64
+_CRITIC_STEPS = 5
+_WINDOW_RATE = 0.0005
 _PENALTY_WEIGHT = _CYCLE_WEIGHT = 10
 _FEWEST_WINDOW_STEPS = 50
 
 WINDOW_NETWORKS = ("encoder", "generator", "critic_x", "critic_z")
 
-Epochs = Iterator[tuple[list[Learner], list[float]]]
-
 
 def with_class(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The values in one of two blocks, by class, beside the class itself, so that each class has its own weights."""
@@ -33,15 +33,18 @@ def with_class(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _shot_lesson(learners: list[Learner], batch: Arrays, chance: np.random.Generator) -> np.ndarray:
     generator, discriminator = learners
     points, labels = batch["point"], batch["class_label"]
-    width, steps = points.shape[1], max(len(points) // (_SHOT_BATCH - _SHOT_BATCH_OUTLIERS) + 1, _FEWEST_SHOT_STEPS)
+    width = points.shape[1]
+    steps = max(len(points) // (_SHOT_BATCH - _SHOT_BATCH_OUTLIERS) + 1, _FEWEST_SHOT_STEPS)
     quotas = {0: _SHOT_BATCH - _SHOT_BATCH_OUTLIERS, 1: _SHOT_BATCH_OUTLIERS}
     draws = [minibatches(np.flatnonzero(labels == label), quotas[label], steps, chance) for label in np.unique(labels)]
     losses = np.zeros(3)
     for rows in np.hstack(draws):
         size, wanted = len(rows), labels[rows]
         made = generator.trace(with_class(chance.normal(size=(size, SHOT_NOISE)), wanted))
-        real, fake = with_class(points[rows], wanted), with_class(made[-1], wanted)
-        seen, truth = discriminator.trace(np.vstack([real, fake])), np.repeat([[1.0], [-1.0]], size, axis=0)
+        real = with_class(points[rows], wanted)
+        fake = with_class(made[-1], wanted)
+        seen = discriminator.trace(np.vstack([real, fake]))
+        truth = np.repeat([[1.0], [-1.0]], size, axis=0)
         doubt = np.logaddexp(0, -truth * seen[-1])
         gradient, _ = discriminator.backward(seen, truth * np.expm1(-doubt) / (2 * size))
         # A discriminator that is flat around real shots keeps the generator from dropping kinds of outliers.
@@ -90,7 +93,8 @@ def _window_lesson(learners: list[Learner], batch: Arrays, chance: np.random.Gen
     losses = np.zeros(4)
     for critic_draws in np.split(draws, steps):
         for rows in critic_draws:
-            real, noise = windows[rows], chance.normal(size=(_WINDOW_BATCH, WINDOW_CODE))
+            real = windows[rows]
+            noise = chance.normal(size=(_WINDOW_BATCH, WINDOW_CODE))
             losses[0] += _criticise(critic_x, real, generator(noise), chance) / _CRITIC_STEPS
             losses[1] += _criticise(critic_z, noise, encoder(real), chance) / _CRITIC_STEPS
         coded = encoder.trace(real)

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shotwise.functions.geometry import principal_axes
-from shotwise.models.network import Learner, Network, in_shards, minibatches, train_by_averaging
+from shotwise.models.network import Learner, Network, minibatches, train_by_averaging
 from shotwise.models.registry import Registry, Version
-from shotwise.operators.kernels import Arrays, map_vectors
+from shotwise.operators.kernels import Arrays, in_shards, map_vectors
 from shotwise.operators.pca import moment_sums
 from shotwise.schema import FEATURES
 
@@ -19,8 +19,16 @@ NETWORK_NAME = "autoencoder"
 LOSS_THRESHOLD = 0.1
 ERRORS = tuple(f"error_{name}" for name in FEATURES)
 
-_HIDDEN, _CODE = 16, 2
-_BATCH_ROWS, _FEWEST_STEPS, _RATE = 64, 50, 0.0002
+_HIDDEN = 16
+_CODE = 2
+_BATCH_ROWS = 64
+_FEWEST_STEPS = 50
+_RATE = 0.0002
+
+
+def absolute_errors() -> list[Column]:
+    """The columns ``ERRORS``, from the features that a network was given and gave back."""
+    return [F.expr(f"abs(out_{name} - in_{name}) AS {error}") for name, error in zip(FEATURES, ERRORS)]
 
 
 def mean_error() -> Column:
@@ -62,6 +70,7 @@ class Autoencoder:
 
     scaler: Scaler
     network: Network
+    scaler_id: str | None = None
     model_id: str | None = None
 
     @classmethod
@@ -70,23 +79,26 @@ class Autoencoder:
         found = registry.newest(SCALER_NAME, NETWORK_NAME)
         if len(found) < 2:
             return None
-        version = found[NETWORK_NAME]
-        layers = version.layers or [(np.eye(len(FEATURES)), np.zeros(len(FEATURES)))]
-        return cls(Scaler.of_version(found[SCALER_NAME]), Network.of_layers(layers), version.file_id)
+        scaler, network = found[SCALER_NAME], found[NETWORK_NAME]
+        layers = network.layers or [(np.eye(len(FEATURES)), np.zeros(len(FEATURES)))]
+        return cls(Scaler.of_version(scaler), Network.of_layers(layers), scaler.file_id, network.file_id)
 
     def save(self, registry: Registry, batch: str | None = None) -> None:
         """Register both parts in one step, so that no reader pairs a new one with an old one."""
         scaler = Version(SCALER_NAME, bounds=(self.scaler.lows, self.scaler.highs))
         registry.register([scaler, Version(NETWORK_NAME, network=self.network)], batch)
 
+    def rebuild(self, shots: DataFrame) -> DataFrame:
+        """Add the scaled features as ``in_<feature>`` and the network's answer as ``out_<feature>``."""
+        given = shots.withColumn("_in", F.array(*self.scaler.scaled()))
+        answered = given.withColumn("_out", map_vectors(F.col("_in"), self.network))
+        cells = (f"_{side}[{at}] AS {side}_{name}" for side in ("in", "out") for at, name in enumerate(FEATURES))
+        return answered.selectExpr(*shots.columns, *cells)
+
     def score(self, shots: DataFrame) -> DataFrame:
         """Add ``ERRORS``, ``loss_mae`` and ``anomaly`` to shots that have all features."""
-        network = self.network
-        errors = map_vectors(F.array(*self.scaler.scaled()), lambda scaled: np.abs(network(scaled) - scaled))
-        spread = shots.withColumn("_errors", errors).selectExpr(
-            *shots.columns, *(f"_errors[{place}] AS {name}" for place, name in enumerate(ERRORS))
-        )
-        return spread.select("*", mean_error()).select("*", is_anomaly())
+        errors = self.rebuild(shots).select(*shots.columns, *absolute_errors())
+        return errors.select("*", mean_error()).select("*", is_anomaly())
 
 
 def _principal_start(scaled: DataFrame, chance: np.random.Generator) -> Network:
@@ -97,7 +109,7 @@ def _principal_start(scaled: DataFrame, chance: np.random.Generator) -> Network:
     covariance = np.reshape(moments.products, (width, width)) / moments.n_rows - np.outer(mean, mean)
     axes = principal_axes(covariance)[1][:_CODE]
     network = Network.random([width, _HIDDEN, _CODE, _HIDDEN, width], chance)
-    (first, first_bias), (second, _), (third, third_bias), (last, last_bias) = network.layers()
+    (first, first_bias), (second, _), (third, third_bias), (last, last_bias) = network.layers
     # The lift keeps the coordinates positive, well beyond the training range, so rectifiers pass them.
     lift = np.full(_CODE, 4.0)
     first[:, :_CODE] = axes.T
@@ -128,8 +140,8 @@ def fit_autoencoder(normal_shots: DataFrame, epochs: int, seed: int) -> tuple[Au
         raise ValueError("the autoencoder has no normal shots to train on")
     scaler = Scaler(lows, highs)
     shards = in_shards(normal_shots.select(F.col("idx").alias("id"), *scaler.scaled()), "id", seed)
-    network, losses = _principal_start(shards, np.random.default_rng(seed)), []
-    for learners, (loss,) in train_by_averaging(shards, [Learner.starting_at(network, _RATE)], _lesson, epochs, seed):
-        network = Network(network.sizes, learners[0].parameters)
+    network = _principal_start(shards, np.random.default_rng(seed))
+    losses = []
+    for (network,), (loss,) in train_by_averaging(shards, [Learner.starting_at(network, _RATE)], _lesson, epochs, seed):
         losses.append(loss)
     return Autoencoder(scaler, network), losses

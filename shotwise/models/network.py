@@ -7,19 +7,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shotwise.operators.kernels import Arrays, Summation
-from shotwise.operators.splits import lot
-from shotwise.session import materialize
-
-# Rows per training shard: few while that keeps more cores busy, many once the cluster is full.
-_FEWEST_SHARD_ROWS = 4_000
-_MOST_SHARD_ROWS = 500_000
-
-
-def in_shards(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    """Store the rows in random shards that depend on their unique key alone, so that training is repeatable."""
-    total = rows.count()
-    shards = max(min(total // _FEWEST_SHARD_ROWS, 256), total // _MOST_SHARD_ROWS) + 1
-    return materialize(rows.repartition(shards, lot(seed, key)).sortWithinPartitions(lot(seed, key), key))
 
 
 class Network:
@@ -28,6 +15,7 @@ class Network:
     def __init__(self, sizes: Sequence[int], parameters: np.ndarray):
         self.sizes = tuple(sizes)
         self.parameters = parameters
+        self.layers = self._as_layers(parameters)
 
     @classmethod
     def of_layers(cls, layers: Sequence[tuple[Sequence, Sequence]]) -> "Network":
@@ -40,9 +28,9 @@ class Network:
         """An untrained network."""
         return cls.of_layers([(chance.normal(0, m**-0.5, (m, n)), np.zeros(n)) for m, n in pairwise(sizes)])
 
-    def layers(self, vector: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _as_layers(self, vector: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Views of the parameters, or of a vector laid out like them, as weights and biases."""
-        rest, found = self.parameters if vector is None else vector, []
+        rest, found = vector, []
         for m, n in pairwise(self.sizes):
             found.append((rest[: m * n].reshape(m, n), rest[m * n : m * n + n]))
             rest = rest[m * n + n :]
@@ -50,8 +38,8 @@ class Network:
 
     def trace(self, inputs: np.ndarray) -> list[np.ndarray]:
         """The inputs and the output of every layer."""
-        values = [inputs]
-        for depth, (weights, bias) in enumerate(self.layers(), 2):
+        values = [inputs.astype(self.parameters.dtype, copy=False)]
+        for depth, (weights, bias) in enumerate(self.layers, 2):
             output = values[-1] @ weights + bias
             values.append(output if depth == len(self.sizes) else np.maximum(output, 0, out=output))
         return values
@@ -61,16 +49,17 @@ class Network:
 
     def slopes(self, trace: list[np.ndarray], output_slope: np.ndarray) -> list[np.ndarray]:
         """A loss's slope at the inputs, and at every layer's output before its rectifier."""
-        found = [output_slope]
-        for depth, (weights, _) in reversed(list(enumerate(self.layers()))):
+        found = [output_slope.astype(self.parameters.dtype, copy=False)]
+        for depth, (weights, _) in reversed(list(enumerate(self.layers))):
             slope = found[0] @ weights.T
             found.insert(0, slope * (trace[depth] > 0) if depth else slope)
         return found
 
     def backward(self, trace: list[np.ndarray], output_slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A loss's gradient for the parameters and its slope at the inputs."""
-        slopes, gradient = self.slopes(trace, output_slope), np.empty_like(self.parameters)
-        for inputs, slope, (weights, bias) in zip(trace, slopes[1:], self.layers(gradient)):
+        slopes = self.slopes(trace, output_slope)
+        gradient = np.empty_like(self.parameters)
+        for inputs, slope, (weights, bias) in zip(trace, slopes[1:], self._as_layers(gradient)):
             weights[:], bias[:] = inputs.T @ slope, slope.sum(axis=0)
         return gradient, slopes[0]
 
@@ -81,18 +70,20 @@ class Network:
         steepness = np.sqrt(np.square(slopes[0]).sum(axis=1, keepdims=True) + 1e-12)
         change = slopes[0] * (2 * (steepness - target) / steepness / len(inputs))
         gradient = np.zeros_like(self.parameters)
-        for depth, ((weights, _), (weight_gradient, _)) in enumerate(zip(self.layers(), self.layers(gradient)), 1):
+        for depth, ((weights, _), (weight_gradient, _)) in enumerate(zip(self.layers, self._as_layers(gradient)), 1):
             weight_gradient[:] = change.T @ slopes[depth]
             change = (change @ weights) * (trace[depth] > 0)
         return float(np.square(steepness - target).mean()), gradient
 
 
 class Learner(Network):
-    """A network with the state of its Adam optimiser (Kingma and Ba, 2015), all in one vector."""
+    """A network with the state of its Adam optimiser (Kingma and Ba, 2015), in one single-precision vector."""
 
     def __init__(self, sizes: Sequence[int], state: np.ndarray, rate: float, inertia: float):
-        self.state, self.rate, self.inertia = state, rate, inertia
-        super().__init__(sizes, state[1:].reshape(3, -1)[0])
+        self.state = state.astype(np.float32)
+        self.rate = rate
+        self.inertia = inertia
+        super().__init__(sizes, self.state[1:].reshape(3, -1)[0])
 
     @classmethod
     def starting_at(cls, network: Network, rate: float, inertia: float = 0.9) -> "Learner":
@@ -102,25 +93,32 @@ class Learner(Network):
 
     def at(self, state: np.ndarray) -> "Learner":
         """An independent learner of the same shape."""
-        return Learner(self.sizes, state.copy(), self.rate, self.inertia)
+        return Learner(self.sizes, state, self.rate, self.inertia)
 
     def descend(self, gradient: np.ndarray) -> None:
         """Take one step against the gradient."""
         parameters, mean, square = self.state[1:].reshape(3, -1)
-        self.state[0] += 1
+        self.state[0] = steps = float(self.state[0]) + 1
+        # Without this floor a silent unit's averages would fade into subnormal numbers, which are very slow.
+        gradient = gradient + 1e-12
         mean += (1 - self.inertia) * (gradient - mean)
         square += 0.001 * (gradient * gradient - square)
-        rate = self.rate * np.sqrt(1 - 0.999 ** self.state[0]) / (1 - self.inertia ** self.state[0])
+        rate = self.rate * (1 - 0.999**steps) ** 0.5 / (1 - self.inertia**steps)
         parameters -= rate * mean / (np.sqrt(square) + 1e-8)
 
+    def network(self) -> Network:
+        """What has been learned, in double precision, as the registry stores it."""
+        return Network(self.sizes, self.parameters.astype(float))
+
 
 Lesson = Callable[[list[Learner], Arrays, np.random.Generator], Sequence[float]]
+Epochs = Iterator[tuple[list[Network], list[float]]]
 
 
 def train_by_averaging(
     shards: DataFrame, learners: list[Learner], lesson: Lesson, epochs: int, seed: int
-) -> Iterator[tuple[list[Learner], list[float]]]:
-    """Yield the learners and their mean losses after every epoch; without rows there are no epochs.
+) -> Epochs:
+    """Yield the networks and their mean losses after every epoch; without rows there are no epochs.
 
     In an epoch every batch of ``shards``, whose rows have an integer ``id``, gives ``lesson`` to its
     own copy of the learners. The copies are then averaged, weighted by rows (McMahan et al., 2017).
@@ -136,7 +134,7 @@ def train_by_averaging(
         total = passes.of(teach)
         *states, losses = np.split(total[1:] / total[0], np.cumsum([len(learner.state) for learner in learners]))
         learners = [learner.at(state) for learner, state in zip(learners, states)]
-        yield learners, losses.tolist()
+        yield [learner.network() for learner in learners], losses.tolist()
 
 
 def minibatches(rows: np.ndarray, size: int, steps: int, chance: np.random.Generator) -> np.ndarray:

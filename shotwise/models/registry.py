@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ class Registry:
     def __init__(self, warehouse: Warehouse, data_dir: str):
         self._given = read_table(warehouse.spark, data_dir, "model_registry")
         self._copy = warehouse.table("model_registry", TABLE_SCHEMAS["model_registry"])
+        self._copying = Lock()
 
     def versions(self) -> DataFrame:
         """All versions."""
@@ -52,11 +54,12 @@ class Registry:
 
     def register(self, versions: Sequence[Version], batch: str | None = None) -> None:
         """Add versions that belong together in one step. A named batch is added at most once."""
-        if not self._copy.exists():
-            self._copy.replace(self._given)
+        with self._copying:
+            if not self._copy.exists():
+                self._copy.replace(self._given)
         now, rows = utc_now(), []
         for version in versions:
-            layers = version.network.layers() if version.network else []
+            layers = version.network.layers if version.network else []
             stored = [{"weights": weights.tolist(), "bias": bias.tolist()} for weights, bias in layers]
             rows.append((version.file_id, version.model_name, now, *map(list, version.bounds), stored))
         self._copy.append(local_frame(self._copy.spark, rows, self._given.schema).coalesce(1), batch)

@@ -64,11 +64,11 @@ def _cone_sums(vector: Sequence[str]) -> list[Column]:
 
 def _by_cones(rows: DataFrame, keys: Sequence[str], errors: Sequence[str]) -> DataFrame:
     width, limit = len(errors), TILE_ROWS.of(rows)
-    white, query = [f"w{axis}" for axis in range(width)], [f"q{axis}" for axis in range(width)]
-    centred = _centred(rows, keys, errors)
-    components = Facts(fit_components(centred, keys, errors, width))
+    white = [f"w{axis}" for axis in range(width)]
+    query = [f"q{axis}" for axis in range(width)]
+    components = Facts(fit_components(rows, keys, errors, width, standardized=False))
     # Along S's own axes, x' S y is q(x) . w(y), and the whitened w spread evenly over the cones.
-    rotated = project(centred, components.rows, keys, errors, width)
+    rotated = project(rows, components.rows, keys, errors, width)
     spread = [f"IF(variances[{axis}] > variances[0] * {_FLAT_VARIANCE}, variances[{axis}], 0)" for axis in range(width)]
     vectors = materialize(
         components.onto(rotated, keys).selectExpr(

@@ -15,10 +15,14 @@ from pyspark.sql.types import StructType
 
 from shotwise.functions.frames import join_on, struct_type
 from shotwise.operators.skew import Facts
-from shotwise.session import task_count
+from shotwise.operators.splits import lot
+from shotwise.session import materialize, task_count
 
 Arrays = Mapping[str, np.ndarray]
 
+# Rows per shard: few while that keeps more cores busy, many once the cluster is full.
+_FEWEST_SHARD_ROWS = 4_000
+_MOST_SHARD_ROWS = 500_000
 # How many partial sums one task, or the application at the end, adds up.
 _FAN_IN = 16
 
@@ -145,6 +149,45 @@ def map_tiles(
     return dealt(visitors, "_lane", "_shard").cogroup(dealt(residents, "_shard", "_lane")).applyInArrow(run, result)
 
 
+def in_shards(rows: DataFrame, key: str, seed: int) -> DataFrame:
+    """Store the rows in random shards of bounded size that depend on their unique key, not on their storage."""
+    total = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(min(total // _FEWEST_SHARD_ROWS + 1, cores), total // _MOST_SHARD_ROWS + 1)
+    return materialize(rows.repartition(shards, lot(seed, key)).sortWithinPartitions(lot(seed, key), key))
+
+
+def sum_by_key(
+    shards: DataFrame,
+    count: Callable[[Iterator[Arrays]], Iterator[np.ndarray]],
+    finish: Callable[[int, np.ndarray], Arrays],
+    schema: str,
+) -> DataFrame:
+    """Add up many arrays of counts over all shards, when together they are too large for one place.
+
+    ``count`` turns a shard's batches into one array per ``key``, from 0. The arrays of a key meet
+    in one task, which adds them as they arrive and turns their flattened sum into rows by ``finish``.
+    """
+    result = struct_type(f"key bigint, {schema}")
+    target = to_arrow_schema(result)
+
+    # Most counts are zero, so they leave the worker compressed.
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, counts in enumerate(count(map(to_arrays, filter(len, batches)))):
+            raw = counts.astype(np.int32).tobytes()
+            yield pa.record_batch({"key": [key], "n_bytes": [len(raw)], "counts": [pa.compress(raw, asbytes=True)]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1)
+        for batch in batches:
+            for row in batch.to_pylist():
+                total = total + np.frombuffer(pa.decompress(row["counts"], row["n_bytes"]), np.int32)
+        yield from _keyed_result(finish(row["key"], total), batch, ["key"], target).to_batches()
+
+    partials = shards.mapInArrow(emit, "key bigint, n_bytes bigint, counts binary")
+    return _grouped(partials, ["key"]).applyInArrow(add, result)
+
+
 class Summation:
     """Repeated passes over stored rows, each adding up one array of fixed shape per batch.
 
@@ -174,8 +217,10 @@ class Summation:
             total = sum(np.frombuffer(item.as_py()) for item in group.sort_by("_part")["total"])
             return pa.Table.from_batches([packed(group["_parent"][0].as_py(), total)])
 
-        partials, count = self._rows.mapInArrow(add_batches, schema), self._partitions
+        partials = self._rows.mapInArrow(add_batches, schema)
+        count = self._partitions
         while count > _FAN_IN:
             children = partials.withColumn("_parent", F.expr(f"_part div {_FAN_IN}"))
-            partials, count = children.groupBy("_parent").applyInArrow(add_partials, schema), -(-count // _FAN_IN)
+            partials = children.groupBy("_parent").applyInArrow(add_partials, schema)
+            count = -(-count // _FAN_IN)
         return sum(np.frombuffer(total) for _, total in sorted(partials.collect()))

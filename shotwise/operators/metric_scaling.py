@@ -16,6 +16,7 @@ from shotwise.functions.frames import union_all
 from shotwise.functions.geometry import chunks, principal_plane, squared_distances, standard_scores
 from shotwise.operators.kernels import Arrays, map_groups, map_tiles
 from shotwise.operators.pca import with_principal_plane
+from shotwise.operators.scaling import standardize
 from shotwise.operators.skew import attach, by_group_size
 from shotwise.session import MATRIX_ROWS, TILE_ROWS, materialize, write_through
 
@@ -27,7 +28,8 @@ _RESULT = "id bigint, dim1 double, dim2 double, stress double"
 
 def _pulls(points: Arrays, others: Arrays) -> tuple[np.ndarray, np.ndarray]:
     """Per point, summed over ``others``: its part of the Guttman transform, and its squared misfit."""
-    pulls, misfits = np.zeros_like(points["place"]), np.zeros(len(points["place"]))
+    pulls = np.zeros_like(points["place"])
+    misfits = np.zeros(len(points["place"]))
     for own, their in product(chunks(len(pulls), 32), chunks(len(others["place"]), 500)):
         places, anchors = points["place"][own], others["place"][their]
         wanted = np.sqrt(squared_distances(points["scores"][own], others["scores"][their]))
@@ -74,7 +76,7 @@ def _head_start(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
         places, _ = _converged(shard["scores"], shard["principal"])
         return {**shard, "place": places - places.mean(axis=0) + shard["principal"].mean(axis=0)}
 
-    projected = with_principal_plane(rows, keys, columns)
+    projected = with_principal_plane(standardize(rows, keys, columns), keys, columns)
     counts = rows.groupBy(*keys).agg(F.ceil(2 * F.count("*") / MATRIX_ROWS.of(rows)).alias("shards"))
     dealt = attach(projected, counts, keys).selectExpr(
         *keys,
@@ -87,7 +89,8 @@ def _head_start(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     shards = materialize(map_groups(dealt, [*keys, "shard"], lay_out, schema))
     whole, kept = (f"sqrt(sum(aggregate({name}, 0D, (total, v) -> total + v * v)))" for name in ("scores", "principal"))
     summary = shards.groupBy(*keys).agg(
-        F.expr("array(avg(place[0]), avg(place[1])) AS centre"), F.expr(f"count(*) * pow({whole} - {kept}, 2) AS ceiling")
+        F.expr("array(avg(place[0]), avg(place[1])) AS centre"),
+        F.expr(f"count(*) * pow({whole} - {kept}, 2) AS ceiling"),
     )
     return attach(shards, summary, keys).selectExpr(
         *keys, "id", "scores", "principal", "array(place[0] - centre[0], place[1] - centre[1]) AS place", "ceiling"
@@ -101,11 +104,15 @@ def _exact_step(layout: DataFrame, keys: Sequence[str]) -> DataFrame:
         pulls, misfits = _pulls(points, others)
         return {"id": points["id"], "pull": pulls, "misfit": misfits, "met": np.full(len(pulls), len(others["id"]))}
 
-    points, schema = layout.select(*keys, "id", "scores", "place"), "id bigint, pull array<double>, misfit double, met bigint"
+    points = layout.select(*keys, "id", "scores", "place")
+    schema = "id bigint, pull array<double>, misfit double, met bigint"
     moves = materialize(
         map_tiles(points, points, keys, tile_sums, schema, TILE_ROWS.of(layout))
         .groupBy(*keys, "id")
-        .agg(F.expr("array(sum(pull[0]) / sum(met), sum(pull[1]) / sum(met)) AS proposal"), F.sum("misfit").alias("misfit"))
+        .agg(
+            F.expr("array(sum(pull[0]) / sum(met), sum(pull[1]) / sum(met)) AS proposal"),
+            F.sum("misfit").alias("misfit"),
+        )
     )
     stresses = moves.groupBy(*keys).agg(F.expr("sum(misfit) / 2 AS new_stress"))
     return write_through(attach(layout.join(moves.select("id", "proposal"), "id"), stresses, keys))
@@ -114,7 +121,8 @@ def _exact_step(layout: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _by_tiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     never = F.lit(float("inf"))
     layout = _head_start(materialize(rows), keys, columns).withColumns({"accepted": F.col("place"), "stress": never})
-    false_start, gains = F.col("new_stress") > F.col("ceiling"), F.col("new_stress") < F.col("stress") * (1 - SMALLEST_GAIN)
+    false_start = F.col("new_stress") > F.col("ceiling")
+    gains = F.col("new_stress") < F.col("stress") * (1 - SMALLEST_GAIN)
     advanced = {
         "accepted": F.col("place"),
         "place": F.when(false_start, F.col("principal")).otherwise(F.col("proposal")),

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shotwise.functions.frames import join_on, with_evaluated
 from shotwise.functions.geometry import principal_axes
 from shotwise.operators.kernels import map_vectors
-from shotwise.operators.scaling import standardize
 from shotwise.operators.skew import attach
+from shotwise.session import materialize
 
 
 def moment_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -31,42 +32,64 @@ def moment_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     )
 
 
-def fit_components(centred: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int) -> DataFrame:
-    """Per group: ``n_rows``, all population ``variances``, and the first components' ``loadings`` end to end."""
-    width = len(columns)
+def fit_components(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int, standardized: bool = True
+) -> DataFrame:
+    """The principal components of each group's standard scores, or else of its merely centred values.
 
-    def decompose(covariances: np.ndarray) -> np.ndarray:
-        variances, axes = principal_axes(covariances.reshape(-1, width, width))
-        return np.hstack([variances, axes[:, :count].reshape(len(axes), -1)])
+    A group's row holds ``n_rows``, the columns' ``means`` and the ``factors`` that scale them, all
+    components' population ``variances``, and the first ``count`` components' ``loadings`` end to end.
+    """
+    width = len(columns)
 
-    solved = moment_sums(centred, keys, columns).withColumn(
-        "solved", map_vectors(F.expr("transform(products, total -> total / n_rows)"), decompose)
+    def decompose(moments: np.ndarray) -> np.ndarray:
+        lows, offsets, products = np.split(moments, [width, 2 * width], axis=1)
+        covariances = products.reshape(-1, width, width) - offsets[:, :, None] * offsets[:, None, :]
+        factors = np.ones_like(lows)
+        if standardized:
+            own = np.diagonal(covariances, axis1=1, axis2=2)
+            factors = np.where(own > 0, own, np.inf) ** -0.5
+        variances, axes = principal_axes(covariances * factors[:, :, None] * factors[:, None, :])
+        return np.hstack([lows + offsets, factors, variances, axes[:, :count].reshape(len(axes), -1)])
+
+    # Products are taken from each column's minimum on. That keeps their digits, and a constant's are exactly 0.
+    lows = materialize(rows.groupBy(*keys).agg(F.array(*map(F.min, columns)).alias("lows")))
+    shifted = attach(rows, lows, keys).selectExpr(
+        *keys, *(f"{name} - lows[{place}] AS {name}" for place, name in enumerate(columns))
     )
-    return solved.selectExpr(
+    sums = moment_sums(shifted, keys, columns)
+    moments = F.expr("concat(lows, transform(concat(sums, products), total -> total / n_rows))")
+    groups = join_on(sums, lows, keys) if keys else attach(sums, lows, [])
+    return groups.withColumn("solved", map_vectors(moments, decompose)).selectExpr(
         *keys,
         "n_rows",
-        f"slice(solved, 1, {width}) AS variances",
-        f"slice(solved, {width + 1}, {count * width}) AS loadings",
+        f"slice(solved, 1, {width}) AS means",
+        f"slice(solved, {width + 1}, {width}) AS factors",
+        f"slice(solved, {2 * width + 1}, {width}) AS variances",
+        f"slice(solved, {3 * width + 1}, {count * width}) AS loadings",
     )
 
 
 def project(
-    centred: DataFrame, components: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int
+    rows: DataFrame, components: DataFrame, keys: Sequence[str], columns: Sequence[str], count: int
 ) -> DataFrame:
     """Add ``pc1``, ``pc2`` and so on: each row's coordinates along its group's components."""
+    width = len(columns)
 
-    def coordinate(component: int) -> str:
-        terms = (f"{name} * loadings[{place}]" for place, name in enumerate(columns, component * len(columns)))
-        return f"{' + '.join(terms)} AS pc{component + 1}"
+    def coordinate(component: int) -> Column:
+        terms = (f"({name} - means[{at}]) * weights[{component * width + at}]" for at, name in enumerate(columns))
+        return F.expr(" + ".join(terms))
 
-    loaded = attach(centred, components.select(*keys, "loadings"), keys)
-    return loaded.selectExpr(*centred.columns, *map(coordinate, range(count)))
+    weights = f"transform(loadings, (loading, place) -> loading * factors[place % {width}]) AS weights"
+    projected = attach(rows, components.selectExpr(*keys, "means", weights), keys)
+    for component in range(count):
+        projected = with_evaluated(projected, {f"pc{component + 1}": coordinate(component)})
+    return projected.drop("means", "weights")
 
 
 def with_principal_plane(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Standardise the columns within each group, and add ``pc1`` and ``pc2``."""
-    scores = standardize(rows, keys, columns)
-    return project(scores, fit_components(scores, keys, columns, 2), keys, columns, 2)
+    """Add ``pc1`` and ``pc2``, the first principal components of the standard scores within each group."""
+    return project(rows, fit_components(rows, keys, columns, 2), keys, columns, 2)
 
 
 def explained_variance(components: DataFrame, keys: Sequence[str], count: int) -> DataFrame:

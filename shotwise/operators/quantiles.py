@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shotwise.operators.ordering import with_running_total
 from shotwise.operators.skew import by_group_size
-from shotwise.session import GROUP_ROWS
+from shotwise.session import GROUP_ROWS, materialize
 
-# The sketches' rank error is the inverse of this, which leaves room below the promised 0.001.
-_SKETCH_ACCURACY = 4_000
+# KLL sketches of this size err in rank by 0.0004 at most in 99 of 100 cases, well below the promised 0.001.
+_SKETCH_SIZE = 8_000
 
 
 def _array(shares: Sequence[float]) -> str:
@@ -22,56 +22,61 @@ def by_column(wide: DataFrame, keys: Sequence[str], columns: Sequence[str], valu
     return wide.unpivot(list(keys), list(columns), "column_name", value)
 
 
-def sorted_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
-) -> DataFrame:
-    """``exact_quantiles`` for groups of any size.
-
-    Equal values are counted before the shuffle, which shrinks sensor readings enormously. A
-    distributed running total of the counts then tells which values stand at the wanted ranks.
-    """
-    group = [*keys, "_column"]
-    cells = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
-    counts = cells.groupBy(*group, "_value").agg(F.count("_value").alias("_count"))
-    ranked = with_running_total(counts, group, ["_value"], "_count")
-
-    def quantile(share: float) -> str:
-        rank = f"{share!r}D * (weight_total - 1)"
-        low, high = (
-            f"max(IF({edge}({rank}) BETWEEN weight_before AND weight_before + _count - 1, _value, NULL))"
-            for edge in ("floor", "ceil")
-        )
-        return f"{low} + ({high} - {low}) * max({rank} - floor({rank}))"
-
-    found = ranked.groupBy(*group).agg(
-        F.expr(f"IF(max(weight_total) > 0, array({', '.join(map(quantile, shares))}), NULL) AS _found")
-    )
-    return found.groupBy(*keys).agg(
-        *(F.expr(f"max(IF(_column = {place}, _found, NULL)) AS {name}") for place, name in enumerate(columns))
+def _ranked_quantile(share: float) -> str:
+    """The aggregate that picks one quantile from values with running totals of their counts."""
+    rank = f"{share!r}D * (weight_total - 1)"
+    low, high = (
+        f"max(IF({edge}({rank}) BETWEEN weight_before AND weight_before + count - 1, value, NULL))"
+        for edge in ("floor", "ceil")
     )
+    return f"{low} + ({high} - {low}) * max({rank} - floor({rank}))"
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
-) -> DataFrame:
-    """One row per group, in which each column is the array of its linearly interpolated quantiles.
+class ValueCounts:
+    """How often each value occurs per group and column, stored after a single pass over the rows.
 
-    Nulls are ignored. Spark's ``percentile`` holds a group's values in one task's memory, so it
-    only serves the groups that are known to be small.
+    Sensors have a fixed resolution, so counting equal values before the shuffle shrinks a large
+    table enormously, and every exact statistic of one column follows from the counts. ``rows`` has
+    the keys, ``column_no``, ``value`` and ``count``; ``group`` names the keys and ``column_no``.
     """
 
-    def in_memory(small: DataFrame) -> DataFrame:
-        return small.groupBy(*keys).agg(
-            *(F.expr(f"percentile({name}, {_array(shares)}) AS {name}") for name in columns)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]):
+        self._keys, self._columns = list(keys), list(columns)
+        self.group = [*keys, "column_no"]
+        cells = rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value"))
+        self.rows = materialize(cells.groupBy(*self.group, "value").count())
+
+    def quantiles(self, shares: Sequence[float]) -> DataFrame:
+        """Per ``group``, the array of linearly interpolated ``quantiles`` of the non-null values.
+
+        Spark's ``percentile`` holds a group's distinct values in one task's memory, so it only serves
+        the groups that have few. For the others, a distributed running total finds the wanted ranks.
+        """
+
+        def in_memory(few: DataFrame) -> DataFrame:
+            return few.groupBy(*self.group).agg(F.expr(f"percentile(value, {_array(shares)}, count) AS quantiles"))
+
+        def by_rank(many: DataFrame) -> DataFrame:
+            known = many.withColumn("count", F.expr("nvl2(value, count, 0)"))
+            found = f"IF(max(weight_total) > 0, array({', '.join(map(_ranked_quantile, shares))}), NULL)"
+            ranked = with_running_total(known, self.group, ["value"], "count")
+            return ranked.groupBy(*self.group).agg(F.expr(found).alias("quantiles"))
+
+        return by_group_size(self.rows, self.group, GROUP_ROWS.of(self.rows), in_memory, by_rank)
+
+    def named(self, facts: DataFrame) -> DataFrame:
+        """Facts per ``group`` with the ``column_name`` in place of its number."""
+        name = F.lit(self._columns)[F.col("column_no")]
+        return facts.withColumn("column_no", name).withColumnRenamed("column_no", "column_name")
+
+    def widened(self, facts: DataFrame) -> DataFrame:
+        """Facts per ``group`` as one row per key, with ``<column>_<fact>`` for every column and fact."""
+        cells = (
+            F.expr(f"max(IF(column_no = {number}, {fact}, NULL)) AS {name}_{fact}")
+            for fact in facts.drop(*self.group).columns
+            for number, name in enumerate(self._columns)
         )
-
-    return by_group_size(
-        rows.select(*keys, *columns),
-        keys,
-        GROUP_ROWS.of(rows),
-        small=in_memory,
-        large=lambda large: sorted_quantiles(large, keys, columns, shares),
-    )
+        return facts.groupBy(*self._keys).agg(*cells)
 
 
 def sketched_quantiles(
@@ -81,10 +86,12 @@ def sketched_quantiles(
 
     It takes one pass. Each estimate is one of the values, within a rank error of 0.001.
     """
-    sketches = (
+    sketches = ", ".join(
         f"struct('{name}' AS column_name, count({name}) AS n_values, "
-        f"approx_percentile({name}, {_array(shares)}, {_SKETCH_ACCURACY}) AS estimates)"
+        f"kll_sketch_agg_double({name}, {_SKETCH_SIZE}) AS sketch)"
         for name in columns
     )
-    found = rows.groupBy(*keys).agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
-    return found.select(*keys, F.inline_outer("sketches")).where("n_values > 0")
+    found = rows.groupBy(*keys).agg(F.expr(f"array({sketches}) AS sketches"))
+    filled = found.select(*keys, F.inline_outer("sketches")).where("n_values > 0")
+    estimates = f"kll_sketch_get_quantile_double(sketch, {_array(shares)}) AS estimates"
+    return filled.selectExpr(*keys, "column_name", "n_values", estimates)

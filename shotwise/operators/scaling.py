@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shotwise.functions.frames import with_evaluated
-from shotwise.operators.quantiles import exact_quantiles
+from shotwise.operators.quantiles import ValueCounts
 from shotwise.operators.skew import attach
 from shotwise.operators.trimming import TOLERANCE
 
@@ -78,16 +78,20 @@ def rescale(
     return _apply(rows, _fit(rows, keys, columns, **formulas), keys, columns, f"{share} * {high - low}D + {low}D")
 
 
-def mask_extremes(
+def mask_and_rescale(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float] = MASK_SHARES
 ) -> DataFrame:
-    """Turn values outside their group's two quantiles into null."""
-    edges = exact_quantiles(rows, keys, columns, shares).selectExpr(
-        *keys,
-        *(f"{name}[0] - {TOLERANCE} AS {name}_from" for name in columns),
-        *(f"{name}[1] + {TOLERANCE} AS {name}_to" for name in columns),
+    """Turn values outside their group's two quantiles into null, and map the range of the others onto [0, 1]."""
+    counts = ValueCounts(rows, keys, columns)
+    ranges = (
+        attach(counts.rows, counts.quantiles(shares), counts.group)
+        .where(f"value >= quantiles[0] - {TOLERANCE} AND value <= quantiles[1] + {TOLERANCE}")
+        .groupBy(*counts.group)
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("span", F.expr("IF(low = high, 1, high - low)"))
     )
-    return _apply(rows, edges, keys, columns, "IF({c} >= {c}_from AND {c} <= {c}_to, {c}, NULL)")
+    scaled = "IF({c} >= {c}_low AND {c} <= {c}_high, ({c} - {c}_low) / {c}_span, NULL)"
+    return _apply(rows, counts.widened(ranges), keys, columns, scaled)
 
 
 def impute_across(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,7 +105,7 @@ def impute_across(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cleanse(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Mask each column's extremes, scale the rest to [0, 1], and fill the gaps from the same row."""
-    return impute_across(rescale(mask_extremes(rows, keys, columns), keys, columns), columns)
+    return impute_across(mask_and_rescale(rows, keys, columns), columns)
 
 
 def shifted_log(value: Column, minimum: Column) -> Column:

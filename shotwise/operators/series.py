@@ -122,7 +122,9 @@ def unroll(windows: DataFrame, keys: Sequence[str], values: str, first_position:
         .where(f"series_position div {BLOCK} = _block AND series_position >= {first_position}")
         .where("abs(_value) < double('inf')")
     )
-    ordered = cells.groupBy(*keys, "_block", "series_position").agg(F.sort_array(F.collect_list("_value")).alias("_all"))
+    ordered = cells.groupBy(*keys, "_block", "series_position").agg(
+        F.sort_array(F.collect_list("_value")).alias("_all")
+    )
     return ordered.selectExpr(
         *keys,
         "series_position",

@@ -1,6 +1,7 @@
 """The two ways in which operators stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,12 @@ class Facts:
 
     def __init__(self, facts: DataFrame):
         self.rows = materialize(facts)
-        row_bytes = " + ".join(_bytes(field.name, field.dataType) for field in facts.schema)
-        self.n_bytes: int = self.rows.selectExpr(f"coalesce(sum(0L + {row_bytes}), 0)").first()[0]
+
+    @cached_property
+    def n_bytes(self) -> int:
+        """About how much memory the facts take."""
+        row_bytes = " + ".join(_bytes(field.name, field.dataType) for field in self.rows.schema)
+        return self.rows.selectExpr(f"coalesce(sum(0L + {row_bytes}), 0)").first()[0]
 
     def onto(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join by broadcast if the facts are small, else with salted keys. Null is a key like any other."""
@@ -74,7 +79,7 @@ def by_group_size(
         return small(rows) if rows.count() <= limit else large(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_large_size"))
     oversized = Facts(sizes.where(F.col("_large_size") > limit))
-    if oversized.n_bytes == 0:
+    if oversized.rows.isEmpty():
         return small(rows)
     marked = oversized.onto(rows, keys, "left")
     fitting = marked.where("_large_size IS NULL").drop("_large_size")

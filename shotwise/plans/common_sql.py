@@ -106,7 +106,7 @@ passes AS (
     ) ON place = depth
 ),
 rebuilt AS (
-    SELECT shot_documents.*, file_id AS model_id, {each(FEATURES, "abs(signal[#] - scaled[#]) AS e#")}
+    SELECT shot_documents.*, file_id AS model_id, scaled, signal, {each(FEATURES, "abs(signal[#] - scaled[#]) AS e#")}
     FROM passes JOIN network ON depth = len(layers) JOIN shot_documents USING (msg_offset)
 )"""
 
@@ -114,7 +114,8 @@ rebuilt AS (
 DEVIATIONS = f"""
 centred AS (SELECT id, batch, {each(FEATURES, "e# - avg(e#) OVER (PARTITION BY batch) AS x#")} FROM batches),
 weighted AS (
-    SELECT id, batch, {", ".join(each(FEATURES, f"x# * covar_samp(x#, x{k}) OVER own", " + ") + f" AS u{k}" for k in "1234")}
+    SELECT id, batch,
+        {", ".join(each(FEATURES, f"x# * covar_samp(x#, x{k}) OVER own", " + ") + f" AS u{k}" for k in "1234")}
     FROM centred WINDOW own AS (PARTITION BY batch)
 ),
 pairwise AS (

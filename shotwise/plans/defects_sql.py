@@ -74,7 +74,8 @@ pairs AS (
     FROM cells a JOIN cells b USING (source_kind, source_name, row_no) GROUP BY ALL
 ),
 names AS (
-    SELECT *, unnest([{each(_VARIABLES, "'@'")}]) AS variable_b FROM (SELECT unnest([{each(_VARIABLES, "'@'")}]) AS variable_a)
+    SELECT *, unnest([{each(_VARIABLES, "'@'")}]) AS variable_b
+    FROM (SELECT unnest([{each(_VARIABLES, "'@'")}]) AS variable_a)
 )
 SELECT variable_a, variable_b, coalesce(n_rows, 0) AS n_rows, r, CASE WHEN abs(r) < 0.1 THEN 'none'
     ELSE CASE WHEN abs(r) < 0.3 THEN 'weak' WHEN abs(r) < 0.7 THEN 'clear' ELSE 'strong' END

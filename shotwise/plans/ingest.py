@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.cells import finite, valid_time
@@ -13,7 +13,7 @@ from shotwise.functions.plant import is_header
 from shotwise.functions.times import earlier, instant, latest, stamp
 from shotwise.operators.merging import first_per_key
 from shotwise.schema import PLANT_TEMPERATURES, SENSORS, SHOT_COLUMNS, TABLE_SCHEMAS, fields
-from shotwise.session import concurrently
+from shotwise.session import concurrently, materialize
 from shotwise.sinks.journal import Journal
 from shotwise.sinks.tables import KeyedTable
 from shotwise.sinks.warehouse import Warehouse
@@ -73,13 +73,14 @@ def land_shots(shots: DataFrame, warehouse: Warehouse, now: datetime | None) ->
     return _append_to_all(warehouse, SHOT_LANDINGS, text.withColumn("pulled_at", instant(now)), now)
 
 
-def clean_landed(landing: DataFrame, time: Column, arrival: str, now: datetime | None) -> DataFrame:
-    """The shot columns of the first copy of each landed shot whose ``time`` lies inside the day before ``now``."""
+def clean_landed(landing: DataFrame, now: datetime | None) -> DataFrame:
+    """The shot columns of the first copy of each landed shot whose time lies inside the day before ``now``."""
+    time = valid_time("time_stamp")
     is_recent = (time > earlier(now, PULL_SPAN)) & (time < instant(now))
     # Times sort as text too, which lets Parquet skip the older files before anything is parsed.
     may_be_recent = F.col("time_stamp") >= earlier(now, PULL_SPAN).cast("string")
     shots = landing.where(may_be_recent & is_recent & F.col("idx").isNotNull() & ~is_header())
-    return first_per_key(shots.select(*SHOT_COLUMNS, arrival), ["idx"], [arrival]).drop(arrival)
+    return first_per_key(shots.select(*SHOT_COLUMNS, "doc_id"), ["idx"], ["doc_id"]).drop("doc_id")
 
 
 def ingest_weights(
@@ -105,9 +106,12 @@ def clean_and_upsert_shots(
 ) -> DataFrame:
     """Merge the last day's landed shots into the shot store by idx, and return the store."""
     landing = read_table(spark, data_dir, "shot_landing")
-    time = valid_time("time_stamp")
-    store = open_store(Warehouse(spark, out_dir), data_dir)
-    store.upsert(clean_landed(landing, time, "doc_id", now or latest(landing, time)))
+    steps = [
+        lambda: open_store(Warehouse(spark, out_dir), data_dir),
+        lambda: materialize(clean_landed(landing, now or latest(landing, valid_time("time_stamp")))),
+    ]
+    store, cleaned = concurrently(spark, steps)
+    store.upsert(cleaned)
     return store.read()
 
 
@@ -121,22 +125,20 @@ def ingest_cycle(
 ) -> DataFrame:
     """Run both pulls and the merge for consecutive 15-minute ticks, resuming at the first unfinished one."""
     warehouse = Warehouse(spark, out_dir)
-    shots, points = read_table(spark, data_dir, "shots"), read_table(spark, data_dir, "weight_points")
+    shots = read_table(spark, data_dir, "shots")
+    points = read_table(spark, data_dir, "weight_points")
     store = open_store(warehouse, data_dir)
 
     def run(tick: datetime) -> tuple:
         so_far = shots.where(F.col("time_stamp") <= instant(tick))
-        pulls = [
-            lambda: land_weights(points, warehouse, tick).count(),
-            lambda: land_shots(so_far, warehouse, tick).count(),
-            lambda: store.read(before=stamp(tick)).count(),
-        ]
-        weights_landed, shots_landed, rows_before = concurrently(spark, pulls)
-        landing = warehouse.table(SHOT_LANDINGS[0]).read()
-        cleaned = clean_landed(landing, F.col("time_stamp").try_cast("timestamp_ntz"), "pulled_at", tick)
-        merged = store.upsert(cleaned, stamp(tick))
-        shots_merged, rows_after = concurrently(spark, [merged.count, store.read().count])
-        return tick, weights_landed, shots_landed, shots_merged, rows_after - rows_before, rows_after
+        pulls = [partial(land_weights, points, warehouse, tick), partial(land_shots, so_far, warehouse, tick)]
+        weights, landed = concurrently(spark, pulls)
+        # This pull holds each of the day's shots once, so the overlapping earlier pulls need not be read.
+        inside_day = landed.where(F.col("time_stamp").cast("timestamp_ntz") < instant(tick))
+        merged = store.upsert(inside_day.select(*SHOT_COLUMNS), stamp(tick))
+        counted = (weights, landed, merged, store.read(before=stamp(tick)), store.read())
+        *moved, rows_before, rows_after = concurrently(spark, [rows.count for rows in counted])
+        return tick, *moved, rows_after - rows_before, rows_after
 
     journal = Journal(warehouse, "ingest", f"tick timestamp_ntz, {fields(_CYCLE_COUNTS, 'bigint')}")
     ticks = journal.ticks(first_tick, last_tick or latest(shots, "time_stamp"))

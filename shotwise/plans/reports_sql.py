@@ -49,7 +49,9 @@ FROM cells GROUP BY ALL
 
 WEEKLY_PRODUCT_RANKS = f"""
 WITH {_REPORTED},
-reports AS (SELECT unnest(generate_series(max(time_stamp), min(time_stamp), -INTERVAL 7 DAYS)) AS report_time FROM shots)
+reports AS (
+    SELECT unnest(generate_series(max(time_stamp), min(time_stamp), -INTERVAL 7 DAYS)) AS report_time FROM shots
+)
 SELECT report_time, machine_line, product, count(*) AS n_shots,
     rank() OVER (PARTITION BY report_time, machine_line ORDER BY count(*) DESC) AS product_rank
 FROM reported JOIN reports ON time_stamp > report_time - INTERVAL 1 MONTH AND time_stamp <= report_time

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.cells import all_finite, finite
-from shotwise.functions.frames import local_frame
+from shotwise.functions.frames import join_on, local_frame
 from shotwise.functions.times import instant, latest
-from shotwise.models.autoencoder import ERRORS, SCALER_NAME, is_anomaly, mean_error
+from shotwise.models.autoencoder import ERRORS, SCALER_NAME, absolute_errors, is_anomaly, mean_error
 from shotwise.models.registry import Registry, latest_versions
 from shotwise.operators.deviation import pairwise_deviations, with_anomaly_scores, with_estimated_deviation
 from shotwise.operators.merging import first_per_key
@@ -14,7 +14,6 @@ from shotwise.operators.metrics import flag_quality, histogram, roc_auc
 from shotwise.operators.skew import attach
 from shotwise.schema import FEATURES
 from shotwise.session import materialize
-from shotwise.sinks.tables import Table
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.tables import read_table
 
@@ -23,8 +22,7 @@ def _errors(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each complete result once, with ``result_id``, the wanted columns, ``ERRORS`` and ``loss_mae``."""
     logged = read_table(spark, data_dir, "reconstructions")
     complete = logged.where(all_finite(f"{side}_{name}" for side in ("in", "out") for name in FEATURES))
-    errors = (f"abs(out_{name} - in_{name}) AS {error}" for name, error in zip(FEATURES, ERRORS))
-    return complete.selectExpr("result_id", *columns, *errors).distinct().select("*", mean_error())
+    return complete.select("result_id", *columns, *absolute_errors()).distinct().select("*", mean_error())
 
 
 def _two_loads(results: DataFrame) -> list[DataFrame]:
@@ -32,22 +30,15 @@ def _two_loads(results: DataFrame) -> list[DataFrame]:
     return [results.where(F.col("scored_at") < instant(latest(results, "scored_at"))), results]
 
 
-def forward(source: Table, target: Table, without: tuple[str, ...] = ()) -> None:
-    """Append to ``target`` each batch of ``source`` that it lacks, so that every row arrives exactly once."""
-    delivered = set(target.batches())
-    for batch in source.batches():
-        if batch not in delivered:
-            target.append(source.read_batch(batch).drop(*without), batch)
-
-
 def replicate(results: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Copy the results not yet copied to the plant's table, and return that table.
 
     The plant gets no result ids, so an outbox on this side remembers which results have been sent.
     """
-    outbox, plant = warehouse.table("result_outbox"), warehouse.table("plant_reconstructions")
+    outbox = warehouse.table("result_outbox")
+    plant = warehouse.table("plant_reconstructions")
     outbox.insert_absent(results.distinct(), ["result_id"])
-    forward(outbox, plant, without=("result_id",))
+    outbox.forward_to(plant, without=["result_id"])
     return plant.read()
 
 
@@ -80,7 +71,9 @@ def latest_model_versions(spark: SparkSession, data_dir: str, *, out_dir: str |
 def unscale_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Turn the networks' logged outputs back into seconds and millimetres, each with the scaler that it used."""
     versions = Registry(Warehouse(spark, out_dir), data_dir).versions()
-    scalers = versions.where(F.col("model_name") == SCALER_NAME).selectExpr("file_id AS scaler_id", "data_min", "data_max")
+    scalers = versions.where(F.col("model_name") == SCALER_NAME).selectExpr(
+        "file_id AS scaler_id", "data_min", "data_max"
+    )
     outputs = read_table(spark, data_dir, "reconstructions").select(
         "result_id", "idx", "scaler_id", *(finite(f"out_{name}").alias(name) for name in FEATURES)
     )
@@ -88,7 +81,9 @@ def unscale_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str
         f"{name} * nvl(nullif(data_max[{place}] - data_min[{place}], 0), 1) + data_min[{place}] AS {name}"
         for place, name in enumerate(FEATURES)
     )
-    return attach(outputs.distinct(), scalers, ["scaler_id"], "left").selectExpr("result_id", "idx", "scaler_id", *restored)
+    return attach(outputs.distinct(), scalers, ["scaler_id"], "left").selectExpr(
+        "result_id", "idx", "scaler_id", *restored
+    )
 
 
 def error_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +94,9 @@ def error_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
         for a in FEATURES
         for b in FEATURES
     )
-    matrices = _errors(spark, data_dir, "scaler_id").groupBy("scaler_id").agg(F.expr(f"array({', '.join(pairs)}) AS pairs"))
+    matrices = _errors(spark, data_dir, "scaler_id").groupBy("scaler_id").agg(
+        F.expr(f"array({', '.join(pairs)}) AS pairs")
+    )
     return matrices.select("scaler_id", F.inline_outer("pairs"))
 
 
@@ -116,9 +113,9 @@ def loss_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     results = attach(_errors(spark, data_dir, "idx"), labels, ["idx"]).selectExpr(
         "explode(array(machine_name, NULL)) AS machine_name", "class_label", "round(loss_mae, 9) AS loss"
     )
-    # A row of neither class keeps the overall group in the report even when there are no results.
-    overall = local_frame(spark, [(None, None, 0.0)], "machine_name string, class_label int, loss double")
-    return roc_auc(results.unionByName(overall), "loss", ["machine_name"])
+    overall = local_frame(spark, [(None,)], "machine_name string")
+    report = join_on(roc_auc(results, "loss", ["machine_name"]), overall, ["machine_name"], "full")
+    return report.fillna(0, ["n_outliers", "n_normal"])
 
 
 def loss_histogram(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.frames import local_frame
-from shotwise.functions.plant import MAIN_ROUTE
-from shotwise.functions.times import earlier, instant, latest, stamp
+from shotwise.functions.plant import MAIN_ROUTE, is_main_product
+from shotwise.functions.times import earlier, epoch_seconds, from_epoch_seconds, instant, latest, stamp
 from shotwise.models.autoencoder import ERRORS, LOSS_THRESHOLD, Autoencoder
 from shotwise.models.one_class import fit_and_flag
 from shotwise.models.registry import Registry
@@ -17,10 +17,9 @@ from shotwise.operators.deviation import pairwise_deviations, with_anomaly_score
 from shotwise.operators.merging import first_per_key
 from shotwise.operators.skew import attach
 from shotwise.plans.reports import leading_product, route_of
-from shotwise.plans.results import forward
-from shotwise.schema import FEATURES, ONE_CLASS_FEATURES
+from shotwise.schema import FEATURES, ONE_CLASS_FEATURES, TABLE_SCHEMAS
 from shotwise.session import materialize
-from shotwise.sinks.journal import Journal
+from shotwise.sinks.journal import TICK, Journal
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.change_feed import decode_shots, read_messages
 from shotwise.sources.tables import read_table
@@ -28,7 +27,9 @@ from shotwise.sources.tables import read_table
 # Twice the tick, so consecutive batches overlap and a shot that is a little late is still scored.
 SCORING_SPAN = timedelta(minutes=30)
 
-MAIN_RESULTS, OTHER_RESULTS, PLANT_RESULTS = "main_product_scores", "other_product_flags", "plant_scores"
+MAIN_RESULTS = "main_product_scores"
+OTHER_RESULTS = "other_product_flags"
+PLANT_RESULTS = "plant_scores"
 SCORE_SCHEMA = """
     time_stamp timestamp_ntz, msg_offset bigint, loss_mae double, score_standard double, score_minmax double,
     threshold double, anomaly boolean"""
@@ -95,6 +96,33 @@ def score_other_products(
     return flags
 
 
+def log_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Log what the newest autoencoder is given and gives back for the main product's shots in the feed.
+
+    The log has the shape of the input table ``reconstructions``, so the jobs that study the detector
+    can judge a new model on the whole history. A message belongs to the first tick after it was sent,
+    and is logged once per model.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    log = warehouse.table("reconstructions", TABLE_SCHEMAS["reconstructions"])
+    model = Autoencoder.load(Registry(warehouse, data_dir))
+    if model is None:
+        return log.read()
+    shots = decode_shots(read_messages(spark, data_dir), ["idx", "additional_info_1", "time_stamp", *FEATURES])
+    sent, tick = epoch_seconds("msg_time"), TICK.seconds
+    scorable = shots.where(is_main_product()).dropna(subset=["time_stamp", *FEATURES])
+    described = scorable.select(
+        F.concat_ws("-", F.lit(model.model_id), "msg_offset").alias("result_id"),
+        F.col("idx").try_cast("bigint").alias("idx"),
+        "time_stamp",
+        from_epoch_seconds(sent - F.pmod(sent, tick) + tick).alias("scored_at"),
+        F.lit(model.scaler_id).alias("scaler_id"),
+        *FEATURES,
+    )
+    log.insert_absent(model.rebuild(described).drop(*FEATURES), ["result_id"])
+    return log.read()
+
+
 def scoring_cycle(
     spark: SparkSession,
     data_dir: str,
@@ -104,13 +132,16 @@ def scoring_cycle(
     last_tick: datetime | None = None,
 ) -> DataFrame:
     """Choose the route, score, store and copy to the plant for consecutive ticks, resuming after a stop."""
-    warehouse, shots = Warehouse(spark, out_dir), read_table(spark, data_dir, "shots")
+    warehouse = Warehouse(spark, out_dir)
+    shots = read_table(spark, data_dir, "shots")
     journal = Journal(warehouse, "scoring", _CYCLE_SCHEMA)
     ticks = journal.ticks(first_tick, last_tick or latest(shots, "time_stamp"))
     if not ticks:
         return journal.run({})
-    recent, model = _shots_since(spark, data_dir, FEATURES, ticks[0]), Autoencoder.load(Registry(warehouse, data_dir))
-    main, plant = warehouse.table(MAIN_RESULTS, SCORE_SCHEMA), warehouse.table(PLANT_RESULTS, SCORE_SCHEMA)
+    recent = _shots_since(spark, data_dir, FEATURES, ticks[0])
+    model = Autoencoder.load(Registry(warehouse, data_dir))
+    main = warehouse.table(MAIN_RESULTS, SCORE_SCHEMA)
+    plant = warehouse.table(PLANT_RESULTS, SCORE_SCHEMA)
 
     def store(route: str, batch: DataFrame, name: str) -> DataFrame:
         if route == MAIN_ROUTE:
@@ -124,7 +155,7 @@ def scoring_cycle(
         batch = in_span.dropna(subset=FEATURES if route == MAIN_ROUTE else ONE_CLASS_FEATURES)
         n_scored = 0 if route == MAIN_ROUTE and model is None else batch.count()
         n_inserted = store(route, batch, stamp(tick)).count() if n_scored else 0
-        forward(main, plant)
+        main.forward_to(plant)
         return tick, route, n_scored, n_inserted, plant.read().count()
 
     return journal.run({stamp(tick): partial(run, tick) for tick in ticks})

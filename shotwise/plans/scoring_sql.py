@@ -1,6 +1,7 @@
 """The results of the scoring jobs, restated for DuckDB."""
 
-from shotwise.plans.common_sql import DEVIATIONS, NEWEST_MODELS, REBUILT_DOCUMENTS, SHOT_DOCUMENTS, route
+from shotwise.plans.common_sql import DEVIATIONS, NEWEST_MODELS, REBUILT_DOCUMENTS, SHOT_DOCUMENTS, each, route
+from shotwise.schema import FEATURES
 
 RECENT_SCORES = f"""
 WITH RECURSIVE {REBUILT_DOCUMENTS},
@@ -14,6 +15,15 @@ SELECT time_stamp, msg_offset, (e1 + e2 + e3 + e4) / 4 AS loss_mae, score_standa
 FROM batches JOIN deviations USING (id) QUALIFY msg_offset = min(msg_offset) OVER (PARTITION BY time_stamp)
 """
 
+LOGGED_RECONSTRUCTIONS = f"""
+WITH RECURSIVE {REBUILT_DOCUMENTS}
+SELECT model_id || '-' || msg_offset AS result_id, try_cast(idx AS BIGINT) AS idx, time_stamp,
+    time_bucket(INTERVAL 15 MINUTES, msg_time) + INTERVAL 15 MINUTES AS scored_at,
+    (SELECT file_id FROM newest WHERE model_name = 'scaler_data') AS scaler_id,
+    {each(FEATURES, "scaled[#] AS in_@")}, {each(FEATURES, "signal[#] AS out_@")}
+FROM rebuilt WHERE contains(additional_info_1, '9000a')
+"""
+
 SCORING_TICKS = f"""
 WITH {SHOT_DOCUMENTS}, {NEWEST_MODELS},
 ticks AS (

@@ -59,7 +59,8 @@ def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_trim_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every product's outlier fences, each sensor on its own, and count the values outside them."""
-    readings, group = _by_product(spark, data_dir, BASE_SENSORS), ["product", "column_name"]
+    readings = _by_product(spark, data_dir, BASE_SENSORS)
+    group = ["product", "column_name"]
     quantiles = sketched_quantiles(readings, ["product"], BASE_SENSORS, FENCE_SHARES).selectExpr(
         *group, "n_values", "estimates[0] AS q_low", "estimates[1] AS q_high"
     )

@@ -50,11 +50,13 @@ _SPAN = "coalesce(nullif(max(@) OVER own - min(@) OVER own, 0), 'infinity'::DOUB
 
 IMPUTED_AND_RESCALED = f"""
 WITH {_READINGS}
-SELECT idx, machine_name, {each(BASE_SENSORS, f"2 * (coalesce(@, avg(@) OVER own) - min(@) OVER own) / {_SPAN} - 1 AS @")}
+SELECT idx, machine_name,
+    {each(BASE_SENSORS, f"2 * (coalesce(@, avg(@) OVER own) - min(@) OVER own) / {_SPAN} - 1 AS @")}
 FROM readings WINDOW own AS (PARTITION BY machine_name)
 """
 
-_SCORE = "CASE WHEN min(@) OVER own = max(@) OVER own THEN @ - @ ELSE (@ - avg(@) OVER own) / stddev_pop(@) OVER own END"
+_SCORE = """CASE WHEN min(@) OVER own = max(@) OVER own THEN @ - @
+    ELSE (@ - avg(@) OVER own) / stddev_pop(@) OVER own END"""
 
 STANDARD_SCORES = f"""
 WITH {_READINGS}

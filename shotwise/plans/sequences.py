@@ -38,7 +38,8 @@ _LOSSES = ("critic_x_loss", "critic_z_loss", "generator_loss", "reconstruction_m
 
 def _sensor_series(spark: SparkSession, data_dir: str, warehouse: Warehouse, sensor: str) -> DataFrame:
     """The named line's cleansed readings, one per time: ``position``, ``time_stamp`` and ``value`` in [-1, 1]."""
-    columns, exported = ("machine_name", "time_stamp", *SENSORS), list(dict.fromkeys((sensor, *EXPORTED_SENSORS)))
+    columns = ("machine_name", "time_stamp", *SENSORS)
+    exported = list(dict.fromkeys((sensor, *EXPORTED_SENSORS)))
     opened = materialize(open_for_triage(read_messages(spark, data_dir), columns))
     filled = opened.where(" AND ".join(f"document.{name} IS NOT NULL" for name in SENSORS))
     on_line = is_reported_machine() & (machine_line() == NAMED_LINE) & F.col("time_stamp").isNotNull()
@@ -48,7 +49,9 @@ def _sensor_series(spark: SparkSession, data_dir: str, warehouse: Warehouse, sen
     shape = spacing(series.withColumn("seconds", epoch_seconds("time_stamp")), [], "seconds")
     outputs = [
         partial(set_aside, warehouse, rejects_of(opened)),
-        partial(warehouse.export_csv, "exports/sensor_series", series.select("time_stamp", *exported), byte_order_mark=True),
+        partial(
+            warehouse.export_csv, "exports/sensor_series", series.select("time_stamp", *exported), byte_order_mark=True
+        ),
         partial(warehouse.report, "sensor_series", shape.withColumn("is_too_short", F.col("n_values") <= WINDOW_SIZE)),
     ]
     concurrently(spark, outputs)
@@ -61,12 +64,16 @@ def _windows(series: DataFrame) -> DataFrame:
 
 def _train(windows: DataFrame, warehouse: Warehouse, registry: Registry, epochs: int, seed: int) -> DataFrame:
     """Train on the windows, if there are any. After each epoch, register the networks and log the losses."""
-    spark, schema = warehouse.spark, f"epoch int, {fields(_LOSSES, 'double')}"
-    log, logged = warehouse.table("window_model_losses", schema), [local_frame(spark, [], schema)]
+    spark = warehouse.spark
+    schema = f"epoch int, {fields(_LOSSES, 'double')}"
+    log = warehouse.table("window_model_losses", schema)
+    logged = [local_frame(spark, [], schema)]
     examples = windows.selectExpr("window_start AS id", "window_values")
     for epoch, (networks, losses) in enumerate(train_window_model(examples, WINDOW_SIZE, epochs, seed), 1):
         versions = [Version(name, network=network) for name, network in zip(WINDOW_NETWORKS, networks)]
-        outputs = [partial(log.append, local_frame(spark, [(epoch, *losses)], schema)), partial(registry.register, versions)]
+        outputs = [
+            partial(log.append, local_frame(spark, [(epoch, *losses)], schema)), partial(registry.register, versions)
+        ]
         logged.append(concurrently(spark, outputs)[0])
     return union_all(logged)
 
@@ -151,7 +158,8 @@ def detect_window_anomalies(
     It uses the newest registered model, and trains one first if the registry holds none with layers.
     """
     warehouse = Warehouse(spark, out_dir)
-    registry, series = Registry(warehouse, data_dir), _sensor_series(spark, data_dir, warehouse, MODELLED_SENSOR)
+    registry = Registry(warehouse, data_dir)
+    series = _sensor_series(spark, data_dir, warehouse, MODELLED_SENSOR)
     windows, coders = _windows(series), _registered_coders(registry)
     if coders is None:
         _train(windows, warehouse, registry, WINDOW_EPOCHS, SEED)

@@ -12,7 +12,7 @@ from shotwise.models.registry import Registry, Version
 from shotwise.models.synthesis import generate_shots, smoothed_bootstrap
 from shotwise.operators.pca import explained_variance, fit_components
 from shotwise.operators.profiling import class_shares, log_skewed
-from shotwise.operators.scaling import fit_standard, standardize
+from shotwise.operators.scaling import fit_standard
 from shotwise.operators.splits import SEED, shuffled, split_by_class, split_for_novelty
 from shotwise.schema import BASE_SENSORS, fields
 from shotwise.session import concurrently, materialize
@@ -55,7 +55,8 @@ def log_transform_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def augment_outliers(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Build a balanced training table: the normal shots, and synthetic outliers in place of the few real ones."""
-    warehouse, labelled = Warehouse(spark, out_dir), _labelled(spark, data_dir, *BASE_SENSORS)
+    warehouse = Warehouse(spark, out_dir)
+    labelled = _labelled(spark, data_dir, *BASE_SENSORS)
     normal = labelled.where("class_label = 0").selectExpr("idx", "false AS synthetic", "class_label", *BASE_SENSORS)
     made = _synthetic_outliers(labelled, seed).selectExpr("true AS synthetic", "1 AS class_label", *BASE_SENSORS)
     augmented = warehouse.table("augmented_shots").replace(union_all([normal, made]))
@@ -70,8 +71,8 @@ def augmentation_variance(spark: SparkSession, data_dir: str, *, seed: int = SEE
     labelled = _labelled(spark, data_dir, *BASE_SENSORS)
     real = labelled.selectExpr("IF(class_label = 1, 'outlier', 'normal') AS population", *BASE_SENSORS)
     made = _synthetic_outliers(labelled, seed).withColumn("population", F.lit("synthetic"))
-    scores = standardize(materialize(union_all([real, made])), ["population"], BASE_SENSORS)
-    return explained_variance(fit_components(scores, ["population"], BASE_SENSORS, 3), ["population"], 3)
+    components = fit_components(materialize(union_all([real, made])), ["population"], BASE_SENSORS, 3)
+    return explained_variance(components, ["population"], 3)
 
 
 def train_conditional_gan(
@@ -82,17 +83,23 @@ def train_conditional_gan(
     The losses go to the report ``shot_generator_losses``, and the scaler that turns the generator's
     output into sensor units to ``models/shot_generator/<file id>``.
     """
-    warehouse, labelled = Warehouse(spark, out_dir), _labelled(spark, data_dir, *BASE_SENSORS)
+    warehouse = Warehouse(spark, out_dir)
+    labelled = _labelled(spark, data_dir, *BASE_SENSORS)
     if epochs < 1 or labelled.isEmpty():
         raise ValueError("the shot generator needs labelled shots and at least one epoch to train")
     scaler = materialize(fit_standard(labelled, [], BASE_SENSORS))
-    shots, log = with_point(labelled, scaler).withColumnRenamed("idx", "id"), []
+    shots = with_point(labelled, scaler).withColumnRenamed("idx", "id")
+    log = []
     for epoch, (networks, losses) in enumerate(train_shot_generator(shots, len(BASE_SENSORS), epochs, seed), 1):
         log.append((epoch, *losses))
         version = Version(SHOT_GENERATOR, network=networks[0])
     outputs = [
         partial(warehouse.table(f"models/{SHOT_GENERATOR}/{version.file_id}").replace, scaler),
-        partial(warehouse.report, "shot_generator_losses", local_frame(spark, log, f"epoch int, {fields(_GAN_LOSSES, 'double')}")),
+        partial(
+            warehouse.report,
+            "shot_generator_losses",
+            local_frame(spark, log, f"epoch int, {fields(_GAN_LOSSES, 'double')}"),
+        ),
     ]
     concurrently(spark, outputs)
     Registry(warehouse, data_dir).register([version])

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_CHOOSING_FOLDER = Lock()
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,13 +59,14 @@ TILE_ROWS = Limit("spark.shotwise.tileRows", 8_192)
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that the cluster names in ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shotwise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="shotwise-")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -78,10 +82,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def write_through(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, for the state of a loop that joins it with itself.
+    """Like ``materialize``, but as a Parquet table, which can be read by column and has its true size.
 
-    A checkpoint keeps its plan's size estimate. Joins multiply estimates, so in such a loop their
-    number of digits grows exponentially and planning stalls. A table has its true size.
+    A checkpoint keeps its plan's size estimate. Joins multiply estimates, so in a loop that joins its
+    state with itself their number of digits grows exponentially and planning stalls.
     """
     path = scratch_folder(frame.sparkSession)
     frame.write.parquet(path)

@@ -1,8 +1,9 @@
 """All-or-nothing writes on plain file systems and object stores.
 
-Every write goes to a new sub-folder and counts only once an empty marker file stands in it.
-Nothing is renamed, overwritten or deleted, so a stopped write leaves the earlier state readable,
-and a reader never loses files under its feet. A folder has one writer at a time.
+Every write goes to a new sub-folder and counts only once an empty file of the same name stands in
+``_finished``. Nothing is renamed, overwritten or deleted, so a stopped write leaves the earlier state
+readable, and a reader never loses files under its feet. Different batches may be appended side by
+side, but a write that replaces the whole content needs the folder to itself.
 """
 
 import re
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_FINISHED"
+_MARKERS = "_finished"
 _BATCH_NAME = re.compile(r"[\w-]+", re.ASCII)
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -37,20 +38,16 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
-    def _below(self, pattern: str) -> str:
-        return _GLOB_CHARACTER.sub(r"\\\g<0>", self.path) + f"/{pattern}"
-
-    def _matches(self, pattern: str) -> list[str]:
-        files, location = self._locate(self._below(pattern))
-        return [found.getPath().toString() for found in files.globStatus(location) or ()]
+    def _names_in(self, path: str) -> list[str]:
+        files, location = self._locate(path)
+        return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
 
     def writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
+        """All finished writes, oldest first. A write stays on record when its superseded files are cleared away."""
         found = []
-        for marker in self._matches(f"*/{_MARKER}"):
-            path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, batch, _ = path.rpartition("/")[2].split(".")
-            found.append(Write(int(number), kind == "whole", batch, path))
+        for name in self._names_in(f"{self.path}/{_MARKERS}"):
+            number, kind, batch, _ = name.split(".")
+            found.append(Write(int(number), kind == "whole", batch, f"{self.path}/{name}"))
         return sorted(found)
 
     def current(self, before: str | None = None) -> list[Write]:
@@ -66,11 +63,13 @@ class Folder:
 
     def pattern(self) -> str:
         """One path pattern that matches just the current writes, for readers that take a single path."""
-        return self._below("{" + ",".join(write.path.rpartition("/")[2] for write in self.current()) + "}")
+        names = ",".join(write.path.rpartition("/")[2] for write in self.current())
+        return _GLOB_CHARACTER.sub(r"\\\g<0>", self.path) + f"/{{{names}}}"
 
     def unused(self) -> list[str]:
         """Sub-folders of superseded and unfinished writes, for the site's own retention job."""
-        return sorted(set(self._matches("*")) - {write.path for write in self.current()})
+        present = {f"{self.path}/{name}" for name in self._names_in(self.path) if name != _MARKERS}
+        return sorted(present - {write.path for write in self.current()})
 
     def write(self, save: Callable[[str], None], batch: str | None = None, whole: bool = False) -> Write:
         """Call ``save`` with a new path and mark it finished. A named batch is written at most once."""
@@ -82,8 +81,9 @@ class Folder:
                 return write
         number = earlier[-1].number + 1 if earlier else 0
         attempt = uuid.uuid4().hex[:12]
-        path = f"{self.path}/{number:08d}.{'whole' if whole else 'part'}.{batch or attempt}.{attempt}"
-        save(path)
-        files, marker = self._locate(f"{path}/{_MARKER}")
+        name = f"{number:08d}.{'whole' if whole else 'part'}.{batch or attempt}.{attempt}"
+        write = Write(number, whole, batch or attempt, f"{self.path}/{name}")
+        save(write.path)
+        files, marker = self._locate(f"{self.path}/{_MARKERS}/{name}")
         files.create(marker, False).close()
-        return Write(number, whole, batch or attempt, path)
+        return write

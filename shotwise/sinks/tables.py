@@ -88,6 +88,13 @@ class Table:
 
         return self._store(absent, batch)
 
+    def forward_to(self, target: "Table", without: Sequence[str] = ()) -> None:
+        """Append to ``target`` each batch of added rows that it lacks, so that every row arrives exactly once."""
+        delivered = set(target.batches())
+        for write in self.folder.writes():
+            if not write.whole and write.batch not in delivered:
+                target.append(self.load([write]).drop(*without), write.batch)
+
     def compact(self) -> None:
         """Rewrite the table as one write, so that reading it opens fewer folders."""
         self.replace(self.read())
@@ -141,6 +148,8 @@ class KeyedTable:
         return stored.where("_live").drop("_version", "_live")
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> DataFrame:
-        """Set the columns that ``changes`` has, nulls included; a known key keeps its other columns."""
-        changes = materialize(changes)
+        """Set the columns that ``changes`` has, nulls included; a known key keeps its other columns.
+
+        ``changes`` holds one row per key and is read twice, so it should be stored.
+        """
         return self.put(overlay(self.stored_for(changes), changes, self.keys), batch)

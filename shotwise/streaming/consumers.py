@@ -28,8 +28,11 @@ from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.change_feed import decode_shots, open_for_triage, open_messages, rejects_of, shots_of
 from shotwise.streaming.replay import each_batch
 
-FEED_SHOTS, FEED_HEADERS, FEED_QUARANTINE = "feed_shots", "feed_headers", "feed_quarantine"
-FRESH_SHOTS, LIVE_WEIGHTS = "fresh_shots", "live_weights"
+FEED_SHOTS = "feed_shots"
+FEED_HEADERS = "feed_headers"
+FEED_QUARANTINE = "feed_quarantine"
+FRESH_SHOTS = "fresh_shots"
+LIVE_WEIGHTS = "live_weights"
 
 
 def run_table(warehouse: Warehouse) -> KeyedTable:
@@ -52,7 +55,8 @@ def leader_table(warehouse: Warehouse) -> KeyedTable:
 
 def score_table(warehouse: Warehouse) -> Table:
     """The loss of every scored message."""
-    schema = "msg_offset bigint, idx string, time_stamp timestamp_ntz, model_id string, loss_mae double, anomaly boolean"
+    schema = """
+        msg_offset bigint, idx string, time_stamp timestamp_ntz, model_id string, loss_mae double, anomaly boolean"""
     return warehouse.table("live_scores", schema)
 
 
@@ -98,14 +102,22 @@ def mirror_store(messages: DataFrame, warehouse: Warehouse, store: KeyedTable) -
 
 def track_runs(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table of runs current. A late shot may extend a run, or join two into one."""
-    runs, machine, gap = run_table(warehouse), ["machine_name"], RUN_GAP_SECONDS
+    runs = run_table(warehouse)
+    machine = ["machine_name"]
+    gap = RUN_GAP_SECONDS
     shots = decode_shots(messages, ["machine_name", "time_stamp"]).where("time_stamp IS NOT NULL")
 
     def handle(rows: DataFrame, batch: str) -> None:
         slots = materialize(time_slots(rows, machine, "seconds", gap).drop("_slot"))
-        reach = slots.groupBy(*machine).agg(F.min("first_time").alias("reach_from"), F.max("last_time").alias("reach_to"))
+        reach = slots.groupBy(*machine).agg(
+            F.min("first_time").alias("reach_from"), F.max("last_time").alias("reach_to")
+        )
         stored = runs.read().withColumns(
-            {"first_time": epoch_seconds("run_start"), "last_time": epoch_seconds("run_end"), "n_rows": F.col("n_documents")}
+            {
+                "first_time": epoch_seconds("run_start"),
+                "last_time": epoch_seconds("run_end"),
+                "n_rows": F.col("n_documents"),
+            }
         )
         touched = materialize(
             join_on(stored, reach, machine).where(f"last_time >= reach_from - {gap} AND first_time <= reach_to + {gap}")
@@ -118,7 +130,9 @@ def track_runs(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         )
         runs.put(merged, batch, remove=join_on(touched, merged, runs.keys, "anti"))
 
-    return each_batch(shots.select(*machine, epoch_seconds("time_stamp").alias("seconds")), warehouse, "track_runs", handle)
+    return each_batch(
+        shots.select(*machine, epoch_seconds("time_stamp").alias("seconds")), warehouse, "track_runs", handle
+    )
 
 
 def count_daily_products(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -13,13 +13,14 @@ from shotwise.functions.times import epoch_seconds
 from shotwise.models.registry import Registry
 from shotwise.plans.ingest import open_store
 from shotwise.sinks.warehouse import Warehouse
+from shotwise.sources.change_feed import read_messages
 from shotwise.sources.tables import read_table
 from shotwise.streaming import consumers
 from shotwise.streaming.replay import DELIVERIES, Consumer, replay
 
 
 def _replay_feed(data_dir: str, consumer: Consumer, warehouse: Warehouse, name: str, batches: int) -> None:
-    replay(read_table(warehouse.spark, data_dir, "shot_changes"), F.col("msg_offset"), consumer, warehouse, name, batches)
+    replay(read_messages(warehouse.spark, data_dir), F.col("msg_offset"), consumer, warehouse, name, batches)
 
 
 def stream_replay_changes(
@@ -29,7 +30,8 @@ def stream_replay_changes(
     warehouse = Warehouse(spark, out_dir)
     _replay_feed(data_dir, consumers.sort_messages, warehouse, "sort_messages", batches)
     shots, headers, rejects = (
-        warehouse.table(name).read() for name in (consumers.FEED_SHOTS, consumers.FEED_HEADERS, consumers.FEED_QUARANTINE)
+        warehouse.table(name).read()
+        for name in (consumers.FEED_SHOTS, consumers.FEED_HEADERS, consumers.FEED_QUARANTINE)
     )
     outcomes = [
         shots.selectExpr("msg_offset", "'shot' AS outcome", "idx", "machine_name", "time_stamp"),
@@ -100,6 +102,8 @@ def stream_ingest_weights(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = DELIVERIES
 ) -> DataFrame:
     """Land part weights as they come, instead of pulling a whole day again every 15 minutes."""
-    warehouse, points = Warehouse(spark, out_dir), read_table(spark, data_dir, "weight_points")
-    replay(points, epoch_seconds("point_time"), consumers.land_new_weights, warehouse, "land_new_weights", batches)
+    warehouse = Warehouse(spark, out_dir)
+    points = read_table(spark, data_dir, "weight_points")
+    arrival = epoch_seconds("point_time")
+    replay(points, arrival, consumers.land_new_weights, warehouse, "land_new_weights", batches, may_be_late=True)
     return warehouse.table(consumers.LIVE_WEIGHTS).read()

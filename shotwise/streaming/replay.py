@@ -13,7 +13,9 @@ DELIVERIES = 3
 Consumer = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
-def each_batch(stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]
+) -> DataStreamWriter:
     """A writer that saves its progress in the warehouse and gives ``handle`` every batch with a lasting name.
 
     Spark repeats a batch that was interrupted. Tables write a named batch at most once, so the two
@@ -29,15 +31,29 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    rows: DataFrame, arrival: Column, consumer: Consumer, warehouse: Warehouse, name: str, deliveries: int = DELIVERIES
+    rows: DataFrame,
+    arrival: Column,
+    consumer: Consumer,
+    warehouse: Warehouse,
+    name: str,
+    deliveries: int = DELIVERIES,
+    may_be_late: bool = False,
 ) -> None:
     """Hand the rows that ``consumer`` has not had yet to it in a few deliveries, in order of the numeric ``arrival``.
 
+    New rows are those behind the last delivered ``arrival``. If rows ``may_be_late``, they are
+    compared with all delivered ones instead.
+
     Spark's file source keeps no order among the files that it finds together. So each delivery is
     added to an inbox only when the one before has been consumed, and the stream resumes for it.
     """
-    spark, inbox = warehouse.spark, warehouse.table(f"inbox/{name}", rows.schema)
-    pending = rows.exceptAll(inbox.read()) if inbox.exists() else rows
+    spark = warehouse.spark
+    inbox = warehouse.table(f"inbox/{name}", rows.schema)
+    pending = rows
+    if inbox.exists():
+        reached = inbox.read().agg(F.max(arrival)).first()[0]
+        if reached is not None:
+            pending = rows.exceptAll(inbox.read()) if may_be_late else rows.where(arrival > reached)
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     cuts = sorted(set(pending.agg(F.approx_percentile(arrival, shares)).first()[0] or [0]))[:-1]
     for after, until in zip([None, *cuts], [*cuts, None]):

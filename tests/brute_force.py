@@ -35,7 +35,10 @@ def dbscan(ids: np.ndarray, gaps: np.ndarray, radius: float, min_points: int) ->
 def density_search(values) -> tuple[list[tuple], np.ndarray]:
     """The rows of the 81 settings, and the noise of the chosen one."""
     points = plane(values)
-    gaps, rows, chosen, best = distances(points, points), [], None, np.zeros(len(points), bool)
+    gaps = distances(points, points)
+    rows = []
+    chosen = None
+    best = np.zeros(len(points), bool)
     for radius in range(1, 10):
         for min_points in range(1, 10):
             kinds, names = dbscan(np.arange(len(points)), gaps, radius, min_points)
@@ -84,7 +87,8 @@ def vote(labels: np.ndarray, gaps: np.ndarray, weighting: str) -> bool:
 
 
 def f1(actual, predicted) -> float:
-    actual, predicted = np.asarray(actual, bool), np.asarray(predicted, bool)
+    actual = np.asarray(actual, bool)
+    predicted = np.asarray(predicted, bool)
     return float(2 * (actual & predicted).sum() / max(actual.sum() + predicted.sum(), 1))
 
 

@@ -53,5 +53,7 @@ def limits(request, spark) -> Iterator[str]:
 
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
-    with settings(spark, {BROADCAST_BYTES.setting: 0, GROUP_ROWS.setting: 40, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(
+        spark, {BROADCAST_BYTES.setting: 0, GROUP_ROWS.setting: 40, "spark.sql.autoBroadcastJoinThreshold": -1}
+    ):
         yield

@@ -25,7 +25,8 @@ def check_flags(inputs: pd.DataFrame, flags: np.ndarray):
 
 
 def test_train_one_class(spark, sample_dir, tmp_path):
-    shots, warehouse = load(sample_dir, "labeled_shots").sort_values("idx"), Warehouse(spark, str(tmp_path))
+    shots = load(sample_dir, "labeled_shots").sort_values("idx")
+    warehouse = Warehouse(spark, str(tmp_path))
     registry = Registry(warehouse, sample_dir)
     assert detectors.load_one_class(warehouse, registry) is None
     found = pandas_of(detectors.train_one_class(spark, sample_dir, out_dir=warehouse.root), "idx")
@@ -34,7 +35,22 @@ def test_train_one_class(spark, sample_dir, tmp_path):
     again = pandas_of(detectors.load_one_class(warehouse, registry).flag(spark.createDataFrame(shots)), "idx")
     assert list(again.anomaly) == list(found.anomaly)
     np.testing.assert_allclose(again.score, found.score, rtol=0, atol=2e-12)
-    assert warehouse.table("reports/one_class_quality").read().first().tp == (found.anomaly & (found.class_label == 1)).sum()
+    assert warehouse.table("reports/one_class_quality").read().first().tp == (
+        found.anomaly & (found.class_label == 1)
+    ).sum()
+
+
+def test_apply_one_class_judges_new_shots_by_the_training_shots(spark, sample_dir):
+    inputs = list(ONE_CLASS_FEATURES)
+    known = load(sample_dir, "labeled_shots")[inputs].to_numpy()
+    shots = load(sample_dir, "shots").sort_values("idx")
+    shots = shots[shots.additional_info_1.str.contains("9000a", na=False) & np.isfinite(shots[inputs]).all(axis=1)]
+    usual = np.exp(-0.001 * np.square(shots[inputs].to_numpy()[:, None] - known).sum(axis=2)).mean(axis=1)
+    found = pandas_of(detectors.apply_one_class(spark, sample_dir), "idx")
+    assert list(found.idx) == list(shots.idx)
+    np.testing.assert_allclose(1 - found.score, usual, rtol=0, atol=1e-5)
+    surely_unusual, surely_usual = np.quantile(brute_force.mean_kernel(known), [0.03, 0.05])
+    assert set(found.anomaly[usual < surely_unusual]) == {True} and set(found.anomaly[usual > surely_usual]) == {False}
 
 
 def test_one_class_scores_are_mean_kernel_values_however_wide_the_spread(spark):
@@ -47,7 +63,9 @@ def test_one_class_scores_are_mean_kernel_values_however_wide_the_spread(spark):
 
 def test_score_other_products(spark, sample_dir, tmp_path):
     shots = run_sql(quality_sql.DECODED_SHOTS, sample_dir).to_pandas().sort_values("msg_offset")
-    batch = shots[shots.time_stamp >= shots.time_stamp.max() - pd.Timedelta(minutes=30)].dropna(subset=list(ONE_CLASS_FEATURES))
+    batch = shots[shots.time_stamp >= shots.time_stamp.max() - pd.Timedelta(minutes=30)].dropna(
+        subset=list(ONE_CLASS_FEATURES)
+    )
     for _ in range(2):
         found = pandas_of(scoring.score_other_products(spark, sample_dir, out_dir=str(tmp_path)), "msg_offset")
     assert list(found.msg_offset) == list(batch.msg_offset)
@@ -57,15 +75,18 @@ def test_score_other_products(spark, sample_dir, tmp_path):
 
 
 def test_train_autoencoder(spark, sample_dir, tmp_path):
-    shots, warehouse = load(sample_dir, "labeled_shots").sort_values("idx"), Warehouse(spark, str(tmp_path))
+    shots = load(sample_dir, "labeled_shots").sort_values("idx")
+    warehouse = Warehouse(spark, str(tmp_path))
     found = pandas_of(detectors.train_autoencoder(spark, sample_dir, out_dir=warehouse.root), "idx")
-    trains, values = (found.subset == "train").to_numpy(), shots[list(FEATURES)].to_numpy()
+    trains = (found.subset == "train").to_numpy()
+    values = shots[list(FEATURES)].to_numpy()
     assert trains.sum() == 4 * ((shots.class_label == 0).sum() // 5) and not found.class_label[trains].any()
     assert list(found.anomaly) == list(found.loss_mae > 0.1)
     centred = (values - values[trains].mean(axis=0)) / np.ptp(values[trains], axis=0)
     assert found.loss_mae[trains].mean() < np.abs(centred[trains]).mean()
     axes = np.linalg.svd(centred[trains], full_matrices=False)[2][:2]
-    linear, labels = np.abs(centred - centred @ axes.T @ axes).mean(axis=1), found.class_label[~trains]
+    linear = np.abs(centred - centred @ axes.T @ axes).mean(axis=1)
+    labels = found.class_label[~trains]
     assert brute_force.auc(labels, found.loss_mae[~trains]) >= brute_force.auc(labels, linear[~trains]) - 0.05
     registry = Registry(warehouse, sample_dir)
     again = pandas_of(Autoencoder.load(registry).score(spark.createDataFrame(shots)), "idx")

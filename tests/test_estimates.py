@@ -25,7 +25,9 @@ def readings_by(data_dir, key, columns) -> dict:
 
 
 def is_near_quantile(values, estimate, share) -> bool:
-    below, up_to, n = (values < estimate).sum(), (values <= estimate).sum(), len(values)
+    below = (values < estimate).sum()
+    up_to = (values <= estimate).sum()
+    n = len(values)
     return below < up_to and below <= (share + 0.001) * n + 1 and up_to >= (share - 0.001) * n - 1
 
 
@@ -35,7 +37,8 @@ def data_dir(request):
 
 
 def test_approx_sensor_quantiles(spark, data_dir):
-    readings, found = readings_by(data_dir, "machine_name", SENSORS), sensors.approx_sensor_quantiles(spark, data_dir).collect()
+    readings = readings_by(data_dir, "machine_name", SENSORS)
+    found = sensors.approx_sensor_quantiles(spark, data_dir).collect()
     assert len(found) == 7 * len(readings)
     for row in found:
         values = readings[row.machine_name, row.sensor]
@@ -43,10 +46,12 @@ def test_approx_sensor_quantiles(spark, data_dir):
 
 
 def test_approx_trim_fences(spark, data_dir):
-    readings, found = readings_by(data_dir, "product", BASE_SENSORS), sensors.approx_trim_fences(spark, data_dir).collect()
+    readings = readings_by(data_dir, "product", BASE_SENSORS)
+    found = sensors.approx_trim_fences(spark, data_dir).collect()
     assert len(found) == len(readings)
     for row in found:
-        values, reach = readings[row.product, row.sensor], 1.5 * (row.q_high - row.q_low)
+        values = readings[row.product, row.sensor]
+        reach = 1.5 * (row.q_high - row.q_low)
         assert is_near_quantile(values, row.q_low, 0.025) and is_near_quantile(values, row.q_high, 0.975)
         assert (row.n_values, row.low_fence, row.high_fence) == (len(values), row.q_low - reach, row.q_high + reach)
         assert row.n_outside == ((values < row.low_fence - 1e-9) | (values > row.high_fence + 1e-9)).sum()
@@ -54,7 +59,9 @@ def test_approx_trim_fences(spark, data_dir):
 
 def test_approx_distinct_counts_beyond_the_size_of_the_sketch(spark, tmp_path):
     shots = [{"idx": str(number), "time_stamp": str(after(seconds=number // 2 * 2))} for number in range(60_000)]
-    odd = [{"idx": idx, "time_stamp": str(after(days=9))} for idx in ("", None, "idx")] + [{"idx": "1", "time_stamp": "?"}]
+    odd = [{"idx": idx, "time_stamp": str(after(days=9))} for idx in ("", None, "idx")] + [
+        {"idx": "1", "time_stamp": "?"}
+    ]
     once, again = (
         pandas_of(quality.approx_distinct_counts(spark, write_tables(tmp_path / name, shot_landing=rows)), "n_rows")
         for name, rows in {"once": shots + odd, "again": shots[::-1] + odd + shots}.items()
@@ -78,7 +85,8 @@ def test_student_tails(t_value, degrees):
 
 
 def test_defect_pearson_tests(spark, data_dir):
-    ledger, expected = run_sql(defects_sql.DEFECT_LEDGER, data_dir).to_pandas().dropna(subset="defect_rate"), []
+    ledger = run_sql(defects_sql.DEFECT_LEDGER, data_dir).to_pandas().dropna(subset="defect_rate")
+    expected = []
     for name in ("crack", "shrinkage", "first_run", "bubble", "temperature", "humidity"):
         r = float(ledger[name].corr(ledger.defect_rate))
         t_value = r * math.sqrt((len(ledger) - 2) / (1 - r * r))

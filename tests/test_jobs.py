@@ -42,18 +42,23 @@ def test_each_json_level_is_parsed_once(spark, tiny_dir, capsys):
 
 def test_the_series_export_starts_with_a_byte_order_mark(spark, tiny_dir, tmp_path):
     sequences.prepare_sensor_windows(spark, tiny_dir, out_dir=str(tmp_path))
-    header = "﻿time_stamp,plasticizing_time,max_switch_over_pressure,cycle_time,max_injection_pressure,barrel_temperature_6"
-    assert {file.read_text().splitlines()[0] for file in Path(tmp_path, "exports/sensor_series").glob("*/*.csv")} == {header}
+    sensors = "plasticizing_time,max_switch_over_pressure,cycle_time,max_injection_pressure,barrel_temperature_6"
+    header = f"\ufefftime_stamp,{sensors}"
+    assert {
+        file.read_text().splitlines()[0] for file in Path(tmp_path, "exports/sensor_series").glob("*/*.csv")
+    } == {header}
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, tmp_path, caplog):
     shots = [{"idx": day, "additional_info_1": f"made on day {day}", "time_stamp": after(days=day)} for day in (0, 5)]
-    data_dir, result_dir = write_tables(tmp_path, shots=shots), str(tmp_path / "result")
+    data_dir = write_tables(tmp_path, shots=shots)
+    result_dir = str(tmp_path / "result")
     with caplog.at_level(logging.INFO, "shotwise"):
         cli.main(["route_main_product", data_dir, "--now", str(after(days=8)), "--result-dir", result_dir])
     assert_same_rows(spark.read.parquet(result_dir), [("made on day 5", 1, "path_vari")])
 
 
 def test_the_help_and_the_readme_list_every_job():
-    readme, usage = Path(__file__).parents[1].joinpath("README.md").read_text(), cli.build_parser().format_help()
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text()
+    usage = cli.build_parser().format_help()
     assert [name for name in cli.all_jobs() if name not in usage or f"`{name}`" not in readme] == []

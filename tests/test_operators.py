@@ -13,7 +13,7 @@ from shotwise.operators.kernels import Summation, map_tiles
 from shotwise.operators.metrics import histogram
 from shotwise.operators.ordering import with_position, with_running_total
 from shotwise.operators.profiling import sample_skewness
-from shotwise.operators.quantiles import exact_quantiles
+from shotwise.operators.quantiles import ValueCounts
 from shotwise.operators.ranking import with_rank
 from shotwise.operators.runs import with_arrival_runs, with_runs
 from shotwise.operators.scaling import fit_standard, impute_across, standardize, unstandardize
@@ -67,7 +67,9 @@ def test_tiles_are_bounded_and_let_every_visitor_meet_every_resident_once(spark)
 
 
 def test_summation_merges_many_partitions_in_a_tree(spark):
-    total = Summation(spark.range(0, 1000, numPartitions=40)).of(lambda batch: np.array([len(batch["id"]), batch["id"].sum()]))
+    total = Summation(spark.range(0, 1000, numPartitions=40)).of(
+        lambda batch: np.array([len(batch["id"]), batch["id"].sum()])
+    )
     assert total.tolist() == [1000, 499_500]
 
 
@@ -93,10 +95,12 @@ def frame_of(spark, readings):
 def test_quantiles_are_exact_for_groups_of_any_size(spark, readings, limits):
     shares = [0.0, 0.025, 0.5, 1.0]
     expected = [
-        (own.name.iloc[0], *(own[column].quantile(shares).tolist() if own[column].count() else None for column in "abc"))
+        (own.name.iloc[0], column, own[column].quantile(shares).tolist() if own[column].count() else None)
         for _, own in readings.groupby("name", dropna=False)
+        for column in "abc"
     ]
-    assert_same_rows(exact_quantiles(frame_of(spark, readings), ["name"], list("abc"), shares), expected)
+    counts = ValueCounts(frame_of(spark, readings), ["name"], list("abc"))
+    assert_same_rows(counts.named(counts.quantiles(shares)), expected)
 
 
 @pytest.mark.parametrize("keys", [["name"], []])
@@ -118,14 +122,17 @@ def test_windows_cross_blocks_and_start_anew_behind_an_invalid_row(spark, monkey
 
 def test_unrolling_the_windows_of_a_series_gives_the_series(spark):
     rows = spark.range(2500).selectExpr("id AS position", "sin(id) AS value")
-    assert_same_rows(series.unroll(series.sliding_windows(rows, [], ["value"], 100), [], "value").drop("n_predictions"), rows)
+    assert_same_rows(
+        series.unroll(series.sliding_windows(rows, [], ["value"], 100), [], "value").drop("n_predictions"), rows
+    )
 
 
 def test_runs_end_after_more_than_the_gap_and_whole_days_count(spark):
     rows = local_frame(spark, enumerate([0, 900, 1801, 86_400 + 2101, 86_400 + 1801]), "id int, seconds bigint")
     assert list(pandas_of(with_runs(rows, [], "seconds"), "id").run_no) == [0, 0, 1, 2, 2]
     assert list(pandas_of(with_arrival_runs(rows, [], "id", "seconds"), "id").run_no) == [0, 0, 1, 2, 2]
-    assert list(pandas_of(with_arrival_runs(rows, [], "id", "seconds", wrap_daily=True), "id").run_no) == [0, 0, 1, 1, 2]
+    by_time_of_day = with_arrival_runs(rows, [], "id", "seconds", wrap_daily=True)
+    assert list(pandas_of(by_time_of_day, "id").run_no) == [0, 0, 1, 1, 2]
 
 
 def test_tied_counts_share_a_rank(spark):

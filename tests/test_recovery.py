@@ -4,7 +4,6 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from shotwise.functions.frames import local_frame
 from shotwise.models.classifiers.families import FAMILIES
@@ -50,6 +49,16 @@ def test_a_stopped_replace_leaves_the_earlier_table(spark, tmp_path):
     assert table.read().count() == 7 and len(table.folder.current()) == 1
 
 
+def test_forwarding_delivers_each_row_once_also_after_compaction(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    source, target = warehouse.table("source"), warehouse.table("target")
+    for first in (0, 3):
+        source.append(spark.range(first, first + 3))
+        source.compact()
+        source.forward_to(target)
+    assert_same_rows(target.read(), spark.range(6))
+
+
 def test_upserts_set_nulls_keep_other_columns_and_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
     schema = "key int, a int, b int"
@@ -95,12 +104,15 @@ def test_a_restart_and_a_rerun_give_the_same_rows(spark, tiny_dir, tmp_path, job
 
 
 def test_ingest_catches_up_on_missed_ticks_and_fills_both_landings_alike(spark, tiny_dir, tmp_path):
-    warehouse, end = Warehouse(spark, str(tmp_path)), load(tiny_dir, "shots").time_stamp.max().to_pydatetime()
+    warehouse = Warehouse(spark, str(tmp_path))
+    end = load(tiny_dir, "shots").time_stamp.max().to_pydatetime()
     early = end - timedelta(minutes=75)
     first = ingest.ingest_cycle(spark, tiny_dir, out_dir=warehouse.root, first_tick=early, last_tick=early)
     ticks = pandas_of(first.union(ingest.ingest_cycle(spark, tiny_dir, out_dir=warehouse.root)), "tick")
     assert list(ticks.tick) == [early + timedelta(minutes=15 * number) for number in range(6)]
-    for (landing, archive), landed in {ingest.SHOT_LANDINGS: ticks.shots_landed, ingest.WEIGHT_LANDINGS: ticks.weights_landed}.items():
+    for (landing, archive), landed in {
+        ingest.SHOT_LANDINGS: ticks.shots_landed, ingest.WEIGHT_LANDINGS: ticks.weights_landed
+    }.items():
         assert warehouse.table(landing).read().count() == landed.sum()
         assert_same_rows(warehouse.table(archive).read(), warehouse.table(landing).read())
 
@@ -110,7 +122,7 @@ def test_the_weekly_cycle_resumes_and_registers_no_model_twice(spark, sample_dir
     with stopped_while_writing("journal/weekly", 4):
         weekly.weekly_training_cycle(spark, sample_dir, out_dir=warehouse.root)
     done = weekly.weekly_training_cycle(spark, sample_dir, out_dir=warehouse.root)
-    assert_same_rows(done, [(task, stage, "path_main", "done") for task, stage in weekly.STAGES.items()])
+    assert_same_rows(done, [(task, stage, "path_main", "done") for task, stage in weekly.TASKS.items()])
     assert Registry(warehouse, sample_dir).versions().count() == len(load(sample_dir, "model_registry")) + 3
     assert len(warehouse.table("labeled_shots").batches()) == 1
     assert warehouse.table("classifier_evaluations").read().count() == len(FAMILIES)
@@ -119,7 +131,9 @@ def test_the_weekly_cycle_resumes_and_registers_no_model_twice(spark, sample_dir
 @pytest.mark.parametrize(("product", "route", "last_stage"), [("cap", "path_vari", 1), ("KV-9000a", "path_main", 2)])
 def test_the_weekly_cycle_skips_what_it_has_no_data_for(spark, tmp_path, product, route, last_stage):
     data_dir = write_tables(tmp_path, shots=[{"idx": 1, "additional_info_1": product, "time_stamp": NOON}])
-    expected = [(task, stage, route, "done" if stage <= last_stage else "skipped") for task, stage in weekly.STAGES.items()]
+    expected = [
+        (task, stage, route, "done" if stage <= last_stage else "skipped") for task, stage in weekly.TASKS.items()
+    ]
     assert_same_rows(weekly.weekly_training_cycle(spark, data_dir), expected)
 
 
@@ -132,7 +146,9 @@ def test_a_training_task_called_too_early_can_still_run_later(spark, sample_dir,
 
 def test_scoring_follows_a_change_of_route(spark, tiny_dir, tmp_path):
     made = [("cap", -50), ("KV-9000a", -20), ("KV-9000a", 0)]
-    shots = [{"idx": idx, "additional_info_1": name, "time_stamp": after(minutes=at)} for idx, (name, at) in enumerate(made)]
+    shots = [
+        {"idx": idx, "additional_info_1": name, "time_stamp": after(minutes=at)} for idx, (name, at) in enumerate(made)
+    ]
     documents = [
         {"time_stamp": after(minutes=-2 * (place // 2)), "cycle_time": str(50 + place), "cushion_position": "11"}
         | ({"filling_time": "4.7", "plasticizing_time": "17"} if place % 3 else {})
@@ -169,3 +185,12 @@ def test_a_stream_consumes_only_what_has_come_since_its_last_run(spark, tmp_path
         data_dir = write_tables(tmp_path / name, shot_changes=feed(*documents))
         counts = streams.stream_daily_product_counts(spark, data_dir, out_dir=str(tmp_path / "out"))
     assert_same_rows(counts, [(NOON.date(), "cap", 2)])
+
+
+def test_a_weight_that_arrives_late_between_two_runs_is_still_landed(spark, tmp_path):
+    point = {"measurement": "line25_scale", "field_name": "Weight", "field_value": 1.0, "point_time": NOON}
+    late = point | {"point_time": after(hours=-5)}
+    for name, points in {"before": [point], "after": [point, point, late]}.items():
+        data_dir = write_tables(tmp_path / name, weight_points=points)
+        landed = streams.stream_ingest_weights(spark, data_dir, out_dir=str(tmp_path / "out"))
+    assert_same_rows(landed.select("point_time"), [(after(hours=-5),), (NOON,)])

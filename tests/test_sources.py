@@ -1,7 +1,9 @@
 """Reading dirty cells, change messages and CSV files. All damaged text here is made up for the tests."""
 
 import json
+import re
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -36,20 +38,35 @@ def test_cell_readers(spark, reader):
     assert dict(texts.select("text", reader("text")).collect()) == READINGS[reader]
 
 
+def test_every_short_text_is_a_number_exactly_if_it_is_a_plain_decimal(spark):
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    texts = ["".join(letters) for length in range(5) for letters in product("01.+-eE df\t", repeat=length)]
+    found = local_frame(spark, zip(texts), "text string").select("text", cells.number("text"))
+    assert dict(found.collect()) == {text: float(text) if decimal.fullmatch(text) else None for text in texts}
+
+
 def test_time_arithmetic_ignores_daylight_saving_and_clamps_months(spark):
     moment = datetime(2024, 3, 31, 13, 30, 0, 250)
     seconds = int(moment.replace(tzinfo=timezone.utc).timestamp())
     found = local_frame(spark, [(moment,)], "at timestamp_ntz").select(
-        times.epoch_seconds("at"), times.from_epoch_micros(times.epoch_micros("at")), times.months_before(F.col("at"), 1)
+        times.epoch_seconds("at"),
+        times.from_epoch_micros(times.epoch_micros("at")),
+        times.months_before(F.col("at"), 1),
     )
     assert tuple(found.first()) == (seconds, moment, datetime(2024, 2, 29, 13, 30, 0, 250))
 
 
 def test_only_wholly_valid_messages_have_a_document(spark, tmp_path):
     good, inner = wrapped({"idx": "1"}), '{"fullDocument": {"idx": "1"}}'
-    envelopes = ["", "null", "plain text", good[:-1], good + " x", good + "]}", good + "," + good, f"[{good}]", "{'payload': 1}"]
-    payloads = ["", "[]", inner[:-1], inner + "}", inner[:-1] + ', "a": NaN}', inner[:-1] + ",}", '{"fullDocument": {"a": tru}}']
-    documentless = ["{}", '{"fulldocument": {}}', *(f'{{"fullDocument": {value}}}' for value in ("null", '""', '"{}"', "[{}]", "3"))]
+    envelopes = [
+        "", "null", "plain text", good[:-1], good + " x", good + "]}", good + "," + good, f"[{good}]", "{'payload': 1}"
+    ]
+    payloads = [
+        "", "[]", inner[:-1], inner + "}", inner[:-1] + ', "a": NaN}', inner[:-1] + ",}", '{"fullDocument": {"a": tru}}'
+    ]
+    documentless = [
+        "{}", '{"fulldocument": {}}', *(f'{{"fullDocument": {value}}}' for value in ("null", '""', '"{}"', "[{}]", "3"))
+    ]
     reasons = (
         {None: "no_value"}
         | dict.fromkeys(envelopes, "bad_envelope")
@@ -59,7 +76,9 @@ def test_only_wholly_valid_messages_have_a_document(spark, tmp_path):
         | {json.dumps({"payload": payload}): "no_document" for payload in documentless}
     )
     name = 'é "😀" \\ \n'
-    values = [wrapped({}), f" {wrapped({'_id': {'a': [1]}, 'machine_name': name})}\n", wrapped({"idx": "idx"}), *reasons]
+    values = [
+        wrapped({}), f" {wrapped({'_id': {'a': [1]}, 'machine_name': name})}\n", wrapped({"idx": "idx"}), *reasons
+    ]
     rows = [{"msg_offset": place, "msg_time": NOON, "msg_value": value} for place, value in enumerate(values)]
     data_dir = write_tables(tmp_path, shot_changes=rows)
     assert dict(quality.quarantine_changes(spark, data_dir).select("msg_value", "reason").collect()) == reasons
@@ -67,15 +86,25 @@ def test_only_wholly_valid_messages_have_a_document(spark, tmp_path):
     assert_same_rows(decoded, [(0, None, None), (1, None, name)])
 
 
-TRICKY_TEXT = st.lists(st.sampled_from(['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "﻿", "idx", "점검"]), max_size=6)
+TRICKY_TEXT = st.lists(
+    st.sampled_from(['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\ufeff", "idx", "점검"]), max_size=6
+)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(notes=st.lists(TRICKY_TEXT.map("".join) | st.text(), min_size=150, max_size=150), reading=st.floats(-1e300, 1e300))
+@given(
+    notes=st.lists(TRICKY_TEXT.map("".join) | st.text(), min_size=150, max_size=150), reading=st.floats(-1e300, 1e300)
+)
 def test_any_shot_survives_the_csv_stage(spark, tmp_path_factory, notes, reading):
     time = after(microseconds=123_456)
     rows = [
-        {"idx": idx, "time_stamp": time, "machine_name": note, "additional_info_2": note[::-1], "cycle_time": reading / (idx + 1)}
+        {
+            "idx": idx,
+            "time_stamp": time,
+            "machine_name": note,
+            "additional_info_2": note[::-1],
+            "cycle_time": reading / (idx + 1),
+        }
         for idx, note in enumerate(notes)
     ]
     landed = ingest.ingest_shots(spark, write_tables(tmp_path_factory.mktemp("shots"), shots=rows))
@@ -83,7 +112,12 @@ def test_any_shot_survives_the_csv_stage(spark, tmp_path_factory, notes, reading
 
 
 def test_null_and_empty_tags_stay_apart_in_the_csv_stage(spark, tmp_path):
-    point = {"measurement": "line25_scale", "field_name": "Weight", "field_value": 0.1 + 0.2, "point_time": after(milliseconds=7)}
+    point = {
+        "measurement": "line25_scale",
+        "field_name": "Weight",
+        "field_value": 0.1 + 0.2,
+        "point_time": after(milliseconds=7),
+    }
     tags = [None, "", " ", "\\N", '""']
     data_dir = write_tables(tmp_path, weight_points=[point | {"cavity": tag} for tag in tags * 2])
     landed = ingest.ingest_weights(spark, data_dir, now=after(hours=1))
@@ -93,24 +127,38 @@ def test_null_and_empty_tags_stay_apart_in_the_csv_stage(spark, tmp_path):
 def test_exports_on_disk_are_read_under_their_own_headers(spark, tmp_path):
     files = tmp_path / "exports"
     files.mkdir()
-    (files / "a.csv").write_text('﻿defective,note,"produced"\r\n5,"a, ""b""","1,000"\r\n\r\n3\r\n,,\r\n8,total,1000\r\n')
+    (files / "a.csv").write_text(
+        '\ufeffdefective,note,"produced"\r\n5,"a, ""b""","1,000"\r\n\r\n3\r\n,,\r\n8,total,1000\r\n'
+    )
     (files / "b.csv").write_text("produced\n" + "".join(f"{number}\n" for number in range(2, 900)) + "total\n")
     with support.settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        ledger = defects.ledger_of(read_table(spark, write_tables(tmp_path), "defect_sheets"), read_lines(spark, str(files)))
-    expected = [(2, 1000.0, 0.005), (4, 0.0, None), (5, 0.0, 0.0), *((line, float(line), 0.0) for line in range(2, 900))]
+        ledger = defects.ledger_of(
+            read_table(spark, write_tables(tmp_path), "defect_sheets"), read_lines(spark, str(files))
+        )
+    expected = [
+        (2, 1000.0, 0.005), (4, 0.0, None), (5, 0.0, 0.0), *((line, float(line), 0.0) for line in range(2, 900))
+    ]
     assert_same_rows(ledger.select("row_no", "produced", "defect_rate"), expected)
 
 
 def test_conform_matches_the_plants_spelling_and_fills_absent_columns(spark, tiny_dir):
-    rows = local_frame(spark, [("7", NOON, "ERR", 1, "x")], "idx string, TimeStamp timestamp_ntz, Cycle_Time string, NGmark int, other string")
+    rows = local_frame(
+        spark,
+        [("7", NOON, "ERR", 1, "x")],
+        "idx string, TimeStamp timestamp_ntz, Cycle_Time string, NGmark int, other string",
+    )
     shots = conform(rows, "shots")
     assert shots.dtypes == read_table(spark, tiny_dir, "shots").dtypes
-    assert {name: cell for name, cell in shots.first().asDict().items() if cell} == {"idx": 7, "time_stamp": NOON, "ngmark": 1}
+    assert {name: cell for name, cell in shots.first().asDict().items() if cell} == {
+        "idx": 7, "time_stamp": NOON, "ngmark": 1
+    }
 
 
 def test_topic_records_get_unique_offsets_in_each_partitions_order(spark):
     sent = NOON.replace(tzinfo=timezone.utc)
-    records = [(partition, offset, sent, None, f"{partition}/{offset}".encode()) for offset in (0, 1) for partition in (0, 1)]
+    records = [
+        (partition, offset, sent, None, f"{partition}/{offset}".encode()) for offset in (0, 1) for partition in (0, 1)
+    ]
     topic = local_frame(spark, records, "partition int, offset bigint, timestamp timestamp, key binary, value binary")
     messages = sorted(messages_of_topic(topic).collect())
     assert [row.msg_value for row in messages] == ["0/0", "1/0", "0/1", "1/1"]

@@ -51,7 +51,8 @@ def test_split_normal_train_test(spark, sample_dir, size):
 
 def resembles(made: pd.DataFrame, real: pd.DataFrame) -> bool:
     made, real = made[COLUMNS], real[COLUMNS]
-    return ((made.mean() - real.mean()).abs() <= real.std() / 2).all() and (made.std() / real.std()).between(0.5, 1.5).all()
+    is_centred = ((made.mean() - real.mean()).abs() <= real.std() / 2).all()
+    return is_centred and (made.std() / real.std()).between(0.5, 1.5).all()
 
 
 def test_augment_outliers(spark, sample_dir):
@@ -81,7 +82,8 @@ def test_augmentation_variance(spark, sample_dir):
 
 
 def test_the_shot_generator_learns_both_classes(spark, sample_dir, tmp_path):
-    shots, warehouse = load(sample_dir, "labeled_shots"), Warehouse(spark, str(tmp_path))
+    shots = load(sample_dir, "labeled_shots")
+    warehouse = Warehouse(spark, str(tmp_path))
     made = pandas_of(training_sets.train_conditional_gan(spark, sample_dir, out_dir=warehouse.root), "sample_id")
     for label in (0, 1):
         assert resembles(made[made.class_label == label], shots[shots.class_label == label]), label
@@ -95,11 +97,14 @@ def numeric_gradient(loss, values: np.ndarray) -> np.ndarray:
 
 def test_network_gradients_match_finite_differences():
     chance, sizes = np.random.default_rng(0), [3, 6, 5, 1]
-    network, inputs = Network.random(sizes, chance), chance.normal(size=(7, 3))
+    network = Network.random(sizes, chance)
+    inputs = chance.normal(size=(7, 3))
     network.parameters += 0.05
     gradient, slope = network.backward(network.trace(inputs), np.ones((7, 1)))
     start = network.parameters
-    np.testing.assert_allclose(gradient, numeric_gradient(lambda own: Network(sizes, own)(inputs).sum(), start), atol=1e-6)
+    np.testing.assert_allclose(
+        gradient, numeric_gradient(lambda own: Network(sizes, own)(inputs).sum(), start), atol=1e-6
+    )
     np.testing.assert_allclose(slope, numeric_gradient(lambda own: network(own).sum(), inputs), atol=1e-6)
     penalty = numeric_gradient(lambda own: Network(sizes, own).steepness_penalty(inputs, 1)[0], start)
     np.testing.assert_allclose(network.steepness_penalty(inputs, 1)[1], penalty, atol=1e-6)
@@ -112,7 +117,8 @@ def test_the_window_model_finds_a_planted_disturbance(spark, tmp_path):
         {"machine_name": "m", "time_stamp": after(minutes=place)} | dict.fromkeys(SENSORS, str(value))
         for place, value in enumerate(values)
     )
-    data_dir, out_dir = write_tables(tmp_path / "in", shot_changes=feed(*documents)), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path / "in", shot_changes=feed(*documents))
+    out_dir = str(tmp_path / "out")
     losses = pandas_of(sequences.train_window_gan(spark, data_dir, out_dir=out_dir, epochs=4), "epoch")
     assert list(losses.epoch) == [1, 2, 3, 4] and losses.reconstruction_mse.iloc[-1] < 0.2 * values.var()
     (stretch,) = sequences.detect_window_anomalies(spark, data_dir, out_dir=out_dir).collect()
