@@ -5,9 +5,11 @@ equally long arrives as a matrix, and a matrix that is returned becomes an array
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +22,8 @@ from shotwise.session import materialize, task_count
 
 Arrays = Mapping[str, np.ndarray]
 
+# Small groups' results are handed back together, about this many rows at a time.
+_RESULT_ROWS = 10_000
 # Rows per shard: few while that keeps more cores busy, many once the cluster is full.
 _FEWEST_SHARD_ROWS = 4_000
 _MOST_SHARD_ROWS = 500_000
@@ -36,13 +40,22 @@ def to_arrays(table: pa.Table | pa.RecordBatch, skip: Sequence[str] = ()) -> Arr
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()
         if pa.types.is_list(column.type):
-            arrays[name] = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+            cells = column.flatten().to_numpy(zero_copy_only=False)
+            arrays[name] = cells.reshape(len(column), len(cells) // max(len(column), 1))
         else:
             arrays[name] = column.to_numpy(zero_copy_only=False)
     return arrays
 
 
-def _to_arrow(values: np.ndarray, data_type: pa.DataType) -> pa.Array:
+def nested(sizes: np.ndarray, members: Arrays) -> pa.Array:
+    """A result column of arrays of structs, in which each row takes its size of the ``members``, in turn."""
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.record_batch(members).to_struct_array())
+
+
+def _to_arrow(values: np.ndarray | pa.Array, data_type: pa.DataType) -> pa.Array:
+    if isinstance(values, pa.Array):
+        return values.cast(data_type)
     if values.ndim == 1:
         return pa.array(values, data_type)
     offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
@@ -86,6 +99,33 @@ def map_batches(rows: DataFrame, kernel: Callable[[Arrays], Iterator[Arrays]], s
     return rows.mapInArrow(run, schema)
 
 
+def _per_group(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Like ``applyInArrow``, which opens a stream per group and so costs milliseconds for each short run of shots."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ends = {len(batch)}.union(*(pc.run_end_encode(batch[key]).run_ends.to_pylist() for key in keys))
+            yield from (batch[start:end] for start, end in pairwise([0, *sorted(ends)]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, n_rows = [], 0
+        for _, group in groupby(pieces(batches), lambda piece: [piece[key][0] for key in keys]):
+            result = function(pa.Table.from_batches(list(group)))
+            results += filter(len, result.to_batches())
+            n_rows += len(result)
+            if n_rows >= _RESULT_ROWS:
+                yield pa.concat_batches(results)
+                results, n_rows = [], 0
+        if results:
+            yield pa.concat_batches(results)
+
+    if not keys:
+        return rows.repartition(1).mapInArrow(run, schema)
+    return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
     """Run ``kernel`` on every group and put the keys before its result. The caller bounds the groups."""
     result = _keyed_schema(rows, keys, schema)
@@ -94,7 +134,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Callable[[Arrays],
     def run(group: pa.Table) -> pa.Table:
         return _keyed_result(kernel(to_arrays(group, keys)), group, keys, target)
 
-    return _grouped(rows, keys).applyInArrow(run, result)
+    return _per_group(rows, keys, run, result)
 
 
 def filter_groups(
@@ -105,7 +145,7 @@ def filter_groups(
     def run(group: pa.Table) -> pa.Table:
         return group.filter(choose(to_arrays(group.select(columns))))
 
-    return _grouped(rows, keys).applyInArrow(run, rows.schema)
+    return _per_group(rows, keys, run, rows.schema)
 
 
 def map_tiles(

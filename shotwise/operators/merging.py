@@ -28,10 +28,11 @@ def first_per_key(
 
 
 def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole rows that ``changes`` leads to: its own columns, and the stored values of the rest."""
-    kept = [name for name in stored.columns if name not in changes.columns]
-    merged = join_on(changes, stored.select(*keys, *kept), keys, "left") if kept else changes
-    return merged.select(*stored.columns)
+    """The new and altered rows that ``changes`` leads to: its own columns, and the stored values of the rest."""
+    before = stored.select(*keys, F.struct(*stored.columns).alias("_before"))
+    after = F.struct(*(name if name in changes.columns else f"_before.{name}" for name in stored.columns))
+    compared = join_on(changes, before, keys, "left").select("_before", after.alias("_after"))
+    return compared.where("_after IS DISTINCT FROM _before").select("_after.*")
 
 
 def latest_cells(documents: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:

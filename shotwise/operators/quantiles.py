@@ -69,14 +69,11 @@ class ValueCounts:
         name = F.lit(self._columns)[F.col("column_no")]
         return facts.withColumn("column_no", name).withColumnRenamed("column_no", "column_name")
 
-    def widened(self, facts: DataFrame) -> DataFrame:
-        """Facts per ``group`` as one row per key, with ``<column>_<fact>`` for every column and fact."""
-        cells = (
-            F.expr(f"max(IF(column_no = {number}, {fact}, NULL)) AS {name}_{fact}")
-            for fact in facts.drop(*self.group).columns
-            for number, name in enumerate(self._columns)
-        )
-        return facts.groupBy(*self._keys).agg(*cells)
+    def as_arrays(self, facts: DataFrame) -> DataFrame:
+        """Facts about every ``group`` as one row per key, in which each fact is an array in column order."""
+        names = facts.drop(*self.group).columns
+        lines = facts.groupBy(*self._keys).agg(F.sort_array(F.collect_list(F.struct("column_no", *names))).alias("all"))
+        return lines.select(*self._keys, *(f"all.{name}" for name in names))
 
 
 def sketched_quantiles(

@@ -83,15 +83,20 @@ def mask_and_rescale(
 ) -> DataFrame:
     """Turn values outside their group's two quantiles into null, and map the range of the others onto [0, 1]."""
     counts = ValueCounts(rows, keys, columns)
+    kept = F.expr(f"IF(value >= quantiles[0] - {TOLERANCE} AND value <= quantiles[1] + {TOLERANCE}, value, NULL)")
     ranges = (
         attach(counts.rows, counts.quantiles(shares), counts.group)
-        .where(f"value >= quantiles[0] - {TOLERANCE} AND value <= quantiles[1] + {TOLERANCE}")
         .groupBy(*counts.group)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        .withColumn("span", F.expr("IF(low = high, 1, high - low)"))
+        .agg(F.min(kept).alias("_low"), F.max(kept).alias("_high"))
+        .withColumn("_span", F.expr("IF(_low = _high, 1, _high - _low)"))
     )
-    scaled = "IF({c} >= {c}_low AND {c} <= {c}_high, ({c} - {c}_low) / {c}_span, NULL)"
-    return _apply(rows, counts.widened(ranges), keys, columns, scaled)
+    # One formula over an array stays small, where a copy per column would outgrow what the JVM compiles.
+    formula = "IF(v >= _low[i] AND v <= _high[i], (v - _low[i]) / _span[i], NULL)"
+    scaled = attach(rows, counts.as_arrays(ranges), keys).withColumn(
+        "_scaled", F.expr(f"transform(array({', '.join(columns)}), (v, i) -> {formula})")
+    )
+    cells = {name: f"_scaled[{at}] AS {name}" for at, name in enumerate(columns)}
+    return scaled.selectExpr(*(cells.get(name, name) for name in rows.columns))
 
 
 def impute_across(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -27,6 +27,12 @@ def _bytes(value: str, data_type: DataType) -> str:
     return "8"
 
 
+def total_bytes(schema: StructType) -> Column:
+    """The aggregate that tells about how much memory rows of this schema take."""
+    row_bytes = " + ".join(_bytes(field.name, field.dataType) for field in schema)
+    return F.expr(f"coalesce(sum(0L + {row_bytes}), 0)")
+
+
 def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that deals a hot key's rows out over many tasks, each with a copy of its facts."""
     shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / GROUP_ROWS.of(rows)).alias("_salts"))
@@ -47,8 +53,7 @@ class Facts:
     @cached_property
     def n_bytes(self) -> int:
         """About how much memory the facts take."""
-        row_bytes = " + ".join(_bytes(field.name, field.dataType) for field in self.rows.schema)
-        return self.rows.selectExpr(f"coalesce(sum(0L + {row_bytes}), 0)").first()[0]
+        return self.rows.agg(total_bytes(self.rows.schema)).first()[0]
 
     def onto(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join by broadcast if the facts are small, else with salted keys. Null is a key like any other."""

@@ -66,7 +66,8 @@ def land_shots(shots: DataFrame, warehouse: Warehouse, now: datetime | None) ->
 
     Null cells land as empty text, and ``pulled_at`` tells the copies of overlapping pulls apart.
     """
-    recent = shots.where(F.col("time_stamp") > earlier(now, PULL_SPAN))
+    # A day lies in few input files, and a CSV file with line breaks in its cells cannot be split for reading.
+    recent = shots.where(F.col("time_stamp") > earlier(now, PULL_SPAN)).hint("rebalance", "idx")
     pull = recent.selectExpr(*(f"nvl(string({name}), '') AS {name}" for name in shots.columns))
     staged = warehouse.export_csv("staging/shots", pull, stamp(now))
     text = read_staged_csv(warehouse.spark, staged, fields(shots.columns, "string"))
@@ -135,8 +136,8 @@ def ingest_cycle(
         weights, landed = concurrently(spark, pulls)
         # This pull holds each of the day's shots once, so the overlapping earlier pulls need not be read.
         inside_day = landed.where(F.col("time_stamp").cast("timestamp_ntz") < instant(tick))
-        merged = store.upsert(inside_day.select(*SHOT_COLUMNS), stamp(tick))
-        counted = (weights, landed, merged, store.read(before=stamp(tick)), store.read())
+        store.upsert(inside_day.select(*SHOT_COLUMNS), stamp(tick))
+        counted = (weights, landed, inside_day, store.read(before=stamp(tick)), store.read())
         *moved, rows_before, rows_after = concurrently(spark, [rows.count for rows in counted])
         return tick, *moved, rows_after - rows_before, rows_after
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.frames import local_frame
-from shotwise.functions.plant import MAIN_ROUTE, is_main_product
+from shotwise.functions.plant import MAIN_PRODUCT_MARK, MAIN_ROUTE, is_main_product
 from shotwise.functions.times import earlier, epoch_seconds, from_epoch_seconds, instant, latest, stamp
 from shotwise.models.autoencoder import ERRORS, LOSS_THRESHOLD, Autoencoder
 from shotwise.models.one_class import fit_and_flag
@@ -21,7 +21,7 @@ from shotwise.schema import FEATURES, ONE_CLASS_FEATURES, TABLE_SCHEMAS
 from shotwise.session import materialize
 from shotwise.sinks.journal import TICK, Journal
 from shotwise.sinks.warehouse import Warehouse
-from shotwise.sources.change_feed import decode_shots, read_messages
+from shotwise.sources.change_feed import decode_shots, may_be_since, may_mention, read_messages
 from shotwise.sources.tables import read_table
 
 # Twice the tick, so consecutive batches overlap and a shot that is a little late is still scored.
@@ -37,12 +37,27 @@ _CYCLE_SCHEMA = "tick timestamp_ntz, route string, n_scored bigint, n_inserted b
 
 
 def _shots_since(spark: SparkSession, data_dir: str, inputs: Sequence[str], now: datetime | None) -> DataFrame:
-    """The feed's shots from half an hour before ``now``, by default the latest shot, decoded once."""
-    shots = decode_shots(read_messages(spark, data_dir), ["time_stamp", *inputs]).drop("msg_time")
-    if now is not None:
-        return materialize(shots.where(F.col("time_stamp") >= earlier(now, SCORING_SPAN)))
-    shots = materialize(shots)
-    return shots.where(F.col("time_stamp") >= earlier(latest(shots, "time_stamp"), SCORING_SPAN))
+    """The feed's shots from half an hour before ``now``, by default the latest shot.
+
+    Every message is looked at, but only those whose text can hold such a time are parsed.
+    """
+    messages = read_table(spark, data_dir, "shot_changes")
+    time = F.col("time_stamp")
+    at_least = now
+    if now is None:
+        last_sent = messages.where(F.col("msg_time") >= earlier(latest(messages, "msg_time"), SCORING_SPAN))
+        at_least = latest(decode_shots(last_sent, ["time_stamp"]), time)
+    since = earlier(at_least, SCORING_SPAN)
+    decoded = decode_shots(messages.where(may_be_since(since)), ["time_stamp", *inputs])
+    shots = materialize(decoded.where(since.isNull() | (time >= since)).drop("msg_time"))
+    return shots.where(time >= earlier(now or latest(shots, time), SCORING_SPAN))
+
+
+def scorable_shots(messages: DataFrame) -> DataFrame:
+    """The main product's shots, from a table or a stream of messages, that have a valid time and all features."""
+    columns = ["idx", "additional_info_1", "time_stamp", *FEATURES]
+    shots = decode_shots(messages.where(may_mention(MAIN_PRODUCT_MARK)), columns)
+    return shots.where(is_main_product()).dropna(subset=["time_stamp", *FEATURES])
 
 
 def reconstruction_scores(batch: DataFrame, model: Autoencoder) -> DataFrame:
@@ -108,10 +123,8 @@ def log_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str | No
     model = Autoencoder.load(Registry(warehouse, data_dir))
     if model is None:
         return log.read()
-    shots = decode_shots(read_messages(spark, data_dir), ["idx", "additional_info_1", "time_stamp", *FEATURES])
     sent, tick = epoch_seconds("msg_time"), TICK.seconds
-    scorable = shots.where(is_main_product()).dropna(subset=["time_stamp", *FEATURES])
-    described = scorable.select(
+    described = scorable_shots(read_messages(spark, data_dir)).select(
         F.concat_ws("-", F.lit(model.model_id), "msg_offset").alias("result_id"),
         F.col("idx").try_cast("bigint").alias("idx"),
         "time_stamp",

@@ -17,7 +17,7 @@ from shotwise.operators.splits import SEED, shuffled, split_by_class, split_for_
 from shotwise.schema import BASE_SENSORS, fields
 from shotwise.session import concurrently, materialize
 from shotwise.sinks.warehouse import Warehouse
-from shotwise.sources.tables import read_table
+from shotwise.sources.tables import read_table, spread
 
 SHOT_GENERATOR = "shot_generator"
 _GAN_LOSSES = ("discriminator_loss", "discriminator_accuracy", "generator_loss")
@@ -103,5 +103,5 @@ def train_conditional_gan(
     ]
     concurrently(spark, outputs)
     Registry(warehouse, data_dir).register([version])
-    made = generate_shots(shots.select("id", "class_label"), version.network, BASE_SENSORS, scaler, seed)
+    made = generate_shots(spread(shots.select("id", "class_label"), "id"), version.network, BASE_SENSORS, scaler, seed)
     return made.withColumnRenamed("id", "sample_id")

@@ -8,16 +8,21 @@ from pyspark.sql.types import StructType
 
 from shotwise.functions.frames import join_on, literal, local_frame, union_all
 from shotwise.operators.merging import first_per_key, overlay
-from shotwise.session import materialize
+from shotwise.operators.skew import total_bytes
+from shotwise.session import BROADCAST_BYTES, materialize
 from shotwise.sinks.folders import Folder, Write
 
 
-def within_range(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows that can match ``rows`` on ``column``, as a filter that Parquet skips files by."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    data_type = rows.schema[column].dataType
-    key = F.col(column)
-    return stored.where(key.isNull() | key.between(literal(low, data_type), literal(high, data_type)))
+def possible_matches(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Narrow a large table, without a shuffle, to the part that can share keys with ``rows``.
+
+    The range of the first key lets Parquet skip files. If the keys are few, they filter the rest.
+    """
+    wanted, first = rows.select(*keys), F.col(keys[0])
+    low, high, n_bytes = wanted.agg(F.min(first), F.max(first), total_bytes(wanted.schema)).first()
+    data_type = wanted.schema[0].dataType
+    in_range = stored.where(first.isNull() | first.between(literal(low, data_type), literal(high, data_type)))
+    return join_on(in_range, F.broadcast(wanted), keys, "semi") if n_bytes <= BROADCAST_BYTES.of(rows) else in_range
 
 
 class Table:
@@ -84,7 +89,7 @@ class Table:
                 return rows
             self.schema = rows.schema
             offered = materialize(rows)
-            return join_on(offered, within_range(self.read(), offered, keys[0]).select(*keys), keys, "anti")
+            return join_on(offered, possible_matches(self.read(), offered, keys).select(*keys), keys, "anti")
 
         return self._store(absent, batch)
 
@@ -134,8 +139,8 @@ class KeyedTable:
         return rows.drop("_version", "_live")
 
     def stored_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the range of the keys of ``rows``."""
-        return within_range(self.read(), rows, self.keys[0])
+        """The stored rows that have the keys of ``rows``, and perhaps some others."""
+        return possible_matches(self.read(), rows, self.keys)
 
     def put(self, rows: DataFrame, batch: str | None = None, remove: DataFrame | None = None) -> DataFrame:
         """Store whole ``rows`` under their keys and, in the same step, drop the other keys in ``remove``."""
@@ -150,6 +155,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Set the columns that ``changes`` has, nulls included; a known key keeps its other columns.
 
-        ``changes`` holds one row per key and is read twice, so it should be stored.
+        ``changes`` holds one row per key and is read several times, so it should be stored. Only the
+        rows that really change are written and returned.
         """
         return self.put(overlay(self.stored_for(changes), changes, self.keys), batch)

@@ -20,6 +20,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_WRITTEN_TIME = r"time_stamp\D*+(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,22 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "shot_changes"), "msg_offset")
 
 
+def _may_hide_plain_text() -> Column:
+    """Whether a message has an escape that could stand for a letter or a digit."""
+    return F.col("msg_value").contains("\\u00")
+
+
+def may_mention(text: str) -> Column:
+    """A cheap test of raw messages that every one passes whose document holds the alphanumeric ``text``."""
+    return F.col("msg_value").contains(text) | _may_hide_plain_text()
+
+
+def may_be_since(time: Column) -> Column:
+    """A cheap test of raw messages that every one passes whose shot is at or after ``time``, or all for null."""
+    written = F.array_max(F.regexp_extract_all("msg_value", F.lit(_WRITTEN_TIME), 1))
+    return time.isNull() | (written >= time.cast("string")) | _may_hide_plain_text()
+
+
 def _parse_framed(text: Column, *members: str) -> Column:
     """Parse text with an end mark behind it: ``from_json`` alone ignores what follows an object."""
     framed = F.concat(F.lit('{"items": ['), text, F.lit(', {"end_mark": ""}]}'))

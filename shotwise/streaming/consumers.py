@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shotwise.functions.frames import join_on
-from shotwise.functions.plant import is_header, is_main_product, product, route
+from shotwise.functions.plant import is_header, product, route
 from shotwise.functions.times import epoch_seconds, from_epoch_seconds
 from shotwise.models.autoencoder import Autoencoder
 from shotwise.models.registry import Registry
@@ -20,8 +20,8 @@ from shotwise.operators.ranking import leaders
 from shotwise.operators.runs import RUN_GAP_SECONDS, summarize_runs, time_slots
 from shotwise.plans.ingest import part_weights
 from shotwise.plans.reports import ROUTE_SPAN
-from shotwise.plans.scoring import SCORING_SPAN
-from shotwise.schema import FEATURES, SHOT_COLUMNS
+from shotwise.plans.scoring import SCORING_SPAN, scorable_shots
+from shotwise.schema import SHOT_COLUMNS
 from shotwise.session import concurrently, materialize
 from shotwise.sinks.tables import KeyedTable, Table
 from shotwise.sinks.warehouse import Warehouse
@@ -168,7 +168,6 @@ def follow_main_product(shots: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 def score_shots(messages: DataFrame, warehouse: Warehouse, registry: Registry) -> DataStreamWriter:
     """Append the loss of each main-product shot. Every batch uses the newest model, so retraining needs no restart."""
-    shots = decode_shots(messages, ["idx", "additional_info_1", "time_stamp", *FEATURES])
 
     def handle(rows: DataFrame, batch: str) -> None:
         if model := Autoencoder.load(registry):
@@ -176,8 +175,7 @@ def score_shots(messages: DataFrame, warehouse: Warehouse, registry: Registry) -
             columns = ("msg_offset", "idx", "time_stamp", "model_id", "loss_mae", "anomaly")
             score_table(warehouse).append(scores.select(*columns), batch)
 
-    scorable = shots.where(is_main_product()).dropna(subset=["time_stamp", *FEATURES])
-    return each_batch(scorable, warehouse, "score_shots", handle)
+    return each_batch(scorable_shots(messages), warehouse, "score_shots", handle)
 
 
 def land_new_weights(points: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from shotwise.plans import detectors, quality_sql, results, scoring
 from shotwise.schema import FEATURES, ONE_CLASS_FEATURES
 from shotwise.sinks.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, labelled_rows, load, pandas_of, run_sql, write_tables
+from tests.support import after, assert_same_rows, feed, labelled_rows, load, pandas_of, run_sql, wrapped, write_tables
 
 ERRORS = list("abcd")
 
@@ -74,6 +74,16 @@ def test_score_other_products(spark, sample_dir, tmp_path):
     assert Warehouse(spark, str(tmp_path)).table(scoring.OTHER_RESULTS).read().count() == found.is_stored.sum()
 
 
+@pytest.mark.parametrize("last_message", [wrapped({"time_stamp": after(days=-3)}), "not JSON"])
+def test_scoring_finds_recent_shots_that_were_sent_early_or_written_in_escapes(spark, tmp_path, last_message):
+    readings = dict.fromkeys(ONE_CLASS_FEATURES, "1")
+    messages = feed(*(readings | {"time_stamp": after(minutes=at)} for at in (0, -30, -31, -10)))
+    messages[3]["msg_value"] = messages[3]["msg_value"].replace("2024", "\\u0032024")
+    messages.append({"msg_offset": 9, "msg_time": after(days=1), "msg_value": last_message})
+    flags = scoring.score_other_products(spark, write_tables(tmp_path, shot_changes=messages))
+    assert list(pandas_of(flags, "msg_offset").msg_offset) == [0, 1, 3]
+
+
 def test_train_autoencoder(spark, sample_dir, tmp_path):
     shots = load(sample_dir, "labeled_shots").sort_values("idx")
     warehouse = Warehouse(spark, str(tmp_path))

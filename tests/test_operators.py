@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shotwise.functions.frames import local_frame
 from shotwise.operators import series
-from shotwise.operators.kernels import Summation, map_tiles
+from shotwise.operators.kernels import Summation, map_groups, map_tiles
 from shotwise.operators.metrics import histogram
 from shotwise.operators.ordering import with_position, with_running_total
 from shotwise.operators.profiling import sample_skewness
@@ -66,6 +66,16 @@ def test_tiles_are_bounded_and_let_every_visitor_meet_every_resident_once(spark)
     assert list(found.groupby("id").met.sum()) == [3, 600, 600] * 300
 
 
+def test_groups_that_span_batches_reach_their_kernel_whole(spark):
+    def size(group):
+        return {"size": np.array([len(group["id"])])}
+
+    rows = hot_rows(spark).withColumn("half", F.expr("string(id % 2)"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        found = map_groups(rows, ["name", "half"], size, "size bigint")
+        assert_same_rows(found, rows.groupBy("name", "half").count())
+
+
 def test_summation_merges_many_partitions_in_a_tree(spark):
     total = Summation(spark.range(0, 1000, numPartitions=40)).of(
         lambda batch: np.array([len(batch["id"]), batch["id"].sum()])

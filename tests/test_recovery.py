@@ -64,8 +64,8 @@ def test_upserts_set_nulls_keep_other_columns_and_survive_compaction(spark, tmp_
     schema = "key int, a int, b int"
     table = Warehouse(spark, str(tmp_path)).keyed_table("store", ["key"], schema)
     table.load_once(local_frame(spark, [(1, 1, 2), (None, 5, 6), (9, 9, 9), (4, 4, 4)], schema))
-    for _ in range(3):
-        table.upsert(local_frame(spark, [(1, None), (2, 3), (None, 7)], "key int, a int"))
+    changes = local_frame(spark, [(1, None), (2, 3), (None, 7)], "key int, a int")
+    assert [table.upsert(changes).count() for _ in range(3)] == [3, 0, 0]
     table.put(local_frame(spark, [], schema), remove=local_frame(spark, [(4,)], "key int"))
     assert_same_rows(table.read(), [(1, None, 2), (2, 3, None), (None, 7, 6), (9, 9, 9)])
 

@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 from itertools import product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -91,7 +91,8 @@ TRICKY_TEXT = st.lists(
 )
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+# Every example is a whole Spark job, so a failing one is reported as it is, without shrinking.
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(
     notes=st.lists(TRICKY_TEXT.map("".join) | st.text(), min_size=150, max_size=150), reading=st.floats(-1e300, 1e300)
 )
