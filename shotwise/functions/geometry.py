@@ -8,9 +8,9 @@ import numpy as np
 _PAIRS_AT_ONCE = 65_536
 
 
-def chunks(count: int, size: int) -> Iterator[slice]:
-    """Slices that cover ``count`` rows, ``size`` at a time."""
-    return (slice(start, start + size) for start in range(0, count, size))
+def chunks(end: int, size: int, first: int = 0) -> Iterator[slice]:
+    """Slices that cover the rows from ``first`` up to ``end``, ``size`` at a time."""
+    return (slice(start, min(start + size, end)) for start in range(first, end, size))
 
 
 def row_blocks(rows: int, columns: int) -> Iterator[slice]:

@@ -5,8 +5,8 @@ which never raises the stress. Stress is a sum over all pairs by definition. A l
 therefore taken tile by tile across the cluster, and a tile returns one row per point, not per pair.
 """
 
-from collections.abc import Sequence
-from itertools import product
+from collections.abc import Iterable, Sequence
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,38 +16,49 @@ from shotwise.functions.frames import union_all
 from shotwise.functions.geometry import chunks, principal_plane, squared_distances, standard_scores
 from shotwise.operators.kernels import Arrays, map_groups, map_tiles
 from shotwise.operators.pca import with_principal_plane
-from shotwise.operators.scaling import standardize
+from shotwise.operators.scaling import fit_standard, standardize
 from shotwise.operators.skew import attach, by_group_size
 from shotwise.session import MATRIX_ROWS, TILE_ROWS, materialize, write_through
 
-# A layout is final once another step would lower its stress by less than this share.
+# A layout is final once another step would lower its stress by less than SMALLEST_GAIN. A large group's
+# next step is not tried: an upper bound on its gain, about twice the true one, must be under PROVEN_GAIN.
 SMALLEST_GAIN = 0.005
+PROVEN_GAIN = 0.009
 
+# A smaller change of stress is floating-point error.
+_NEGLIGIBLE_STRESS = 1e-9
+_BLOCK_ROWS = 120
 _RESULT = "id bigint, dim1 double, dim2 double, stress double"
 
 
-def _pulls(points: Arrays, others: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    """Per point, summed over ``others``: its part of the Guttman transform, and its squared misfit."""
-    pulls = np.zeros_like(points["place"])
-    misfits = np.zeros(len(points["place"]))
-    for own, their in product(chunks(len(pulls), 32), chunks(len(others["place"]), 500)):
-        places, anchors = points["place"][own], others["place"][their]
-        wanted = np.sqrt(squared_distances(points["scores"][own], others["scores"][their]))
-        shown = np.sqrt(np.square(places[:, :1] - anchors[:, 0]) + np.square(places[:, 1:] - anchors[:, 1]))
+def _pair_sums(scores: np.ndarray, places: np.ndarray, blocks: Iterable[tuple[slice, slice]] | None = None) -> Arrays:
+    """Per point, three sums over its pairs in the given pairs of blocks, by default in all.
+
+    ``pull`` is its part of the Guttman transform, ``stretch`` adds up wanted over shown distances,
+    and ``misfit`` their squared differences.
+    """
+    pulls = np.zeros_like(places)
+    stretches = np.zeros(len(places))
+    misfits = np.zeros(len(places))
+    for own, their in blocks or combinations_with_replacement(chunks(len(places), _BLOCK_ROWS), 2):
+        wanted = np.sqrt(squared_distances(scores[own], scores[their]))
+        shown = np.sqrt(np.square(places[own, :1] - places[their, 0]) + np.square(places[own, 1:] - places[their, 1]))
         ratios = wanted / np.where(shown > 1e-12, shown, np.inf)
-        pulls[own] += places * ratios.sum(axis=1, keepdims=True) - ratios @ anchors
-        wanted -= shown
-        misfits[own] += np.einsum("ij,ij->i", wanted, wanted)
-    return pulls, misfits
+        errors = np.square(wanted - shown)
+        for side, other in [(own, their)] if own == their else [(own, their), (their, own)]:
+            pulls[side] -= ratios @ places[other]
+            stretches[side] += ratios.sum(axis=1)
+            misfits[side] += errors.sum(axis=1)
+            ratios, errors = ratios.T, errors.T
+    return {"pull": pulls + places * stretches[:, None], "stretch": stretches, "misfit": misfits}
 
 
 def _converged(scores: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, float]:
     """The final layout of one bounded block of points, and its stress."""
 
     def step(start: np.ndarray) -> tuple[np.ndarray, float]:
-        layout = {"scores": scores, "place": start}
-        pulls, misfits = _pulls(layout, layout)
-        return pulls / len(start), misfits.sum() / 2
+        sums = _pair_sums(scores, start)
+        return sums["pull"] / len(start), sums["misfit"].sum() / 2
 
     proposal, stress = step(places)
     while True:
@@ -65,7 +76,7 @@ def _in_one_task(group: Arrays) -> Arrays:
 
 
 def _head_start(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each row's ``scores``, its ``principal`` place, a much better ``place``, and the group's ``ceiling``.
+    """Each row's ``scores``, ``principal`` place and a better ``place``, and the group's ``size`` and ``ceiling``.
 
     Random shards, each laid out on its own from the common principal plane, come close to the
     group's layout in linear time. By the Cauchy-Schwarz inequality the principal plane's stress is
@@ -76,7 +87,8 @@ def _head_start(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
         places, _ = _converged(shard["scores"], shard["principal"])
         return {**shard, "place": places - places.mean(axis=0) + shard["principal"].mean(axis=0)}
 
-    projected = with_principal_plane(standardize(rows, keys, columns), keys, columns)
+    fit = fit_standard(rows, keys, columns)
+    projected = standardize(with_principal_plane(rows, keys, columns), keys, columns, fit)
     counts = rows.groupBy(*keys).agg(F.ceil(2 * F.count("*") / MATRIX_ROWS.of(rows)).alias("shards"))
     dealt = attach(projected, counts, keys).selectExpr(
         *keys,
@@ -89,52 +101,71 @@ def _head_start(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     shards = materialize(map_groups(dealt, [*keys, "shard"], lay_out, schema))
     whole, kept = (f"sqrt(sum(aggregate({name}, 0D, (total, v) -> total + v * v)))" for name in ("scores", "principal"))
     summary = shards.groupBy(*keys).agg(
+        F.expr("count(*) AS size"),
         F.expr("array(avg(place[0]), avg(place[1])) AS centre"),
         F.expr(f"count(*) * pow({whole} - {kept}, 2) AS ceiling"),
     )
     return attach(shards, summary, keys).selectExpr(
-        *keys, "id", "scores", "principal", "array(place[0] - centre[0], place[1] - centre[1]) AS place", "ceiling"
+        *keys,
+        "id",
+        "scores",
+        "principal",
+        "array(place[0] - centre[0], place[1] - centre[1]) AS place",
+        "size",
+        "ceiling",
     )
 
 
-def _exact_step(layout: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each row's next place as ``proposal``, and the stress of the present places as ``new_stress``."""
+def _tile_sums(points: Arrays, others: Arrays) -> Arrays:
+    """``_pair_sums`` for both sides of a tile. Its mirror image holds the same pairs, so only one of them works."""
+    if points["id"].min() == others["id"].min():
+        return {"id": points["id"], **_pair_sums(points["scores"], points["place"])}
+    if points["id"].min() > others["id"].min():
+        return {"id": points["id"][:0], **_pair_sums(points["scores"][:0], points["place"][:0])}
+    both = {name: np.concatenate([points[name], others[name]]) for name in points}
+    middle, end = len(points["id"]), len(both["id"])
+    blocks = product(chunks(middle, _BLOCK_ROWS), chunks(end, _BLOCK_ROWS, middle))
+    return {"id": both["id"], **_pair_sums(both["scores"], both["place"], blocks)}
 
-    def tile_sums(points: Arrays, others: Arrays) -> Arrays:
-        pulls, misfits = _pulls(points, others)
-        return {"id": points["id"], "pull": pulls, "misfit": misfits, "met": np.full(len(pulls), len(others["id"]))}
 
+def _exact_step(layout: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each row's next place as ``proposal``, its group's ``stress``, and the most that moving can ``gain``.
+
+    A moved pair's distance is at most (d'^2 + d^2) / 2d, which bounds the gain by the points' own moves.
+    """
     points = layout.select(*keys, "id", "scores", "place")
-    schema = "id bigint, pull array<double>, misfit double, met bigint"
-    moves = materialize(
-        map_tiles(points, points, keys, tile_sums, schema, TILE_ROWS.of(layout))
-        .groupBy(*keys, "id")
+    schema = "id bigint, pull array<double>, stretch double, misfit double"
+    sums = (
+        map_tiles(points, points, keys, _tile_sums, schema, TILE_ROWS.of(layout))
+        .groupBy("id")
         .agg(
-            F.expr("array(sum(pull[0]) / sum(met), sum(pull[1]) / sum(met)) AS proposal"),
-            F.sum("misfit").alias("misfit"),
+            F.expr("array(sum(pull[0]), sum(pull[1])) AS pull"),
+            F.expr("sum(stretch) AS stretch"),
+            F.expr("sum(misfit) AS misfit"),
         )
     )
-    stresses = moves.groupBy(*keys).agg(F.expr("sum(misfit) / 2 AS new_stress"))
-    return write_through(attach(layout.join(moves.select("id", "proposal"), "id"), stresses, keys))
+    moved = write_through(layout.join(sums, "id").selectExpr("*", "array(pull[0] / size, pull[1] / size) AS proposal"))
+    squared_move = "(pow(proposal[0] - place[0], 2) + pow(proposal[1] - place[1], 2))"
+    totals = moved.groupBy(*keys).agg(
+        F.expr("sum(misfit) / 2 AS stress"), F.expr(f"sum((size + 2 * stretch) * {squared_move}) AS gain")
+    )
+    return attach(moved, totals, keys)
 
 
 def _by_tiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    never = F.lit(float("inf"))
-    layout = _head_start(materialize(rows), keys, columns).withColumns({"accepted": F.col("place"), "stress": never})
-    false_start = F.col("new_stress") > F.col("ceiling")
-    gains = F.col("new_stress") < F.col("stress") * (1 - SMALLEST_GAIN)
+    layout = _head_start(materialize(rows), keys, columns)
+    false_start = F.col("stress") > F.col("ceiling")
+    is_final = ~false_start & (F.col("gain") <= F.col("stress") * PROVEN_GAIN + _NEGLIGIBLE_STRESS)
     advanced = {
-        "accepted": F.col("place"),
         "place": F.when(false_start, F.col("principal")).otherwise(F.col("proposal")),
-        "stress": F.when(false_start, never).otherwise(F.col("new_stress")),
-        "ceiling": never,
+        "ceiling": F.lit(float("inf")),
     }
     finished = []
     while not layout.isEmpty():
         stepped = _exact_step(layout, keys)
-        finished.append(stepped.where(~gains))
-        layout = stepped.where(gains).withColumns(advanced).drop("proposal", "new_stress")
-    return union_all(finished).selectExpr(*keys, "id", "accepted[0] AS dim1", "accepted[1] AS dim2", "stress")
+        finished.append(stepped.where(is_final))
+        layout = stepped.where(~is_final).withColumns(advanced).select(*layout.columns)
+    return union_all(finished).selectExpr(*keys, "id", "place[0] AS dim1", "place[1] AS dim2", "stress")
 
 
 def metric_layout(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
