@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shotwise.operators.ordering import with_running_total
-from shotwise.operators.skew import by_group_size
+from shotwise.operators.skew import attach, by_group_size
 from shotwise.session import GROUP_ROWS, materialize
 
 # KLL sketches of this size err in rank by 0.0004 at most in 99 of 100 cases, well below the promised 0.001.
@@ -22,6 +22,18 @@ def by_column(wide: DataFrame, keys: Sequence[str], columns: Sequence[str], valu
     return wide.unpivot(list(keys), list(columns), "column_name", value)
 
 
+def cells_with_facts(wide: DataFrame, keys: Sequence[str], columns: Sequence[str], facts: DataFrame) -> DataFrame:
+    """Every cell, as ``value``, beside the row of ``facts`` about its group and ``column_name``, if there is one.
+
+    The facts are joined to whole rows, which multiply into cells only afterwards.
+    """
+    place = F.array_position(F.lit(list(columns)), F.col("column_name")).cast("int").alias("_place")
+    bundled = facts.groupBy(*keys).agg(F.collect_list(F.struct(*facts.drop(*keys).columns, place)).alias("_facts"))
+    joined = attach(wide, bundled, keys).withColumn("_cells", F.array(*columns))
+    cells = joined.select(*keys, "_cells", F.inline_outer("_facts"))
+    return cells.select(*facts.columns, F.element_at("_cells", F.col("_place")).alias("value"))
+
+
 def _ranked_quantile(share: float) -> str:
     """The aggregate that picks one quantile from values with running totals of their counts."""
     rank = f"{share!r}D * (weight_total - 1)"

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotwise.functions.cells import finite, valid_time
+from shotwise.functions.cells import number, valid_time
 from shotwise.functions.frames import with_evaluated
 from shotwise.functions.plant import is_header
 from shotwise.functions.times import earlier, instant, latest, stamp
 from shotwise.operators.merging import first_per_key
-from shotwise.schema import PLANT_TEMPERATURES, SENSORS, SHOT_COLUMNS, TABLE_SCHEMAS, fields
+from shotwise.schema import SHOT_COLUMNS, TABLE_SCHEMAS, fields
 from shotwise.session import concurrently, materialize
 from shotwise.sinks.journal import Journal
 from shotwise.sinks.tables import KeyedTable
@@ -98,8 +98,8 @@ def ingest_shots(
     """Pull the last day's shots and land them as text in two tables; return them typed again."""
     shots = read_table(spark, data_dir, "shots")
     landed = land_shots(shots, Warehouse(spark, out_dir), now or latest(shots, "time_stamp"))
-    typed = with_evaluated(landed, {name: F.col(name).try_cast(data_type) for name, data_type in shots.dtypes})
-    return typed.drop("pulled_at").withColumns({name: finite(name) for name in SENSORS + PLANT_TEMPERATURES})
+    typed = {name: number(name) if kind == "double" else F.col(name).try_cast(kind) for name, kind in shots.dtypes}
+    return with_evaluated(landed, typed).drop("pulled_at")
 
 
 def clean_and_upsert_shots(

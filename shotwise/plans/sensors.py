@@ -10,11 +10,11 @@ from shotwise.functions.plant import is_main_product, product
 from shotwise.models.autoencoder import SCALER_NAME, Scaler
 from shotwise.models.registry import Registry
 from shotwise.operators.profiling import describe, skew_profile
-from shotwise.operators.quantiles import by_column, sketched_quantiles
+from shotwise.operators.quantiles import cells_with_facts, sketched_quantiles
 from shotwise.operators.scaling import cleanse, fit_standard, rescale, standardize
-from shotwise.operators.skew import Facts
 from shotwise.operators.trimming import FENCE_SHARES, TOLERANCE, fences, trim_at_once, trim_in_turn
 from shotwise.schema import BASE_SENSORS, FEATURES, MODELLED_SENSORS, SENSORS
+from shotwise.session import materialize
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.tables import read_table
 
@@ -65,14 +65,14 @@ def approx_trim_fences(spark: SparkSession, data_dir: str) -> DataFrame:
         *group, "n_values", "estimates[0] AS q_low", "estimates[1] AS q_high"
     )
     low, high = fences(F.col("q_low"), F.col("q_high"))
-    fenced = Facts(quantiles.withColumns({"low_fence": low, "high_fence": high}))
+    fenced = materialize(quantiles.withColumns({"low_fence": low, "high_fence": high}))
     outside = (
-        fenced.onto(by_column(readings, ["product"], BASE_SENSORS, "value"), group)
+        cells_with_facts(readings, ["product"], BASE_SENSORS, fenced.select(*group, "low_fence", "high_fence"))
         .where(f"value < low_fence - {TOLERANCE} OR value > high_fence + {TOLERANCE}")
         .groupBy(*group)
         .agg(F.count("*").alias("n_outside"))
     )
-    return fenced.rows.join(outside, group, "left").fillna(0, "n_outside").withColumnRenamed("column_name", "sensor")
+    return fenced.join(outside, group, "left").fillna(0, "n_outside").withColumnRenamed("column_name", "sensor")
 
 
 def trim_outliers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
