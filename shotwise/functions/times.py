@@ -14,8 +14,8 @@ def instant(moment: datetime | None) -> Column:
 
 
 def earlier(moment: datetime | None, span: timedelta) -> Column:
-    """The time literal ``span`` before ``moment``."""
-    return instant(moment and moment - span)
+    """The time ``span`` before ``moment``, as a constant that filters can push down."""
+    return instant(moment) - F.lit(span)
 
 
 def months_before(time: Column, months: Column | int) -> Column:

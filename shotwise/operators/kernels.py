@@ -1,4 +1,4 @@
-"""Running numpy on bounded pieces of a DataFrame: batches, size-checked groups and tiles.
+"""Running numpy on bounded pieces of a DataFrame: batches, size-checked groups, tiles and shards.
 
 A kernel takes and returns a mapping from column names to arrays. An array column whose rows are
 equally long arrives as a matrix, and a matrix that is returned becomes an array column.
@@ -21,6 +21,8 @@ from shotwise.operators.splits import lot
 from shotwise.session import materialize, task_count
 
 Arrays = Mapping[str, np.ndarray]
+GroupKernel = Callable[[Arrays], Arrays]
+TileKernel = Callable[[Arrays, Arrays], Arrays]
 
 # Small groups' results are handed back together, about this many rows at a time.
 _RESULT_ROWS = 10_000
@@ -126,7 +128,7 @@ def _per_group(
     return rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], kernel: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], kernel: GroupKernel, schema: str) -> DataFrame:
     """Run ``kernel`` on every group and put the keys before its result. The caller bounds the groups."""
     result = _keyed_schema(rows, keys, schema)
     target = to_arrow_schema(result)
@@ -152,7 +154,7 @@ def map_tiles(
     visitors: DataFrame,
     residents: DataFrame,
     keys: Sequence[str],
-    kernel: Callable[[Arrays, Arrays], Arrays],
+    kernel: TileKernel,
     schema: str,
     limit: int,
 ) -> DataFrame:

@@ -130,9 +130,8 @@ def track_runs(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         )
         runs.put(merged, batch, remove=join_on(touched, merged, runs.keys, "anti"))
 
-    return each_batch(
-        shots.select(*machine, epoch_seconds("time_stamp").alias("seconds")), warehouse, "track_runs", handle
-    )
+    times = shots.select(*machine, epoch_seconds("time_stamp").alias("seconds"))
+    return each_batch(times, warehouse, "track_runs", handle)
 
 
 def count_daily_products(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

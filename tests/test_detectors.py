@@ -74,7 +74,10 @@ def test_score_other_products(spark, sample_dir, tmp_path):
     assert Warehouse(spark, str(tmp_path)).table(scoring.OTHER_RESULTS).read().count() == found.is_stored.sum()
 
 
-@pytest.mark.parametrize("last_message", [wrapped({"time_stamp": after(days=-3)}), "not JSON"])
+@pytest.mark.parametrize(
+    "last_message",
+    [wrapped({"time_stamp": "0001-01-01 00:00:00"}), wrapped({"time_stamp": after(days=-3)}), "not JSON"],
+)
 def test_scoring_finds_recent_shots_that_were_sent_early_or_written_in_escapes(spark, tmp_path, last_message):
     readings = dict.fromkeys(ONE_CLASS_FEATURES, "1")
     messages = feed(*(readings | {"time_stamp": after(minutes=at)} for at in (0, -30, -31, -10)))
