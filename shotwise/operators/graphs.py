@@ -1,6 +1,7 @@
 """Connected components of many graphs at once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shotwise.operators.kernels import Arrays, map_groups
 from shotwise.operators.skew import attach, by_group_size
-from shotwise.session import GROUP_ROWS, materialize, write_through
+from shotwise.session import GROUP_ROWS, materialize, measured, write_through
 
 
 def _smallest_reachable(edges: Arrays) -> Arrays:
@@ -44,11 +45,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str], level: int = 0)
 
     Every group of ``keys`` is a graph of its own. Large ones are contracted until they fit a task.
     """
-    edges = materialize(edges.where("a != b").select(*keys, "a", "b"))
-    return by_group_size(
-        edges,
-        keys,
-        GROUP_ROWS.of(edges),
-        small=lambda small: map_groups(small, keys, _smallest_reachable, "node bigint, component bigint"),
-        large=lambda large: _by_contraction(large, keys, level),
-    )
+    edges, (n_edges,) = measured(edges.where("a != b").select(*keys, "a", "b"), F.count("*"))
+    limit = GROUP_ROWS.of(edges)
+    in_one_task = partial(map_groups, keys=keys, kernel=_smallest_reachable, schema="node bigint, component bigint")
+    if n_edges <= limit:
+        return in_one_task(edges)
+    return by_group_size(edges, keys, limit, in_one_task, partial(_by_contraction, keys=keys, level=level))

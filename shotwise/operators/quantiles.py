@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shotwise.operators.ordering import with_running_total
 from shotwise.operators.skew import attach, by_group_size
-from shotwise.session import GROUP_ROWS, materialize
+from shotwise.session import GROUP_ROWS, measured
 
 # KLL sketches of this size err in rank by 0.0004 at most in 99 of 100 cases, well below the promised 0.001.
 _SKETCH_SIZE = 8_000
@@ -56,7 +56,7 @@ class ValueCounts:
         self._keys, self._columns = list(keys), list(columns)
         self.group = [*keys, "column_no"]
         cells = rows.select(*keys, F.posexplode(F.array(*columns)).alias("column_no", "value"))
-        self.rows = materialize(cells.groupBy(*self.group, "value").count())
+        self.rows, (self._n_values,) = measured(cells.groupBy(*self.group, "value").count(), F.count("*"))
 
     def quantiles(self, shares: Sequence[float]) -> DataFrame:
         """Per ``group``, the array of linearly interpolated ``quantiles`` of the non-null values.
@@ -74,7 +74,10 @@ class ValueCounts:
             ranked = with_running_total(known, self.group, ["value"], "count")
             return ranked.groupBy(*self.group).agg(F.expr(found).alias("quantiles"))
 
-        return by_group_size(self.rows, self.group, GROUP_ROWS.of(self.rows), in_memory, by_rank)
+        limit = GROUP_ROWS.of(self.rows)
+        if self._n_values <= limit:
+            return in_memory(self.rows)
+        return by_group_size(self.rows, self.group, limit, in_memory, by_rank)
 
     def named(self, facts: DataFrame) -> DataFrame:
         """Facts per ``group`` with the ``column_name`` in place of its number."""

@@ -1,14 +1,13 @@
 """The two ways in which operators stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shotwise.functions.frames import join_on, literal
-from shotwise.session import BROADCAST_BYTES, GROUP_ROWS, materialize
+from shotwise.session import BROADCAST_BYTES, GROUP_ROWS, materialize, measured
 
 # Only this many keys can each hold more than a ten-thousandth of the rows; the others need no salt.
 _SALTED_KEYS = 10_000
@@ -48,12 +47,7 @@ class Facts:
     """A few rows per key, stored and measured so that they can be joined to many rows safely."""
 
     def __init__(self, facts: DataFrame):
-        self.rows = materialize(facts)
-
-    @cached_property
-    def n_bytes(self) -> int:
-        """About how much memory the facts take."""
-        return self.rows.agg(total_bytes(self.rows.schema)).first()[0]
+        self.rows, (self.n_rows, self.n_bytes) = measured(facts, F.count("*"), total_bytes(facts.schema))
 
     def onto(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join by broadcast if the facts are small, else with salted keys. Null is a key like any other."""
@@ -84,7 +78,7 @@ def by_group_size(
         return small(rows) if rows.count() <= limit else large(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_large_size"))
     oversized = Facts(sizes.where(F.col("_large_size") > limit))
-    if oversized.rows.isEmpty():
+    if not oversized.n_rows:
         return small(rows)
     marked = oversized.onto(rows, keys, "left")
     fitting = marked.where("_large_size IS NULL").drop("_large_size")

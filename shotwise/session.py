@@ -9,7 +9,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -81,6 +81,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """``materialize``, together with the values of some aggregates that are taken in the same pass."""
+    observation = Observation()
+    named = (measure.alias(str(number)) for number, measure in enumerate(measures))
+    stored = materialize(frame.observe(observation, *named))
+    return stored, [observation.get[str(number)] for number in range(len(measures))]
+
+
 def write_through(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, which can be read by column and has its true size.
 
