@@ -14,7 +14,7 @@ from shotwise.functions.times import earlier, instant, latest, stamp
 from shotwise.operators.merging import first_per_key
 from shotwise.schema import SHOT_COLUMNS, TABLE_SCHEMAS, fields
 from shotwise.session import concurrently, materialize
-from shotwise.sinks.journal import Journal
+from shotwise.sinks.journal import TICK, Journal
 from shotwise.sinks.tables import KeyedTable
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.csv_files import read_staged_csv
@@ -32,6 +32,8 @@ POINT_FIELDS = {"weight": WEIGHT_FIELD, "tare": "Tare", "temperature": "Temperat
 WEIGHT_LANDINGS = ("weight_landing", "weight_archive")
 SHOT_LANDINGS = ("shot_landing", "shot_archive")
 
+# idx rises with arrival, so a batch falls into few ranges of it. Keys that are no numbers are dealt by hash.
+_STORE_PART = "nvl(try_cast(idx AS bigint) div 1000000, -1 - pmod(hash(idx), 64))"
 _CYCLE_COUNTS = ("weights_landed", "shots_landed", "shots_merged", "shots_inserted", "store_rows")
 
 
@@ -43,7 +45,7 @@ def part_weights(points: DataFrame) -> DataFrame:
 
 def open_store(warehouse: Warehouse, data_dir: str, name: str = "shot_store") -> KeyedTable:
     """A writable shot store, which starts as a copy of the input one."""
-    store = warehouse.keyed_table(name, ["idx"], TABLE_SCHEMAS["shot_store"])
+    store = warehouse.keyed_table(name, ["idx"], TABLE_SCHEMAS["shot_store"], _STORE_PART)
     store.load_once(read_table(warehouse.spark, data_dir, "shot_store"))
     return store
 
@@ -129,6 +131,14 @@ def ingest_cycle(
     shots = read_table(spark, data_dir, "shots")
     points = read_table(spark, data_dir, "weight_points")
     store = open_store(warehouse, data_dir)
+    journal = Journal(warehouse, "ingest", f"tick timestamp_ntz, {fields(_CYCLE_COUNTS, 'bigint')}")
+
+    def rows_before(tick: datetime) -> int:
+        """The size that the tick before recorded. The store is counted only if another job has written since."""
+        previous = stamp(tick - TICK)
+        if store.last_batch(before=stamp(tick)) == previous:
+            return journal.entry(previous).store_rows
+        return store.read(before=stamp(tick)).count()
 
     def run(tick: datetime) -> tuple:
         so_far = shots.where(F.col("time_stamp") <= instant(tick))
@@ -137,11 +147,11 @@ def ingest_cycle(
         # This pull holds each of the day's shots once, so the overlapping earlier pulls need not be read.
         inside_day = landed.where(F.col("time_stamp").cast("timestamp_ntz") < instant(tick))
         store.upsert(inside_day.select(*SHOT_COLUMNS), stamp(tick))
-        counted = (weights, landed, inside_day, store.read(before=stamp(tick)), store.read())
-        *moved, rows_before, rows_after = concurrently(spark, [rows.count for rows in counted])
-        return tick, *moved, rows_after - rows_before, rows_after
+        inserted = inside_day.join(store.stored_for(inside_day, before=stamp(tick)), "idx", "anti")
+        steps = [rows.count for rows in (weights, landed, inside_day, inserted)]
+        *counts, n_before = concurrently(spark, [*steps, partial(rows_before, tick)])
+        return tick, *counts, n_before + counts[-1]
 
-    journal = Journal(warehouse, "ingest", f"tick timestamp_ntz, {fields(_CYCLE_COUNTS, 'bigint')}")
     ticks = journal.ticks(first_tick, last_tick or latest(shots, "time_stamp"))
     return journal.run({stamp(tick): partial(run, tick) for tick in ticks})
 

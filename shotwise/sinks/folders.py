@@ -13,6 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# A write may be cut into sub-folders by the value of this column.
+PART = "part"
+
 _MARKERS = "_finished"
 _BATCH_NAME = re.compile(r"[\w-]+", re.ASCII)
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -61,6 +64,11 @@ class Folder:
             live.append(write)
         return live
 
+    def parts(self, write: Write) -> dict[str, Write]:
+        """The pieces of a write that was cut into parts, by the name of their part."""
+        names = (name for name in self._names_in(write.path) if name.startswith(f"{PART}="))
+        return {name.partition("=")[2]: write._replace(path=f"{write.path}/{name}") for name in names}
+
     def pattern(self) -> str:
         """One path pattern that matches just the current writes, for readers that take a single path."""
         names = ",".join(write.path.rpartition("/")[2] for write in self.current())

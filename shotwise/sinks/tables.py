@@ -1,6 +1,9 @@
 """Parquet tables with the four ways of writing that the jobs need: append, replace, insert, upsert."""
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,9 @@ from shotwise.functions.frames import join_on, literal, local_frame, union_all
 from shotwise.operators.merging import first_per_key, overlay
 from shotwise.operators.skew import total_bytes
 from shotwise.session import BROADCAST_BYTES, materialize
-from shotwise.sinks.folders import Folder, Write
+from shotwise.sinks.folders import PART, Folder, Write
+
+_COMPACTION = "compaction-"
 
 
 def possible_matches(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,13 +34,15 @@ class Table:
     """A table whose every change is all-or-nothing.
 
     A change that is given a ``batch`` name happens at most once: repeating it after a stop writes
-    nothing. Every change returns the rows that it stored, read back from the table.
+    nothing. Every change returns the rows that it stored, read back from the table. With a ``part``
+    expression, each write has a sub-folder for each of its values, so that readers can skip the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, part: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.part = part
 
     def load(self, writes: Sequence[Write]) -> DataFrame:
         """The rows of the given writes."""
@@ -44,13 +51,16 @@ class Table:
                 raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
             return local_frame(self.spark, [], self.schema)
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*(write.path for write in writes))
+        return reader.parquet(*(write.path for write in writes), recursiveFileLookup=True)
 
     def _store(self, build: Callable[[], DataFrame], batch: str | None, whole: bool = False) -> DataFrame:
         def save(path: str) -> None:
             rows = build()
             self.schema = rows.schema
-            rows.write.parquet(path)
+            if self.part is None:
+                rows.write.parquet(path)
+            else:
+                rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
 
         return self.load([self.folder.write(save, batch, whole)])
 
@@ -66,6 +76,15 @@ class Table:
         """The table as it is now, or as it was before the named batch."""
         return self.load(self.folder.current(before))
 
+    def part_names(self) -> set[str]:
+        """The values of ``part`` among the table's rows, as text."""
+        return {name for write in self.folder.current() for name in self.folder.parts(write)}
+
+    def read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the parts whose name is ``wanted``. No file of another part is opened."""
+        writes = self.folder.current()
+        return self.load([piece for write in writes for name, piece in self.folder.parts(write).items() if wanted(name)])
+
     def read_batch(self, *batches: str) -> DataFrame:
         """The rows that the named changes stored."""
         return self.load([write for write in self.folder.writes() if write.batch in batches])
@@ -105,18 +124,24 @@ class Table:
         self.replace(self.read())
 
 
+def _live(versions: DataFrame) -> DataFrame:
+    return versions.where("_live").drop("_version", "_live")
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only the rows that it touches, and reading lets the newest row of a key win, so
-    a small batch never rewrites a large table. ``COMPACT_AFTER`` upserts are folded into one base.
+    An upsert writes only the rows that it touches, and reading lets the newest row of a key win. The
+    table is cut into parts by ``part``, an integer expression of the keys. A batch reads only the parts
+    that its keys fall into, and a part is folded into one base on its own after ``COMPACT_AFTER`` upserts.
     """
 
-    COMPACT_AFTER = 96
+    COMPACT_AFTER = 16
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, part: str = "0"):
         self.keys = list(keys)
-        self._versions = Table(spark, path, f"{schema}, _version bigint, _live boolean")
+        self._versions = Table(spark, path, f"{schema}, _version bigint, _live boolean", part)
+        self._parts_of = cache(self._versions.folder.parts)
 
     def _versioned(self, rows: DataFrame, live: bool) -> DataFrame:
         writes = self._versions.folder.writes()
@@ -128,19 +153,43 @@ class KeyedTable:
         if not self._versions.exists():
             self._versions.replace(self._versioned(rows, live=True))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the named batch."""
-        writes = self._versions.folder.current(before)
-        rows = self._versions.load([write for write in writes if write.whole])
-        if upserts := [write for write in writes if not write.whole]:
+    def _parts(self, before: str | None = None) -> dict[str, list[Write]]:
+        """The pieces that make up each part: its base, which is marked as whole, and the upserts since."""
+        parts = defaultdict(list)
+        for write in self._versions.folder.current(before):
+            for name, piece in self._parts_of(write).items():
+                if write.batch.startswith(_COMPACTION):
+                    parts[name] = [piece._replace(whole=True)]
+                else:
+                    parts[name].append(piece)
+        return parts
+
+    def _newest(self, parts: Iterable[list[Write]]) -> DataFrame:
+        """The last version of every key in these parts, which may be its removal."""
+        pieces = [piece for part in parts for piece in part]
+        rows = self._versions.load([piece for piece in pieces if piece.whole])
+        if upserts := [piece for piece in pieces if not piece.whole]:
             changed = self._versions.load(upserts)
-            newest = first_per_key(changed, self.keys, [-F.col("_version")]).where("_live")
+            newest = first_per_key(changed, self.keys, [-F.col("_version")])
             rows = join_on(rows, changed.select(*self.keys), self.keys, "anti").unionByName(newest)
-        return rows.drop("_version", "_live")
+        return rows
 
-    def stored_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the keys of ``rows``, and perhaps some others."""
-        return possible_matches(self.read(), rows, self.keys)
+    def last_batch(self, before: str | None = None) -> str | None:
+        """The name of the latest change, or of the one before the named batch."""
+        names = [write.batch for write in self._versions.folder.current(before)]
+        return next((name for name in reversed(names) if not name.startswith(_COMPACTION)), None)
+
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the named batch."""
+        return _live(self._newest(self._parts(before).values()))
+
+    def stored_for(self, rows: DataFrame, before: str | None = None) -> DataFrame:
+        """The stored rows that have the keys of ``rows``, and the others of their parts."""
+        parts = self._parts(before)
+        if len(parts) > 1:
+            touched = rows.selectExpr(f"string({self._versions.part})").distinct().collect()
+            parts = {name: parts[name] for (name,) in touched}
+        return _live(self._newest(parts.values()))
 
     def put(self, rows: DataFrame, batch: str | None = None, remove: DataFrame | None = None) -> DataFrame:
         """Store whole ``rows`` under their keys and, in the same step, drop the other keys in ``remove``."""
@@ -148,9 +197,13 @@ class KeyedTable:
         if remove is not None:
             changes.append(self._versioned(remove.select(*self.keys), live=False))
         stored = self._versions.append(union_all(changes), batch)
-        if len(self._versions.folder.current()) > self.COMPACT_AFTER:
-            self._versions.replace(self._versioned(self.read(), live=True))
-        return stored.where("_live").drop("_version", "_live")
+        if crowded := [pieces for pieces in self._parts().values() if len(pieces) > self.COMPACT_AFTER]:
+            self._versions.append(self._newest(crowded), f"{_COMPACTION}{uuid.uuid4().hex}")
+        return _live(stored)
+
+    def compact(self) -> None:
+        """Rewrite the table as one write, after which ``Folder.unused`` lists all earlier ones."""
+        self._versions.replace(self._versioned(self.read(), live=True))
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Set the columns that ``changes`` has, nulls included; a known key keeps its other columns.

@@ -31,13 +31,13 @@ class Warehouse:
         """A folder for all-or-nothing writes of any format."""
         return Folder(self.spark, self.path(name))
 
-    def table(self, name: str, schema: StructType | str | None = None) -> Table:
+    def table(self, name: str, schema: StructType | str | None = None, part: str | None = None) -> Table:
         """A table. With a schema it reads as empty before its first write."""
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, part)
 
-    def keyed_table(self, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], schema: str, part: str = "0") -> KeyedTable:
         """A table with one row per key."""
-        return KeyedTable(self.spark, self.path(name), keys, schema)
+        return KeyedTable(self.spark, self.path(name), keys, schema, part)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep a job's findings as the table ``reports/<name>``, and show its first rows in the log."""

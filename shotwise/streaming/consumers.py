@@ -44,7 +44,7 @@ def run_table(warehouse: Warehouse) -> KeyedTable:
 def count_table(warehouse: Warehouse) -> KeyedTable:
     """The distinct shots per day and product so far."""
     schema = "shot_date date, product string, n_shots bigint"
-    return warehouse.keyed_table("daily_product_counts", ["shot_date", "product"], schema)
+    return warehouse.keyed_table("daily_product_counts", ["shot_date", "product"], schema, "year(shot_date)")
 
 
 def leader_table(warehouse: Warehouse) -> KeyedTable:

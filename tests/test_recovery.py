@@ -70,6 +70,20 @@ def test_upserts_set_nulls_keep_other_columns_and_survive_compaction(spark, tmp_
     assert_same_rows(table.read(), [(1, None, 2), (2, 3, None), (None, 7, 6), (9, 9, 9)])
 
 
+def test_a_small_batch_reads_and_compacts_only_its_part_of_the_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    stored = [{"idx": idx, "store_id": "s"} for idx in ["odd key", *(str(400_000 * step) for step in range(20))]]
+    store = ingest.open_store(Warehouse(spark, str(tmp_path / "out")), write_tables(tmp_path, shot_store=stored))
+    at_first = set(store.read().inputFiles())
+    for value in "ab":
+        changes = local_frame(spark, [("7200000", value), ("7200001", value)], "idx string, cycle_time string")
+        assert {file.split("/")[-2] for file in store.stored_for(changes).inputFiles()} == {"part=7"}
+        store.upsert(changes)
+    at_last = set(store.read().inputFiles())
+    assert len(at_first) == len(at_last) == 9 and len(at_first & at_last) == 8
+    assert_same_rows(store.read().groupBy("cycle_time", "store_id").count(), [(None, "s", 20), ("b", "s", 1), ("b", None, 1)])
+
+
 STOPS = [
     (ingest.ingest_weights, "weight_archive", 0),
     (ingest.ingest_shots, "staging/shots", 0),
