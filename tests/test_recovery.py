@@ -9,6 +9,7 @@ from shotwise.functions.frames import local_frame
 from shotwise.models.classifiers.families import FAMILIES
 from shotwise.models.registry import Registry
 from shotwise.plans import ingest, quality, reports, results, scoring, weekly
+from shotwise.schema import FEATURES, SHOT_COLUMNS
 from shotwise.sinks.folders import Folder
 from shotwise.sinks.tables import KeyedTable
 from shotwise.sinks.warehouse import Warehouse
@@ -131,6 +132,59 @@ def test_ingest_catches_up_on_missed_ticks_and_fills_both_landings_alike(spark,
         assert_same_rows(warehouse.table(archive).read(), warehouse.table(landing).read())
 
 
+def made_shots(*made: tuple) -> list[dict]:
+    return [{"idx": idx, "additional_info_1": name, "time_stamp": time} for idx, (name, time) in enumerate(made)]
+
+
+@pytest.mark.parametrize("finished_ticks", [0, 1])
+def test_new_shots_during_a_stop_do_not_move_the_ticks(spark, tmp_path, monkeypatch, finished_ticks):
+    made = [("cap", after(minutes=at)) for at in (-50, -35, 0, 16)]
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    with stopped_while_writing("shot_archive", finished_ticks):
+        ingest.ingest_cycle(spark, write_tables(tmp_path, shots=made_shots(*made[:3])), out_dir=warehouse.root)
+    whole_reads, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda table, **when: whole_reads.append(when) or read(table, **when))
+    data_dir = write_tables(tmp_path, shots=made_shots(*made))
+    ingest.ingest_cycle(spark, data_dir, out_dir=warehouse.root)
+
+    expected = zip((after(minutes=at) for at in range(-45, 30, 15)), [1, 2, 2, 2, 3])
+    assert_same_rows(warehouse.table("journal/ingest").read().select("tick", "store_rows"), expected)
+    assert_same_rows(*(warehouse.table(name).read() for name in ingest.SHOT_LANDINGS))
+    assert len(whole_reads) == 1 - finished_ticks
+    for wrong in (after(minutes=45), after(minutes=29)):
+        with pytest.raises(ValueError, match="without a gap"):
+            ingest.ingest_cycle(spark, data_dir, out_dir=warehouse.root, first_tick=wrong, last_tick=wrong)
+
+
+def test_the_backfill_keeps_one_report_per_date(spark, tmp_path):
+    made = [("cap", after(days=-8)), ("cap", NOON), ("cap", after(hours=1)), ("cap", after(days=1))]
+
+    def report_times(n_shots: int) -> list:
+        data_dir = write_tables(tmp_path, shots=made_shots(*made[:n_shots]))
+        ranks = reports.weekly_rank_backfill(spark, data_dir, out_dir=str(tmp_path / "out"))
+        return list(pandas_of(ranks, "report_time").report_time)
+
+    assert report_times(2) == report_times(3) == [after(days=-7), NOON]
+    assert report_times(4) == [after(days=-6), after(days=1)]
+
+
+def test_a_past_run_date_ignores_later_shots(spark, tmp_path):
+    later = after(days=40)
+    run = [
+        dict.fromkeys(SHOT_COLUMNS, "1") | {"additional_info_1": "KV-9000a", "time_stamp": end - timedelta(minutes=at)}
+        for end in (NOON, later)
+        for at in range(30)
+    ]
+    shots = made_shots(("KV-9000a", NOON), ("cap", later), ("cap", later))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    data_dir = write_tables(tmp_path, shots=shots, shot_changes=feed(*run))
+    done = weekly.weekly_training_cycle(spark, data_dir, out_dir=warehouse.root, run_date=NOON.date())
+    assert {row.route for row in done.collect()} == {"path_main"}
+    for name in ("product_ranks", "main_product_statistics"):
+        assert_same_rows(warehouse.table(name).read().select("product").distinct(), [("KV-9000a",)])
+    assert warehouse.table("labeled_shots").read().count() == 30
+
+
 def test_the_weekly_cycle_resumes_and_registers_no_model_twice(spark, sample_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     with stopped_while_writing("journal/weekly", 4):
