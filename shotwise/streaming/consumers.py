@@ -166,13 +166,18 @@ def follow_main_product(shots: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def score_shots(messages: DataFrame, warehouse: Warehouse, registry: Registry) -> DataStreamWriter:
-    """Append the loss of each main-product shot. Every batch uses the newest model, so retraining needs no restart."""
+    """Append the loss of each main-product shot. Every batch uses the newest model, so retraining needs no restart.
+
+    Without a model the stream stops, and it resumes at the same batch.
+    """
 
     def handle(rows: DataFrame, batch: str) -> None:
-        if model := Autoencoder.load(registry):
-            scores = model.score(rows).withColumn("model_id", F.lit(model.model_id))
-            columns = ("msg_offset", "idx", "time_stamp", "model_id", "loss_mae", "anomaly")
-            score_table(warehouse).append(scores.select(*columns), batch)
+        model = Autoencoder.load(registry)
+        if model is None:
+            raise LookupError("scoring needs a registered scaler and autoencoder")
+        scores = model.score(rows).withColumn("model_id", F.lit(model.model_id))
+        columns = ("msg_offset", "idx", "time_stamp", "model_id", "loss_mae", "anomaly")
+        score_table(warehouse).append(scores.select(*columns), batch)
 
     return each_batch(scorable_shots(messages), warehouse, "score_shots", handle)
 

@@ -1,6 +1,6 @@
 """The continuous jobs run over the stored tables, in several batches with a restart between them.
 
-Each returns its output table. Run again with the same ``out_dir``, it consumes only what is new.
+Each returns its output table. Run again with the same ``out_dir``, it reads only the input files that are new.
 """
 
 from functools import partial
@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from shotwise.functions.frames import union_all
 from shotwise.functions.times import epoch_seconds
+from shotwise.models.autoencoder import Autoencoder
 from shotwise.models.registry import Registry
 from shotwise.plans.ingest import open_store
 from shotwise.sinks.warehouse import Warehouse
-from shotwise.sources.change_feed import read_messages
-from shotwise.sources.tables import read_table
+from shotwise.sources.arrivals import Arrivals
+from shotwise.sources.tables import spread
 from shotwise.streaming import consumers
 from shotwise.streaming.replay import DELIVERIES, Consumer, replay
 
 
 def _replay_feed(data_dir: str, consumer: Consumer, warehouse: Warehouse, name: str, batches: int) -> None:
-    replay(read_messages(warehouse.spark, data_dir), F.col("msg_offset"), consumer, warehouse, name, batches)
+    new = Arrivals(warehouse, data_dir, "shot_changes", name)
+    replay(spread(new.rows(), "msg_offset"), F.col("msg_offset"), consumer, warehouse, name, batches, ["msg_offset"])
+    new.acknowledge()
 
 
 def stream_replay_changes(
@@ -81,10 +84,14 @@ def stream_daily_product_counts(
 def stream_score_shots(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: int = DELIVERIES
 ) -> DataFrame:
-    """Score the main product's shots as they arrive, with the newest registered scaler and autoencoder."""
+    """Score the main product's shots as they arrive, with the newest registered scaler and autoencoder.
+
+    While either is lacking, the messages wait for a later run.
+    """
     warehouse = Warehouse(spark, out_dir)
-    consumer = partial(consumers.score_shots, registry=Registry(warehouse, data_dir))
-    _replay_feed(data_dir, consumer, warehouse, "score_shots", batches)
+    registry = Registry(warehouse, data_dir)
+    if Autoencoder.load(registry):
+        _replay_feed(data_dir, partial(consumers.score_shots, registry=registry), warehouse, "score_shots", batches)
     return consumers.score_table(warehouse).read()
 
 
@@ -93,8 +100,10 @@ def stream_main_product(
 ) -> DataFrame:
     """Follow the most made product, and with it the scoring route, over sliding seven-day windows."""
     warehouse = Warehouse(spark, out_dir)
-    shots = read_table(spark, data_dir, "shots").select("idx", "time_stamp", "additional_info_1")
-    replay(shots, F.col("idx"), consumers.follow_main_product, warehouse, "follow_main_product", batches)
+    new = Arrivals(warehouse, data_dir, "shots", "follow_main_product")
+    shots = new.rows().select("idx", "time_stamp", "additional_info_1")
+    replay(shots, F.col("idx"), consumers.follow_main_product, warehouse, "follow_main_product", batches, ["idx"])
+    new.acknowledge()
     return consumers.leader_table(warehouse).read()
 
 
@@ -103,7 +112,7 @@ def stream_ingest_weights(
 ) -> DataFrame:
     """Land part weights as they come, instead of pulling a whole day again every 15 minutes."""
     warehouse = Warehouse(spark, out_dir)
-    points = read_table(spark, data_dir, "weight_points")
-    arrival = epoch_seconds("point_time")
-    replay(points, arrival, consumers.land_new_weights, warehouse, "land_new_weights", batches, may_be_late=True)
+    new = Arrivals(warehouse, data_dir, "weight_points", "land_new_weights")
+    replay(new.rows(), epoch_seconds("point_time"), consumers.land_new_weights, warehouse, "land_new_weights", batches)
+    new.acknowledge()
     return warehouse.table(consumers.LIVE_WEIGHTS).read()

@@ -1,11 +1,14 @@
 """Running a continuous job over a stored table, to catch up on history or to rebuild its outputs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shotwise.functions.frames import join_on
+from shotwise.session import materialize
+from shotwise.sinks.tables import possible_matches
 from shotwise.sinks.warehouse import Warehouse
 
 DELIVERIES = 3
@@ -37,26 +40,30 @@ def replay(
     warehouse: Warehouse,
     name: str,
     deliveries: int = DELIVERIES,
-    may_be_late: bool = False,
+    keys: Sequence[str] = (),
 ) -> None:
-    """Hand the rows that ``consumer`` has not had yet to it in a few deliveries, in order of the numeric ``arrival``.
+    """Hand newly arrived rows to ``consumer`` in a few deliveries, in order of the numeric ``arrival``.
 
-    New rows are those behind the last delivered ``arrival``. If rows ``may_be_late``, they are
-    compared with all delivered ones instead.
+    Rows whose ``keys`` it has had before are left out. A consumer that ignores repeats by itself needs no keys.
 
     Spark's file source keeps no order among the files that it finds together. So each delivery is
     added to an inbox only when the one before has been consumed, and the stream resumes for it.
     """
-    spark = warehouse.spark
     inbox = warehouse.table(f"inbox/{name}", rows.schema)
+
+    def consume() -> None:
+        drain(consumer(warehouse.spark.readStream.schema(rows.schema).parquet(inbox.folder.pattern()), warehouse))
+
     pending = rows
     if inbox.exists():
-        reached = inbox.read().agg(F.max(arrival)).first()[0]
-        if reached is not None:
-            pending = rows.exceptAll(inbox.read()) if may_be_late else rows.where(arrival > reached)
+        consume()
+        if keys:
+            pending = materialize(join_on(rows, possible_matches(inbox.read(), rows, keys).select(*keys), keys, "anti"))
+        if pending.isEmpty():
+            return
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     cuts = sorted(set(pending.agg(F.approx_percentile(arrival, shares)).first()[0] or [0]))[:-1]
     for after, until in zip([None, *cuts], [*cuts, None]):
         delivery = pending if after is None else pending.where(arrival > after)
         inbox.append(delivery if until is None else delivery.where(arrival <= until))
-        drain(consumer(spark.readStream.schema(rows.schema).parquet(inbox.folder.pattern()), warehouse))
+        consume()

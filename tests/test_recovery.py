@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 
 from shotwise.functions.frames import local_frame
 from shotwise.models.classifiers.families import FAMILIES
@@ -13,6 +14,7 @@ from shotwise.schema import FEATURES, SHOT_COLUMNS
 from shotwise.sinks.folders import Folder
 from shotwise.sinks.tables import KeyedTable
 from shotwise.sinks.warehouse import Warehouse
+from shotwise.sources.arrivals import Arrivals
 from shotwise.streaming import jobs as streams
 from tests.support import NOON, after, assert_same_rows, feed, load, pandas_of, run_sql, write_tables
 from tests.test_against_sql import STATED
@@ -262,3 +264,26 @@ def test_a_weight_that_arrives_late_between_two_runs_is_still_landed(spark, tmp_
         data_dir = write_tables(tmp_path / name, weight_points=points)
         landed = streams.stream_ingest_weights(spark, data_dir, out_dir=str(tmp_path / "out"))
     assert_same_rows(landed.select("point_time"), [(after(hours=-5),), (NOON,)])
+
+
+@pytest.mark.parametrize("as_new_file", [True, False])
+def test_a_shot_with_a_smaller_key_counts_when_it_arrives_later(spark, tmp_path, as_new_file):
+    def run(keys: list[int], mode: str) -> DataFrame:
+        rows = [(idx, "cap", NOON) for idx in keys]
+        shots = local_frame(spark, rows, "idx bigint, additional_info_1 string, time_stamp timestamp_ntz")
+        shots.write.parquet(str(tmp_path / "shots.parquet"), mode)
+        return streams.stream_main_product(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+
+    run([5], "append")
+    leaders = run([3], "append") if as_new_file else run([3, 5], "overwrite")
+    assert_same_rows(leaders.select("n_shots"), [(2,)] * 7)
+    assert Arrivals(Warehouse(spark, str(tmp_path / "out")), str(tmp_path), "shots", "follow_main_product").files == []
+
+
+def test_messages_wait_for_the_first_model(spark, tiny_dir, tmp_path):
+    shot = {"additional_info_1": "KV-9000a", "time_stamp": NOON} | dict.fromkeys(FEATURES, "1")
+    counts = []
+    for n_messages, registry in {2: [], 3: load(tiny_dir, "model_registry").to_dict("records")}.items():
+        data_dir = write_tables(tmp_path, shot_changes=feed(*[shot] * n_messages), model_registry=registry)
+        counts.append(streams.stream_score_shots(spark, data_dir, out_dir=str(tmp_path / "out")).count())
+    assert counts == [0, 3]
