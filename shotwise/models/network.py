@@ -120,16 +120,16 @@ def train_by_averaging(
 ) -> Epochs:
     """Yield the networks and their mean losses after every epoch; without rows there are no epochs.
 
-    In an epoch every batch of ``shards``, whose rows have an integer ``id``, gives ``lesson`` to its
+    In an epoch each whole one of the ``shards``, whose rows have an integer ``id``, gives ``lesson`` to its
     own copy of the learners. The copies are then averaged, weighted by rows (McMahan et al., 2017).
     """
     passes = Summation(shards)
     for epoch in range(0 if shards.isEmpty() else epochs):
 
-        def teach(batch: Arrays, start: list[Learner] = learners, number: int = epoch) -> np.ndarray:
+        def teach(shard: Arrays, start: list[Learner] = learners, number: int = epoch) -> np.ndarray:
             pupils = [learner.at(learner.state) for learner in start]
-            losses = lesson(pupils, batch, np.random.default_rng([seed, number, abs(int(batch["id"][0]))]))
-            return len(batch["id"]) * np.concatenate([[1], *(pupil.state for pupil in pupils), losses])
+            losses = lesson(pupils, shard, np.random.default_rng([seed, number, abs(int(shard["id"][0]))]))
+            return len(shard["id"]) * np.concatenate([[1], *(pupil.state for pupil in pupils), losses])
 
         total = passes.of(teach)
         *states, losses = np.split(total[1:] / total[0], np.cumsum([len(learner.state) for learner in learners]))

@@ -26,9 +26,10 @@ TileKernel = Callable[[Arrays, Arrays], Arrays]
 
 # Small groups' results are handed back together, about this many rows at a time.
 _RESULT_ROWS = 10_000
-# Rows per shard: few while that keeps more cores busy, many once the cluster is full.
+# Shards are small until there are enough of them to share the work, and then grow up to a bound.
 _FEWEST_SHARD_ROWS = 4_000
-_MOST_SHARD_ROWS = 500_000
+_ENOUGH_SHARDS = 16
+_MOST_SHARD_ROWS = 100_000
 # How many partial sums one task, or the application at the end, adds up.
 _FAN_IN = 16
 
@@ -192,46 +193,14 @@ def map_tiles(
 
 
 def in_shards(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    """Store the rows in random shards of bounded size that depend on their unique key, not on their storage."""
+    """Store the rows in random shards of bounded size, which depend on nothing but their unique keys and the seed."""
     total = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(total // _FEWEST_SHARD_ROWS + 1, cores), total // _MOST_SHARD_ROWS + 1)
+    shards = max(min(total // _FEWEST_SHARD_ROWS + 1, _ENOUGH_SHARDS), total // _MOST_SHARD_ROWS + 1)
     return materialize(rows.repartition(shards, lot(seed, key)).sortWithinPartitions(lot(seed, key), key))
 
 
-def sum_by_key(
-    shards: DataFrame,
-    count: Callable[[Iterator[Arrays]], Iterator[np.ndarray]],
-    finish: Callable[[int, np.ndarray], Arrays],
-    schema: str,
-) -> DataFrame:
-    """Add up many arrays of counts over all shards, when together they are too large for one place.
-
-    ``count`` turns a shard's batches into one array per ``key``, from 0. The arrays of a key meet
-    in one task, which adds them as they arrive and turns their flattened sum into rows by ``finish``.
-    """
-    result = struct_type(f"key bigint, {schema}")
-    target = to_arrow_schema(result)
-
-    # Most counts are zero, so they leave the worker compressed.
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, counts in enumerate(count(map(to_arrays, filter(len, batches)))):
-            raw = counts.astype(np.int32).tobytes()
-            yield pa.record_batch({"key": [key], "n_bytes": [len(raw)], "counts": [pa.compress(raw, asbytes=True)]})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1)
-        for batch in batches:
-            for row in batch.to_pylist():
-                total = total + np.frombuffer(pa.decompress(row["counts"], row["n_bytes"]), np.int32)
-        yield from _keyed_result(finish(row["key"], total), batch, ["key"], target).to_batches()
-
-    partials = shards.mapInArrow(emit, "key bigint, n_bytes bigint, counts binary")
-    return _grouped(partials, ["key"]).applyInArrow(add, result)
-
-
 class Summation:
-    """Repeated passes over stored rows, each adding up one array of fixed shape per batch.
+    """Repeated passes over the result of ``in_shards``, each adding up one array of fixed shape per shard.
 
     Partial sums are merged in a tree and in a fixed order, so the result is repeatable and the
     application receives a bounded number of them however many partitions there are.
@@ -242,24 +211,22 @@ class Summation:
         self._rows = rows.withColumn("_part", F.spark_partition_id())
 
     def of(self, kernel: Callable[[Arrays], np.ndarray]) -> np.ndarray:
-        """The flattened sum of ``kernel`` over all batches. There must be at least one row."""
+        """The flattened sum of ``kernel`` over all shards. There must be at least one row."""
         schema = "_part int, total binary"
 
         def packed(part: int, total: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch({"_part": pa.array([part], pa.int32()), "total": [total.tobytes()]})
 
-        def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, total = None, 0.0
-            for arrays in map(to_arrays, filter(len, batches)):
-                part, total = arrays["_part"][0], total + kernel(arrays).astype(float)
-            if part is not None:
-                yield packed(part, total)
+        def of_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if filled := list(filter(len, batches)):
+                shard = to_arrays(pa.Table.from_batches(filled))
+                yield packed(shard["_part"][0], kernel(shard).astype(float))
 
         def add_partials(group: pa.Table) -> pa.Table:
             total = sum(np.frombuffer(item.as_py()) for item in group.sort_by("_part")["total"])
             return pa.Table.from_batches([packed(group["_parent"][0].as_py(), total)])
 
-        partials = self._rows.mapInArrow(add_batches, schema)
+        partials = self._rows.mapInArrow(of_shard, schema)
         count = self._partitions
         while count > _FAN_IN:
             children = partials.withColumn("_parent", F.expr(f"_part div {_FAN_IN}"))

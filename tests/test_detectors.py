@@ -4,15 +4,27 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shotwise.models.autoencoder import Autoencoder
+from shotwise.models.autoencoder import Autoencoder, fit_autoencoder
 from shotwise.models.one_class import fit_and_flag
 from shotwise.models.registry import Registry
 from shotwise.operators.deviation import pairwise_deviations, with_anomaly_scores, with_estimated_deviation
+from shotwise.operators.kernels import in_shards
 from shotwise.plans import detectors, quality_sql, results, scoring
 from shotwise.schema import FEATURES, ONE_CLASS_FEATURES
 from shotwise.sinks.warehouse import Warehouse
 from tests import brute_force
-from tests.support import after, assert_same_rows, feed, labelled_rows, load, pandas_of, run_sql, wrapped, write_tables
+from tests.support import (
+    after,
+    assert_same_rows,
+    feed,
+    labelled_rows,
+    load,
+    pandas_of,
+    run_sql,
+    settings,
+    wrapped,
+    write_tables,
+)
 
 ERRORS = list("abcd")
 
@@ -109,6 +121,18 @@ def test_train_autoencoder(spark, sample_dir, tmp_path):
     assert reported.loss_auc == pytest.approx(brute_force.auc(labels, found.loss_mae[~trains]))
 
 
+def test_training_on_several_shards_depends_on_neither_batches_nor_partitions(spark):
+    values = np.random.default_rng(3).normal(size=(9000, 4))
+    shots = spark.createDataFrame(pd.DataFrame(values, columns=FEATURES).assign(idx=range(len(values))))
+    assert in_shards(shots, "idx", 1).rdd.getNumPartitions() == 3
+    assert in_shards(spark.range(100_000), "id", 1).rdd.getNumPartitions() == 16
+    losses = []
+    for batch_rows, partitions in ((10_000, 1), (700, 5)):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            losses.append(fit_autoencoder(shots.repartition(partitions), epochs=2, seed=1)[1])
+    np.testing.assert_allclose(*losses, rtol=1e-6)
+
+
 def test_the_autoencoder_needs_training_rows(spark, tmp_path):
     data_dir = write_tables(tmp_path, labeled_shots=labelled_rows(np.eye(6, 11), [0, 0, 0, 0, 1, 1]))
     with pytest.raises(ValueError, match="no normal shots"):
