@@ -24,6 +24,7 @@ from shotwise.plans import (
     sensors,
     sequences,
     training_sets,
+    upkeep,
     vibration,
     weekly,
 )
@@ -47,6 +48,7 @@ _MODULES = (
     weekly,
     scoring,
     results,
+    upkeep,
     streams,
 )
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}

@@ -48,6 +48,11 @@ def number(name: str) -> Column:
     return _number(name)
 
 
+def integer(name: str) -> Column:
+    """Text read as a 64-bit integer: digits with an optional sign; blanks around them don't matter."""
+    return F.when(F.col(name).rlike(r"\A *[+-]?[0-9]+ *\z"), F.col(name).try_cast("bigint"))
+
+
 def grouped_number(name: str) -> Column:
     """Text read as a number that may hold thousands commas, such as '1,874'."""
     return _number(f"replace({name}, ',', '')")

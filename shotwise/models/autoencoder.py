@@ -6,10 +6,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from shotwise.functions.frames import with_evaluated
 from shotwise.functions.geometry import principal_axes
 from shotwise.models.network import Learner, Network, minibatches, train_by_averaging
 from shotwise.models.registry import Registry, Version
-from shotwise.operators.kernels import Arrays, in_shards, map_vectors
+from shotwise.operators.kernels import Arrays, Summation, in_shards
 from shotwise.operators.pca import moment_sums
 from shotwise.schema import FEATURES
 
@@ -24,6 +25,9 @@ _CODE = 2
 _BATCH_ROWS = 64
 _FEWEST_STEPS = 50
 _RATE = 0.0002
+# A trained network has to follow a new scale and then settle, so it takes more steps, at falling rates.
+_FURTHER_STEPS = 400
+_FURTHER_RATES = (0.003, 0.001, 0.0003, 0.0001, 0.00001)
 
 
 def absolute_errors() -> list[Column]:
@@ -41,6 +45,11 @@ def is_anomaly() -> Column:
     return (F.col("loss_mae") > LOSS_THRESHOLD).alias("anomaly")
 
 
+def network_of(version: Row) -> Network:
+    """The network in a registry row. One without layers changes nothing."""
+    return Network.of_layers(version.layers or [(np.eye(len(FEATURES)), np.zeros(len(FEATURES)))])
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Maps each feature's training range onto [0, 1], without clipping."""
@@ -53,6 +62,14 @@ class Scaler:
         """The scaler in a registry row."""
         return cls(version.data_min, version.data_max)
 
+    @classmethod
+    def fitted(cls, normal_shots: DataFrame) -> "Scaler":
+        """The scaler of the shots' own ranges."""
+        lows, highs = normal_shots.agg(F.array(*map(F.min, FEATURES)), F.array(*map(F.max, FEATURES))).first()
+        if None in lows:
+            raise ValueError("the autoencoder has no normal shots to train on")
+        return cls(lows, highs)
+
     def scaled(self) -> list[Column]:
         """The scaled features."""
         bounds = zip(FEATURES, self.lows, self.highs)
@@ -80,8 +97,7 @@ class Autoencoder:
         if len(found) < 2:
             return None
         scaler, network = found[SCALER_NAME], found[NETWORK_NAME]
-        layers = network.layers or [(np.eye(len(FEATURES)), np.zeros(len(FEATURES)))]
-        return cls(Scaler.of_version(scaler), Network.of_layers(layers), scaler.file_id, network.file_id)
+        return cls(Scaler.of_version(scaler), network_of(network), scaler.file_id, network.file_id)
 
     def save(self, registry: Registry, batch: str | None = None) -> None:
         """Register both parts in one step, so that no reader pairs a new one with an old one."""
@@ -91,7 +107,7 @@ class Autoencoder:
     def rebuild(self, shots: DataFrame) -> DataFrame:
         """Add the scaled features as ``in_<feature>`` and the network's answer as ``out_<feature>``."""
         given = shots.withColumn("_in", F.array(*self.scaler.scaled()))
-        answered = given.withColumn("_out", map_vectors(F.col("_in"), self.network))
+        answered = with_evaluated(given, {"_out": self.network.applied_to(F.col("_in"))})
         cells = (f"_{side}[{at}] AS {side}_{name}" for side in ("in", "out") for at, name in enumerate(FEATURES))
         return answered.selectExpr(*shots.columns, *cells)
 
@@ -135,13 +151,43 @@ def _lesson(learners: list[Learner], batch: Arrays, chance: np.random.Generator)
 
 def fit_autoencoder(normal_shots: DataFrame, epochs: int, seed: int) -> tuple[Autoencoder, list[float]]:
     """Learn scaler and network from shots with a unique ``idx``; also give each epoch's training loss."""
-    lows, highs = normal_shots.agg(F.array(*map(F.min, FEATURES)), F.array(*map(F.max, FEATURES))).first()
-    if None in lows:
-        raise ValueError("the autoencoder has no normal shots to train on")
-    scaler = Scaler(lows, highs)
+    scaler = Scaler.fitted(normal_shots)
     shards = in_shards(normal_shots.select(F.col("idx").alias("id"), *scaler.scaled()), "id", seed)
     network = _principal_start(shards, np.random.default_rng(seed))
     losses = []
     for (network,), (loss,) in train_by_averaging(shards, [Learner.starting_at(network, _RATE)], _lesson, epochs, seed):
         losses.append(loss)
     return Autoencoder(scaler, network), losses
+
+
+def _further_lesson(learners: list[Learner], shard: Arrays, chance: np.random.Generator) -> list[float]:
+    (network,) = learners
+    steps = max(len(shard["id"]) // _BATCH_ROWS + 1, _FURTHER_STEPS)
+    for rows in minibatches(np.arange(len(shard["id"])), _BATCH_ROWS, steps, chance):
+        trace = network.trace(shard["scaled"][rows])
+        network.descend(network.backward(trace, np.sign(trace[-1] - trace[0]) / trace[0].size)[0])
+    return []
+
+
+def train_further(normal_shots: DataFrame, start: Network | None, seed: int) -> Autoencoder:
+    """Fit a new scaler to shots with a unique ``idx``, and go on training ``start``, or a new network, on them.
+
+    It descends the reconstruction loss itself, an epoch per rate, and drops an epoch that does not lower it.
+    """
+    scaler = Scaler.fitted(normal_shots)
+    shards = in_shards(normal_shots.select(F.col("idx").alias("id"), *scaler.scaled()), "id", seed)
+    best = start or _principal_start(shards, np.random.default_rng(seed))
+    examples = shards.select("id", F.array(*FEATURES).alias("scaled"))
+    passes = Summation(examples)
+
+    def better(*networks: Network) -> Network:
+        def losses(shard: Arrays) -> np.ndarray:
+            return np.array([np.abs(network(shard["scaled"]) - shard["scaled"]).sum() for network in networks])
+
+        return networks[np.nanargmin(passes.of(losses))]
+
+    for epoch, rate in enumerate(_FURTHER_RATES):
+        learners = [Learner.starting_at(best, rate)]
+        (trained,), _ = next(train_by_averaging(examples, learners, _further_lesson, 1, seed + epoch))
+        best = better(best, trained)
+    return Autoencoder(scaler, best)

@@ -1,10 +1,12 @@
 """Small dense networks, and their data-parallel training by model averaging."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shotwise.operators.kernels import Arrays, Summation
 
@@ -47,6 +49,29 @@ class Network:
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
         return self.trace(inputs)[-1]
 
+    def applied_to(self, inputs: Column) -> Column:
+        """The output for an array column, as an expression that needs no Python worker. It suits small networks."""
+
+        def layer(values: Column, units: Column) -> Column:
+            def output(unit: Column) -> Column:
+                terms = F.zip_with(values, unit["weights"], lambda value, weight: value * weight)
+                total = F.aggregate(terms, unit["bias"], lambda so_far, term: so_far + term)
+                return F.greatest(total, unit["floor"])
+
+            return F.transform(units, output)
+
+        floors = [*[0.0] * (len(self.layers) - 1), None]
+        layers = [
+            [{"weights": own, "bias": offset, "floor": floor} for own, offset in zip(weights.T.tolist(), bias.tolist())]
+            for (weights, bias), floor in zip(self.layers, floors)
+        ]
+        shape = "array<array<struct<weights: array<double>, bias: double, floor: double>>>"
+        return F.aggregate(F.from_json(F.lit(json.dumps(layers)), shape), inputs.cast("array<double>"), layer)
+
+    def stored_layers(self) -> list[dict]:
+        """The layers in the form of the model tables."""
+        return [{"weights": weights.tolist(), "bias": bias.tolist()} for weights, bias in self.layers]
+
     def slopes(self, trace: list[np.ndarray], output_slope: np.ndarray) -> list[np.ndarray]:
         """A loss's slope at the inputs, and at every layer's output before its rectifier."""
         found = [output_slope.astype(self.parameters.dtype, copy=False)]

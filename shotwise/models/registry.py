@@ -3,13 +3,15 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shotwise.functions.frames import local_frame
-from shotwise.functions.times import utc_now
+from shotwise.functions.times import latest, utc_now
 from shotwise.models.network import Network
 from shotwise.schema import TABLE_SCHEMAS
 from shotwise.sinks.warehouse import Warehouse
@@ -42,24 +44,31 @@ class Registry:
         self._copy = warehouse.table("model_registry", TABLE_SCHEMAS["model_registry"])
         self._copying = Lock()
 
-    def versions(self) -> DataFrame:
-        """All versions."""
-        return self._copy.read() if self._copy.exists() else self._given
+    @cached_property
+    def _latest_at_first(self) -> datetime:
+        return latest(self.versions(), "inserted_time") or datetime.min
 
-    def newest(self, *names: str) -> dict[str, Row]:
+    def has_batch(self, batch: str) -> bool:
+        """Whether the named batch has been registered."""
+        return batch in self._copy.batches()
+
+    def versions(self, before: str | None = None) -> DataFrame:
+        """All versions, or those that there were before the named batch."""
+        return self._copy.read(before) if self._copy.exists() else self._given
+
+    def newest(self, *names: str, before: str | None = None) -> dict[str, Row]:
         """The newest version of each named model that has one."""
-        wanted = self.versions().where(F.col("model_name").isin(*names))
+        wanted = self.versions(before).where(F.col("model_name").isin(*names))
         rows = wanted.groupBy("model_name").agg(F.max_by(F.struct("*"), F.struct("inserted_time", "file_id")))
         return dict(rows.collect())
 
     def register(self, versions: Sequence[Version], batch: str | None = None) -> None:
-        """Add versions that belong together in one step. A named batch is added at most once."""
+        """Add versions that belong together in one step, as the newest. A named batch is added at most once."""
         with self._copying:
             if not self._copy.exists():
                 self._copy.replace(self._given)
-        now, rows = utc_now(), []
+        now, rows = max(utc_now(), self._latest_at_first + timedelta(microseconds=len(self._copy.batches()))), []
         for version in versions:
-            layers = version.network.layers if version.network else []
-            stored = [{"weights": weights.tolist(), "bias": bias.tolist()} for weights, bias in layers]
-            rows.append((version.file_id, version.model_name, now, *map(list, version.bounds), stored))
+            layers = version.network.stored_layers() if version.network else []
+            rows.append((version.file_id, version.model_name, now, *map(list, version.bounds), layers))
         self._copy.append(local_frame(self._copy.spark, rows, self._given.schema).coalesce(1), batch)

@@ -1,4 +1,7 @@
-"""Logged scoring results: delivering them, and studying how the detector has been doing."""
+"""Logged scoring results: delivering them, and studying how the detector has been doing.
+
+The jobs read the log and the labels in ``out_dir`` where other jobs have written them, and else the input tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +18,12 @@ from shotwise.operators.skew import attach
 from shotwise.schema import FEATURES
 from shotwise.session import materialize
 from shotwise.sinks.warehouse import Warehouse
-from shotwise.sources.tables import read_table
+from shotwise.sources.handover import labelled_shots, logged_reconstructions
 
 
-def _errors(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _errors(warehouse: Warehouse, data_dir: str, *columns: str) -> DataFrame:
     """Each complete result once, with ``result_id``, the wanted columns, ``ERRORS`` and ``loss_mae``."""
-    logged = read_table(spark, data_dir, "reconstructions")
+    logged = logged_reconstructions(warehouse, data_dir)
     complete = logged.where(all_finite(f"{side}_{name}" for side in ("in", "out") for name in FEATURES))
     return complete.select("result_id", *columns, *absolute_errors()).distinct().select("*", mean_error())
 
@@ -34,10 +37,14 @@ def replicate(results: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Copy the results not yet copied to the plant's table, and return that table.
 
     The plant gets no result ids, so an outbox on this side remembers which results have been sent.
+    Only the ids of the history are compared, and whole rows move only for new ones.
     """
     outbox = warehouse.table("result_outbox")
     plant = warehouse.table("plant_reconstructions")
-    outbox.insert_absent(results.distinct(), ["result_id"])
+    if outbox.exists():
+        new_ids = results.select("result_id").join(outbox.read(), "result_id", "anti")
+        results = attach(results, new_ids.distinct(), ["result_id"], "semi")
+    outbox.append(results.distinct())
     outbox.forward_to(plant, without=["result_id"])
     return plant.read()
 
@@ -45,7 +52,7 @@ def replicate(results: DataFrame, warehouse: Warehouse) -> DataFrame:
 def replicate_results(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Copy the results to the plant without their ids, each once: first the earlier runs, then the latest."""
     warehouse = Warehouse(spark, out_dir)
-    backlog, everything = _two_loads(read_table(spark, data_dir, "reconstructions"))
+    backlog, everything = _two_loads(logged_reconstructions(warehouse, data_dir))
     replicate(backlog, warehouse)
     return replicate(everything, warehouse)
 
@@ -53,7 +60,7 @@ def replicate_results(spark: SparkSession, data_dir: str, *, out_dir: str | None
 def insert_new_results(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load overlapping batches of results into a table of one row per shot time, in which stored rows win."""
     warehouse = Warehouse(spark, out_dir)
-    results = read_table(spark, data_dir, "reconstructions").select("time_stamp", "result_id", "idx", "scored_at")
+    results = logged_reconstructions(warehouse, data_dir).select("time_stamp", "result_id", "idx", "scored_at")
     target, outcomes = warehouse.table("results_by_time"), []
     for number, load in enumerate(_two_loads(results), 1):
         offered = first_per_key(load, ["time_stamp"], ["scored_at", "result_id"])
@@ -70,11 +77,12 @@ def latest_model_versions(spark: SparkSession, data_dir: str, *, out_dir: str |
 
 def unscale_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Turn the networks' logged outputs back into seconds and millimetres, each with the scaler that it used."""
-    versions = Registry(Warehouse(spark, out_dir), data_dir).versions()
+    warehouse = Warehouse(spark, out_dir)
+    versions = Registry(warehouse, data_dir).versions()
     scalers = versions.where(F.col("model_name") == SCALER_NAME).selectExpr(
         "file_id AS scaler_id", "data_min", "data_max"
     )
-    outputs = read_table(spark, data_dir, "reconstructions").select(
+    outputs = logged_reconstructions(warehouse, data_dir).select(
         "result_id", "idx", "scaler_id", *(finite(f"out_{name}").alias(name) for name in FEATURES)
     )
     restored = (
@@ -86,7 +94,7 @@ def unscale_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str
     )
 
 
-def error_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_covariance(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Give the means and the sample covariances of the absolute errors under each scaler version."""
     pairs = (
         f"struct('{a}' AS feature_a, '{b}' AS feature_b, count(*) AS n_results, avg(error_{a}) AS mean_a, "
@@ -94,23 +102,25 @@ def error_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
         for a in FEATURES
         for b in FEATURES
     )
-    matrices = _errors(spark, data_dir, "scaler_id").groupBy("scaler_id").agg(
+    matrices = _errors(Warehouse(spark, out_dir), data_dir, "scaler_id").groupBy("scaler_id").agg(
         F.expr(f"array({', '.join(pairs)}) AS pairs")
     )
     return matrices.select("scaler_id", F.inline_outer("pairs"))
 
 
-def detector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_report(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Compare the logged anomaly flags with the labels. A shot without a label counts as normal."""
-    outliers = read_table(spark, data_dir, "labeled_shots").where("class_label = 1").select("idx", "class_label")
-    results = attach(_errors(spark, data_dir, "idx"), outliers, ["idx"], "left").fillna(0, "class_label")
+    warehouse = Warehouse(spark, out_dir)
+    outliers = labelled_shots(warehouse, data_dir).where("class_label = 1").select("idx", "class_label")
+    results = attach(_errors(warehouse, data_dir, "idx"), outliers, ["idx"], "left").fillna(0, "class_label")
     return flag_quality(results, is_anomaly())
 
 
-def loss_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_roc_auc(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Measure how well the loss ranks outliers above normal shots, per machine, and overall in a row without one."""
-    labels = read_table(spark, data_dir, "labeled_shots").select("idx", "machine_name", "class_label")
-    results = attach(_errors(spark, data_dir, "idx"), labels, ["idx"]).selectExpr(
+    warehouse = Warehouse(spark, out_dir)
+    labels = labelled_shots(warehouse, data_dir).select("idx", "machine_name", "class_label")
+    results = attach(_errors(warehouse, data_dir, "idx"), labels, ["idx"]).selectExpr(
         "explode(array(machine_name, NULL)) AS machine_name", "class_label", "round(loss_mae, 9) AS loss"
     )
     overall = local_frame(spark, [(None,)], "machine_name string")
@@ -118,20 +128,23 @@ def loss_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.fillna(0, ["n_outliers", "n_normal"])
 
 
-def loss_histogram(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
+def loss_histogram(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, bins: int = 20) -> DataFrame:
     """Show how the loss is distributed on normal shots, as a basis for choosing the threshold."""
-    normal = read_table(spark, data_dir, "labeled_shots").where("class_label = 0").select("idx")
-    losses = materialize(attach(_errors(spark, data_dir, "idx"), normal, ["idx"], "semi").select("loss_mae"))
+    warehouse = Warehouse(spark, out_dir)
+    normal = labelled_shots(warehouse, data_dir).where("class_label = 0").select("idx")
+    losses = materialize(attach(_errors(warehouse, data_dir, "idx"), normal, ["idx"], "semi").select("loss_mae"))
     return histogram(losses, "loss_mae", bins).withColumnRenamed("n_rows", "n_results")
 
 
-def batch_deviation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_deviation_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Recompute each result's exact pairwise deviation and anomaly scores within its own scoring run."""
-    results = materialize(_errors(spark, data_dir, "scored_at").selectExpr("result_id AS id", "scored_at", *ERRORS))
+    errors = _errors(Warehouse(spark, out_dir), data_dir, "scored_at")
+    results = materialize(errors.selectExpr("result_id AS id", "scored_at", *ERRORS))
     scores = with_anomaly_scores(pairwise_deviations(results, ["scored_at"], ERRORS), ["scored_at"])
     return scores.selectExpr("id AS result_id", "scored_at", "deviation", "score_standard", "score_minmax")
 
 
-def approx_deviation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_deviation_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Estimate each result's pairwise deviation against the whole history, in time linear in its length."""
-    return with_estimated_deviation(_errors(spark, data_dir, "time_stamp").drop("loss_mae"), ERRORS)
+    errors = _errors(Warehouse(spark, out_dir), data_dir, "time_stamp")
+    return with_estimated_deviation(errors.drop("loss_mae"), ERRORS)

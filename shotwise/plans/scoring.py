@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shotwise.functions.cells import integer
 from shotwise.functions.frames import local_frame
 from shotwise.functions.plant import MAIN_PRODUCT_MARK, MAIN_ROUTE, is_main_product
 from shotwise.functions.times import earlier, epoch_seconds, from_epoch_seconds, instant, latest, stamp
@@ -22,6 +23,7 @@ from shotwise.session import materialize
 from shotwise.sinks.journal import TICK, Journal
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.change_feed import decode_shots, may_be_since, may_mention, read_messages
+from shotwise.sources.handover import RECONSTRUCTION_LOG
 from shotwise.sources.tables import read_table
 
 # Twice the tick, so consecutive batches overlap and a shot that is a little late is still scored.
@@ -111,28 +113,30 @@ def score_other_products(
     return flags
 
 
-def log_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Log what the newest autoencoder is given and gives back for the main product's shots in the feed.
-
-    The log has the shape of the input table ``reconstructions``, so the jobs that study the detector
-    can judge a new model on the whole history. A message belongs to the first tick after it was sent,
-    and is logged once per model.
-    """
-    warehouse = Warehouse(spark, out_dir)
-    log = warehouse.table("reconstructions", TABLE_SCHEMAS["reconstructions"])
-    model = Autoencoder.load(Registry(warehouse, data_dir))
-    if model is None:
-        return log.read()
+def reconstructions_of(messages: DataFrame, model: Autoencoder) -> DataFrame:
+    """A row of the reconstruction log for each scorable message. It belongs to the first tick after it was sent."""
     sent, tick = epoch_seconds("msg_time"), TICK.seconds
-    described = scorable_shots(read_messages(spark, data_dir)).select(
+    described = scorable_shots(messages).select(
         F.concat_ws("-", F.lit(model.model_id), "msg_offset").alias("result_id"),
-        F.col("idx").try_cast("bigint").alias("idx"),
+        integer("idx").alias("idx"),
         "time_stamp",
         from_epoch_seconds(sent - F.pmod(sent, tick) + tick).alias("scored_at"),
         F.lit(model.scaler_id).alias("scaler_id"),
         *FEATURES,
     )
-    log.insert_absent(model.rebuild(described).drop(*FEATURES), ["result_id"])
+    return model.rebuild(described).drop(*FEATURES)
+
+
+def log_reconstructions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Log what the newest autoencoder is given and gives back for the main product's shots in the feed.
+
+    The jobs that study the detector read this log when they get the same ``out_dir``, and so can judge
+    a new model on the whole history. A message is logged once per model.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    log = warehouse.table(RECONSTRUCTION_LOG, TABLE_SCHEMAS[RECONSTRUCTION_LOG])
+    if model := Autoencoder.load(Registry(warehouse, data_dir)):
+        log.insert_absent(reconstructions_of(read_messages(spark, data_dir), model), ["result_id"])
     return log.read()
 
 
