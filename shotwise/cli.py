@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
             how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _PARSERS.get(kind, kind)}
+            if get_origin(parameter.annotation) is Sequence:
+                how["nargs"] = "+"
+            # Cycles and streams keep their progress in the warehouse, so a new folder each time would resume nothing.
+            how["required"] = parameter.name == "out_dir" and (name.endswith("_cycle") or name.startswith("stream_"))
             option = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(option, default=parameter.default, help="default: %(default)s", **how)
     return parser

@@ -64,12 +64,15 @@ def rescale(
     low: float = 0.0,
     high: float = 1.0,
     impute: bool = False,
+    flat_below: float = 0.0,
 ) -> DataFrame:
     """Map each group's range of every column onto ``low`` to ``high``; constants become ``low``.
 
-    With ``impute``, a null first takes its group's mean of the column.
+    With ``impute``, a null first takes its group's mean of the column. A range under ``flat_below``
+    counts as constant.
     """
-    formulas = {"min": "min({c})", "span": "IF(min({c}) = max({c}), 1, max({c}) - min({c}))"}
+    span = "max({c}) - min({c})"
+    formulas = {"min": "min({c})", "span": f"IF({span} = 0 OR {span} < {flat_below}D, double('inf'), {span})"}
     value = "{c}"
     if impute:
         formulas["mean"] = _MEAN

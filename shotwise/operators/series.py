@@ -41,18 +41,19 @@ def spacing(positioned: DataFrame, keys: Sequence[str], seconds: str) -> DataFra
 def resample(rows: DataFrame, keys: Sequence[str], seconds: str, width: int, *measures: Column) -> DataFrame:
     """Aggregate each series into buckets of ``width`` seconds that start at its own first time.
 
-    The result has ``bucket_start`` in seconds, ``n_rows`` and the measures. Empty buckets stay, with
-    null measures; they are generated block by block, so a long outage does not burden one task.
+    The result has ``bucket_start`` in seconds, ``position``, ``n_rows`` and the measures. Empty buckets stay,
+    with null measures; they are generated block by block, so a long outage does not burden one task.
     """
     if width < 1:
         raise ValueError("the bucket width must be at least one second")
     extents = materialize(rows.groupBy(*keys).agg(F.min(seconds).alias("_from"), F.max(seconds).alias("_to")))
     start = F.expr(f"{seconds} - ({seconds} - _from) % {width} AS bucket_start")
     filled = attach(rows, extents, keys).groupBy(*keys, start).agg(F.count("*").alias("n_rows"), *measures)
-    blocks = extents.selectExpr(*keys, "_to", f"explode(sequence(_from, _to, {BLOCK * width}L)) AS _block")
+    blocks = extents.selectExpr(*keys, "_from", "_to", f"explode(sequence(_from, _to, {BLOCK * width}L)) AS _block")
     buckets = blocks.repartition(task_count(rows.sparkSession), *keys, "_block").selectExpr(
-        *keys, f"explode(sequence(_block, least(_to, _block + {BLOCK * width - 1}L), {width}L)) AS bucket_start"
+        "*", f"explode(sequence(_block, least(_to, _block + {BLOCK * width - 1}L), {width}L)) AS bucket_start"
     )
+    buckets = buckets.selectExpr(*keys, "bucket_start", f"(bucket_start - _from) div {width} AS position")
     return join_on(buckets, filled, [*keys, "bucket_start"], "left").fillna(0, "n_rows")
 
 

@@ -1,18 +1,26 @@
 """Vibration exports as time series: typed, checked for spacing, resampled and cut into windows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.cells import all_finite, kilo_number, valid_time
 from shotwise.functions.frames import with_evaluated
 from shotwise.functions.times import epoch_seconds, from_epoch_seconds
 from shotwise.operators.ordering import with_position
+from shotwise.operators.scaling import rescale
 from shotwise.operators.series import WINDOW_SIZE, resample, sliding_windows, unroll, with_spacing
 from shotwise.schema import VIBRATION_AXES
+from shotwise.session import concurrently, materialize
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.tables import read_table
 
 _SENSOR = ["sensor_id"]
+_SERIES = ["sensor_id", "axis"]
+# A series whose range is smaller than this is flat; scaling it would only blow up floating-point error.
+_FLAT_RANGE = 1e-9
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,40 +48,101 @@ def sampling_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_spacing(times, _SENSOR, "epoch_seconds", ["reading_id"]).drop("epoch_seconds")
 
 
-def time_buckets(spark: SparkSession, data_dir: str, *, width_seconds: int = 60, method: str = "mean") -> DataFrame:
+def _buckets(readings: DataFrame, width_seconds: int, methods: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    measures = (F.call_function(method, axis).alias(f"{method}_{axis}") for method in methods for axis in axes)
+    return resample(readings, _SENSOR, "epoch_seconds", width_seconds, *measures)
+
+
+def _window_times(seconds: str, size: int) -> list[Column]:
+    places = {"start_time": 0, "target_time": size}
+    return [from_epoch_seconds(F.col(seconds)[place]).alias(name) for name, place in places.items()]
+
+
+def time_buckets(
+    spark: SparkSession, data_dir: str, *, width_seconds: int = 60, methods: Sequence[str] = ("mean",)
+) -> DataFrame:
     """Resample every sensor to buckets of fixed width, keeping empty buckets as gaps.
 
-    ``method`` names any of Spark's one-argument aggregates, such as 'max', and prefixes the columns.
+    ``methods`` name any of Spark's one-argument aggregates, such as 'max', and prefix the columns.
     """
-    measures = {f"{method}_{axis}": F.call_function(method, axis) for axis in VIBRATION_AXES}
-    named = (measure.alias(name) for name, measure in measures.items())
-    return resample(_readings(spark, data_dir), _SENSOR, "epoch_seconds", width_seconds, *named).select(
-        "sensor_id",
-        from_epoch_seconds(F.col("bucket_start")).alias("bucket_start"),
-        F.col("n_rows").alias("n_readings"),
-        *measures,
-    )
+    buckets = _buckets(_readings(spark, data_dir), width_seconds, methods, VIBRATION_AXES)
+    timed = buckets.withColumn("bucket_start", from_epoch_seconds(F.col("bucket_start")))
+    return timed.withColumnRenamed("n_rows", "n_readings").drop("position")
 
 
 def rolling_windows(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, size: int = WINDOW_SIZE, step: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    size: int = WINDOW_SIZE,
+    step: int = 1,
+    target_axis: str = "x",
+    target_size: int = 1,
 ) -> DataFrame:
-    """Store sliding windows of every sensor with the next x as target, except those touching an invalid reading."""
+    """Store sliding windows of every sensor with the next x as target, except those touching an invalid reading.
+
+    Another axis can be the target, and a target of several steps is an array.
+    """
     positioned = with_position(_readings(spark, data_dir), _SENSOR, ["epoch_seconds", "reading_id"])
-    stretches = sliding_windows(
-        positioned, _SENSOR, ["epoch_seconds", *VIBRATION_AXES], size + 1, step, valid=all_finite(VIBRATION_AXES)
-    )
+    columns = ["epoch_seconds", *VIBRATION_AXES]
+    stretches = sliding_windows(positioned, _SENSOR, columns, size + target_size, step, all_finite(VIBRATION_AXES))
+    target = F.col(target_axis)[size] if target_size == 1 else F.slice(target_axis, size + 1, target_size)
     windows = stretches.select(
         "sensor_id",
         "window_start",
-        from_epoch_seconds(F.col("epoch_seconds")[0]).alias("start_time"),
-        from_epoch_seconds(F.col("epoch_seconds")[size]).alias("target_time"),
+        *_window_times("epoch_seconds", size),
         *(F.slice(axis, 1, size).alias(f"window_{axis}") for axis in VIBRATION_AXES),
-        F.col("x")[size].alias("target_x"),
+        target.alias(f"target_{target_axis}"),
     )
     return Warehouse(spark, out_dir).table("vibration_windows").replace(windows)
 
 
+def prepare_vibration_windows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    axes: Sequence[str] = VIBRATION_AXES,
+    width_seconds: int = 60,
+    methods: Sequence[str] = ("mean", "max"),
+    size: int = WINDOW_SIZE,
+    step: int = 1,
+    target_size: int = 5,
+    target_method: str = "mean",
+) -> DataFrame:
+    """Resample every sensor and axis, fill the gaps, scale to [-1, 1], and store windows with multi-step targets.
+
+    Each of the ``methods`` gives a series, and the targets are the next values of that of ``target_method``.
+    The windows go to a folder per axis, and series that are too short or have no value go to a report.
+    """
+    if target_method not in methods or target_size < 1:
+        raise ValueError("the target must be at least one step of one of the methods")
+    warehouse = Warehouse(spark, out_dir)
+    by_axis = (
+        F.struct(F.lit(axis).alias("axis"), *(F.col(f"{method}_{axis}").alias(f"window_{method}") for method in methods))
+        for axis in axes
+    )
+    values = [f"window_{method}" for method in methods]
+    buckets = _buckets(_readings(spark, data_dir), width_seconds, methods, axes)
+    series = materialize(buckets).select(*_SENSOR, "position", "bucket_start", F.inline(F.array(*by_axis)))
+    scaled = rescale(series, _SERIES, values, low=-1.0, impute=True, flat_below=_FLAT_RANGE).dropna(subset=values)
+    windows = sliding_windows(scaled, _SERIES, ["bucket_start", *values], size + target_size, step).select(
+        *_SERIES,
+        "window_start",
+        *_window_times("bucket_start", size),
+        *(F.slice(name, 1, size).alias(name) for name in values),
+        F.slice(f"window_{target_method}", size + 1, target_size).alias("target_values"),
+    )
+    lengths = series.groupBy(*_SERIES).agg(F.count("*").alias("n_buckets"), F.count(values[0]).alias("n_filled"))
+    unusable = lengths.where(f"n_buckets < {size + target_size} OR n_filled = 0")
+    outputs = [
+        partial(warehouse.table("vibration_model_input", part="axis").replace, windows),
+        partial(warehouse.report, "short_vibration_series", unusable),
+    ]
+    return concurrently(spark, outputs)[0]
+
+
 def unroll_windows(spark: SparkSession, data_dir: str, *, size: int = WINDOW_SIZE) -> DataFrame:
     """Merge a model's overlapping window predictions into one median per position, from the first window's end on."""
     windows = read_table(spark, data_dir, "window_predictions").dropDuplicates(["series_id", "window_start"])

@@ -62,3 +62,26 @@ FROM (
 )
 WHERE isfinite(v) AND series_position >= 99 GROUP BY ALL
 """
+
+_SCALED = """
+    CASE WHEN max(@) OVER own - min(@) OVER own < 1e-9 THEN -1
+        ELSE 2 * (coalesce(@, avg(@) OVER own) - min(@) OVER own) / (max(@) OVER own - min(@) OVER own) - 1 END AS @"""
+
+SCALED_AXIS_WINDOWS = f"""
+WITH {_READINGS},
+minutes AS (SELECT *, (tick - min(tick) OVER (PARTITION BY sensor_id)) // 60 AS place FROM readings),
+buckets AS (SELECT sensor_id, min(moment) AS origin, unnest(range(max(place) + 1)) AS place FROM minutes GROUP BY 1),
+series AS (
+    SELECT sensor_id, place, origin + to_minutes(place) AS moment, unnest(['x', 'y', 'z']) AS axis,
+        unnest([avg(x), avg(y), avg(z)]) AS usual, unnest([max(x), max(y), max(z)]) AS peak
+    FROM buckets LEFT JOIN minutes USING (sensor_id, place) GROUP BY sensor_id, origin, place
+),
+scaled AS (
+    SELECT * REPLACE ({each(["usual", "peak"], _SCALED)}) FROM series WINDOW own AS (PARTITION BY sensor_id, axis)
+)
+SELECT sensor_id, axis, place AS window_start, moment AS start_time, moment + INTERVAL 100 MINUTES AS target_time,
+    (list(usual) OVER ahead)[1:100] AS window_mean, (list(peak) OVER ahead)[1:100] AS window_max,
+    (list(usual) OVER ahead)[101:105] AS target_values
+FROM scaled WINDOW ahead AS (PARTITION BY sensor_id, axis ORDER BY place ROWS BETWEEN CURRENT ROW AND 104 FOLLOWING)
+QUALIFY count(usual) OVER ahead = 105
+"""

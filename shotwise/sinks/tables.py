@@ -60,10 +60,14 @@ class Table:
             if self.part is None:
                 rows.write.parquet(path)
             else:
-                rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+                rows.withColumn(PART, F.expr(self.part)).write.partitionBy(PART).parquet(path)
 
         return self.load([self.folder.write(save, batch, whole)])
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out by part, large parts to several tasks, so that writing them makes few files."""
+        return rows.withColumn(PART, F.expr(self.part)).hint("rebalance", PART).drop(PART)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.folder.writes())
@@ -148,10 +152,13 @@ class KeyedTable:
         version = F.lit(writes[-1].number + 1 if writes else 0).cast("bigint")
         return rows.withColumns({"_version": version, "_live": F.lit(live)})
 
+    def _rewrite(self, rows: DataFrame) -> None:
+        self._versions.replace(self._versions.gathered(self._versioned(rows, live=True)))
+
     def load_once(self, rows: DataFrame) -> None:
         """Give a table that has never been written its first content."""
         if not self._versions.exists():
-            self._versions.replace(self._versioned(rows, live=True))
+            self._rewrite(rows)
 
     def _parts(self, before: str | None = None) -> dict[str, list[Write]]:
         """The pieces that make up each part: its base, which is marked as whole, and the upserts since."""
@@ -198,12 +205,12 @@ class KeyedTable:
             changes.append(self._versioned(remove.select(*self.keys), live=False))
         stored = self._versions.append(union_all(changes), batch)
         if crowded := [pieces for pieces in self._parts().values() if len(pieces) > self.COMPACT_AFTER]:
-            self._versions.append(self._newest(crowded), f"{_COMPACTION}{uuid.uuid4().hex}")
+            self._versions.append(self._versions.gathered(self._newest(crowded)), f"{_COMPACTION}{uuid.uuid4().hex}")
         return _live(stored)
 
     def compact(self) -> None:
         """Rewrite the table as one write, after which ``Folder.unused`` lists all earlier ones."""
-        self._versions.replace(self._versioned(self.read(), live=True))
+        self._rewrite(self.read())
 
     def upsert(self, changes: DataFrame, batch: str | None = None) -> DataFrame:
         """Set the columns that ``changes`` has, nulls included; a known key keeps its other columns.

@@ -58,6 +58,14 @@ def test_the_command_line_passes_typed_options_to_a_job(spark, tmp_path, caplog)
     assert_same_rows(spark.read.parquet(result_dir), [("made on day 5", 1, "path_vari")])
 
 
+def test_the_command_line_takes_lists_and_wants_a_warehouse_for_jobs_that_resume():
+    parser = cli.build_parser()
+    assert parser.parse_args(["time_buckets", "tables", "--methods", "min", "max"]).methods == ["min", "max"]
+    for job in ("ingest_cycle", "stream_main_product"):
+        with pytest.raises(SystemExit):
+            parser.parse_args([job, "tables"])
+
+
 def test_the_help_and_the_readme_list_every_job():
     readme = Path(__file__).parents[1].joinpath("README.md").read_text()
     usage = cli.build_parser().format_help()
