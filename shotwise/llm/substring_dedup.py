@@ -42,8 +42,11 @@ def _recurring_stretches(texts: DataFrame, width: int) -> DataFrame:
         spans = SpanHashes(words.hashes())
         anywhere = np.arange(len(words.starts) - anchor_words + 1)
         text, start = words.windows(width)
-        anchors = _sliding_minimum(spans.of(anywhere, anywhere + anchor_words), width - anchor_words + 1)[start]
-        runs = np.flatnonzero(run_starts(anchors) | run_starts(text))
+        sequences = spans.of(anywhere, anywhere + anchor_words)
+        anchors = _sliding_minimum(sequences, width - anchor_words + 1)[start]
+        # Each new occurrence of an anchor opens a stretch, so that periodic text shows as a recurring anchor too.
+        enters = sequences[start + width - anchor_words] == anchors
+        runs = np.flatnonzero(run_starts(anchors) | run_starts(text) | enters)
         firsts = np.flatnonzero(members(np.diff(runs, append=len(start)))[1] % _STRETCH_WINDOWS == 0)
         n_windows = np.diff(firsts, append=len(start))
         text, start = text[firsts], start[firsts]
