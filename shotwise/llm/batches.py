@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shotwise.functions.frames import struct_type
@@ -17,15 +17,29 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 CHUNK_BYTES = 1 << 20
 # What a row counts for besides its text, so that a chunk of tiny texts has a bounded number of rows too.
 _ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand over 4 MiB at a time, unless the session has chosen a size.
+
+    Its default of 64 MiB is held several times over outside the heap, by every task and by its Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices that cover rows of these sizes, each with at most ``limit`` plus one row."""
+    firsts = np.flatnonzero(run_starts(offsets(sizes)[:-1] // limit))
+    return (slice(start, end) for start, end in pairwise([*firsts, len(sizes)]))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in chunks of at most ``limit`` bytes of ``text`` plus one row. No text is cut."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-        chunk = (np.cumsum(sizes) - sizes) // limit
-        for start, end in pairwise([*np.flatnonzero(run_starts(chunk)), len(batch)]):
-            yield batch[start:end]
+        yield from (batch[rows] for rows in bounded_slices(sizes, limit))
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -36,6 +50,7 @@ def map_texts(
     rows: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, limit: int = CHUNK_BYTES
 ) -> DataFrame:
     """Run ``kernel`` on bounded chunks of rows that have a ``text`` column, without a shuffle."""
+    prefer_small_batches(rows.sparkSession)
     target = to_arrow_schema(struct_type(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,13 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from shotwise.functions.frames import local_frame
-from shotwise.llm.batches import lists, run_starts, text_chunks
+from shotwise.llm.batches import bounded_slices, lists, prefer_small_batches, run_starts, text_chunks
 from shotwise.llm.corpus import store, text_bytes
 
 # A word is some white space and then letters up to a punctuation mark or digit, or else all up to the next
@@ -32,8 +30,10 @@ from shotwise.llm.corpus import store, text_bytes
 _WORD = r"(?U)\s*+(?:\p{L}++(?=[\x00-\x7F\p{P}])|\S++)|\s++"
 # Stands between the words of a text on its way to its block. UTF-8 never uses this byte.
 _BETWEEN_WORDS = b"\xff"
-_PARCEL_BYTES = 4 << 20
+_PARCEL_BYTES = 3 << 20
+_TOKENS_AT_ONCE = 1 << 19
 _IDS = pa.list_(pa.int32())
+_ENTRIES = pa.schema({"word": pa.string(), "ids": _IDS})
 
 
 def read_tokenizer(path: str) -> str:
@@ -65,7 +65,7 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     return pa.array([encoding.ids for encoding in encodings], _IDS)
 
 
-def _word_table(split: DataFrame, definition: Broadcast) -> DataFrame:
+def _word_table(split: DataFrame, n_blocks: int, definition: Broadcast) -> DataFrame:
     """Each distinct ``word`` with its ``ids`` and the ``blocks`` that use it, at most one for each input task."""
 
     @F.arrow_udf("array<int>")
@@ -74,8 +74,13 @@ def _word_table(split: DataFrame, definition: Broadcast) -> DataFrame:
         for words in batches:
             yield _encode_words(tokenizer, words)
 
+    # Blocks are first gathered as bits of a long, which keeps the pass over all occurrences a plain hash aggregate.
     uses = split.select("block", F.explode_outer("words").alias("word"))
-    distinct = uses.groupBy(F.coalesce("word", F.lit("")).alias("word")).agg(F.collect_set("block").alias("blocks"))
+    marks = uses.groupBy(F.expr("nvl(word, '') AS word"), F.expr("block - block % 64 AS first")).agg(
+        F.expr("bit_or(shiftleft(1L, block % 64)) AS bits")
+    )
+    marked = F.expr(f"filter(sequence(first, least(first + 63, {n_blocks - 1})), b -> getbit(bits, b - first) = 1)")
+    distinct = marks.groupBy("word").agg(F.flatten(F.collect_list(marked)).alias("blocks"))
     return store(distinct.withColumn("ids", encode_once("word")))
 
 
@@ -99,14 +104,14 @@ def _join_by_position(parcel: pa.Buffer, table: pa.RecordBatch, definition: Broa
     """Look up the words of a parcel's texts in the block's part of the word table, and string their ids together."""
     texts = pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
     split = pc.split_pattern(texts["text"], _BETWEEN_WORDS)
-    words, known = split.flatten().view(pa.string()), table["ids"]
-    entry = pc.index_in(words, table["word"]).fill_null(-1).to_numpy().copy()
+    words = split.flatten().view(pa.string()).dictionary_encode()
+    used = table.filter(pc.is_in(table["word"], words.dictionary)).cast(_ENTRIES)
     # A text can reach another block than the table expects, if its input is not partitioned the same way twice.
-    if len(strays := np.flatnonzero(entry < 0)):
-        missing = words.take(strays).dictionary_encode()
-        entry[strays] = len(known) + missing.indices.to_numpy()
-        known = pa.concat_arrays([known.cast(_IDS), _encode_words(_tokenizer(definition.value), missing.dictionary)])
-    by_word = known.take(entry)
+    if len(used) < len(words.dictionary):
+        missing = words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, used["word"])))
+        added = pa.record_batch([missing, _encode_words(_tokenizer(definition.value), missing)], _ENTRIES)
+        used = pa.concat_batches([used, added])
+    by_word = used["ids"].take(pc.index_in(words.dictionary, used["word"])).take(words.indices)
     bounds, ids = by_word.offsets.take(split.offsets), by_word.flatten()
     buffers = [None, pa.py_buffer(4 * bounds.to_numpy()), pa.py_buffer(ids.to_numpy().astype("<u4"))]
     packed = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
@@ -129,6 +134,7 @@ def encode(docs: DataFrame, definition: str, block_bytes: int = 128 << 20) -> Da
     A null or empty text has no ids. Null ids pass through, repeated rows stay repeated, other columns are
     ignored, and no rows give no rows.
     """
+    prefer_small_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(definition)
     n_blocks = context.defaultParallelism * max(ceil(text_bytes(docs) / block_bytes / context.defaultParallelism), 1)
@@ -137,7 +143,7 @@ def encode(docs: DataFrame, definition: str, block_bytes: int = 128 << 20) -> Da
         F.col("doc_id").cast("long"),
         F.regexp_extract_all(F.make_valid_utf8(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0).alias("words"),
     )
-    entries = _word_table(split, shared).select(F.explode("blocks").alias("block"), "word", "ids")
+    entries = _word_table(split, n_blocks, shared).select(F.explode("blocks").alias("block"), "word", "ids")
 
     def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sections in groupby(_sections(batches), lambda section: section["block"][0]):
@@ -147,58 +153,44 @@ def encode(docs: DataFrame, definition: str, block_bytes: int = 128 << 20) -> Da
                 for parcel in section["parcel"].drop_null():
                     parts = [pa.concat_batches(parts)] if len(parts) > 1 else parts
                     yield _join_by_position(parcel.as_buffer(), parts[0], shared)
+                    pa.default_memory_pool().release_unused()
 
     both = entries.unionByName(_parcels(split), allowMissingColumns=True).repartitionById(n_blocks, "block")
     words_first = both.sortWithinPartitions(2 * F.col("block") + F.col("parcel").isNotNull().cast("int"))
     return words_first.mapInArrow(join_blocks, "doc_id long, ids array<int>, packed binary")
 
 
-def piece_table(spark: SparkSession, definition: str) -> DataFrame:
+def piece_table(definition: str) -> pa.Table:
     """Each ``id`` of the vocabulary with the bytes of its ``piece``."""
     # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others as letters from 256 on.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [byte for byte in range(256) if byte not in visible]
     byte_of = {chr(byte): byte for byte in visible} | {chr(256 + rank): byte for rank, byte in enumerate(others)}
-    pieces = (
-        (number, bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode())
-        for token, number in _tokenizer(definition).get_vocab().items()
-    )
-    return local_frame(spark, pieces, "id int, piece binary")
+    tokens = _tokenizer(definition).get_vocab()
+    pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in tokens]
+    return pa.table({"id": pa.array(tokens.values(), pa.int32()), "piece": pieces})
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each row that has a ``head`` up to the next such row. A text may span batches."""
+def decode(encoded: DataFrame, definition: str) -> DataFrame:
+    """Replace the column ``ids`` by the ``text`` that they spell, special tokens included.
 
-    def texts(tokens: pa.RecordBatch) -> pa.RecordBatch:
-        firsts = pc.indices_nonzero(tokens["head"].is_valid()).to_numpy().astype(np.int64)
-        pieces = lists(np.diff(firsts, append=len(tokens)), tokens["piece"].cast(pa.binary()).fill_null(b""))
-        return pa.record_batch({"head": tokens["head"].take(firsts), "piece": pc.binary_join(pieces, b"")})
+    The piece table is as small as the vocabulary, so it is broadcast and hash-joined with each batch's ids in
+    place. Nothing is shuffled, and no token has to become a row of its own.
 
-    unfinished = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["head"].is_valid())
-        if len(firsts):
-            yield texts(pa.concat_batches([*unfinished, batch[: firsts[-1].as_py()]]))
-            unfinished, batch = [], batch[firsts[-1].as_py() :]
-        unfinished.append(batch)
-    if unfinished:
-        yield texts(pa.concat_batches(unfinished))
+    Null and unknown ids spell nothing, and bytes that are not UTF-8 become the replacement character. A column
+    named ``text`` is replaced, and all others pass through.
+    """
+    prefer_small_batches(encoded.sparkSession)
+    pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(definition))
 
+    def join(ids: pa.Array) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), pieces.value["id"])
+        joined = pieces.value["piece"].combine_chunks().take(matches).fill_null(b"")
+        return pc.binary_join(lists(ids.value_lengths().fill_null(0).to_numpy(), joined), b"")
 
-def decode(encoded: DataFrame, definition: str) -> DataFrame:
-    """Replace the column ``ids`` by the ``text`` that they spell, special tokens included.
+    @F.arrow_udf("binary")
+    def spell(ids: pa.Array) -> pa.Array:
+        parts = bounded_slices(ids.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
+        return pa.chunked_array([join(ids[part]) for part in parts], pa.binary()).combine_chunks()
 
-    The pieces, as many as the vocabulary has, are broadcast. That join leaves a row's tokens together and in
-    order, so nothing is shuffled. Null and unknown ids spell nothing, and bytes that are not UTF-8 become the
-    replacement character. A column named ``text`` is replaced, and all others pass through.
-    """
-    others = [name for name in encoded.columns if name.lower() not in ("ids", "text")]
-    head = F.struct(F.lit(True), *(encoded[f"`{name}`"].alias(f"_{number}") for number, name in enumerate(others)))
-    tokens = encoded.select(head.alias("head"), F.posexplode_outer("ids").alias("position", "id"))
-    spelled = tokens.join(F.broadcast(piece_table(encoded.sparkSession, definition)), "id", "left")
-    pieces = spelled.select(F.when(F.expr("coalesce(position, 0) = 0"), F.col("head")).alias("head"), "piece")
-    texts = pieces.mapInArrow(_reassemble, StructType([pieces.schema["head"], StructField("piece", BinaryType())]))
-    return texts.select(
-        *(F.col(f"head._{number}").alias(name) for number, name in enumerate(others)),
-        F.make_valid_utf8(F.col("piece").cast("string")).alias("text"),
-    )
+    return encoded.withColumn("text", F.make_valid_utf8(spell("ids").cast("string"))).drop("ids")

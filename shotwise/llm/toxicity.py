@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shotwise.llm.batches import Columns, map_texts, members, strings, text_chunks
+from shotwise.llm.batches import Columns, map_texts, members, prefer_small_batches, strings, text_chunks
 from shotwise.llm.corpus import store
 from shotwise.llm.kneser_ney import CLASSES, BigramModels, estimate, find
 from shotwise.llm.words import WHITE_SPACE, Words
@@ -125,6 +125,7 @@ def _bigram_counts(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 def _margin(spark: SparkSession, vocabulary: np.ndarray, models: BigramModels) -> Column:
     """The margin of ``text`` in nats per word, which is null for a text without words."""
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast((vocabulary, *models))
 
     def compare(texts: pa.Array) -> pa.Array:
