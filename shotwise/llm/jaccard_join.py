@@ -20,13 +20,15 @@ from shotwise.operators.graphs import connected_components
 from shotwise.session import TILE_ROWS
 
 _SUBSET_SIZE = 2
+# A subset is a row that is shuffled three times, which costs about as much as looking at so many list entries.
+_SUBSET_COST = 100
 # A longer prefix is always heavy, which bounds both the subsets of one set and the histogram of costs.
 _LONGEST_LIGHT_PREFIX = 256
 
 
 def cheapest_boundary(ranked: DataFrame) -> int:
     """The prefix length up to which enumerating subsets saves most, compared with scanning lists."""
-    saving = F.sum(F.expr("scan_cost - n_prefix * (n_prefix - 1) DIV 2"))
+    saving = F.sum(F.expr(f"scan_cost - {_SUBSET_COST} * n_prefix * (n_prefix - 1) DIV 2"))
     by_length = ranked.where(F.col("n_prefix") <= _LONGEST_LIGHT_PREFIX).groupBy("n_prefix").agg(saving)
     boundary = total = best = 0
     for length, saved in sorted(by_length.collect()):

@@ -74,5 +74,5 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
 
 
 def test_the_boundary_is_where_subsets_stop_paying(spark):
-    costs = [(3, 50), (10, 40), (12, 90), (40, 100), (500, 10**9)]
+    costs = [(3, 5000), (10, 4000), (12, 9000), (40, 10_000), (500, 10**12)]
     assert cheapest_boundary(local_frame(spark, costs, "n_prefix int, scan_cost long")) == 12
