@@ -56,8 +56,3 @@ def utc_now() -> datetime:
 def stamp(moment: datetime | None) -> str:
     """A time as text that is safe in a folder's name."""
     return moment.strftime("%Y%m%dT%H%M%S%f") if moment else "never"
-
-
-def week_number(name: str) -> str:
-    """SQL for the whole weeks since 1970 of a time or a date, by which growing tables are cut into parts."""
-    return f"floor(unix_date(date({name})) / 7)"

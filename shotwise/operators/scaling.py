@@ -81,21 +81,28 @@ def rescale(
     return _apply(rows, _fit(rows, keys, columns, **formulas), keys, columns, f"{share} * {high - low}D + {low}D")
 
 
-def mask_and_rescale(
+def usual_ranges(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float] = MASK_SHARES
 ) -> DataFrame:
-    """Turn values outside their group's two quantiles into null, and map the range of the others onto [0, 1]."""
+    """Per group, the arrays ``usual_low`` and ``usual_high``: each column's extreme values within two quantiles."""
     counts = ValueCounts(rows, keys, columns)
     kept = F.expr(f"IF(value >= quantiles[0] - {TOLERANCE} AND value <= quantiles[1] + {TOLERANCE}, value, NULL)")
     ranges = (
         attach(counts.rows, counts.quantiles(shares), counts.group)
         .groupBy(*counts.group)
-        .agg(F.min(kept).alias("_low"), F.max(kept).alias("_high"))
-        .withColumn("_span", F.expr("IF(_low = _high, 1, _high - _low)"))
+        .agg(F.min(kept).alias("usual_low"), F.max(kept).alias("usual_high"))
     )
+    return counts.as_arrays(ranges)
+
+
+def mask_and_rescale(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranges: DataFrame | None = None
+) -> DataFrame:
+    """Turn values outside the ``usual_ranges``, by default the rows' own, into null, and map the others onto [0, 1]."""
     # One formula over an array stays small, where a copy per column would outgrow what the JVM compiles.
-    formula = "IF(v >= _low[i] AND v <= _high[i], (v - _low[i]) / _span[i], NULL)"
-    scaled = attach(rows, counts.as_arrays(ranges), keys).withColumn(
+    span = "IF(usual_low[i] = usual_high[i], 1, usual_high[i] - usual_low[i])"
+    formula = f"IF(v >= usual_low[i] AND v <= usual_high[i], (v - usual_low[i]) / {span}, NULL)"
+    scaled = attach(rows, usual_ranges(rows, keys, columns) if ranges is None else ranges, keys).withColumn(
         "_scaled", F.expr(f"transform(array({', '.join(columns)}), (v, i) -> {formula})")
     )
     cells = {name: f"_scaled[{at}] AS {name}" for at, name in enumerate(columns)}
@@ -111,9 +118,9 @@ def impute_across(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return filled.drop("_row_mean")
 
 
-def cleanse(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def cleanse(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ranges: DataFrame | None = None) -> DataFrame:
     """Mask each column's extremes, scale the rest to [0, 1], and fill the gaps from the same row."""
-    return impute_across(mask_and_rescale(rows, keys, columns), columns)
+    return impute_across(mask_and_rescale(rows, keys, columns, ranges), columns)
 
 
 def shifted_log(value: Column, minimum: Column) -> Column:

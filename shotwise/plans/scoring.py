@@ -25,6 +25,7 @@ from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.change_feed import decode_shots, may_be_since, may_mention, read_messages
 from shotwise.sources.handover import RECONSTRUCTION_LOG
 from shotwise.sources.tables import read_table
+from shotwise.sources.timed_shots import TimedShots
 
 # Twice the tick, so consecutive batches overlap and a shot that is a little late is still scored.
 SCORING_SPAN = timedelta(minutes=30)
@@ -155,7 +156,8 @@ def scoring_cycle(
     ticks = journal.ticks(first_tick, last_tick or latest(shots, "time_stamp"))
     if not ticks:
         return journal.run({})
-    recent = _shots_since(spark, data_dir, FEATURES, ticks[0])
+    feed = TimedShots(warehouse, data_dir)
+    recent = feed.since(ticks[0] - SCORING_SPAN).select("msg_offset", "time_stamp", *FEATURES)
     model = Autoencoder.load(Registry(warehouse, data_dir))
     main = warehouse.table(MAIN_RESULTS, SCORE_SCHEMA)
     plant = warehouse.table(PLANT_RESULTS, SCORE_SCHEMA)
@@ -167,7 +169,7 @@ def scoring_cycle(
 
     def run(tick: datetime) -> tuple:
         time = F.col("time_stamp")
-        route = route_of(leading_product(shots.where(time <= instant(tick)), F.col("additional_info_1"), tick))
+        route = route_of(leading_product(shots, F.col("additional_info_1"), tick))
         in_span = recent.where(time.between(earlier(tick, SCORING_SPAN), instant(tick)))
         batch = in_span.dropna(subset=FEATURES if route == MAIN_ROUTE else ONE_CLASS_FEATURES)
         n_scored = 0 if route == MAIN_ROUTE and model is None else batch.count()

@@ -1,10 +1,11 @@
-"""The sequence model: windows of one cleansed sensor series, the model trained on them, and what it finds."""
+"""The sequence models: windows of cleansed sensor series, the model trained on them, and what models find."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.frames import local_frame, union_all
@@ -13,39 +14,68 @@ from shotwise.functions.times import epoch_seconds, instant
 from shotwise.models.adversarial import WINDOW_NETWORKS, train_window_model
 from shotwise.models.network import Network
 from shotwise.models.registry import Registry, Version
-from shotwise.operators.kernels import map_vectors
+from shotwise.operators.disturbances import Rebuilder, smoothed_errors, stretches_over_threshold
 from shotwise.operators.ordering import with_position
-from shotwise.operators.runs import with_stretches
-from shotwise.operators.scaling import cleanse, rescale
-from shotwise.operators.series import WINDOW_SIZE, sliding_windows, spacing, unroll
-from shotwise.operators.skew import attach
+from shotwise.operators.scaling import cleanse, rescale, usual_ranges
+from shotwise.operators.series import WINDOW_SIZE, sliding_windows, spacing
 from shotwise.operators.splits import SEED
 from shotwise.plans.quality import set_aside
-from shotwise.schema import SENSORS, fields
+from shotwise.schema import LAYERS, SENSORS, fields
 from shotwise.session import concurrently, materialize
+from shotwise.sinks.tables import Table
 from shotwise.sinks.warehouse import Warehouse
-from shotwise.sources.change_feed import open_for_triage, read_messages, rejects_of, shots_of
+from shotwise.sources.change_feed import (
+    decode_plant_shots,
+    has_all_sensors,
+    open_for_triage,
+    read_messages,
+    rejects_of,
+    shots_of,
+)
+from shotwise.sources.tables import read_table, spread
+from shotwise.sources.timed_shots import TimedShots
 
 # The sensor that is modelled, and the further ones that are exported beside it for study.
 MODELLED_SENSOR = "plasticizing_time"
 EXPORTED_SENSORS = ("max_switch_over_pressure", "cycle_time", "max_injection_pressure", "barrel_temperature_6")
 WINDOW_EPOCHS = 10
+# The threshold lies this many standard deviations above the mean error of the training series.
+THRESHOLD_DEVIATIONS = 3.0
+# Unless told otherwise, detection looks back this far from the latest shot.
+DETECTION_SPAN = timedelta(days=7)
 
-# Errors are averaged over this many positions, so that a single noisy reading raises no alarm.
-_SMOOTHING = 10
 _LOSSES = ("critic_x_loss", "critic_z_loss", "generator_loss", "reconstruction_mse")
+_STRETCH_SCHEMA = """
+    stretch_no bigint, start_time timestamp_ntz, end_time timestamp_ntz, n_positions bigint, peak_error double,
+    threshold double"""
 
 
-def _sensor_series(spark: SparkSession, data_dir: str, warehouse: Warehouse, sensor: str) -> DataFrame:
-    """The named line's cleansed readings, one per time: ``position``, ``time_stamp`` and ``value`` in [-1, 1]."""
-    columns = ("machine_name", "time_stamp", *SENSORS)
-    exported = list(dict.fromkeys((sensor, *EXPORTED_SENSORS)))
-    opened = materialize(open_for_triage(read_messages(spark, data_dir), columns))
-    filled = opened.where(" AND ".join(f"document.{name} IS NOT NULL" for name in SENSORS))
+def _detector_table(warehouse: Warehouse) -> Table:
+    """One row with all that scoring needs of the last finished training: its bounds, threshold and networks."""
+    schema = f"""
+        usual_low array<double>, usual_high array<double>, value_min double, value_max double, threshold double,
+        encoder {LAYERS}, generator {LAYERS}"""
+    return warehouse.table("models/window_detector", schema)
+
+
+def _line_readings(shots: DataFrame) -> DataFrame:
     on_line = is_reported_machine() & (machine_line() == NAMED_LINE) & F.col("time_stamp").isNotNull()
-    readings = materialize(shots_of(filled, columns).where(on_line).select("time_stamp", *SENSORS))
-    means = cleanse(readings, [], SENSORS).groupBy("time_stamp").agg(*(F.avg(name).alias(name) for name in exported))
-    series = materialize(with_position(means, [], ["time_stamp"]))
+    return shots.where(on_line).select("time_stamp", *SENSORS)
+
+
+def _means_by_time(readings: DataFrame, ranges: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    return cleanse(readings, [], SENSORS, ranges).groupBy("time_stamp").agg(*(F.avg(name).alias(name) for name in sensors))
+
+
+def _whole_series(warehouse: Warehouse, data_dir: str, sensors: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The named line's cleansed readings, one per ``time_stamp`` and ``position``, and the ranges that cleansed them."""
+    columns = ("machine_name", "time_stamp", *SENSORS)
+    exported = list(dict.fromkeys((*sensors, *EXPORTED_SENSORS)))
+    opened = open_for_triage(read_messages(warehouse.spark, data_dir), columns)
+    opened = materialize(opened.where(F.col("document").isNull() | has_all_sensors()))
+    readings = materialize(_line_readings(shots_of(opened, columns)))
+    ranges = materialize(usual_ranges(readings, [], SENSORS))
+    series = materialize(with_position(_means_by_time(readings, ranges, exported), [], ["time_stamp"]))
     shape = spacing(series.withColumn("seconds", epoch_seconds("time_stamp")), [], "seconds")
     outputs = [
         partial(set_aside, warehouse, rejects_of(opened)),
@@ -54,119 +84,142 @@ def _sensor_series(spark: SparkSession, data_dir: str, warehouse: Warehouse, sen
         ),
         partial(warehouse.report, "sensor_series", shape.withColumn("is_too_short", F.col("n_values") <= WINDOW_SIZE)),
     ]
-    concurrently(spark, outputs)
-    return rescale(series.selectExpr("position", "time_stamp", f"{sensor} AS value"), [], ["value"], low=-1.0)
+    concurrently(warehouse.spark, outputs)
+    return series, ranges
 
 
-def _windows(series: DataFrame) -> DataFrame:
-    return sliding_windows(series, [], ["value"], WINDOW_SIZE).withColumnRenamed("value", "window_values")
+def _scaled(series: DataFrame, sensor: str, low: float, high: float, model_no: int = 0) -> DataFrame:
+    """Add the sensor as a ``value`` on which the training range is [-1, 1], without clipping, and the ``model_no``."""
+    return series.withColumns({"value": 2 * (F.col(sensor) - low) / (high - low or 1.0) - 1, "model_no": F.lit(model_no)})
 
 
-def _train(windows: DataFrame, warehouse: Warehouse, registry: Registry, epochs: int, seed: int) -> DataFrame:
-    """Train on the windows, if there are any. After each epoch, register the networks and log the losses."""
-    spark = warehouse.spark
-    schema = f"epoch int, {fields(_LOSSES, 'double')}"
-    log = warehouse.table("window_model_losses", schema)
-    logged = [local_frame(spark, [], schema)]
-    examples = windows.selectExpr("window_start AS id", "window_values")
-    for epoch, (networks, losses) in enumerate(train_window_model(examples, WINDOW_SIZE, epochs, seed), 1):
-        versions = [Version(name, network=network) for name, network in zip(WINDOW_NETWORKS, networks)]
-        outputs = [
-            partial(log.append, local_frame(spark, [(epoch, *losses)], schema)), partial(registry.register, versions)
-        ]
-        logged.append(concurrently(spark, outputs)[0])
-    return union_all(logged)
+def _rebuilder(encoder: Network, generator: Network, is_bounded: bool = False) -> Rebuilder:
+    return lambda windows: np.tanh(generator(encoder(windows))) if is_bounded else generator(encoder(windows))
 
 
-def _registered_coders(registry: Registry) -> Sequence[Network] | None:
-    """The newest encoder and generator, unless either is lacking or was registered without its layers."""
-    names = WINDOW_NETWORKS[:2]
-    found = registry.newest(*names)
-    usable = all(name in found and found[name].layers for name in names)
-    return [Network.of_layers(found[name].layers) for name in names] if usable else None
+def _coders(model: Row) -> tuple[Network, Network]:
+    return Network.of_layers(model.encoder), Network.of_layers(model.generator)
 
 
-def badly_rebuilt_stretches(series: DataFrame, rebuilt: DataFrame, deviations: float) -> DataFrame:
-    """The stretches in which the smoothed error exceeds its mean by more than that many standard deviations.
+def prepare_sensor_windows(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, sensors: Sequence[str] = (MODELLED_SENSOR,)
+) -> DataFrame:
+    """Turn the change feed into scaled sliding windows of a sensor, each with the next value as its target.
 
-    ``rebuilt`` holds a model's ``window_values`` by ``window_start``. Findings less than a window
-    apart are one stretch.
+    The feed is decoded once for all ``sensors``. Each gets its own tables, and the first one's windows are returned.
     """
-    medians = unroll(rebuilt, [], "window_values").withColumnRenamed("series_position", "position")
-    errors = series.join(medians, "position").selectExpr("position", "time_stamp", "abs(value - median_value) AS error")
-    smoothed = materialize(
-        sliding_windows(errors, [], ["time_stamp", "error"], _SMOOTHING).selectExpr(
+    warehouse = Warehouse(spark, out_dir)
+    series = rescale(_whole_series(warehouse, data_dir, sensors)[0], [], sensors, low=-1.0)
+    outputs = []
+    for sensor in sensors:
+        windows = sliding_windows(series, [], ["time_stamp", sensor], WINDOW_SIZE + 1).selectExpr(
             "window_start",
             "time_stamp[0] AS start_time",
-            f"time_stamp[{_SMOOTHING - 1}] AS end_time",
-            f"aggregate(error, 0D, (total, part) -> total + part) / {_SMOOTHING} AS error",
-        )
-    )
-    level = smoothed.agg((F.avg("error") + F.stddev_pop("error") * deviations).alias("threshold"))
-    findings = attach(smoothed, level, []).where("error > threshold")
-    return (
-        with_stretches(findings, "window_start", WINDOW_SIZE)
-        .groupBy("stretch_no")
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            (F.max("window_start") - F.min("window_start") + _SMOOTHING).alias("n_positions"),
-            F.max("error").alias("peak_error"),
-            F.max("threshold").alias("threshold"),
+            f"slice({sensor}, 1, {WINDOW_SIZE}) AS window_values",
+            f"{sensor}[{WINDOW_SIZE}] AS target_value",
         )
-    )
-
-
-def prepare_sensor_windows(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, sensor: str = MODELLED_SENSOR
-) -> DataFrame:
-    """Turn the change feed into scaled sliding windows of one sensor, each with the next value as its target."""
-    warehouse = Warehouse(spark, out_dir)
-    series = _sensor_series(spark, data_dir, warehouse, sensor)
-    windows = sliding_windows(series, [], ["time_stamp", "value"], WINDOW_SIZE + 1).selectExpr(
-        "window_start",
-        "time_stamp[0] AS start_time",
-        f"slice(value, 1, {WINDOW_SIZE}) AS window_values",
-        f"value[{WINDOW_SIZE}] AS target_value",
-    )
-    outputs = [
-        partial(warehouse.table(f"sensor_windows/{sensor}/windows").replace, windows),
-        partial(warehouse.table(f"sensor_windows/{sensor}/times").replace, series.select("position", "time_stamp")),
-    ]
+        tables = {"windows": windows, "times": series.select("position", "time_stamp")}
+        outputs += [partial(warehouse.table(f"sensor_windows/{sensor}/{name}").replace, tables[name]) for name in tables]
     return concurrently(spark, outputs)[0]
 
 
 def train_window_gan(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, epochs: int = WINDOW_EPOCHS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    epochs: int = WINDOW_EPOCHS,
+    deviations: float = THRESHOLD_DEVIATIONS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Train the encoder, the generator and two critics on all sensor windows, and return each epoch's losses."""
+    """Train the encoder, the generator and two critics on all sensor windows, and return each epoch's losses.
+
+    Each epoch registers its networks. The last ones are also saved with the series' bounds and a threshold, as the
+    detector that ``detect_window_anomalies`` uses.
+    """
     warehouse = Warehouse(spark, out_dir)
-    windows = _windows(_sensor_series(spark, data_dir, warehouse, MODELLED_SENSOR))
-    return _train(windows, warehouse, Registry(warehouse, data_dir), epochs, seed)
+    registry, detector = Registry(warehouse, data_dir), _detector_table(warehouse)
+    schema = f"epoch int, {fields(_LOSSES, 'double')}"
+    log, logged, coders = warehouse.table("window_model_losses", schema), [local_frame(spark, [], schema)], None
+
+    series, ranges = _whole_series(warehouse, data_dir, [MODELLED_SENSOR])
+    bounds = [bound or 0.0 for bound in series.agg(F.min(MODELLED_SENSOR), F.max(MODELLED_SENSOR)).first()]
+    series = _scaled(series, MODELLED_SENSOR, *bounds)
+    examples = sliding_windows(series, [], ["value"], WINDOW_SIZE).toDF("id", "window_values")
+    for epoch, (networks, losses) in enumerate(train_window_model(examples, WINDOW_SIZE, epochs, seed), 1):
+        versions = [Version(name, network=network) for name, network in zip(WINDOW_NETWORKS, networks)]
+        outputs = [
+            partial(log.append, local_frame(spark, [(epoch, *losses)], schema)), partial(registry.register, versions)
+        ]
+        logged.append(concurrently(spark, outputs)[0])
+        coders = networks[:2]
+    if coders:
+        errors = smoothed_errors(series, ["model_no"], [_rebuilder(*coders)])
+        threshold = errors.agg(F.avg("error") + F.stddev_pop("error") * deviations).first()[0]
+        saved = (*ranges.first(), *bounds, threshold, *(network.stored_layers() for network in coders))
+        detector.replace(local_frame(spark, [saved], detector.schema))
+    return union_all(logged)
+
+
+def _recent_series(feed: TimedShots, ranges: DataFrame, since: datetime) -> DataFrame:
+    """The cleansed series from ``since`` on, with enough lead for all windows that hold its first position."""
+    is_lead = F.col("time_stamp") < instant(since)
+    for start in [start for start in feed.part_starts() if start < since] or [since]:
+        means = materialize(_means_by_time(_line_readings(feed.since(start).where("is_filled")), ranges, [MODELLED_SENSOR]))
+        lead = means.where(is_lead).orderBy(F.desc("time_stamp")).take(WINDOW_SIZE - 1)
+        if len(lead) == WINDOW_SIZE - 1:
+            break
+    wanted = means.where(F.col("time_stamp") >= instant(lead[-1].time_stamp if lead else since))
+    return materialize(with_position(wanted, [], ["time_stamp"]))
 
 
 def detect_window_anomalies(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    since: datetime | None = None,
-    deviations: float = 3.0,
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
-    """Report the stretches of time that the sequence model rebuilds badly, or those that last past ``since``.
+    """Report the stretches of the last week, or from ``since`` on, that the sequence model rebuilds badly.
 
-    It uses the newest registered model, and trains one first if the registry holds none with layers.
+    Masks, scale and threshold are those saved in training, so older shots change no finding and are not read.
+    A warehouse without a detector gets one trained first.
     """
     warehouse = Warehouse(spark, out_dir)
-    registry = Registry(warehouse, data_dir)
-    series = _sensor_series(spark, data_dir, warehouse, MODELLED_SENSOR)
-    windows, coders = _windows(series), _registered_coders(registry)
-    if coders is None:
-        _train(windows, warehouse, registry, WINDOW_EPOCHS, SEED)
-        coders = _registered_coders(registry)
-    if coders is not None:
-        encoder, generator = coders
-        rebuilt = map_vectors(F.col("window_values"), lambda values: generator(encoder(values)))
-        windows = windows.withColumn("window_values", rebuilt)
-    stretches = badly_rebuilt_stretches(series, windows, deviations)
-    return stretches if since is None else stretches.where(F.col("end_time") >= instant(since))
+    saved = _detector_table(warehouse)
+    steps = [partial(TimedShots, warehouse, data_dir), partial(train_window_gan, spark, data_dir, out_dir=warehouse.root)]
+    feed = concurrently(spark, steps[:1] if saved.exists() else steps)[0]
+    detector, now = saved.read().first(), feed.latest_time()
+    if detector is None or now is None:
+        return local_frame(spark, [], _STRETCH_SCHEMA)
+    since = since or now - min(DETECTION_SPAN, now - datetime.min)
+    recent = _recent_series(feed, saved.read().select("usual_low", "usual_high"), since)
+    series = _scaled(recent, MODELLED_SENSOR, detector.value_min, detector.value_max)
+    errors = smoothed_errors(series, ["model_no"], [_rebuilder(*_coders(detector))])
+    judged = errors.where(F.col("start_time") >= instant(since))
+    return stretches_over_threshold(judged.withColumn("threshold", F.lit(detector.threshold).cast("double")), [])
+
+
+def detect_press_disturbances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for every press and modelled sensor the stretches that the sensor's newest saved model rebuilds badly.
+
+    A series holds the mean of a press's readings at each valid time, on the model's own scale and with its threshold.
+    """
+    versions = read_table(spark, data_dir, "sequence_models").where(F.col("sensor").isin(*SENSORS))
+    newest = versions.groupBy("sensor").agg(F.max_by(F.struct("*"), F.struct("inserted_time", "model_id")))
+    models = dict(sorted(newest.collect()))
+    if not models:
+        return local_frame(spark, [], f"machine_name string, sensor string, model_id string, {_STRETCH_SCHEMA}")
+
+    messages = spread(read_table(spark, data_dir, "press_changes"), "msg_offset")
+    shots = decode_plant_shots(messages, ["machine_name", "time_stamp", *models]).dropna(subset="time_stamp")
+    means = materialize(shots.groupBy("machine_name", "time_stamp").agg(*(F.avg(name).alias(name) for name in models)))
+    readings = union_all(
+        _scaled(means.dropna(subset=model.sensor), model.sensor, model.value_min, model.value_max, number).drop(*models)
+        for number, model in enumerate(models.values())
+    )
+    keys = ["machine_name", "model_no"]
+    rebuilders = [_rebuilder(*_coders(model), is_bounded=True) for model in models.values()]
+    errors = smoothed_errors(materialize(with_position(readings, keys, ["time_stamp"])), keys, rebuilders)
+    sensor, model_id, threshold = (
+        F.lit([model[name] for model in models.values()])[F.col("model_no")].alias(name)
+        for name in ("sensor", "model_id", "threshold")
+    )
+    stretches = stretches_over_threshold(errors.select("*", threshold), keys)
+    return stretches.select("machine_name", sensor, model_id, *stretches.drop(*keys).columns)

@@ -43,6 +43,15 @@ SHOT_COLUMNS = (*IDENTITY_COLUMNS, "time_stamp", *SENSORS)
 PLANT_TEMPERATURES = (*(f"mold_temperature_{zone}" for zone in range(1, 13)), "hopper_temperature")
 PLANT_COLUMNS = (*PLANT_TEMPERATURES, "cavity", "ngmark")
 
+# In the plant's names each word starts with a capital, except in these.
+_IRREGULAR_PLANT_NAMES = {
+    "idx": "idx",
+    "time_stamp": "TimeStamp",
+    "average_screw_rpm": "Average_Screw_RPM",
+    "max_screw_rpm": "Max_Screw_RPM",
+    "clamp_open_time": "Clamp_open_time",
+}
+
 # Cells of the hand-kept defect records.
 DEFECT_KINDS = ("crack", "foreign_matter", "shrinkage", "first_run", "bubble")
 WEATHER_CELLS = ("temperature", "humidity", "fine_dust")
@@ -57,20 +66,33 @@ def fields(names: Iterable[str], data_type: str) -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
 
 
+def plant_name(column: str) -> str:
+    """What the plant's own systems call a shot column."""
+    return _IRREGULAR_PLANT_NAMES.get(column, column.title())
+
+
+LAYERS = "array<struct<weights: array<array<double>>, bias: array<double>>>"
+_MESSAGES = "msg_offset bigint, msg_time timestamp_ntz, msg_key string, msg_value string"
+
 TABLE_SCHEMAS = {
     "shots": f"""
         idx bigint, {fields(NAME_COLUMNS, "string")}, shot_number bigint, time_stamp timestamp_ntz,
         {fields(SENSORS + PLANT_TEMPERATURES, "double")}, cavity int, ngmark int""",
     "shot_landing": f"doc_id bigint, {fields(SHOT_COLUMNS + PLANT_COLUMNS, 'string')}",
     "shot_store": f"{fields(SHOT_COLUMNS, 'string')}, store_id string",
-    "shot_changes": "msg_offset bigint, msg_time timestamp_ntz, msg_key string, msg_value string",
+    "shot_changes": _MESSAGES,
+    "press_changes": _MESSAGES,
     "labeled_shots": f"""
         idx bigint, {fields(NAME_COLUMNS, "string")}, shot_number bigint, epoch_seconds double,
         {fields(BASE_SENSORS, "double")}, class_label int""",
-    "model_registry": """
+    "model_registry": f"""
         file_id string, model_name string, inserted_time timestamp_ntz,
-        data_min array<double>, data_max array<double>,
-        layers array<struct<weights: array<array<double>>, bias: array<double>>>""",
+        data_min array<double>, data_max array<double>, layers {LAYERS}""",
+    "one_class_models": """
+        file_id string, gamma double, rho double, support_vectors array<array<double>>, coefficients array<double>""",
+    "sequence_models": f"""
+        model_id string, sensor string, inserted_time timestamp_ntz, value_min double, value_max double,
+        threshold double, encoder {LAYERS}, generator {LAYERS}""",
     "reconstructions": f"""
         result_id string, idx bigint, time_stamp timestamp_ntz, scored_at timestamp_ntz,
         scaler_id string, {fields((f"in_{name}" for name in FEATURES), "double")},

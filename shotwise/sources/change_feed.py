@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shotwise.functions.cells import number, valid_time
 from shotwise.functions.frames import with_evaluated
 from shotwise.functions.plant import is_header
-from shotwise.schema import SENSORS, SHOT_COLUMNS, fields
+from shotwise.schema import SENSORS, SHOT_COLUMNS, fields, plant_name
 from shotwise.sources.tables import read_table, spread
 
 _STRICT_JSON = {
@@ -88,10 +88,15 @@ def typed_cells(columns: Sequence[str]) -> dict[str, Column]:
     return {name: readers[name](name) for name in columns if name in readers}
 
 
-def shots_of(opened: DataFrame, columns: Sequence[str]) -> DataFrame:
+def has_all_sensors() -> Column:
+    """Whether an opened message's document has a cell, readable or not, for every sensor."""
+    return F.expr(" AND ".join(f"document.{name} IS NOT NULL" for name in SENSORS))
+
+
+def shots_of(opened: DataFrame, columns: Sequence[str], *others: Column) -> DataFrame:
     """One typed row per opened message that holds a shot, which a landed header line is not."""
     documents = opened.where(F.col("document").isNotNull() & ~is_header("document.idx"))
-    cells = documents.selectExpr("msg_offset", "msg_time", *(f"document.{name}" for name in columns))
+    cells = documents.select("msg_offset", "msg_time", *(f"document.{name}" for name in columns), *others)
     return with_evaluated(cells, typed_cells(columns))
 
 
@@ -105,6 +110,12 @@ def decode_shots(messages: DataFrame, columns: Sequence[str] = SHOT_COLUMNS) ->
     return shots_of(open_messages(messages, document_type(columns)), columns)
 
 
+def decode_plant_shots(messages: DataFrame, columns: Sequence[str] = SHOT_COLUMNS) -> DataFrame:
+    """``decode_shots`` for a feed whose documents use the plant's own names."""
+    opened = open_messages(messages, document_type([plant_name(name) for name in columns]))
+    return shots_of(opened.withColumn("document", F.col("document").cast(document_type(columns))), columns)
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that hold no document."""
     return rejects_of(open_messages(messages, document_type([])))

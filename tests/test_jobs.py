@@ -7,6 +7,7 @@ import pytest
 
 from shotwise import cli
 from shotwise.plans import classification, detectors, quality, reports, sequences, training_sets
+from shotwise.sinks.warehouse import Warehouse
 from tests.support import after, assert_same_rows, write_tables
 from tests.test_against_sql import STATED
 
@@ -40,8 +41,11 @@ def test_each_json_level_is_parsed_once(spark, tiny_dir, capsys):
     assert capsys.readouterr().out.count("from_json(") == 2
 
 
-def test_the_series_export_starts_with_a_byte_order_mark(spark, tiny_dir, tmp_path):
-    sequences.prepare_sensor_windows(spark, tiny_dir, out_dir=str(tmp_path))
+def test_one_run_cuts_windows_of_several_sensors_and_exports_them_with_a_byte_order_mark(spark, sample_dir, tmp_path):
+    wanted = ["plasticizing_time", "max_switch_over_pressure"]
+    first = sequences.prepare_sensor_windows(spark, sample_dir, out_dir=str(tmp_path), sensors=wanted)
+    second = Warehouse(spark, str(tmp_path)).table(f"sensor_windows/{wanted[1]}/windows").read()
+    assert first.count() == second.count() == second.exceptAll(first).count() > 0
     sensors = "plasticizing_time,max_switch_over_pressure,cycle_time,max_injection_pressure,barrel_temperature_6"
     header = f"\ufefftime_stamp,{sensors}"
     assert {

@@ -1,5 +1,7 @@
 """Shuffles, splits, synthetic outliers and the adversarial models."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,6 +14,7 @@ from shotwise.plans import sequences, training_sets
 from shotwise.schema import BASE_SENSORS, SENSORS
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.tables import read_table
+from shotwise.sources.timed_shots import TimedShots
 from tests import brute_force
 from tests.support import after, assert_same_rows, feed, labelled_rows, load, pandas_of, rows_of, write_tables
 
@@ -113,10 +116,10 @@ def test_network_gradients_match_finite_differences():
 def test_the_window_model_finds_a_planted_disturbance(spark, tmp_path):
     values = np.clip(np.sin(np.arange(1500) / 8), -0.9, 0.9)
     values[900:930] = np.random.default_rng(6).choice([-0.9, 0.9], 30)
-    documents = (
+    documents = [
         {"machine_name": "m", "time_stamp": after(minutes=place)} | dict.fromkeys(SENSORS, str(value))
         for place, value in enumerate(values)
-    )
+    ]
     data_dir = write_tables(tmp_path / "in", shot_changes=feed(*documents))
     out_dir = str(tmp_path / "out")
     losses = pandas_of(sequences.train_window_gan(spark, data_dir, out_dir=out_dir, epochs=4), "epoch")
@@ -126,3 +129,35 @@ def test_the_window_model_finds_a_planted_disturbance(spark, tmp_path):
     assert after(minutes=925) <= stretch.end_time <= after(minutes=945)
     versions = Registry(Warehouse(spark, out_dir), data_dir).versions().groupBy("model_name").count()
     assert_same_rows(versions, [(name, 4) for name in WINDOW_NETWORKS])
+
+    old = [
+        {"machine_name": "m", "time_stamp": after(days=-90, minutes=place)} | dict.fromkeys(SENSORS, str(place % 50))
+        for place in range(900)
+    ]
+    write_tables(tmp_path / "in", shot_changes=feed(*documents, *old))
+    again = sequences.detect_window_anomalies(spark, data_dir, out_dir=out_dir, since=after(minutes=800))
+    assert_same_rows(again, [stretch])
+    timed = TimedShots(Warehouse(spark, out_dir), data_dir)
+    recent, everything = (timed.since(after(days=-days)) for days in (1, 100))
+    assert everything.count() == 2400 and set(recent.inputFiles()) < set(everything.inputFiles())
+
+
+def test_each_press_is_judged_by_the_newest_model_of_each_sensor(spark, tmp_path):
+    # This model answers every window with its mean.
+    model = {
+        "sensor": "max_screw_rpm",
+        "inserted_time": after(),
+        "value_min": 100.0,
+        "value_max": 120.0,
+        "encoder": [{"weights": [[0.01]] * 100, "bias": [0.0]}],
+        "generator": [{"weights": [[1.0] * 100], "bias": [0.0] * 100}],
+    }
+    models = [model | {"model_id": "a", "threshold": 9.0}, model | {"model_id": "b", "threshold": 0.75}]
+    documents = [
+        {"Machine_Name": press, "TimeStamp": after(minutes=at), "Max_Screw_RPM": str(110 + jump * (200 <= at < 220))}
+        for press, jump in {"calm": 0, "jumpy": 10}.items()
+        for at in range(400)
+    ]
+    data_dir = write_tables(tmp_path, press_changes=feed(*documents, documents[0]), sequence_models=models)
+    stretch = ("jumpy", "max_screw_rpm", "b", 0, after(minutes=200), after(minutes=219), 20, 1 - math.tanh(0.2), 0.75)
+    assert_same_rows(sequences.detect_press_disturbances(spark, data_dir), [stretch])
