@@ -5,26 +5,28 @@ a row's deviation is the mean of |x' S y| over the x and y of the whole batch.
 
 Large batches are not compared pair by pair. Rows whose vectors point the same way form a cone. If
 a row's products with a whole cone have one sign, their absolute sum is a single product with the
-cone's sum. Only the cones that a row's hyperplane cuts need a closer look.
+cone's sum. Only the cones that a row's hyperplane cuts are split into finer ones, until they are small
+enough to be compared row by row. Equal rows are one vector with a weight.
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotwise.functions.frames import with_evaluated
+from shotwise.functions.frames import union_all, with_evaluated
 from shotwise.functions.geometry import chunks, principal_axes
 from shotwise.operators.kernels import Arrays, map_groups, map_tiles, map_vectors, to_arrays
 from shotwise.operators.pca import fit_components, moment_sums, project
 from shotwise.operators.skew import Facts, attach, by_group_size
-from shotwise.session import TILE_ROWS, materialize
+from shotwise.session import TILE_ROWS, materialize, write_through
 
-# Cuts per axis of direction: at most, for exact sums, and always, for estimates. With four errors
-# that makes 4 * cuts ** 3 cones.
-_MOST_CUTS = 16
+# Cuts per axis of direction for estimates. With four errors that makes 4 * cuts ** 3 cones.
 _ESTIMATE_CUTS = 10
+# Halving a cone more often would go below the precision of a double.
+_FINEST_LEVEL = 52
 _BALANCING_PASSES = 4
 # A variance this far below the greatest, or a range this far below the values, is floating-point error.
 _FLAT_VARIANCE = 1e-15
@@ -47,60 +49,76 @@ def _centred(rows: DataFrame, keys: Sequence[str], errors: Sequence[str]) -> Dat
     return shifted.select(*rows.columns)
 
 
-def _with_cone(rows: DataFrame, vector: Sequence[str], cuts: str) -> DataFrame:
-    """Add the ``cone`` and ``pivot``, the vector's greatest entry by magnitude. Zero vectors are left out."""
+def _with_pivot(rows: DataFrame, vector: Sequence[str]) -> DataFrame:
+    """Add ``pivot``, the vector's greatest entry by magnitude, and its place, ``face``. Zero vectors are left out."""
     sizes = f"array({', '.join(f'abs({name})' for name in vector)})"
-    faced = with_evaluated(rows, {"face": F.expr(f"int(array_position({sizes}, array_max({sizes})))")})
-    pivoted = faced.withColumn("pivot", F.element_at(F.array(*vector), F.col("face"))).where("pivot != 0")
-    cone = "face"
-    for name in vector:
-        cone = f"({cone}) * {_MOST_CUTS} + least(floor(({name} / pivot + 1) / 2 * {cuts}), {cuts} - 1)"
-    return pivoted.withColumn("cone", F.expr(cone))
+    faced = with_evaluated(rows, {"face": F.expr(f"array_position({sizes}, array_max({sizes}))")})
+    return faced.withColumn("pivot", F.element_at(F.array(*vector), F.expr("int(face)"))).where("pivot != 0")
+
+
+def _cone(vector: Sequence[str], cuts: int) -> Column:
+    """The cone of a vector with a pivot, when every axis of direction has so many cuts. With none, all are in one."""
+    cells = (f"least(floor(({name} / pivot + 1) / 2 * {cuts}), {cuts - 1})" for name in vector)
+    return F.expr(f"concat_ws(' ', face, {', '.join(cells)})") if cuts else F.lit("")
 
 
 def _cone_sums(vector: Sequence[str]) -> list[Column]:
     return [F.expr(f"sum({name} * sign(pivot)) AS {name}_sum") for name in vector]
 
 
-def _by_cones(rows: DataFrame, keys: Sequence[str], errors: Sequence[str]) -> DataFrame:
-    width, limit = len(errors), TILE_ROWS.of(rows)
-    white = [f"w{axis}" for axis in range(width)]
-    query = [f"q{axis}" for axis in range(width)]
+def _whitened(rows: DataFrame, keys: Sequence[str], errors: Sequence[str]) -> DataFrame:
+    """Along S's own axes, x' S y is q(x) . w(y), and the whitened w spread evenly over the cones.
+
+    Equal rows become one, with their smallest ``id``, and with their number as a factor of w.
+    """
+    width = len(errors)
     components = Facts(fit_components(rows, keys, errors, width, standardized=False))
-    # Along S's own axes, x' S y is q(x) . w(y), and the whitened w spread evenly over the cones.
-    rotated = project(rows, components.rows, keys, errors, width)
+    distinct = rows.groupBy(*keys, *errors).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    rotated = project(distinct, components.rows, keys, errors, width)
     spread = [f"IF(variances[{axis}] > variances[0] * {_FLAT_VARIANCE}, variances[{axis}], 0)" for axis in range(width)]
-    vectors = materialize(
-        components.onto(rotated, keys).selectExpr(
-            *keys,
-            "id",
-            "n_rows",
-            *(f"nvl(try_divide(pc{axis + 1}, sqrt({spread[axis]})), 0) AS w{axis}" for axis in range(width)),
-            *(f"pc{axis + 1} * pow({spread[axis]}, 1.5) / (n_rows - 1) AS q{axis}" for axis in range(width)),
-        )
-    )
-    cuts = f"least(ceil(pow(n_rows / {limit}, 1 / {max(width - 1, 1)})), {_MOST_CUTS})"
-    members = _with_cone(vectors, white, cuts)
-    cones = members.groupBy(*keys, "cone").agg(
-        *_cone_sums(white), *(F.expr(f"{edge}({w} / pivot) AS {w}_{edge}") for w in white for edge in ("min", "max"))
+    return components.onto(rotated, keys).selectExpr(
+        *keys,
+        *errors,
+        "id",
+        *(f"copies * nvl(try_divide(pc{axis + 1}, sqrt({spread[axis]})), 0) AS w{axis}" for axis in range(width)),
+        *(f"pc{axis + 1} * pow({spread[axis]}, 1.5) / (n_rows - 1) AS q{axis}" for axis in range(width)),
     )
+
+
+def _by_cones(rows: DataFrame, keys: Sequence[str], errors: Sequence[str]) -> DataFrame:
+    limit = TILE_ROWS.of(rows)
+    white, query = ([f"{letter}{axis}" for axis in range(len(errors))] for letter in "wq")
+    vectors = write_through(_whitened(rows, keys, errors))
     lowest, highest = (
         " + ".join(f"{pick}({q} * {w}_min, {q} * {w}_max)" for q, w in zip(query, white))
         for pick in ("least", "greatest")
     )
-    is_cut = F.expr(f"{lowest} < 0 AND {highest} > 0")
-    meetings = attach(vectors.select(*keys, "id", *query), cones, keys, "left")
-    product = F.expr(" + ".join(f"{q} * {w}_sum" for q, w in zip(query, white)))
-    whole = meetings.select(*keys, "id", F.when(~is_cut, F.abs(product)).otherwise(0).alias("part"))
-    looked_into = map_tiles(
-        materialize(meetings.where(is_cut).select(*keys, "cone", "id", F.array(*query).alias("vector"))),
-        members.select(*keys, "cone", "id", F.array(*white).alias("vector")),
-        [*keys, "cone"],
-        lambda left, right: {"id": left["id"], "part": _absolute_sums(left["vector"], right["vector"])},
-        f"id {rows.schema['id'].dataType.simpleString()}, part double",
-        limit,
-    )
-    return whole.unionByName(looked_into.drop("cone")).groupBy(*keys, "id").agg(F.sum("part").alias("deviation"))
+    product = " + ".join(f"{q} * {w}_sum" for q, w in zip(query, white))
+    unless_cut = f"IF({lowest} < 0 AND {highest} > 0, NULL, abs({product})) AS part"
+    extents = [F.expr(f"{edge}({w} / pivot) AS {w}_{edge}") for w in white for edge in ("min", "max")]
+
+    visitors, parts = vectors.select(*keys, "id", *query, _cone(white, 0).alias("parent")), []
+    for level in count():
+        members = _with_pivot(vectors, white).withColumn("cone", _cone(white, 2**level))
+        is_leaf = ((F.count("*") <= limit) | F.lit(level == _FINEST_LEVEL)).alias("is_leaf")
+        cones = members.groupBy(*keys, _cone(white, 2**level // 2).alias("parent"), "cone")
+        met = attach(visitors, cones.agg(*_cone_sums(white), *extents, is_leaf), [*keys, "parent"])
+        meetings = write_through(met.selectExpr(*keys, "id", *query, "cone", "is_leaf", unless_cut))
+        looked_into = map_tiles(
+            meetings.where("part IS NULL AND is_leaf").select(*keys, "cone", "id", F.array(*query).alias("vector")),
+            members.select(*keys, "cone", "id", F.array(*white).alias("vector")),
+            [*keys, "cone"],
+            lambda left, right: {"id": left["id"], "part": _absolute_sums(left["vector"], right["vector"])},
+            f"id {rows.schema['id'].dataType.simpleString()}, part double",
+            limit,
+        )
+        parts += [meetings.select("id", "part"), looked_into.select("id", "part")]
+        visitors = meetings.where("part IS NULL AND NOT is_leaf").selectExpr(*keys, "id", *query, "cone AS parent")
+        if visitors.isEmpty():
+            break
+    sums = union_all(parts).groupBy("id").agg(F.sum("part").alias("deviation"))
+    by_value = vectors.join(sums, "id", "left").selectExpr(*keys, *errors, "nvl(deviation, 0) AS deviation")
+    return attach(rows, by_value, [*keys, *errors]).drop(*errors)
 
 
 def pairwise_deviations(rows: DataFrame, keys: Sequence[str], errors: Sequence[str]) -> DataFrame:
@@ -176,7 +194,8 @@ def with_estimated_deviation(rows: DataFrame, errors: Sequence[str]) -> DataFram
     real = variances > variances[0] * _FLAT_VARIANCE
     basis = _balanced_basis(centred, errors, axes[real].T / np.sqrt(variances[real]))
     white = _transformed(centred, errors, basis)
-    cones = _with_cone(white, white.columns, str(_ESTIMATE_CUTS)).groupBy("cone").agg(*_cone_sums(white.columns))
+    cone = _cone(white.columns, _ESTIMATE_CUTS).alias("cone")
+    cones = _with_pivot(white, white.columns).groupBy(cone).agg(*_cone_sums(white.columns))
     sums = np.column_stack(list(to_arrays(cones.toArrow().sort_by("cone"), ["cone"]).values()))
     summary = sums @ np.linalg.pinv(basis) @ covariance / moments.n_rows
 
