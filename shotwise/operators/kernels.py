@@ -158,12 +158,14 @@ def map_tiles(
     kernel: TileKernel,
     schema: str,
     limit: int,
+    symmetric: bool = False,
 ) -> DataFrame:
     """Bring every visitor together with the residents that share its keys, about ``limit`` of each at a time.
 
     Both sides need an ``id`` and are read twice, so they should be stored. A key with too many
     visitors is dealt into lanes, one with too many residents into shards, and ``kernel`` runs once
-    per lane and shard. It should reduce the tile to a few rows per visitor.
+    per lane and shard. It should reduce the tile to a few rows per visitor. If both sides are the same
+    rows and the work is ``symmetric``, only one of each two mirror tiles is formed.
     """
 
     def parts(rows: DataFrame, name: str) -> DataFrame:
@@ -179,7 +181,7 @@ def map_tiles(
             f"pmod(xxhash64(id), {own}s) AS {own}",
             f"explode(sequence(0, {other}s - 1)) AS {other}",
         )
-        return _grouped(placed, tile)
+        return _grouped(placed.where("_lane <= _shard") if symmetric else placed, tile)
 
     result = _keyed_schema(visitors, keys, schema)
     target = to_arrow_schema(result)

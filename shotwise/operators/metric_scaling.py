@@ -117,11 +117,9 @@ def _head_start(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 
 def _tile_sums(points: Arrays, others: Arrays) -> Arrays:
-    """``_pair_sums`` for both sides of a tile. Its mirror image holds the same pairs, so only one of them works."""
+    """``_pair_sums`` for both sides of a tile."""
     if points["id"].min() == others["id"].min():
         return {"id": points["id"], **_pair_sums(points["scores"], points["place"])}
-    if points["id"].min() > others["id"].min():
-        return {"id": points["id"][:0], **_pair_sums(points["scores"][:0], points["place"][:0])}
     both = {name: np.concatenate([points[name], others[name]]) for name in points}
     middle, end = len(points["id"]), len(both["id"])
     blocks = product(chunks(middle, _BLOCK_ROWS), chunks(end, _BLOCK_ROWS, middle))
@@ -136,7 +134,7 @@ def _exact_step(layout: DataFrame, keys: Sequence[str]) -> DataFrame:
     points = layout.select(*keys, "id", "scores", "place")
     schema = "id bigint, pull array<double>, stretch double, misfit double"
     sums = (
-        map_tiles(points, points, keys, _tile_sums, schema, TILE_ROWS.of(layout))
+        map_tiles(points, points, keys, _tile_sums, schema, TILE_ROWS.of(layout), symmetric=True)
         .groupBy("id")
         .agg(
             F.expr("array(sum(pull[0]), sum(pull[1])) AS pull"),
