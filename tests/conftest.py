@@ -1,13 +1,12 @@
 """One local Spark session for all tests, and the folders of the sample tables."""
 
-import os
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from shotwise.session import BROADCAST_BYTES, GROUP_ROWS, MATRIX_ROWS, TILE_ROWS, build_session
-from tests.support import settings, write_awkward_tables
+from tests.support import sample_folder, settings, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,12 +30,12 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

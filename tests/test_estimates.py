@@ -11,7 +11,7 @@ from shotwise.functions.frames import local_frame
 from shotwise.operators.significance import pearson_tests
 from shotwise.plans import defects, defects_sql, quality, sensors
 from shotwise.schema import BASE_SENSORS, SENSORS
-from tests.support import after, assert_same_rows, load, pandas_of, run_sql, write_tables
+from tests.support import after, assert_same_rows, load, pandas_of, run_sql, settings, write_tables
 
 
 def readings_by(data_dir, key, columns) -> dict:
@@ -57,6 +57,19 @@ def test_approx_trim_fences(spark, data_dir):
         assert row.n_outside == ((values < row.low_fence - 1e-9) | (values > row.high_fence + 1e-9)).sum()
 
 
+def test_quantiles_and_fences_beyond_the_size_of_the_sketch(spark, tmp_path):
+    values = np.random.default_rng(12).lognormal(size=400_000)
+    shots = {"idx": range(len(values)), "additional_info_1": ["cap"] * len(values), "cycle_time": values}
+    pd.DataFrame(shots).to_parquet(tmp_path / "shots.parquet", row_group_size=50_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        quantiles = sensors.approx_sensor_quantiles(spark, str(tmp_path)).collect()
+        (fences,) = sensors.approx_trim_fences(spark, str(tmp_path)).collect()
+    estimates = [(row.estimate, row.per_mille / 1000) for row in quantiles]
+    estimates += [(fences.q_low, 0.025), (fences.q_high, 0.975)]
+    assert len(estimates) == 9 and all(is_near_quantile(values, *estimate) for estimate in estimates)
+    assert fences.n_outside == (values > fences.high_fence).sum() > 0
+
+
 def test_approx_distinct_counts_beyond_the_size_of_the_sketch(spark, tmp_path):
     shots = [{"idx": str(number), "time_stamp": str(after(seconds=number // 2 * 2))} for number in range(60_000)]
     odd = [{"idx": idx, "time_stamp": str(after(days=9))} for idx in ("", None, "idx")] + [
