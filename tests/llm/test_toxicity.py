@@ -1,4 +1,3 @@
-import os
 import random
 
 import numpy as np
@@ -10,6 +9,7 @@ from shotwise.llm.kneser_ney import estimate
 from shotwise.llm.queries import toxicity_scores
 from shotwise.llm.toxicity import learn_toxicity, toxicity_score
 from tests.llm.support import documents, odd_rows, prose
+from tests.support import sample_folder
 
 # Insults made up for the tests.
 INSULTS = ("grobnik", "snarfle", "blortish")
@@ -64,7 +64,7 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 
 
 def test_held_out_sample_labels_are_predicted(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    folder = sample_folder("sf0.1")
     judged = toxicity_scores(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
     predicted, toxic = np.array(judged.select("predicted", "toxic").collect()).T
     assert 2 * (predicted & toxic).sum() / (predicted.sum() + toxic.sum()) > 0.9
