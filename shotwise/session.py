@@ -9,7 +9,7 @@ from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -82,11 +82,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
-    """``materialize``, together with the values of some aggregates that are taken in the same pass."""
-    observation = Observation()
-    named = (measure.alias(str(number)) for number, measure in enumerate(measures))
-    stored = materialize(frame.observe(observation, *named))
-    return stored, [observation.get[str(number)] for number in range(len(measures))]
+    """``materialize``, together with some numeric or text aggregates that are taken in the same pass.
+
+    They are read from the finished plan. An ``Observation`` would do, but in Spark 4.1 it leaves the session in a
+    state in which no freshly fitted Spark ML model can be sent to the executors.
+    """
+    name = f"measures_{uuid.uuid4().hex}"
+    observed = frame.observe(name, *measures)
+    stored = materialize(observed)
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, [values.get(place) for place in range(len(measures))]
 
 
 def write_through(frame: DataFrame) -> DataFrame:
