@@ -6,6 +6,7 @@ with its short lines, which a threshold alone would lose.
 """
 
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 from shotwise.llm.batches import Columns, map_texts, strings
 from shotwise.llm.html_lines import PROSE, Element, Line, read_lines
 
-# On a page that declares its article, text elsewhere counts this much.
-_OUTSIDE_ARTICLE = 0.1
+# Text counts so many times as much in an element that is declared as content, and beside the page's headline.
+_DECLARED_WEIGHT = 10
+_HEADLINE_WEIGHT = 3
+_WHOLE_PAGE = ("", "html", "body")
 
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters outside links per tag, for each line. The text of furniture does not count."""
-    ratios = np.array([0.0 if line.block.furniture else line.plain_chars / max(line.tags, 1) for line in lines])
-    declared = np.array([line.block.article is not None for line in lines], bool)
-    return np.where(declared, ratios, _OUTSIDE_ARTICLE * ratios) if ratios[declared].any() else ratios
+    return np.array([0.0 if line.block.furniture else line.plain_chars / max(line.tags, 1) for line in lines])
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -43,17 +44,18 @@ def dense_cluster(ratios: np.ndarray) -> np.ndarray:
         dense = nearer
 
 
-def _region(block: Element, known: dict[Element, Element]) -> Element:
-    """The declared article around a block, or else the nearest container that holds more than one line."""
-    element, passed = block.article or block, []
-    while element not in known and element.parent and element is not element.article:
-        if element.block is element and element.tag not in PROSE and element.end_line - element.first_line > 1:
-            break
-        passed.append(element)
-        element = element.parent
-    region = known.get(element, element)
-    known.update(dict.fromkeys(passed, region))
-    return region
+def _regions(lines: list[Line]) -> list[Element]:
+    """For each line, the article element around it, or else the nearest container that holds more than one line."""
+    known: dict[Element, Element] = {}
+    for line in lines:
+        element, passed = line.block.article or line.block, [line.block]
+        while element not in known and element.parent and element is not element.article:
+            if element.block is element and element.tag not in PROSE and element.end_line - element.first_line > 1:
+                break
+            passed.append(element)
+            element = element.parent
+        known.update(dict.fromkeys(passed, known.get(element, element)))
+    return [known[line.block] for line in lines]
 
 
 def _belongs(line: Line, region: Element, dense: bool) -> bool:
@@ -61,37 +63,44 @@ def _belongs(line: Line, region: Element, dense: bool) -> bool:
     paragraph = line.block.tag in PROSE and line.block.tag != "li"
     if line.block.furniture or 2 * line.plain_chars < len(line.text) and not (paragraph and region.article):
         return False
-    return dense or line.block.tag in PROSE or region.tag not in ("", "html", "body")
+    return dense or line.block.tag in PROSE or region.tag not in _WHOLE_PAGE
+
+
+def _are_like_sections(one: Element, other: Element) -> bool:
+    same_kind = (one.parent, one.tag, one.classes) == (other.parent, other.tag, other.classes)
+    return one is other or same_kind and bool(one.classes or one.tag == "section")
+
+
+def _goes_on(line: Line, region: Element) -> bool:
+    """Whether a line next to the region is its headline, or running text of the container around it."""
+    around = region.parent.block
+    beside = line.block.tag in PROSE and line.block.parent.block is around and around.tag not in _WHOLE_PAGE
+    return _belongs(line, region, dense=False) and (line.block.tag == "h1" or beside and not region.article)
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page, a block per line."""
     lines = read_lines(html)
-    ratios = tag_ratios(lines)
+    ratios, regions = tag_ratios(lines), _regions(lines)
     if not ratios.any():
         return ""
+    headed = {region for line, region in zip(lines, regions) if line.block.tag == "h1"}
+    ratios *= [_DECLARED_WEIGHT if line.block.declared else 1 for line in lines]
+    ratios *= [_HEADLINE_WEIGHT if region in headed and region.tag not in _WHOLE_PAGE else 1 for region in regions]
     dense = dense_cluster(np.where(ratios > 0, smooth(ratios, sigma), 0))
-    weights, known = Counter(), {}
+
+    weights = Counter()
     for number in np.flatnonzero(dense):
-        weights[_region(lines[number].block, known)] += ratios[number]
+        weights[regions[number]] += ratios[number]
     best = max(weights, key=weights.get)
-    # An article may be set as several like sections, or go on in the container around its densest part.
-    regions = [
-        region
-        for region in weights
-        if (region.parent, region.tag, region.classes) == (best.parent, best.tag, best.classes)
-        or (region is best.parent and not best.article and region.tag not in ("", "html", "body"))
-    ]
-    chosen = {
-        number
-        for region in regions
-        for number in range(region.first_line, region.end_line)
-        if _belongs(lines[number], region, dense[number])
-    }
-    before = min(region.first_line for region in regions) - 1
-    if before >= 0 and lines[before].block.tag == "h1" and ratios[before]:
-        chosen.add(before)
-    return "\n".join(lines[number].text for number in sorted(chosen))
+    sections = {region for region in regions if _are_like_sections(region, best)}
+    inside = sorted({number for section in sections for number in range(section.first_line, section.end_line)})
+    before, after = (
+        list(takewhile(lambda number: _goes_on(lines[number], best), numbers))
+        for numbers in (reversed(range(inside[0])), range(inside[-1] + 1, len(lines)))
+    )
+    chosen = [*reversed(before), *(number for number in inside if _belongs(lines[number], best, dense[number])), *after]
+    return "\n".join(lines[number].text for number in chosen)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

@@ -30,11 +30,17 @@ FURNITURE_WORDS = frozenset(
     copyright disclaimer footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup
     promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-# Words with which a class name describes a wrapper's layout and not its content, as in 'has-sidebar'.
-LAYOUT_WORDS = frozenset("has no with without".split())
+# Words with which a class name describes a layout or a topic and not the element, as in 'has-sidebar'.
+LAYOUT_WORDS = frozenset("category has no tag with without".split())
 # Start tags that end the elements named with them, whose own end tags are optional.
-ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"),
-            "tr": ("td", "th", "tr")}
+ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # No character has so high a number, and Python refuses to convert thousands of digits.
@@ -50,6 +56,7 @@ class Element:
     parent: "Element | None" = None
     block: "Element | None" = None
     article: "Element | None" = None
+    declared: bool = False
     furniture: bool = False
     unseen: bool = False
     link: bool = False
@@ -120,10 +127,11 @@ class _LineReader(HTMLParser):
         parent = self._top
         main = tag == "main" or attributes.get("role") == "main"
         marked = bool(attributes) and tag not in ("html", "body") and _marked_as_furniture(attributes)
-        headline = tag == "header" and parent.article is not None
+        headline = tag == "header" and parent.declared
         child = Element(tag, attributes.get("class") or "", parent, first_line=len(self.lines))
         child.block = child if tag in BLOCKS else parent.block
-        child.article = child if main or tag == "article" else parent.article
+        child.article = child if tag == "article" else parent.article
+        child.declared = parent.declared or main or tag == "article"
         child.furniture = not main and (parent.furniture or marked or tag in FURNITURE and not headline)
         child.unseen = parent.unseen or tag in UNSEEN or _hidden(attributes)
         child.link = parent.link or tag == "a" and "href" in attributes

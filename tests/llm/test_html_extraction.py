@@ -30,6 +30,10 @@ LAYOUTS = {
     "nameless_divs": f"""<body><div class="a"><ul>{LINKS}</ul></div><div class="b"><span>Log in</span></div>
         <div class="c">{BODY}<ul>{LINKS}</ul></div>
         <div class="d"><div><b>Ann</b></div><div><i>Nice one</i></div></div><div class="e">All rights kept</div>""",
+    "wordy_bare_divs": f"""<div><div>{CHATTER}</div><div>{LINKS}</div><div>{BODY}</div>
+        <div><h3>3 replies</h3><p>{CHATTER}</p><p>{CHATTER}</p></div><div><p>{CHATTER}</p><p>Imprint</p></div></div>""",
+    "main_with_extras": f"""<main><div>{BODY}</div><div><div><b>Ann</b></div><p>{CHATTER}</p></div></main>""",
+    "lead_and_body": f"<div><h1>Short shots</h1><div><p>{FIRST}<p>Why?<p>{SECOND}</div><p>End.</p></div><p>Imprint",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<tr><td>Imprint<td>Contact</table>",
     "flat": f"<body><div>Home</div><ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><div>Imprint</div></body>",
     "sections": f"""<h1>Short shots</h1><div><section><p>{FIRST}<p>Why?</section><div class="promo">{CHATTER}</div>
