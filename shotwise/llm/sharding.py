@@ -12,6 +12,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shotwise.llm.corpus import store
 from shotwise.operators.ordering import with_position
 
 _FEISTEL_STEPS = 6
@@ -46,11 +47,10 @@ def assign_shards(rows: DataFrame, n_shards: int, order: Sequence[str] = ("doc_i
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    packed = rows.select(
-        F.struct(*order).alias("key"), F.monotonically_increasing_id().alias("tie"), F.struct("*").alias("row")
-    )
+    tie = F.monotonically_increasing_id().alias("tie")
+    packed = store(rows.select(F.struct(*order).alias("key"), tie, F.struct("*").alias("row")))
     numbered = with_position(packed, [], ["key", "tie"])
-    placed = numbered.select("row", permuted(F.col("position"), rows.count(), seed).alias("place"))
+    placed = numbered.select("row", permuted(F.col("position"), packed.count(), seed).alias("place"))
     return placed.select(
         *(F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")),
         (F.col("place") % n_shards).cast("int").alias("shard"),
