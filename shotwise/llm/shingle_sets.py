@@ -113,7 +113,7 @@ def rarest_first(sets: DataFrame, percent: int, overlap: int) -> DataFrame:
     frequencies = store(uses.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1"))
     # Both sides are shuffled for this join, so adaptive execution can split a very frequent shingle.
     ranked = (
-        uses.join(frequencies.hint("shuffle_hash"), "shingle")
+        uses.join(frequencies, "shingle")
         .repartition("node")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ranked"))

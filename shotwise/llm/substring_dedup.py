@@ -61,7 +61,7 @@ def _recurring_stretches(texts: DataFrame, width: int) -> DataFrame:
     stretches = store(map_texts(texts, cut, schema))
     recurring = store(stretches.groupBy("anchor").count().where("count > 1").select("anchor"))
     # Both sides are shuffled for this join, so adaptive execution can split a very frequent anchor.
-    return store(stretches.join(recurring.hint("shuffle_hash"), "anchor"))
+    return store(stretches.join(recurring, "anchor"))
 
 
 def _with_words(texts: DataFrame, stretches: DataFrame, width: int, shard_stretches: int) -> DataFrame:
@@ -96,7 +96,7 @@ def _located(pieces: DataFrame, width: int, shard_stretches: int) -> DataFrame:
     n_shards = max(ceil(pieces.agg(F.approx_count_distinct("digest")).first()[0] / shard_stretches), 1)
     distinct = pieces.groupBy("digest", "text", F.pmod(F.xxhash64("route"), F.lit(n_shards)).alias("bucket")).count()
     masks = store(map_buckets(distinct, search, "digest binary, mask long"))
-    finds = pieces.join(masks.hint("shuffle_hash"), "digest").groupBy(*DOCUMENT_KEY)
+    finds = pieces.join(masks, "digest").groupBy(*DOCUMENT_KEY)
     return store(finds.agg(F.collect_set(F.struct("first", "mask")).alias("finds")))
 
 
