@@ -109,8 +109,8 @@ class _BlockPair:
         self.nodes, self.weights = flat(sides.field("node")), flat(sides.field("weight"))
         self.vectors = _in_range(flat(sides.field("vector")).reshape(len(self.nodes), -1))
         self.squares = (self.vectors**2).sum(axis=1)
-        self.units = _unit(self.vectors)
-        self.projected = self.units @ axes
+        self.projected = _unit(self.vectors) @ axes
+        self.rough = _unit(self.vectors).astype(np.float32)
         self.threshold = threshold
         self.links = np.zeros(len(self.nodes), np.int64)
         self.roots = np.arange(len(self.nodes))
@@ -130,7 +130,8 @@ class _BlockPair:
                     self.join(a_half, b_half)
 
     def _compare(self, a: slice, b: slice) -> None:
-        near = self.units[a] @ self.units[b].T >= self.threshold - _SLACK
+        most_error = (self.rough.shape[1] + 2) * np.finfo(np.float32).eps
+        near = self.rough[a] @ self.rough[b].T >= self.threshold - most_error
         rows, columns = a.start + np.flatnonzero(near.any(axis=1)), b.start + np.flatnonzero(near.any(axis=0))
         products = self.vectors[rows] @ self.vectors[columns].T
         cosines = products / np.sqrt(np.outer(self.squares[rows], self.squares[columns]))
