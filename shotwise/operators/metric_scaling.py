@@ -18,7 +18,7 @@ from shotwise.operators.kernels import Arrays, map_groups, map_tiles
 from shotwise.operators.pca import with_principal_plane
 from shotwise.operators.scaling import fit_standard, standardize
 from shotwise.operators.skew import attach, by_group_size
-from shotwise.session import MATRIX_ROWS, TILE_ROWS, materialize, write_through
+from shotwise.session import MATRIX_ROWS, TILE_ROWS, materialize, release, write_through
 
 # A layout is final once another step would lower its stress by less than SMALLEST_GAIN. A large group's
 # next step is not tried: an upper bound on its gain, about twice the true one, must be under PROVEN_GAIN.
@@ -147,7 +147,9 @@ def _exact_step(layout: DataFrame, keys: Sequence[str]) -> DataFrame:
     totals = moved.groupBy(*keys).agg(
         F.expr("sum(misfit) / 2 AS stress"), F.expr(f"sum((size + 2 * stretch) * {squared_move}) AS gain")
     )
-    return attach(moved, totals, keys)
+    stepped = write_through(attach(moved, totals, keys))
+    release(moved)
+    return stepped
 
 
 def _by_tiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -158,11 +160,13 @@ def _by_tiles(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> D
         "place": F.when(false_start, F.col("principal")).otherwise(F.col("proposal")),
         "ceiling": F.lit(float("inf")),
     }
-    finished = []
+    finished, stepped = [], layout
     while not layout.isEmpty():
-        stepped = _exact_step(layout, keys)
-        finished.append(stepped.where(is_final))
+        previous, stepped = stepped, _exact_step(layout, keys)
+        release(previous)
+        finished.append(materialize(stepped.where(is_final)))
         layout = stepped.where(~is_final).withColumns(advanced).select(*layout.columns)
+    release(stepped)
     return union_all(finished).selectExpr(*keys, "id", "place[0] AS dim1", "place[1] AS dim2", "stress")
 
 

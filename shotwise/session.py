@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from threading import Lock
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 T = TypeVar("T")
 
 _CHOOSING_FOLDER = Lock()
+# The folders that this run has made for intermediate tables. They are the only ones that it ever removes.
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -94,15 +97,31 @@ def measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
     return stored, [values.get(place) for place in range(len(measures))]
 
 
-def write_through(frame: DataFrame) -> DataFrame:
+def write_through(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, which can be read by column and has its true size.
 
     A checkpoint keeps its plan's size estimate. Joins multiply estimates, so in a loop that joins its
     state with itself their number of digits grows exponentially and planning stalls.
     """
     path = scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    frame.write.parquet(path, compression=compression)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _OWN_FOLDERS[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the room of results of ``write_through`` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if path := _OWN_FOLDERS.pop(table, None):
+            files, location = locate(table.sparkSession, path)
+            files.delete(location, True)
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def task_count(spark: SparkSession) -> int:

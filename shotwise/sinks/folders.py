@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from shotwise.session import locate
+
 # A write may be cut into sub-folders by the value of this column.
 PART = "part"
 
@@ -37,12 +39,8 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
-
     def _names_in(self, path: str) -> list[str]:
-        files, location = self._locate(path)
+        files, location = locate(self.spark, path)
         return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
 
     def writes(self) -> list[Write]:
@@ -92,6 +90,6 @@ class Folder:
         name = f"{number:08d}.{'whole' if whole else 'part'}.{batch or attempt}.{attempt}"
         write = Write(number, whole, batch or attempt, f"{self.path}/{name}")
         save(write.path)
-        files, marker = self._locate(f"{self.path}/{_MARKERS}/{name}")
+        files, marker = locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
         files.create(marker, False).close()
         return write
