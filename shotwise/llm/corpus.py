@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shotwise.session import scratch_folder
+from shotwise.session import write_through
 
 # Ids may be null or used twice, so results find their way back to a row by its id and its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -45,14 +45,12 @@ def store(frame: DataFrame) -> DataFrame:
     Nothing can need the shuffle files that led to the table again, so Spark is told to free them at once.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark)
     usual = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path, compression="zstd")
+        return write_through(frame, "zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, usual)
-    return spark.read.schema(frame.schema).parquet(path)
 
 
 def text_bytes(docs: DataFrame) -> int:
