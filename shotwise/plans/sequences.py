@@ -64,11 +64,12 @@ def _line_readings(shots: DataFrame) -> DataFrame:
 
 
 def _means_by_time(readings: DataFrame, ranges: DataFrame, sensors: Sequence[str]) -> DataFrame:
-    return cleanse(readings, [], SENSORS, ranges).groupBy("time_stamp").agg(*(F.avg(name).alias(name) for name in sensors))
+    cleansed = cleanse(readings, [], SENSORS, ranges)
+    return cleansed.groupBy("time_stamp").agg(*(F.avg(name).alias(name) for name in sensors))
 
 
 def _whole_series(warehouse: Warehouse, data_dir: str, sensors: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The named line's cleansed readings, one per ``time_stamp`` and ``position``, and the ranges that cleansed them."""
+    """The named line's cleansed readings, one per ``time_stamp`` and ``position``, and their usual ranges."""
     columns = ("machine_name", "time_stamp", *SENSORS)
     exported = list(dict.fromkeys((*sensors, *EXPORTED_SENSORS)))
     opened = open_for_triage(read_messages(warehouse.spark, data_dir), columns)
@@ -90,7 +91,8 @@ def _whole_series(warehouse: Warehouse, data_dir: str, sensors: Sequence[str]) -
 
 def _scaled(series: DataFrame, sensor: str, low: float, high: float, model_no: int = 0) -> DataFrame:
     """Add the sensor as a ``value`` on which the training range is [-1, 1], without clipping, and the ``model_no``."""
-    return series.withColumns({"value": 2 * (F.col(sensor) - low) / (high - low or 1.0) - 1, "model_no": F.lit(model_no)})
+    value = 2 * (F.col(sensor) - low) / (high - low or 1.0) - 1
+    return series.withColumns({"value": value, "model_no": F.lit(model_no)})
 
 
 def _rebuilder(encoder: Network, generator: Network, is_bounded: bool = False) -> Rebuilder:
@@ -118,8 +120,8 @@ def prepare_sensor_windows(
             f"slice({sensor}, 1, {WINDOW_SIZE}) AS window_values",
             f"{sensor}[{WINDOW_SIZE}] AS target_value",
         )
-        tables = {"windows": windows, "times": series.select("position", "time_stamp")}
-        outputs += [partial(warehouse.table(f"sensor_windows/{sensor}/{name}").replace, tables[name]) for name in tables]
+        for name, rows in {"windows": windows, "times": series.select("position", "time_stamp")}.items():
+            outputs.append(partial(warehouse.table(f"sensor_windows/{sensor}/{name}").replace, rows))
     return concurrently(spark, outputs)[0]
 
 
@@ -165,7 +167,8 @@ def _recent_series(feed: TimedShots, ranges: DataFrame, since: datetime) -> Data
     """The cleansed series from ``since`` on, with enough lead for all windows that hold its first position."""
     is_lead = F.col("time_stamp") < instant(since)
     for start in [start for start in feed.part_starts() if start < since] or [since]:
-        means = materialize(_means_by_time(_line_readings(feed.since(start).where("is_filled")), ranges, [MODELLED_SENSOR]))
+        readings = _line_readings(feed.since(start).where("is_filled"))
+        means = materialize(_means_by_time(readings, ranges, [MODELLED_SENSOR]))
         lead = means.where(is_lead).orderBy(F.desc("time_stamp")).take(WINDOW_SIZE - 1)
         if len(lead) == WINDOW_SIZE - 1:
             break
@@ -183,8 +186,8 @@ def detect_window_anomalies(
     """
     warehouse = Warehouse(spark, out_dir)
     saved = _detector_table(warehouse)
-    steps = [partial(TimedShots, warehouse, data_dir), partial(train_window_gan, spark, data_dir, out_dir=warehouse.root)]
-    feed = concurrently(spark, steps[:1] if saved.exists() else steps)[0]
+    training = [] if saved.exists() else [partial(train_window_gan, spark, data_dir, out_dir=warehouse.root)]
+    feed = concurrently(spark, [partial(TimedShots, warehouse, data_dir), *training])[0]
     detector, now = saved.read().first(), feed.latest_time()
     if detector is None or now is None:
         return local_frame(spark, [], _STRETCH_SCHEMA)

@@ -37,7 +37,7 @@ _REFRESH_SCHEMA = f"""
 
 
 def weekly_flag_quality(log: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Judge a reconstruction log by labels with a text idx, per week from Monday. Any outlier label of a shot counts."""
+    """Judge a reconstruction log by labels with a text idx, per week from Monday. Any outlier label counts."""
     labels = labelled.groupBy(integer("idx").alias("idx")).agg(F.max("class_label").alias("class_label"))
     monday = F.expr("date_sub(date(time_stamp), weekday(date(time_stamp))) AS week_start")
     losses = log.select(monday, "idx", *absolute_errors()).select("week_start", "idx", mean_error())
@@ -86,7 +86,8 @@ def refresh_scoring_model(
 
     shots = shots.drop("idx").withColumnRenamed("shot_key", "idx")
     if old_network:
-        before = Autoencoder(model.scaler, old_network).score(shots).selectExpr(*shots.columns, "loss_mae AS loss_before")
+        before = Autoencoder(model.scaler, old_network).score(shots)
+        before = before.selectExpr(*shots.columns, "loss_mae AS loss_before")
     else:
         before = shots.withColumn("loss_before", F.lit(None).cast("double"))
     scored = materialize(model.score(before).drop(*ERRORS).withColumnRenamed("loss_mae", "loss_after"))

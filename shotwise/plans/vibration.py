@@ -120,7 +120,7 @@ def prepare_vibration_windows(
         raise ValueError("the target must be at least one step of one of the methods")
     warehouse = Warehouse(spark, out_dir)
     by_axis = (
-        F.struct(F.lit(axis).alias("axis"), *(F.col(f"{method}_{axis}").alias(f"window_{method}") for method in methods))
+        F.struct(F.lit(axis).alias("axis"), *(F.col(f"{name}_{axis}").alias(f"window_{name}") for name in methods))
         for axis in axes
     )
     values = [f"window_{method}" for method in methods]

@@ -86,8 +86,8 @@ class Table:
 
     def read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
         """The rows of the parts whose name is ``wanted``. No file of another part is opened."""
-        writes = self.folder.current()
-        return self.load([piece for write in writes for name, piece in self.folder.parts(write).items() if wanted(name)])
+        by_write = map(self.folder.parts, self.folder.current())
+        return self.load([piece for pieces in by_write for name, piece in pieces.items() if wanted(name)])
 
     def read_batch(self, *batches: str) -> DataFrame:
         """The rows that the named changes stored."""

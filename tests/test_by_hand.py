@@ -47,9 +47,13 @@ def test_an_edge_joins_the_lower_temperature_band_and_the_upper_humidity_band(sp
 
 def test_variance_tests_need_two_bands_and_two_records_in_each(spark, tmp_path):
     # The rates 0.1, 0.3 and 0.4, 0.8 have the variances 0.02 and 0.08, and 0.16 as squares between the bands.
-    records = sheets(("10", "1", "0", "0", "보통"), ("10", "3", "0", "0", "보통"), ("10", "4", "30", "0", "좋음"), ("10", "8", "30"))
+    records = sheets(
+        ("10", "1", "0", "0", "보통"), ("10", "3", "0", "0", "보통"), ("10", "4", "30", "0", "좋음"), ("10", "8", "30")
+    )
     bartlett = (2 * math.log(0.05) - math.log(0.02) - math.log(0.08)) / 1.5
-    expected = [("temperature", 2, 4, 3.2, bartlett), ("humidity", 1, 4, None, None), ("air_quality", 2, 3, 4 / 3, None)]
+    expected = [
+        ("temperature", 2, 4, 3.2, bartlett), ("humidity", 1, 4, None, None), ("air_quality", 2, 3, 4 / 3, None)
+    ]
     assert_same_rows(defects.defect_anova(spark, write_tables(tmp_path, defect_sheets=records)), expected)
 
 
@@ -57,7 +61,7 @@ def test_variance_tests_need_two_bands_and_two_records_in_each(spark, tmp_path):
 def landing_dir(tmp_path) -> str:
     cells = [("idx", "machine_name", "cycle_time"), ("1", "m", " 5 "), ("1", "m", " 5 "), ("2", "m", None)]
     cells += [("2", "m", ""), (None, "m", "1,204.5"), (None, "m", "1,204.5"), ("2", None, "nan")]
-    rows = [dict(zip(("doc_id", "idx", "machine_name", "cycle_time"), (place, *row))) for place, row in enumerate(cells)]
+    rows = [dict(zip(cells[0], row), doc_id=place) for place, row in enumerate(cells)]
     return write_tables(tmp_path, shot_landing=rows)
 
 
@@ -107,11 +111,12 @@ def test_model_windows_fill_gaps_flatten_constants_and_report_unusable_series(sp
 
 def test_covariances_count_each_complete_result_once(spark, tmp_path):
     def result(name: str, scaler: str | None, *outputs: float) -> dict:
-        values = {f"in_{feature}": 0.0 for feature in FEATURES} | dict(zip((f"out_{each}" for each in FEATURES), outputs))
-        return {"result_id": name, "scaler_id": scaler} | values
+        given_back = {f"out_{feature}": value for feature, value in zip(FEATURES, outputs)}
+        return {"result_id": name, "scaler_id": scaler} | {f"in_{feature}": 0.0 for feature in FEATURES} | given_back
 
     rows = [result("a", "s", 1, 6, 0, 0)] * 2 + [result("b", "s", -3, 2, 0, 0), result("c", "s", math.nan, 0, 0, 0)]
-    found = results.error_covariance(spark, write_tables(tmp_path, reconstructions=[*rows, result("d", None, 5, 7, 0, 0)]))
+    rows.append(result("d", None, 5, 7, 0, 0))
+    found = results.error_covariance(spark, write_tables(tmp_path, reconstructions=rows))
     pair = found.where(f"feature_a = '{FEATURES[0]}' AND feature_b = '{FEATURES[1]}'").drop("feature_a", "feature_b")
     assert found.count() == 32
     assert_same_rows(pair, [("s", 2, 2.0, 4.0, -4.0), (None, 1, 5.0, 7.0, None)])
@@ -121,8 +126,9 @@ def test_covariances_count_each_complete_result_once(spark, tmp_path):
 def scoring_dir(tmp_path) -> str:
     """The model divides by 10 and cuts negative values off, so the three recent shots have the errors 0, 1 and 5."""
     same = {"weights": [[float(row == column) for column in range(4)] for row in range(4)], "bias": [0.0] * 4}
+    bounds = {"data_min": [0.0] * 4, "data_max": [10.0] * 4}
     registry = [
-        {"file_id": "s", "model_name": "scaler_data", "inserted_time": NOON, "data_min": [0.0] * 4, "data_max": [10.0] * 4},
+        {"file_id": "s", "model_name": "scaler_data", "inserted_time": NOON} | bounds,
         {"file_id": "a", "model_name": "autoencoder", "inserted_time": NOON, "layers": [same]},
         {"file_id": "b", "model_name": "autoencoder", "inserted_time": NOON, "layers": [same, same]},
     ]

@@ -84,7 +84,8 @@ def test_a_small_batch_reads_and_compacts_only_its_part_of_the_store(spark, tmp_
         store.upsert(changes)
     at_last = set(store.read().inputFiles())
     assert len(at_first) == len(at_last) == 9 and len(at_first & at_last) == 8
-    assert_same_rows(store.read().groupBy("cycle_time", "store_id").count(), [(None, "s", 20), ("b", "s", 1), ("b", None, 1)])
+    kinds = store.read().groupBy("cycle_time", "store_id").count()
+    assert_same_rows(kinds, [(None, "s", 20), ("b", "s", 1), ("b", None, 1)])
 
 
 STOPS = [

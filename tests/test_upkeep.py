@@ -46,9 +46,13 @@ def test_weeks_are_judged_by_any_outlier_label_of_a_shot(spark):
     log += [result(None, 2, 0.5), result(3, 2, 0.5), result(2, 8, 0.0)]
     labels = [("1", 0), (" +01", 1), ("2", 0), ("3.0", 1), ("x", 1)]
     found = upkeep.weekly_flag_quality(
-        local_frame(spark, log, TABLE_SCHEMAS["reconstructions"]), local_frame(spark, labels, "idx string, class_label int")
+        local_frame(spark, log, TABLE_SCHEMAS["reconstructions"]),
+        local_frame(spark, labels, "idx string, class_label int"),
     )
-    weeks = [(date(2024, 3, 4), 5, 0, 1, 1, 1, 2, 0.5, 0.5, 3**-0.5), (date(2024, 3, 11), 3, 2, 0, 0, 0, 1, *[None] * 3)]
+    weeks = [
+        (date(2024, 3, 4), 5, 0, 1, 1, 1, 2, 0.5, 0.5, 3**-0.5),
+        (date(2024, 3, 11), 3, 2, 0, 0, 0, 1, None, None, None),
+    ]
     assert_same_rows(found, weeks)
 
 
