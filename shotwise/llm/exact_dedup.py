@@ -1,8 +1,8 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
 Every partition sorts the digests of its texts into a run with one entry per distinct text. Then partitions
-exchange runs in rounds, as in a binomial reduction of radix ``fan_in``: ``fan_in`` holders merge their runs
-and keep the best entry of each text. In every round the digest range is also cut ``fan_in`` times finer, so
+exchange runs level by level, as in a binomial reduction of radix ``fan_in``: ``fan_in`` holders merge their runs
+and keep the best entry of each text. At every level the digest range is also cut ``fan_in`` times finer, so
 each range has a tree with a root of its own, and no merge is larger than a partition's run. A text with any
 number of copies is a single entry in each run.
 """
@@ -82,7 +82,7 @@ def _leaf_runs(identities: DataFrame, n_holders: int, n_lanes: int, flip: int) -
 
 
 def _exchange(runs: DataFrame, fan_in: int, n_lanes: int) -> DataFrame:
-    """One round: each lane of ``fan_in`` holders is merged, and cut into its part of ``n_lanes`` finer lanes."""
+    """One level: each lane of ``fan_in`` holders is merged, and cut into its part of ``n_lanes`` finer lanes."""
 
     def merge(group: pa.RecordBatch) -> Columns:
         return _cut(_merge(b"".join(group["run"].to_pylist())), group["holder"][0].as_py() // fan_in, n_lanes)
@@ -91,7 +91,7 @@ def _exchange(runs: DataFrame, fan_in: int, n_lanes: int) -> DataFrame:
 
 
 def _roots(runs: DataFrame, flip: int) -> DataFrame:
-    """The last round, which gives the winning row of every text that has copies."""
+    """The last level, which gives the winning row of every text that has copies."""
 
     def winners(group: pa.RecordBatch) -> Columns:
         merged = _merge(b"".join(group["run"].to_pylist()))
@@ -113,7 +113,7 @@ def find_exact_copies(
     """For each row: ``doc_id``, ``text_hash``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts, the row with the ``keep`` id stays, 'smallest' or 'largest'. With ``fold_case``, A to Z
-    equal a to z. A merge handles about ``run_rows`` entries, which decides the number of rounds.
+    equal a to z. A merge handles about ``run_rows`` entries, which decides the number of levels.
 
     A null text is the empty text. A null id loses against any other. Of repeated rows exactly one is kept.
     Other columns are ignored, and no rows give no rows.

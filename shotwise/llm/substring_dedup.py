@@ -87,7 +87,7 @@ def _with_words(texts: DataFrame, stretches: DataFrame, width: int, shard_stretc
 
 
 def _located(pieces: DataFrame, width: int, shard_stretches: int) -> DataFrame:
-    """For each key with repeated windows, its ``finds``: the ``first`` window of a stretch and a ``mask`` from there."""
+    """For each key with repeated windows, its ``finds``: a stretch's ``first`` window and its ``mask``."""
 
     def search(shard: pa.RecordBatch) -> Columns:
         masks = repeated_windows(shard["text"], shard["count"].to_numpy(), width)

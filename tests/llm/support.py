@@ -34,7 +34,7 @@ def prose(chance: random.Random, n_words: int, vocabulary: int = 5000) -> list[s
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """Documents from rows of id, text and, if wanted, source, with extra columns whose names clash."""
-    full = [(doc_id, text, None, source[0] if source else None, text and len(text) or 0) for doc_id, text, *source in rows]
+    full = [(doc_id, text, None, source[0] if source else None, len(text or "")) for doc_id, text, *source in rows]
     frame = local_frame(spark, full, DOCUMENTS).repartition(partitions)
     return frame.withColumns({name: F.lit("extra") for name in CLASHING})
 

@@ -13,11 +13,12 @@ from shotwise.llm.queries import page_texts
 
 # The pages are made up for the tests.
 FIRST = "The press closed at dawn, and the first shots of the day came out of the mould a little short. " * 2 + "Odd."
-SECOND = "After the barrel had warmed up, the cushion settled and the weights came back into their range. " * 2 + "Good."
+SECOND = "After the barrel had warmed up, the cushion settled and the weights came back into range. " * 2 + "Good."
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8))
 BODY = f"<h1>Short shots</h1><p>{FIRST}</p><p>Why?</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Short shots\n{FIRST}\nWhy?\n{SECOND}\nEnd."
 CHATTER = "I have seen this at our plant too and nobody ever believed me when I told them about it. " * 4
+SOUP = "<p> </p> <h1> <li> <td> <tr> </div> <div> <b> </b> <article> <main> <nav> <br> < <! & x y \n".split(" ")
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>T</title><style>p{{}}</style><script>x="<p>{CHATTER}</p>"</script></head><body>
@@ -64,8 +65,8 @@ def test_text_is_decoded_and_tidied(markup, text):
     assert main_text(markup) == text
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <b> </b> <article> <nav> <br> < <! & x \n".split(" "))))
-@settings(deadline=None)
+@given(st.lists(st.sampled_from(SOUP)))
+@settings(deadline=None, max_examples=500)
 def test_tag_soup_gives_trimmed_lines(parts):
     assert all(line and line == line.strip() for line in main_text("".join(parts)).splitlines())
 

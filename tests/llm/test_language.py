@@ -12,7 +12,7 @@ from shotwise.llm.queries import language_predictions
 from tests.llm.support import documents, odd_rows
 
 # Made-up languages. The first two have the same letters, so that only their order tells them apart.
-SYLLABLES = {"ab": ["abc", "def", "ghi"], "ba": ["cba", "fed", "ihg"], "ru": ["да", "нет", "мир"], "zh": ["漢", "字", "語"]}
+SYLLABLES = {"ab": ["abc", "def", "ghi"], "ba": ["cba", "fed", "ihg"], "ru": ["да", "нет", "мир"], "zh": "漢字語"}
 
 
 def sentence(chance: random.Random, language: str) -> str:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -78,4 +79,4 @@ def test_the_sample_mix_is_fair_and_native(spark, sample_dir, capsys):
     plan = source_mix(spark, sample_dir)
     assert_is_fair(plan.collect(), read_corpus_table(spark, sample_dir, "documents").collect())
     plan.explain()
-    assert not {"Python", "Arrow", "Pandas"} & set(capsys.readouterr().out.replace("Eval", " ").replace("In", " ").split())
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

@@ -10,6 +10,8 @@ from shotwise.llm.phrase_automata import repeated_windows
 from shotwise.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import documents, odd_rows, prose, words_of
 
+STRETCHES = st.lists(st.sampled_from(["a", "ab", "é"]), min_size=3, max_size=12).map(" ".join)
+
 
 def windows_of(words: list[str], width: int) -> list[str]:
     return [" ".join(words[start : start + width]) for start in range(len(words) - width + 1)]
@@ -27,11 +29,7 @@ def by_counting_windows(rows: list[tuple], width: int) -> Counter:
     return results
 
 
-@given(
-    st.dictionaries(
-        st.lists(st.sampled_from(["a", "ab", "é"]), min_size=3, max_size=12).map(" ".join), st.integers(1, 2), min_size=1
-    )
-)
+@given(st.dictionaries(STRETCHES, st.integers(1, 2), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_the_automaton_marks_the_windows_that_counting_does(copies):
     counts = Counter(window for text, n in copies.items() for window in windows_of(text.split(), 3) * n)

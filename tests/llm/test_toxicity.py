@@ -14,6 +14,7 @@ from tests.support import sample_folder
 # Insults made up for the tests.
 INSULTS = ("grobnik", "snarfle", "blortish")
 LABELS = "doc_id long, toxic int"
+BIGRAMS = "previous long, token long, ordinary long, toxic long"
 COUNTS = [(0, 1, 4, 1), (1, 1, 6, 2), (1, 2, 0, 2), (2, 1, 0, 1)]
 
 
@@ -25,7 +26,7 @@ def example(chance: random.Random, toxic: bool) -> str:
 
 
 def test_probabilities_equal_those_worked_by_hand(spark):
-    models = estimate(local_frame(spark, COUNTS, "previous long, token long, ordinary long, toxic long"), 3, 10)
+    models = estimate(local_frame(spark, COUNTS, BIGRAMS), 3, 10)
     # Token 2 has one context, in the toxic class. With one added to each, the shared context counts are 1, 6 and 2.
     ordinary = 0.75 / 6 * (0.75 / 2 * 2 / 9)
     toxic = 1.25 / 4 + 1.5 / 4 * (0.25 / 4 + 1.5 / 4 * 2 / 9)
@@ -34,7 +35,7 @@ def test_probabilities_equal_those_worked_by_hand(spark):
 
 @pytest.mark.parametrize("max_bigrams", [2, 10])
 def test_every_history_has_a_whole_distribution(spark, max_bigrams):
-    models = estimate(local_frame(spark, COUNTS, "previous long, token long, ordinary long, toxic long"), 4, max_bigrams)
+    models = estimate(local_frame(spark, COUNTS, BIGRAMS), 4, max_bigrams)
     for previous in range(4):
         probabilities = models.probabilities(np.full(4, previous), np.arange(4))
         assert probabilities.sum(axis=0) == pytest.approx([1, 1]) and probabilities.min() > 0
