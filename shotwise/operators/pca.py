@@ -6,11 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shotwise.functions.frames import join_on, with_evaluated
+from shotwise.functions.frames import with_evaluated
 from shotwise.functions.geometry import principal_axes
 from shotwise.operators.kernels import map_vectors
-from shotwise.operators.skew import attach
-from shotwise.session import materialize
+from shotwise.operators.skew import Facts, attach
 
 
 def moment_sums(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -53,14 +52,13 @@ def fit_components(
         return np.hstack([lows + offsets, factors, variances, axes[:, :count].reshape(len(axes), -1)])
 
     # Products are taken from each column's minimum on. That keeps their digits, and a constant's are exactly 0.
-    lows = materialize(rows.groupBy(*keys).agg(F.array(*map(F.min, columns)).alias("lows")))
-    shifted = attach(rows, lows, keys).selectExpr(
+    lows = Facts(rows.groupBy(*keys).agg(F.array(*map(F.min, columns)).alias("lows")))
+    shifted = lows.onto(rows, keys).selectExpr(
         *keys, *(f"{name} - lows[{place}] AS {name}" for place, name in enumerate(columns))
     )
     sums = moment_sums(shifted, keys, columns)
     moments = F.expr("concat(lows, transform(concat(sums, products), total -> total / n_rows))")
-    groups = join_on(sums, lows, keys) if keys else attach(sums, lows, [])
-    return groups.withColumn("solved", map_vectors(moments, decompose)).selectExpr(
+    return lows.onto(sums, keys).withColumn("solved", map_vectors(moments, decompose)).selectExpr(
         *keys,
         "n_rows",
         f"slice(solved, 1, {width}) AS means",

@@ -76,7 +76,7 @@ class ValueCounts:
 
         limit = GROUP_ROWS.of(self.rows)
         if self._n_values <= limit:
-            return in_memory(self.rows)
+            return in_memory(self.rows.coalesce(1))
         return by_group_size(self.rows, self.group, limit, in_memory, by_rank)
 
     def named(self, facts: DataFrame) -> DataFrame:
@@ -91,6 +91,17 @@ class ValueCounts:
         return lines.select(*self._keys, *(f"all.{name}" for name in names))
 
 
+def column_quantiles(rows: DataFrame, column: str, shares: Sequence[float]) -> list[float] | None:
+    """The exact quantiles of one column over all rows, or None without a value.
+
+    A single query settles a column with few distinct values. Only one that proves to have more is counted again.
+    """
+    limit = GROUP_ROWS.of(rows)
+    lowest = rows.groupBy(column).count().orderBy(column).limit(limit + 1)
+    n_values, found = lowest.selectExpr("count(*)", f"percentile({column}, {_array(shares)}, count)").first()
+    return found if n_values <= limit else ValueCounts(rows, [], [column]).quantiles(shares).first().quantiles
+
+
 def sketched_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], shares: Sequence[float]
 ) -> DataFrame:

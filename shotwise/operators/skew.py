@@ -51,6 +51,8 @@ class Facts:
 
     def onto(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join by broadcast if the facts are small, else with salted keys. Null is a key like any other."""
+        if not keys:
+            return attach(rows, self.rows, keys)
         if self.n_bytes <= BROADCAST_BYTES.of(rows):
             return join_on(rows, F.broadcast(self.rows), keys, how)
         return _salted_join(rows, self.rows, keys, how)
