@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shotwise.llm.batches import Columns, flat, lists, map_buckets, map_texts, offsets, run_starts
 from shotwise.llm.corpus import store, text_bytes
-from shotwise.llm.words import Words
+from shotwise.llm.words import Words, scramble
 
 # The fingerprints of so much text are counted by one task at a time, and those of so much are sent off together.
 _BUCKET_BYTES = 16 << 20
@@ -42,13 +42,14 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
     """For each id of a single row: ``n_private``, a lower bound on its shingles that occur nowhere else.
 
-    This is the only step that moves every shingle of the corpus, so it moves 32-bit fingerprints in arrays.
-    A shingle that a chunk holds several times leaves it once, so no frequent shingle floods its bucket.
+    This is the only step that moves every shingle of the corpus, so it sends out 32-bit fingerprints, and gets
+    counts back, in arrays. A shingle that a chunk holds several times leaves it once, so no frequent shingle floods
+    its bucket.
     """
     n_buckets = max(ceil(text_bytes(texts) / _BUCKET_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
 
-    def by_bucket(shingles: np.ndarray, values: np.ndarray, buckets: np.ndarray) -> pa.Array:
-        bucket = (shingles % n_buckets).astype(np.min_scalar_type(n_buckets))
+    def by_bucket(keys: np.ndarray, values: np.ndarray, buckets: np.ndarray) -> pa.Array:
+        bucket = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(bucket, kind="stable")
         return lists(np.diff(np.searchsorted(bucket[order], buckets), append=len(order)), values[order])
 
@@ -67,11 +68,19 @@ def _private_shingles(texts: DataFrame, width: int) -> DataFrame:
     def count(bucket: pa.RecordBatch) -> Columns:
         owners = flat(bucket["owners"])
         once = _occurs_once(np.concatenate([flat(bucket["single"]), flat(bucket["repeated"])]))
-        return dict(zip(("doc_id", "n_private"), np.unique(owners[once[: len(owners)]], return_counts=True)))
+        owners, counts = np.unique(owners[once[: len(owners)]], return_counts=True)
+        keys = scramble(owners.view(np.uint64)).view(np.int64)
+        homes = _distinct(keys % n_buckets)
+        return {"bucket": homes, "owners": by_bucket(keys, owners, homes), "counts": by_bucket(keys, counts, homes)}
+
+    def add_up(bucket: pa.RecordBatch) -> Columns:
+        owners, place = np.unique(flat(bucket["owners"]), return_inverse=True)
+        return {"doc_id": owners, "n_private": np.bincount(place, flat(bucket["counts"])).astype(np.int64)}
 
     schema = "bucket long, single array<int>, owners array<long>, repeated array<int>"
     sent = map_texts(texts.select("doc_id", "text"), send, schema, _SENDING_BYTES)
-    counts = map_buckets(sent, count, "doc_id long, n_private long")
+    returned = map_buckets(sent, count, "bucket long, owners array<long>, counts array<long>")
+    counts = map_buckets(returned, add_up, "doc_id long, n_private long")
     with_rows = counts.unionByName(texts.select("doc_id", F.lit(1).alias("row")), allowMissingColumns=True)
     totals = with_rows.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"), F.count("row").alias("n_rows"))
     return totals.where("n_rows = 1").drop("n_rows")
