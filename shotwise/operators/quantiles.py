@@ -116,5 +116,6 @@ def sketched_quantiles(
     )
     found = rows.groupBy(*keys).agg(F.expr(f"array({sketches}) AS sketches"))
     filled = found.select(*keys, F.inline_outer("sketches")).where("n_values > 0")
-    estimates = f"kll_sketch_get_quantile_double(sketch, {_array(shares)}) AS estimates"
+    # An empty sketch raises an error, and Catalyst may evaluate a later filter on the estimates before this one.
+    estimates = f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {_array(shares)}), NULL) AS estimates"
     return filled.selectExpr(*keys, "column_name", "n_values", estimates)
