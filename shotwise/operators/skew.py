@@ -37,7 +37,9 @@ def _salted_join(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: st
     shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / GROUP_ROWS.of(rows)).alias("_salts"))
     hot = F.broadcast(materialize(shares.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    left = join_on(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    # The partition tells identical rows apart, and stays the same when a task is run again.
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    left = join_on(rows, hot, keys, "left").withColumn("_salt", salt)
     right = join_on(facts, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = join_on(left.drop("_salts"), right.drop("_salts").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")
