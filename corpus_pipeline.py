@@ -7,16 +7,18 @@ return the columns that they were given. No rows give no rows, and the operators
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shotwise.llm import bpe
-from shotwise.llm.corpus import keep_documents, read_corpus_table, store
+from shotwise.llm.corpus import compute_once, corpus_version, keep_documents, read_corpus_table
 from shotwise.llm.jaccard_join import find_near_duplicates
 from shotwise.llm.mixing import mixed_documents
 from shotwise.llm.queries import TOXIC_FROM, production_copies, production_mix, production_tokenizer
 from shotwise.llm.toxicity import learn_toxicity, toxicity_score
 from shotwise.session import build_session
+from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.tables import spread
 
 
@@ -62,11 +64,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, *, stage_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    The results are kept by stage name in ``stage_dir``, by default a new shared folder. Given the same one and
+    unchanged input files, a run that was stopped goes on with its first unfinished stage.
+    """
+    results, version = Warehouse(spark, stage_dir), corpus_version(spark, sf_dir, ["documents", "labels"])
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = compute_once(results.folder(name), version, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -74,5 +81,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus_folder")
     parser.add_argument("output_folder")
+    parser.add_argument("--stage-dir", help="where each stage's result is kept, so that a stopped run can resume")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus_folder).write.parquet(arguments.output_folder)
+    run(build_session(), arguments.corpus_folder, stage_dir=arguments.stage_dir).write.parquet(arguments.output_folder)

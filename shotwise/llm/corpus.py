@@ -1,9 +1,14 @@
 """The corpus tables, the identity of a document, and storage between the steps of an operator."""
 
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shotwise.session import write_through
+from shotwise.session import scratch_scope, write_through
+from shotwise.sinks.folders import Folder
+from shotwise.sources.tables import table_path
 
 # Ids may be null or used twice, so results find their way back to a row by its id and its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -13,7 +18,13 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def corpus_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+    """A name that changes when a file of these tables is added, removed or written again. No file is opened."""
+    files = spark.read.load([table_path(data_dir, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
 
 
 def document_key() -> list[Column]:
@@ -39,20 +50,35 @@ def first_per_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("number", number).where("number = 1").drop("number")
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into a compressed table in the shared folder, where it outlives any executor.
-
-    Nothing can need the shuffle files that led to the table again, so Spark is told to free them at once.
-    """
-    spark = frame.sparkSession
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing can need the shuffle files that led to a written table again, so Spark is told to free them at once."""
     usual = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return write_through(frame, "zstd")
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, usual)
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` into a compressed table in the shared folder, where it outlives any executor."""
+    with _releasing_shuffles(frame.sparkSession):
+        return write_through(frame, "zstd")
+
+
+def compute_once(folder: Folder, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The folder's table of this version. If there is none yet, it is built, and the scratch tables on the way go."""
+
+    def save(path: str) -> None:
+        with scratch_scope():
+            result = build()
+            with _releasing_shuffles(folder.spark):
+                result.write.parquet(path, compression="zstd")
+
+    return folder.spark.read.parquet(folder.write(save, version, whole=True).path)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts in UTF-8, from which operators work out how many bounded pieces they need."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

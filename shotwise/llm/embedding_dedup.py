@@ -7,6 +7,7 @@ from shotwise.functions.frames import local_frame, union_all
 from shotwise.llm.corpus import store
 from shotwise.llm.grid_order import grid_order_join
 from shotwise.operators.graphs import connected_components
+from shotwise.operators.skew import attach
 
 _HAS_DIRECTION = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
@@ -43,11 +44,16 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.9, block_cells
     groups = connected_components(found.selectExpr("node AS a", "root AS b").distinct(), [])
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
 
-    linked = points.join(degrees, "node", "left").join(groups, "node", "left")
+    # A vector without copies is its own best row, so only those with copies are needed to find their rows again.
+    slim = points.withColumn("vector", F.when(F.col("weight") > 1, F.col("vector")))
+    linked = slim.join(degrees, "node", "left").join(groups, "node", "left")
     linked = store(linked.withColumn("component", F.coalesce("component", "node")))
-    leaders = store(linked.groupBy("component").agg(F.min("best").alias("leader")))
-    outcomes = linked.join(leaders, "component").selectExpr("vector", "leader", "nvl(links, 0) + weight - 1 AS n_links")
+    leaders = linked.where("links > 0").groupBy("component").agg(F.min("best").alias("leader"))
+    outcomes = attach(linked, leaders, ["component"], "left").selectExpr(
+        "vector", "best.vec_id", "best.row", "nvl(leader, best) AS leader", "nvl(links, 0) + weight - 1 AS n_links"
+    )
+    copies = attach(usable, outcomes.where("vector IS NOT NULL").drop("vec_id", "row"), ["vector"])
     alone = rows.where("vector IS NULL").withColumns({"leader": F.col("rank"), "n_links": F.lit(0).cast("long")})
-    return usable.join(outcomes, "vector").unionByName(alone).selectExpr(
+    return union_all([outcomes.where("vector IS NULL"), copies, alone]).selectExpr(
         "vec_id", "n_links", "leader.vec_id AS component_id", "leader.row = row AS kept"
     )

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -42,6 +43,8 @@ ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
+# An element with the headline and this share of a page's lines frames the page, whatever it is called.
+_FRAME_SHARE = 0.8
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # No character has so high a number, and Python refuses to convert thousands of digits.
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -62,6 +65,7 @@ class Element:
     link: bool = False
     first_line: int = 0
     end_line: int = 0
+    number: int = 0
 
 
 @dataclass(slots=True)
@@ -87,11 +91,12 @@ def _hidden(attributes: dict[str, str | None]) -> bool:
 
 
 class _LineReader(HTMLParser):
-    """Keeps the open elements and the current line, but builds no tree."""
+    """Keeps the open elements and the current line, but builds no tree. Elements are numbered as they open."""
 
-    def __init__(self):
+    def __init__(self, frames: Container[int]):
         super().__init__()
         self.lines: list[Line] = []
+        self._frames, self._n_elements = frames, 0
         self._top = Element("")
         self._top.block = self._top
         self._open = Counter()
@@ -101,7 +106,7 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
-            while self._top.block.tag in ("p", *ENDED_BY.get(tag, ())):
+            while tag != "br" and self._top.block.tag in ("p", *ENDED_BY.get(tag, ())):
                 self._close(self._top.block.tag)
         self._tags += 1
         if tag not in VOID:
@@ -126,13 +131,15 @@ class _LineReader(HTMLParser):
     def _child(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self._top
         main = tag == "main" or attributes.get("role") == "main"
-        marked = bool(attributes) and tag not in ("html", "body") and _marked_as_furniture(attributes)
-        headline = tag == "header" and parent.declared
-        child = Element(tag, attributes.get("class") or "", parent, first_line=len(self.lines))
+        self._n_elements += 1
+        frame = tag in ("html", "body") or self._n_elements in self._frames
+        marked = bool(attributes) and not frame and _marked_as_furniture(attributes)
+        exempt = tag == "header" and parent.declared or tag == "form" and frame
+        child = Element(tag, attributes.get("class") or "", parent, first_line=len(self.lines), number=self._n_elements)
         child.block = child if tag in BLOCKS else parent.block
         child.article = child if tag == "article" else parent.article
         child.declared = parent.declared or main or tag == "article"
-        child.furniture = not main and (parent.furniture or marked or tag in FURNITURE and not headline)
+        child.furniture = not main and (parent.furniture or marked or tag in FURNITURE and not exempt)
         child.unseen = parent.unseen or tag in UNSEEN or _hidden(attributes)
         child.link = parent.link or tag == "a" and "href" in attributes
         # Inline furniture has no line of its own to leave out. In a listing, 'comment' marks code.
@@ -157,10 +164,30 @@ class _LineReader(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _read(html: str, frames: Container[int] = ()) -> list[Line]:
+    reader = _LineReader(frames)
+    reader.feed(html)
+    reader.close()
+    return reader.lines
+
+
+def _mistaken_frames(lines: list[Line]) -> set[int]:
+    """If all running text seems to be furniture: the numbers of the page's frames and the article around a headline."""
+    if any(line.plain_chars and line.block.tag in PROSE and not line.block.furniture for line in lines):
+        return set()
+    around: set[Element] = set()
+    for element in (line.block for line in lines if line.block.tag == "h1"):
+        while element.furniture and element not in around:
+            around.add(element)
+            element = element.parent
+    enough = max(_FRAME_SHARE * len(lines), 2)
+    return {outer.number for outer in around if outer.tag == "article" or outer.end_line - outer.first_line >= enough}
+
+
 def read_lines(html: str) -> list[Line]:
     """The visible blocks of a page in order, with references decoded and white space made single blanks."""
-    reader = _LineReader()
     # A browser reads '<![' as the start of a comment, while some versions of the parser reject it.
-    reader.feed(_ABSURD_REFERENCE.sub("�", html).replace("<![", "<! ["))
-    reader.close()
-    return reader.lines
+    html = _ABSURD_REFERENCE.sub("�", html).replace("<![", "<! [")
+    lines = _read(html)
+    frames = _mistaken_frames(lines)
+    return _read(html, frames) if frames else lines

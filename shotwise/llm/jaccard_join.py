@@ -6,7 +6,7 @@ prefix, enumerates the prefix's subsets of two, and meets the light sets that ha
 would have too many subsets, and scans the inverted lists of its prefix instead. The boundary between the two
 is the one of least estimated cost.
 
-Either way, sets meet in lists, and a list of near copies may be huge. Only groups are asked for, so its pairs
+Either way, sets meet in lists, and a list of near copies may be huge. Where only groups are asked for, its pairs
 are never all formed. Every member is first compared with the list's most typical one. After that, only members
 that are still in different groups are compared, which loses no link that would change a group.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shotwise.llm.corpus import keyed_texts, store
 from shotwise.llm.shingle_sets import rarest_first, shingle_sets
 from shotwise.operators.graphs import connected_components
+from shotwise.operators.skew import attach
 from shotwise.session import TILE_ROWS
 
 _SUBSET_SIZE = 2
@@ -67,12 +68,17 @@ def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
 
 
-def _verified(candidates: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
-    """The pairs of ``node`` and ``other_node`` whose whole sets are alike, as edges from ``a`` to ``b``."""
+def _overlaps(candidates: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
+    """The pairs of ``node`` and ``other_node`` whose whole sets are alike, with their sizes and ``n_common``."""
     sets = ranked.select("node", "size", "shared")
     paired = store(candidates).join(sets, "node").join(_as_other(sets), "other_node")
     common = F.size(F.array_intersect("shared", "other_shared")).cast("long")
-    return store(paired.where(_alike(common, percent)).selectExpr("node AS a", "other_node AS b"))
+    return paired.withColumn("n_common", common).where(_alike(F.col("n_common"), percent))
+
+
+def _verified(candidates: DataFrame, ranked: DataFrame, percent: int) -> DataFrame:
+    """The candidates that are alike, as edges from ``a`` to ``b``."""
+    return store(_overlaps(candidates, ranked, percent).selectExpr("node AS a", "other_node AS b"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -126,6 +132,22 @@ def _similar_groups(ranked: DataFrame, percent: int, boundary: int) -> DataFrame
     return groups if bridges.isEmpty() else store(connected_components(bridges.union(groups), []))
 
 
+def _distinct_sets(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Every row with its set's ``digest``, and one row for each distinct set that could be linked."""
+    if not 50 < percent <= 100:
+        raise ValueError("percent must be above 50, so that different linked sets share two shingles")
+    rows = shingle_sets(keyed_texts(docs), width, percent)
+    rows = rows.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node"))
+    sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.min("node").alias("node"),
+        F.min("rank").alias("rank"),
+        F.count("*").alias("n_rows"),
+        F.first("size").alias("size"),
+        F.first("shingles").alias("shingles"),
+    )
+    return rows.drop("shingles"), store(sets)
+
+
 def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, boundary: int | None = None) -> DataFrame:
     """For each row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``component_size`` and ``kept``.
 
@@ -137,28 +159,15 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, bou
     A null or blank text has no shingles and is linked with nothing. A null id loses against any other. Repeated
     rows are linked, and one of them is kept. Other columns are ignored, and no rows give no rows.
     """
-    if not 50 < percent <= 100:
-        raise ValueError("percent must be above 50, so that different linked sets share two shingles")
-    rows = shingle_sets(keyed_texts(docs), width, percent)
-    rows = rows.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node"))
-    open_rows = rows.where("digest IS NOT NULL")
-    sets = store(
-        open_rows.groupBy("digest").agg(
-            F.min("node").alias("node"),
-            F.min("rank").alias("rank"),
-            F.count("*").alias("n_rows"),
-            F.first("size").alias("size"),
-            F.first("shingles").alias("shingles"),
-        )
-    )
+    rows, sets = _distinct_sets(docs, width, percent)
     ranked = rarest_first(sets, percent, _SUBSET_SIZE)
     groups = _similar_groups(ranked, percent, cheapest_boundary(ranked) if boundary is None else boundary)
 
-    grouped = _with_group(sets.select("digest", "node", "rank", "n_rows"), groups)
-    leaders = store(grouped.groupBy("component").agg(F.min("rank").alias("leader"), F.sum("n_rows").alias("members")))
-    outcomes = grouped.select("digest", "component").join(leaders, "component").drop("component")
+    grouped = store(_with_group(sets.select("digest", "node", "rank", "n_rows"), groups))
+    leaders = grouped.groupBy("component").agg(F.min("rank").alias("leader"), F.sum("n_rows").alias("members"))
+    outcomes = attach(grouped.select("digest", "component"), leaders, ["component"]).drop("component")
     alone = rows.where("digest IS NULL").withColumns({"leader": F.col("rank"), "members": F.lit(1).cast("long")})
-    return open_rows.join(outcomes, "digest").unionByName(alone).selectExpr(
+    return attach(rows.where("digest IS NOT NULL"), outcomes, ["digest"]).unionByName(alone).selectExpr(
         "doc_id",
         "text_hash",
         "size AS n_shingles",
@@ -166,3 +175,38 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, bou
         "members AS component_size",
         "leader.node = node AS kept",
     )
+
+
+def find_similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 75, boundary: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of ``find_near_duplicates``, as pairs of classes of equal sets, and the members of those classes.
+
+    A pair is ``class_id``, ``other_class_id``, ``n_common`` and ``n_union``, the smaller id first. A member is each
+    row's ``doc_id`` and ``text_hash``, the smallest id with its set as ``class_id``, and ``n_links``, the number of
+    rows linked with it directly. Copies cost no pairs, but different sets that are all alike cost one for each link.
+
+    Odd rows are treated as in ``find_near_duplicates``. A text without words is a class of its own.
+    """
+    rows, sets = _distinct_sets(docs, width, percent)
+    ranked = rarest_first(sets, percent, _SUBSET_SIZE)
+    entries = _list_entries(ranked, cheapest_boundary(ranked) if boundary is None else boundary)
+    candidates = _unsettled_pairs(entries.withColumn("component", F.col("node")), percent)
+    classes = sets.select("node", "rank", "n_rows")
+    linked = _overlaps(candidates, ranked, percent).drop("shared", "other_shared")
+    links = store(linked.join(classes, "node").join(_as_other(classes), "other_node"))
+    pairs = links.selectExpr(
+        "least(rank, other_rank).doc_id AS class_id",
+        "greatest(rank, other_rank).doc_id AS other_class_id",
+        "n_common",
+        "size + other_size - n_common AS n_union",
+    )
+
+    ends = links.selectExpr("stack(2, node, other_n_rows, other_node, n_rows) AS (node, partners)")
+    partners = ends.groupBy("node").agg(F.sum("partners").alias("partners"))
+    outcomes = sets.join(partners, "node", "left").selectExpr(
+        "digest", "rank.doc_id AS class_id", "nvl(partners, 0) + n_rows - 1 AS n_links"
+    )
+    alone = rows.where("digest IS NULL").withColumns({"class_id": F.col("doc_id"), "n_links": F.lit(0).cast("long")})
+    members = attach(rows.where("digest IS NOT NULL"), outcomes, ["digest"]).unionByName(alone)
+    return pairs, members.select("doc_id", "text_hash", "class_id", "n_links")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shotwise.functions.frames import join_on, literal
 from shotwise.session import BROADCAST_BYTES, GROUP_ROWS, materialize, measured
@@ -16,13 +16,16 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def _bytes(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes(f"{value}.{field.name}", field.dataType) for field in data_type)
     if isinstance(data_type, ArrayType):
         item = _bytes("item", data_type.elementType)
         return f"8 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    if isinstance(data_type, MapType):
+        sides = {"map_keys": data_type.keyType, "map_values": data_type.valueType}
+        return " + ".join(_bytes(f"{side}({value})", ArrayType(item_type)) for side, item_type in sides.items())
     return "8"
 
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from threading import Lock
 from typing import TypeVar
@@ -17,6 +19,7 @@ T = TypeVar("T")
 _CHOOSING_FOLDER = Lock()
 # The folders that this run has made for intermediate tables. They are the only ones that it ever removes.
 _OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPED_TABLES: ContextVar[list[DataFrame]] = ContextVar("scoped_tables")
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -107,6 +110,7 @@ def write_through(frame: DataFrame, compression: str | None = None) -> DataFrame
     frame.write.parquet(path, compression=compression)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _OWN_FOLDERS[stored] = path
+    _SCOPED_TABLES.get([]).append(stored)
     return stored
 
 
@@ -118,6 +122,18 @@ def release(*tables: DataFrame) -> None:
             files.delete(location, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release every table that this thread's ``write_through`` makes in the block, once the block is left."""
+    tables: list[DataFrame] = []
+    outer = _SCOPED_TABLES.set(tables)
+    try:
+        yield
+    finally:
+        _SCOPED_TABLES.reset(outer)
+        release(*tables)
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

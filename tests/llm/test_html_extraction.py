@@ -39,6 +39,13 @@ LAYOUTS = {
     "flat": f"<body><div>Home</div><ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul><div>Imprint</div></body>",
     "sections": f"""<h1>Short shots</h1><div><section><p>{FIRST}<p>Why?</section><div class="promo">{CHATTER}</div>
         <section><p>{SECOND}<p>End.</section></div>""",
+    "page_in_a_form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><footer>{CHATTER}</footer></form><div>Imprint</div>",
+    "page_in_a_named_frame": f"""<div class="menu-closed"><div class="menu">{LINKS}</div><div>{BODY}</div>
+        <div class="comments"><p>{CHATTER}</p></div></div>""",
+    "named_article": f"""<nav>{LINKS}</nav><article class="post comments-open">{BODY}
+        <div class="comments"><article><p>{CHATTER}</p></article></div></article>""",
+    "line_breaks": f"""<body><h1>Short shots</h1><p>{FIRST}<br>Why?</p><p class="ad">Buy<br>{CHATTER}</p>
+        <p hidden>Secret<br>{CHATTER}</p><p>{SECOND}<br/>End.</p></body>""",
     "unclosed": f"<nav>{LINKS}</nav><article><h1>Short shots</h1><p><b>{FIRST}<br><p>Why?<p><i>{SECOND}<p>End.",
 }
 
@@ -56,10 +63,12 @@ def test_the_article_is_found_whole_in_every_layout(layout):
         ("<p>seen<span hidden>x</span><span style='display: none'>y</span><!-- z --></p>", "seen"),
         ("no markup at all", "no markup at all"),
         ("<nav>only a menu</nav><article></article>", ""),
+        (f"<nav>{LINKS}</nav><form><h1>Log in</h1><p>{CHATTER}</p></form>", ""),
+        ("<div class='banner'><h1>Plant news</h1></div>", ""),
         ("<p>a<![if x]>b&#" + "9" * 5000 + ";</p>", "ab�"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_text_is_decoded_and_tidied(markup, text):
     assert main_text(markup) == text

@@ -1,22 +1,27 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from shotwise.functions.frames import local_frame
 from shotwise.llm import jaccard_join
-from shotwise.llm.jaccard_join import cheapest_boundary, find_near_duplicates
+from shotwise.llm.jaccard_join import cheapest_boundary, find_near_duplicates, find_similar_pairs
 from shotwise.session import TILE_ROWS
 from tests.llm.support import documents, fold, linked_groups, odd_rows, prose, smallest_id, words_of
 from tests.support import settings
 
 
-def by_all_pairs(rows: list[tuple], width: int, percent: int) -> Counter:
-    sets = [
-        {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+def sets_of(rows: list[tuple], width: int) -> list[frozenset]:
+    return [
+        frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
         for words in (words_of(fold(text)) for _, text in rows)
     ]
 
+
+def by_all_pairs(rows: list[tuple], width: int, percent: int) -> Counter:
+    sets = sets_of(rows, width)
+
     def linked(a: int, b: int) -> bool:
         common = len(sets[a] & sets[b])
         return common > 0 and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)
@@ -55,6 +60,36 @@ def test_groups_are_those_of_all_pairs(spark, width, percent, boundary, vocabula
     assert all(row.doc_id == row.component_id for row in found if row.kept)
 
 
+def test_links_are_those_of_all_pairs(spark):
+    rows = families(random.Random(3), 5000) + odd_rows()
+    sets = sets_of(rows, 5)
+    copies = Counter(filter(None, sets))
+    class_ids = {own: smallest_id(row[0] for row, other in zip(rows, sets) if other == own) for own in copies}
+    links, n_links = Counter(), {own: count - 1 for own, count in copies.items()}
+    for a, b in combinations(sorted(copies, key=lambda own: (class_ids[own] is None, class_ids[own] or 0)), 2):
+        common = len(a & b)
+        if 100 * common >= 75 * (union := len(a) + len(b) - common):
+            links[class_ids[a], class_ids[b], common, union] += 1
+            n_links[a] += copies[b]
+            n_links[b] += copies[a]
+
+    pairs, members = find_similar_pairs(documents(spark, rows), boundary=6)
+    assert len(links) > 500 and Counter(map(tuple, pairs.collect())) == links
+    expected = [(doc_id, class_ids.get(own, doc_id), n_links.get(own, 0)) for (doc_id, _), own in zip(rows, sets)]
+    assert Counter(map(tuple, members.drop("text_hash").collect())) == Counter(expected)
+
+
+def test_no_documents_have_no_links(spark):
+    assert all(result.isEmpty() for result in find_similar_pairs(documents(spark, [])))
+
+
+def test_a_hot_group_is_whole_when_its_joins_are_salted(spark, no_broadcast):
+    original = " ".join(prose(random.Random(4), 60))
+    rows = [(n, [original, f"{original} edit{n}", f"single {n}"][n % 3]) for n in range(300)]
+    found = find_near_duplicates(documents(spark, rows)).drop("text_hash").collect()
+    assert Counter(row[:4] for row in found) == by_all_pairs(rows, 5, 75)
+
+
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     chance = random.Random(8)
     original, rows, compared = prose(chance, 150), [], []

@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -43,3 +45,31 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "text"] and result.isEmpty()
+
+
+def test_a_stopped_run_resumes_unless_the_corpus_has_changed(spark, tmp_path, monkeypatch):
+    calls, scratch_files = [], []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        scratch = store(docs.where("doc_id > 1"))
+        scratch_files.extend(Path(urlparse(name).path) for name in scratch.inputFiles())
+        return scratch
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if len(calls) == 2:
+            raise InterruptedError
+        return docs
+
+    def run() -> list[int]:
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, stage_dir=f"{folder}/out").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folder = write_corpus(spark, tmp_path, [(1, "a"), (2, "b")], [])
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == run() == [2] and calls == ["first", "second", "second"]
+    documents(spark, [(3, "c")]).write.parquet(f"{folder}/documents.parquet", "append")
+    assert run() == [2, 3] and calls[3:] == ["first", "second"]
+    assert scratch_files and not any(file.exists() for file in scratch_files)
