@@ -6,6 +6,7 @@ with its short lines, which a threshold alone would lose.
 """
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import takewhile
 
 import numpy as np
@@ -78,6 +79,26 @@ def _goes_on(line: Line, region: Element) -> bool:
     return _belongs(line, region, dense=False) and (line.block.tag == "h1" or beside and not region.article)
 
 
+def _running_text(lines: list[Line], numbers: Iterable[int]) -> Iterator[int]:
+    """These lines up to the first that is not running text. Furniture in between is stepped over."""
+    content = (number for number in numbers if not lines[number].block.furniture)
+    return takewhile(lambda number: lines[number].block.tag in PROSE, content)
+
+
+def _from_headline(lines: list[Line], regions: list[Element], part: Element) -> range:
+    """The lines of an article of which ``part`` is only one container, or none if it is no such part.
+
+    The article starts at a headline that running text joins with the part, and ends with the last part of its kind.
+    """
+    earlier = _running_text(lines, reversed(range(part.first_line)))
+    headline = next((number for number in earlier if lines[number].block.tag == "h1"), None)
+    if headline is None or regions[headline].tag in _WHOLE_PAGE or regions[headline].end_line < part.end_line:
+        return range(0)
+    later = _running_text(lines, range(part.end_line, regions[headline].end_line))
+    ends = (number + 1 for number in later if regions[number].path == part.path)
+    return range(headline, max(ends, default=part.end_line))
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page, a block per line."""
     lines = read_lines(html)
@@ -94,7 +115,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         weights[regions[number]] += ratios[number]
     best = max(weights, key=weights.get)
     sections = {region for region in regions if _are_like_sections(region, best)}
-    inside = sorted({number for section in sections for number in range(section.first_line, section.end_line)})
+    spans = [range(section.first_line, section.end_line) for section in sections]
+    if not best.article and best not in headed:
+        spans.append(_from_headline(lines, regions, best))
+    inside = sorted(set().union(*spans))
     before, after = (
         list(takewhile(lambda number: _goes_on(lines[number], best), numbers))
         for numbers in (reversed(range(inside[0])), range(inside[-1] + 1, len(lines)))

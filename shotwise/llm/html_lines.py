@@ -52,7 +52,10 @@ _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, with what it inherits from those around it and the range of lines that it holds."""
+    """An element, with what it inherits from those around it and the range of lines that it holds.
+
+    Elements have the same ``path`` if the same tags and classes lead down to them.
+    """
 
     tag: str
     classes: str = ""
@@ -66,6 +69,7 @@ class Element:
     first_line: int = 0
     end_line: int = 0
     number: int = 0
+    path: int = 0
 
 
 @dataclass(slots=True)
@@ -136,6 +140,7 @@ class _LineReader(HTMLParser):
         marked = bool(attributes) and not frame and _marked_as_furniture(attributes)
         exempt = tag == "header" and parent.declared or tag == "form" and frame
         child = Element(tag, attributes.get("class") or "", parent, first_line=len(self.lines), number=self._n_elements)
+        child.path = hash((parent.path, tag, child.classes))
         child.block = child if tag in BLOCKS else parent.block
         child.article = child if tag == "article" else parent.article
         child.declared = parent.declared or main or tag == "article"

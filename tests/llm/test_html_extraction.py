@@ -55,6 +55,24 @@ def test_the_article_is_found_whole_in_every_layout(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<div>{h}<div>{p}{p}</div><div class='ad'>Buy resin</div><div>{p}{p}{p}</div></div>",
+        "<div>{h}<div>{p}{p}{p}</div><div class='ad'>Buy resin</div><div>{p}{p}</div></div>",
+        "<main>{h}<div class='intro'>{p}{p}</div><div class='rest'>{p}{p}{p}</div></main>",
+        "<main>{h}<section><div>{p}{p}{p}</div></section><section><div>{p}{p}</div></section></main>",
+        "<main>{h}<div>{p}{p}{p}{p}{p}</div><div><div><b>Ann</b></div><p>Nice one</p></div></main>",
+        "<main>{h}<div class='text'>{p}{p}{p}{p}{p}</div><div class='more'><p>Nice one<p>Thanks</div></main>",
+        "<div><div><p>Hello<p>Welcome</div>{h}<div>{p}{p}{p}{p}{p}</div></div><div><div><p>Imprint<p>Jobs</div></div>",
+    ],
+    ids=["longer_end", "longer_start", "unlike_parts", "nested_parts", "signed_comment", "unlike_tail", "outside"],
+)
+def test_an_article_in_several_containers_is_whole_and_takes_no_neighbours(markup):
+    page = markup.format(h="<h1>Short shots</h1>", p=f"<p>{FIRST}</p>")
+    assert main_text(page).splitlines() == ["Short shots", *[FIRST] * 5]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
