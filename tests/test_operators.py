@@ -17,7 +17,7 @@ from shotwise.operators.quantiles import ValueCounts
 from shotwise.operators.ranking import with_rank
 from shotwise.operators.runs import with_arrival_runs, with_runs
 from shotwise.operators.scaling import fit_standard, impute_across, standardize, unstandardize
-from shotwise.operators.skew import attach
+from shotwise.operators.skew import Facts, attach
 from shotwise.operators.trimming import trim_in_turn
 from shotwise.session import shared_folder
 from tests import brute_force
@@ -55,6 +55,15 @@ def test_large_facts_are_not_broadcast_and_a_hot_key_is_salted(spark, no_broadca
     assert_same_rows(joined, [(own, name, 4000 if name is None else 20) for own, name in rows.collect()])
 
 
+@pytest.mark.parametrize(
+    "holder", ["text", "binary(text)", "array(struct(text))", "map('key', text)", "map(text, array(1, NULL))"]
+)
+def test_the_size_of_facts_counts_long_values_wherever_they_are_held(spark, holder):
+    texts = spark.range(4).selectExpr("id", "repeat('x', 10000) AS text")
+    facts = Facts(texts.selectExpr("id", f"IF(id > 0, {holder}, NULL) AS fact"))
+    assert facts.n_rows == 4 and 30_000 < facts.n_bytes < 31_000
+
+
 def test_tiles_are_bounded_and_let_every_visitor_meet_every_resident_once(spark):
     def sizes(visitors, residents):
         ones = np.ones_like(visitors["id"])
