@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shotwise.functions.frames import join_on
-from shotwise.operators.kernels import map_vectors
+from shotwise.operators.kernels import Arrays, map_groups
 from shotwise.operators.runs import with_stretches
-from shotwise.operators.series import WINDOW_SIZE, sliding_windows, unroll
+from shotwise.operators.series import BLOCK, WINDOW_SIZE
 
 # From a matrix of windows to what a model makes of them.
 Rebuilder = Callable[[np.ndarray], np.ndarray]
@@ -18,29 +18,48 @@ Rebuilder = Callable[[np.ndarray], np.ndarray]
 SMOOTHING = 10
 
 
+def _rebuilt(values: np.ndarray, rebuilder: Rebuilder) -> np.ndarray:
+    """For each of the values, the median of the finite answers of the whole windows that hold it, or else NaN."""
+    windows = sliding_window_view(values, WINDOW_SIZE)
+    starts, places = np.flatnonzero(~np.isnan(windows).any(axis=1)), np.arange(WINDOW_SIZE)
+    answers = np.full((len(values), WINDOW_SIZE), np.nan)
+    answers[starts[:, None] + places, places] = rebuilder(windows[starts])
+    is_finite = np.isfinite(answers)
+    ordered, counts, rows = np.sort(np.where(is_finite, answers, np.nan)), is_finite.sum(axis=1), np.arange(len(values))
+    return ordered[rows, (counts - 1) // 2] / 2 + ordered[rows, counts // 2] / 2
+
+
 def smoothed_errors(series: DataFrame, keys: Sequence[str], rebuilders: Sequence[Rebuilder]) -> DataFrame:
     """The mean ``error`` of every ``SMOOTHING`` positions from ``window_start``, with their first and last time.
 
     ``series`` is stored and has ``position``, ``time_stamp`` and a scaled ``value``. One of its keys is ``model_no``,
     which picks the rebuilder. A position's error is its distance from the median of all its windows' answers.
+    Readings are shuffled once, block by block with an overlap. Windows exist only inside a block's task.
     """
+    lead, tail = WINDOW_SIZE - 1, WINDOW_SIZE + SMOOTHING - 2
 
-    def rebuild(tagged: np.ndarray) -> np.ndarray:
-        answers = np.empty((len(tagged), WINDOW_SIZE))
-        for number in np.unique(tagged[:, 0]):
-            answers[tagged[:, 0] == number] = rebuilders[int(number)](tagged[tagged[:, 0] == number, 1:])
-        return answers
-
-    windows = sliding_windows(series, keys, ["value"], WINDOW_SIZE)
-    rebuilt = windows.withColumn("value", map_vectors(F.expr("array_prepend(value, double(model_no))"), rebuild))
-    medians = unroll(rebuilt, keys, "value").withColumnRenamed("series_position", "position")
-    errors = join_on(series, medians, [*keys, "position"]).withColumn("error", F.expr("abs(value - median_value)"))
-    return sliding_windows(errors, keys, ["time_stamp", "error"], SMOOTHING).selectExpr(
-        *keys,
-        "window_start",
-        "time_stamp[0] AS start_time",
-        f"time_stamp[{SMOOTHING - 1}] AS end_time",
-        f"aggregate(error, 0D, (total, part) -> total + part) / {SMOOTHING} AS error",
+    def of_block(block: Arrays) -> Arrays:
+        places = block["place"]
+        values, times = np.full(lead + BLOCK + tail, np.nan), np.zeros(lead + BLOCK + tail, block["time_stamp"].dtype)
+        values[places], times[places] = block["value"], block["time_stamp"]
+        errors = np.abs(values - _rebuilt(values, rebuilders[block["rebuilder"][0]]))
+        means = sum(errors[lead + step :][:BLOCK] for step in range(SMOOTHING)) / SMOOTHING
+        starts = np.flatnonzero(~np.isnan(means))
+        return {
+            "step": starts,
+            "start_time": times[lead + starts],
+            "end_time": times[lead + starts + SMOOTHING - 1],
+            "error": means[starts],
+        }
+
+    blocks = F.expr(f"explode(sequence(greatest(position - {tail}, 0) div {BLOCK}, (position + {lead}) div {BLOCK}))")
+    place = f"position - _block * {BLOCK} + {lead} AS place"
+    members = series.withColumn("_block", blocks).selectExpr(
+        *keys, "_block", place, "time_stamp", "value", "model_no AS rebuilder"
+    )
+    schema = "step bigint, start_time timestamp_ntz, end_time timestamp_ntz, error double"
+    return map_groups(members, ["_block", *keys], of_block, schema).selectExpr(
+        *keys, f"_block * {BLOCK} + step AS window_start", "start_time", "end_time", "error"
     )
 
 

@@ -24,16 +24,9 @@ from shotwise.schema import LAYERS, SENSORS, fields
 from shotwise.session import concurrently, materialize
 from shotwise.sinks.tables import Table
 from shotwise.sinks.warehouse import Warehouse
-from shotwise.sources.change_feed import (
-    decode_plant_shots,
-    has_all_sensors,
-    open_for_triage,
-    read_messages,
-    rejects_of,
-    shots_of,
-)
+from shotwise.sources.change_feed import decode_plant_shots, rejects_of
 from shotwise.sources.tables import read_table, spread
-from shotwise.sources.timed_shots import TimedShots
+from shotwise.sources.timed_shots import DecodedFeed, TimedShots
 
 # The sensor that is modelled, and the further ones that are exported beside it for study.
 MODELLED_SENSOR = "plasticizing_time"
@@ -68,18 +61,15 @@ def _means_by_time(readings: DataFrame, ranges: DataFrame, sensors: Sequence[str
     return cleansed.groupBy("time_stamp").agg(*(F.avg(name).alias(name) for name in sensors))
 
 
-def _whole_series(warehouse: Warehouse, data_dir: str, sensors: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _whole_series(warehouse: Warehouse, feed: DecodedFeed, sensors: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The named line's cleansed readings, one per ``time_stamp`` and ``position``, and their usual ranges."""
-    columns = ("machine_name", "time_stamp", *SENSORS)
     exported = list(dict.fromkeys((*sensors, *EXPORTED_SENSORS)))
-    opened = open_for_triage(read_messages(warehouse.spark, data_dir), columns)
-    opened = materialize(opened.where(F.col("document").isNull() | has_all_sensors()))
-    readings = materialize(_line_readings(shots_of(opened, columns)))
+    readings = _line_readings(feed.shots.where("is_filled"))
     ranges = materialize(usual_ranges(readings, [], SENSORS))
     series = materialize(with_position(_means_by_time(readings, ranges, exported), [], ["time_stamp"]))
     shape = spacing(series.withColumn("seconds", epoch_seconds("time_stamp")), [], "seconds")
     outputs = [
-        partial(set_aside, warehouse, rejects_of(opened)),
+        partial(set_aside, warehouse, rejects_of(feed.opened)),
         partial(
             warehouse.export_csv, "exports/sensor_series", series.select("time_stamp", *exported), byte_order_mark=True
         ),
@@ -111,7 +101,7 @@ def prepare_sensor_windows(
     The feed is decoded once for all ``sensors``. Each gets its own tables, and the first one's windows are returned.
     """
     warehouse = Warehouse(spark, out_dir)
-    series = rescale(_whole_series(warehouse, data_dir, sensors)[0], [], sensors, low=-1.0)
+    series = rescale(_whole_series(warehouse, DecodedFeed(spark, data_dir), sensors)[0], [], sensors, low=-1.0)
     outputs = []
     for sensor in sensors:
         windows = sliding_windows(series, [], ["time_stamp", sensor], WINDOW_SIZE + 1).selectExpr(
@@ -139,12 +129,17 @@ def train_window_gan(
     Each epoch registers its networks. The last ones are also saved with the series' bounds and a threshold, as the
     detector that ``detect_window_anomalies`` uses.
     """
-    warehouse = Warehouse(spark, out_dir)
-    registry, detector = Registry(warehouse, data_dir), _detector_table(warehouse)
+    return _train(Warehouse(spark, out_dir), data_dir, DecodedFeed(spark, data_dir), epochs, deviations, seed)
+
+
+def _train(
+    warehouse: Warehouse, data_dir: str, feed: DecodedFeed, epochs: int, deviations: float, seed: int
+) -> DataFrame:
+    spark, registry, detector = warehouse.spark, Registry(warehouse, data_dir), _detector_table(warehouse)
     schema = f"epoch int, {fields(_LOSSES, 'double')}"
     log, logged, coders = warehouse.table("window_model_losses", schema), [local_frame(spark, [], schema)], None
 
-    series, ranges = _whole_series(warehouse, data_dir, [MODELLED_SENSOR])
+    series, ranges = _whole_series(warehouse, feed, [MODELLED_SENSOR])
     bounds = [bound or 0.0 for bound in series.agg(F.min(MODELLED_SENSOR), F.max(MODELLED_SENSOR)).first()]
     series = _scaled(series, MODELLED_SENSOR, *bounds)
     examples = sliding_windows(series, [], ["value"], WINDOW_SIZE).toDF("id", "window_values")
@@ -186,8 +181,10 @@ def detect_window_anomalies(
     """
     warehouse = Warehouse(spark, out_dir)
     saved = _detector_table(warehouse)
-    training = [] if saved.exists() else [partial(train_window_gan, spark, data_dir, out_dir=warehouse.root)]
-    feed = concurrently(spark, [partial(TimedShots, warehouse, data_dir), *training])[0]
+    history = None if saved.exists() else DecodedFeed(spark, data_dir)
+    feed = TimedShots(warehouse, data_dir, history)
+    if history is not None:
+        _train(warehouse, data_dir, history, WINDOW_EPOCHS, THRESHOLD_DEVIATIONS, SEED)
     detector, now = saved.read().first(), feed.latest_time()
     if detector is None or now is None:
         return local_frame(spark, [], _STRETCH_SCHEMA)

@@ -1,15 +1,24 @@
 """The change feed's shots by time, so that periodic jobs pay for what is recent and not for the history."""
 
 from datetime import date, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shotwise.functions.times import instant, latest
 from shotwise.schema import SENSORS, fields
+from shotwise.session import write_through
 from shotwise.sinks.warehouse import Warehouse
 from shotwise.sources.arrivals import Arrivals
-from shotwise.sources.change_feed import document_type, has_all_sensors, open_messages, shots_of
+from shotwise.sources.change_feed import (
+    document_type,
+    has_all_sensors,
+    open_for_triage,
+    open_messages,
+    read_messages,
+    shots_of,
+)
 from shotwise.sources.tables import spread
 
 _COLUMNS = ("machine_name", "time_stamp", *SENSORS)
@@ -18,19 +27,43 @@ _SCHEMA = f"""
 _PART_DAYS = 14
 
 
+def _shots(opened: DataFrame) -> DataFrame:
+    return shots_of(opened, _COLUMNS, has_all_sensors().alias("is_filled")).drop("msg_time").dropna(subset="time_stamp")
+
+
+class DecodedFeed:
+    """The whole feed, decoded when it is first needed and stored for all steps of a job."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    @cached_property
+    def opened(self) -> DataFrame:
+        """All messages, opened for triage."""
+        return write_through(open_for_triage(read_messages(self._spark, self._data_dir), _COLUMNS))
+
+    @cached_property
+    def shots(self) -> DataFrame:
+        """The shots with a valid time, in the form of ``TimedShots``."""
+        return write_through(_shots(self.opened))
+
+
 class TimedShots:
     """The shots with a valid time, kept decoded in the warehouse with a part per fortnight.
 
     Opening it decodes the feed's new files. ``is_filled`` tells whether a document had a cell for every sensor.
+    A job that needs the ``whole`` feed anyway passes it, not yet read, so that no message is decoded twice.
     """
 
-    def __init__(self, warehouse: Warehouse, data_dir: str):
+    def __init__(self, warehouse: Warehouse, data_dir: str, whole: DecodedFeed | None = None):
         self._table = warehouse.table("timed_shots", _SCHEMA, f"floor(unix_date(date(time_stamp)) / {_PART_DAYS})")
         new = Arrivals(warehouse, data_dir, "shot_changes", "timed_shots")
         if new.files:
-            opened = open_messages(spread(new.rows(), "msg_offset"), document_type(_COLUMNS))
-            shots = shots_of(opened, _COLUMNS, has_all_sensors().alias("is_filled")).drop("msg_time")
-            self._table.insert_absent(self._table.gathered(shots.dropna(subset="time_stamp")), ["msg_offset"])
+            if whole is None:
+                shots = _shots(open_messages(spread(new.rows(), "msg_offset"), document_type(_COLUMNS)))
+            else:
+                shots = whole.shots
+            self._table.insert_absent(self._table.gathered(shots), ["msg_offset"])
             new.acknowledge()
 
     def since(self, time: datetime) -> DataFrame:
